@@ -1,0 +1,17 @@
+"""Quantile estimates from mergeable sketches, so that no group has to be sorted in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# An estimate's rank is off by at most the number of values divided by this.
+ACCURACY = 2000
+
+
+def estimated_quantiles(value: str, levels: Mapping[str, float]) -> list[Column]:
+    """Aggregates named after the keys of ``levels``. They share one sketch."""
+    sketch = f"percentile_approx({value}, array({', '.join(map(str, levels.values()))}), {ACCURACY})"
+    return [F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(levels)]
