@@ -1 +1 @@
-"""Reports over ticks, forecasts and the raw feed. Each takes DataFrames and an explicit ``now`` and stays lazy."""
+"""Reports over ticks, forecasts and the raw feed. Each takes DataFrames and an explicit ``now``, and writes nothing."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.operators import feed
+from tickcast.operators.spans import daily_spans, in_spans
 
 
 def _frame_symbols(frames: DataFrame) -> DataFrame:
@@ -65,16 +66,24 @@ def untracked_symbols(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def key_conflicts(frames: DataFrame, symbols: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The tick keys for which first-write-wins discards a valid ticker, and how many of those differ in price."""
-    offers = (
+def offered_prices(frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per tick key and price: how many valid tickers offer it, and the ``arrival`` of the first."""
+    return (
         feed.valid_tickers(feed.check_tickers(frames, symbols))
         .select(*feed.TICK_KEY, "price", F.struct(*feed.ARRIVAL_ORDER).alias("arrival"))
         .distinct()
         .groupBy(*feed.TICK_KEY, "price")
         .agg(F.expr("count(*) AS offers"), F.expr("min(arrival) AS arrival"))
     )
-    stored = ticks.selectExpr(*feed.TICK_KEY, "price AS stored_price")
+
+
+def key_conflicts(offers: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The keys for which first-write-wins discards an offer, and how many of those differ from the kept price.
+
+    ``offers`` comes from :func:`offered_prices`. It is read twice, first to find which stored ticks matter.
+    """
+    nearby = ticks.where(in_spans("event_time", daily_spans(offers, "event_time")))
+    stored = nearby.selectExpr(*feed.TICK_KEY, "price AS stored_price")
     return (
         offers.join(stored, list(feed.TICK_KEY), "left")
         .groupBy(*feed.TICK_KEY, "stored_price")

@@ -22,6 +22,7 @@ from tickcast.model.fitting import fit
 from tickcast.model.prediction import future_points
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.model.tasks import HOURLY_LOOKBACK
+from tickcast.operators.columns import with_costly_columns
 from tickcast.operators.requests import DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
 from tickcast.operators.resample import hourly_series
 from tickcast.operators.symbols import keep_symbols
@@ -63,7 +64,7 @@ def _member_forecasts(gathered: DataFrame, settings: ModelSettings) -> DataFrame
     lagged = _lag_members()(F.expr("transform(points.ds, ds -> CAST(ds - last_ds AS BIGINT))"), "points.y")
     return (
         fit(folds, settings)
-        .withColumn("lagged", lagged)
+        .transform(with_costly_columns, lagged.alias("lagged"))
         .select("*", F.posexplode(future_points(str(DEFAULT_PERIODS), str(HOUR_SECONDS), settings)).alias("i", "point"))
         .selectExpr(
             "symbol",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickcast.model import solver
 from tickcast.model.features import with_layout
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tickcast.operators.columns import with_costly_columns
 
 # The solver travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(solver)
@@ -32,13 +33,14 @@ PRIOR_SCALES = ("changepoint_prior_scale", "seasonality_prior_scale")
 
 def _fit_function(settings: ModelSettings):
     cycles = [(seasonality.period_seconds, seasonality.order) for seasonality in settings.seasonalities]
+    min_cycles = settings.min_cycles
 
     def fit_one(seconds, y, y_scale, changepoints, changepoint_scale, term_scale, *regressors) -> dict:
         if seconds is None or len(seconds) < 2:
             return dict.fromkeys(MODEL_FIELDS)
         try:
             t = (seconds - seconds[0]) / (seconds[-1] - seconds[0])
-            terms = np.column_stack([solver.fourier_columns(seconds, cycles), *regressors])
+            terms = np.column_stack([solver.fourier_columns(seconds, cycles, min_cycles), *regressors])
             return solver.solve(t, y / y_scale, changepoints, terms, changepoint_scale, term_scale)
         except (ArithmeticError, ValueError) as problem:
             logging.getLogger("tickcast").warning("A series could not be fitted: %s", problem)
@@ -59,4 +61,4 @@ def fit(gathered: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, regress
     """
     scales = [name if name in gathered.columns else F.lit(float(getattr(settings, name))) for name in PRIOR_SCALES]
     model = _fit_function(settings)("seconds", "points.y", "y_scale", "changepoints", *scales, *regressors)
-    return with_layout(gathered, settings).withColumn("model", model).drop("seconds")
+    return with_costly_columns(with_layout(gathered, settings), model.alias("model")).drop("seconds")

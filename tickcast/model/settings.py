@@ -35,13 +35,18 @@ EXPORTED_SEASONALITIES = (WEEKLY, Seasonality("daily", 1, 4), Seasonality("custo
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Larger prior scales let the trend bend, and the cycles swing, more freely."""
+    """Larger prior scales let the trend bend, and the cycles swing, more freely.
+
+    By default every seasonality is fitted to every series. On a series shorter than its period a cycle cannot be
+    told from the trend, and the forecast may swing widely; ``min_cycles=1`` leaves such cycles out.
+    """
 
     changepoint_prior_scale: float = 0.05
     seasonality_prior_scale: float = 10.0
     interval_width: float = 0.8
     max_changepoints: int = 25
     seasonalities: tuple[Seasonality, ...] = (DAILY, WEEKLY)
+    min_cycles: float = 0.0
 
     def __post_init__(self) -> None:
         if min(self.changepoint_prior_scale, self.seasonality_prior_scale) <= 0:

@@ -21,12 +21,16 @@ MAX_NOISE_UPDATES = 50
 NOISE_TOLERANCE = 1e-6
 
 
-def fourier_columns(seconds: np.ndarray, cycles: Sequence[tuple[int, int]]) -> np.ndarray:
-    """The sine and then the cosine of each harmonic of each ``(period in seconds, order)``."""
+def fourier_columns(seconds: np.ndarray, cycles: Sequence[tuple[int, int]], min_cycles: float = 0) -> np.ndarray:
+    """The sine and then the cosine of each harmonic of each ``(period in seconds, order)``.
+
+    A period that the series does not span ``min_cycles`` times gets columns of zeros, and so weights of zero.
+    """
     blocks = [np.empty((len(seconds), 0))]
     for period, order in cycles:
         angles = np.outer(2 * np.pi * (seconds % period) / period, np.arange(1, order + 1))
-        blocks.append(np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(seconds), -1))
+        waves = np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(seconds), -1)
+        blocks.append(waves if np.ptp(seconds) >= min_cycles * period else np.zeros_like(waves))
     return np.hstack(blocks)
 
 

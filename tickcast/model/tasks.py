@@ -17,6 +17,7 @@ from tickcast.model.features import gather, points_sql
 from tickcast.model.fitting import fit
 from tickcast.model.prediction import future_points
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tickcast.operators.columns import with_costly_columns
 from tickcast.operators.model_output import as_forecast_rows
 from tickcast.operators.requests import DEFAULT_DAYS, DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
 from tickcast.operators.resample import MIN_POINTS, hourly_series, minute_series
@@ -106,10 +107,11 @@ def default_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFr
 def run_tasks(tasks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The outcome of each task, with its ``training_points``. A failure is recorded in its own row only."""
     unusable = f"exists(forecast, point -> {unstorable_sql('point.yhat_lower', 'point.yhat_upper')})"
+    forecast = future_points("IF(error IS NULL, periods, 0)", STEP_SECONDS_SQL, settings).alias("forecast")
     return (
         fit(tasks.withColumn("points", F.expr("IF(error IS NULL, points, NULL)")), settings)
         .withColumn("error", F.coalesce("error", error_if("model.noise IS NULL", FIT_FAILED)))
-        .withColumn("forecast", future_points("IF(error IS NULL, periods, 0)", STEP_SECONDS_SQL, settings))
+        .transform(with_costly_columns, forecast)
         .withColumn("error", F.coalesce("error", error_if(unusable, PREDICTION_FAILED)))
         .selectExpr(*tasks.columns, "training_points", "IF(error IS NULL, forecast, array()) AS forecast")
         .drop("points")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.parsing import parse_decimal, parse_epoch_millis, parse_integer
+from tickcast.operators.columns import with_costly_columns
 from tickcast.operators.keys import first_per_key
 from tickcast.operators.symbols import keep_symbols
 from tickcast.schemas import PERCENT, PRICE, TIME
@@ -136,9 +137,8 @@ def check_tickers(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     tickers = _with_texts(keep_symbols(explode_tickers(frames), symbols), TICK_FIELDS)
     first_failure = " ".join(f"WHEN {field.name} IS NULL THEN '{field.key}'" for field in TICK_FIELDS)
-    # Filters are not pushed through a generator, so each number is parsed once however it is filtered later.
     return (
-        tickers.select("*", F.inline(F.array(F.struct(*_typed(TICK_FIELDS)))))
+        with_costly_columns(tickers, *_typed(TICK_FIELDS))
         .selectExpr("*", f"CASE {first_failure} END AS bad_field")
         .selectExpr("*", "IF(bad_field IS NULL, NULL, CAST(ticker AS STRING)) AS content")
         .drop("ticker", "texts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ID_SHARDS = 65_536
-JOIN_SALTS = 32
+JOIN_SALTS = 16
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -39,7 +39,10 @@ def with_fresh_ids(rows: DataFrame, key: Sequence[str], above: int, name: str =
 
 
 def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, salts: int = JOIN_SALTS) -> DataFrame:
-    """Inner join on ``key`` that spreads each key of ``many`` over ``salts`` tasks by copying ``few`` to all."""
-    left = many.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
-    right = few.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return left.join(right, [key, "salt"]).drop("salt")
+    """Inner join on ``key`` that spreads each key of ``many`` over up to ``salts`` tasks.
+
+    ``few`` is copied only to the salts that occur, so the copies never outnumber the rows of the result.
+    """
+    salted = many.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    copies = few.join(salted.select(key, "salt").distinct(), key)
+    return salted.join(copies, [key, "salt"]).drop("salt")

@@ -48,7 +48,11 @@ def refused_runs(output: DataFrame) -> DataFrame:
         _with_checks(output)
         .where(" OR ".join(ROW_CHECKS))
         .groupBy("run_id")
-        .agg(F.expr("min(write_id) AS first_bad_write"), *(F.bool_or(name).alias(name) for name in ROW_CHECKS))
+        .agg(
+            F.expr("min(write_id) AS first_bad_write"),
+            F.expr("min(created_at) AS created_at"),
+            *(F.expr(f"bool_or({name}) AS {name}") for name in ROW_CHECKS),
+        )
     )
 
 
@@ -119,7 +123,7 @@ def run_documents(output: DataFrame) -> DataFrame:
     bounds = ", ".join(f"{_finite_sql(name)} AS {name}" for name in ("yhat_lower", "yhat_upper"))
     return (
         output.where(f"symbol IS NOT NULL AND ds IS NOT NULL AND {_finite_sql('yhat')} IS NOT NULL")
-        .dropDuplicates(["write_id", "symbol", "period_unit"])
+        .distinct()
         .groupBy("run_id", "symbol")
         .agg(
             F.expr("CAST(count(*) AS INT) AS forecast_periods"),

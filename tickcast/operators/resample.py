@@ -13,23 +13,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions import prices
-from tickcast.functions.times import HOUR, MINUTE, bucket_start, in_range, literal_sql, nearest_minute, units_between
+from tickcast.functions.times import (
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    bucket_start,
+    in_range,
+    literal_sql,
+    nearest_minute,
+    units_between,
+)
 
 # The shortest series that is worth fitting.
 MIN_POINTS = 10
 
 
+def presum(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Stand-ins for ``ticks`` in which every whole clock hour between ``start`` and ``end`` is one row of totals.
+
+    They give the same series as the ticks do, as long as no look-back ends, and no minute is wanted, in between.
+    """
+    whole_hour = in_range("hour", start, end - HOUR + MICROSECOND)
+    return (
+        ticks.withColumn("hour", bucket_start("event_time", HOUR))
+        .groupBy("symbol", F.when(whole_hour, F.col("hour")).otherwise(F.col("event_time")).alias("event_time"))
+        .agg(*prices.price_totals())
+    )
+
+
+def _totals_of(ticks: DataFrame) -> list[Column]:
+    return prices.merged_totals() if "tick_count" in ticks.columns else prices.price_totals()
+
+
 def hourly_totals(ticks: DataFrame, *extra_keys: str | Column) -> DataFrame:
     """Mergeable price totals per symbol and clock hour ``ds``."""
     hour = bucket_start("event_time", HOUR).alias("ds")
-    return ticks.groupBy("symbol", hour, *extra_keys).agg(*prices.price_totals())
+    return ticks.groupBy("symbol", hour, *extra_keys).agg(*_totals_of(ticks))
 
 
 def minute_totals(ticks: DataFrame, *extra_keys: str | Column) -> DataFrame:
     """Mergeable price totals per symbol, clock minute ``ds`` and ``nearest`` minute, so either can be the bucket."""
     minute = bucket_start("event_time", MINUTE).alias("ds")
     nearest = nearest_minute("event_time").alias("nearest")
-    return ticks.groupBy("symbol", minute, nearest, *extra_keys).agg(*prices.price_totals())
+    return ticks.groupBy("symbol", minute, nearest, *extra_keys).agg(*_totals_of(ticks))
 
 
 def to_series(totals: DataFrame) -> DataFrame:

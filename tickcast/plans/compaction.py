@@ -14,9 +14,9 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the same rows as the old ones. The table still uses the old ones."""
 
 
-def fragmented(table: Table) -> Pieces:
-    """The partitions whose rows come from more than one write."""
-    return {partition: writes for partition, writes in table.current().pieces.items() if len(writes) > 1}
+def fragmented(table: Table, max_writes: int = 1) -> Pieces:
+    """The partitions whose rows come from more than ``max_writes`` writes."""
+    return {partition: writes for partition, writes in table.current().pieces.items() if len(writes) > max_writes}
 
 
 def _fingerprints(table: Table, pieces: Pieces, sign: int) -> DataFrame:
@@ -43,13 +43,13 @@ def _verify(table: Table, old: Pieces, new: Pieces) -> None:
         raise CompactionError(f"{table.path}: rewritten rows differ in {sorted(row.partition for row in differing)}")
 
 
-def compact(table: Table, partitions_per_step: int = PARTITIONS_PER_STEP) -> list[str]:
+def compact(table: Table, max_writes: int = 1, partitions_per_step: int = PARTITIONS_PER_STEP) -> list[str]:
     """Rewrite each fragmented partition as one write, clustered by key, and return the partitions rewritten.
 
     Each step is verified and then published on its own, so an interrupted run loses nothing and the next one
     carries on with what is still fragmented. Rows appended in the meantime are kept.
     """
-    waiting = fragmented(table)
+    waiting = fragmented(table, max_writes)
     partitions = list(waiting)
     for first in range(0, len(partitions), partitions_per_step):
         old = {partition: waiting[partition] for partition in partitions[first : first + partitions_per_step]}

@@ -29,8 +29,8 @@ def refresh_dashboard(
 
 def refresh_from_store(store: Store, charts: Table, now: datetime, grain: timedelta = HOUR) -> DataFrame:
     """:func:`refresh_dashboard` over just those days of a store's tables that the charts show."""
-    ticks = store.ticks.read_since("event_time", now - LOOKBACK)
-    forecasts = store.forecasts.read_since("forecast_time", now - LOOKBACK)
+    ticks = store.ticks.read_since(now - LOOKBACK)
+    forecasts = store.forecasts.read_since(now - LOOKBACK)
     return refresh_dashboard(ticks, forecasts, charts, now, grain)
 
 

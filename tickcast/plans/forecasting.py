@@ -97,7 +97,7 @@ def fresh_sentiment(
     outcomes = tasks.run_tasks(tasks.batch_tasks(ticks, symbols, now), settings)
     upsert_with_ids(forecasts, tasks.forecast_rows(outcomes, now))
     return (
-        outlook(ticks, forecasts.read_since("forecast_time", now), now)
+        outlook(ticks, forecasts.read_since(now), now)
         .selectExpr(
             "symbol",
             "price AS current_price",

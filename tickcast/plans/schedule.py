@@ -15,6 +15,8 @@ from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import statuses
 from tickcast.operators.keys import latest_per_key
+from tickcast.operators.resample import presum
+from tickcast.operators.symbols import pick_symbols, priority_symbols
 from tickcast.plans.forecasting import priority_tasks
 from tickcast.sources.keyed import upsert_with_ids
 from tickcast.sources.scratch import cached
@@ -32,6 +34,10 @@ def run_times(start: datetime, end: datetime) -> list[datetime]:
     return [first + index * PRIORITY_EVERY for index in range((as_utc(end) - first) // PRIORITY_EVERY + 1)]
 
 
+def _covers_all_symbols(run_time: datetime) -> bool:
+    return floor_time(run_time, ALL_SYMBOLS_EVERY) == as_utc(run_time)
+
+
 def last_finished_run(run_log: Table) -> datetime | None:
     """The time of the newest run whose forecasts and outcomes are both stored."""
     mark = run_log.current().marks.get(LAST_RUN)
@@ -49,13 +55,13 @@ def run_once(
     """Do what is due at ``run_time``, from the ticks up to then. Where both jobs write a key, the priority job wins."""
     known = ticks.where(in_range("event_time", end=run_time + MICROSECOND))
     due = priority_tasks(known, symbols, run_time).selectExpr("*", "'priority' AS job")
-    if floor_time(run_time, ALL_SYMBOLS_EVERY) == run_time:
+    if _covers_all_symbols(run_time):
         due = tasks.batch_tasks(known, symbols, run_time).selectExpr("*", "'all_symbols' AS job").unionByName(due)
     with cached(tasks.run_tasks(due, settings)) as outcomes:
         rows = tasks.forecast_rows(outcomes.selectExpr("symbol", "job = 'priority' AS wins", "forecast"), run_time)
         upsert_with_ids(forecasts, latest_per_key(rows, forecasts.spec.key, "wins"))
         log_rows = statuses(outcomes, "job").withColumn("run_time", instant(run_time))
-        run_log.append(log_rows, marks={LAST_RUN: run_time.isoformat()})
+        run_log.append(log_rows, marks={LAST_RUN: as_utc(run_time).isoformat()})
 
 
 def catch_up(
@@ -67,9 +73,18 @@ def catch_up(
     end: datetime,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> list[datetime]:
-    """Do the unfinished runs from ``start`` to ``end`` in order, and return their times."""
+    """Do the unfinished runs from ``start`` to ``end`` in order, and return their times.
+
+    The runs share nearly all of their history, so the ticks are read and summed only once.
+    """
     finished = last_finished_run(run_log)
     due = [run_time for run_time in run_times(start, end) if finished is None or run_time > finished]
-    for run_time in due:
-        run_once(ticks, symbols, forecasts, run_log, run_time, settings)
+    if not due:
+        return due
+    needed = ticks.where(in_range("event_time", due[0] - tasks.HOURLY_LOOKBACK, due[-1] + MICROSECOND))
+    if not any(map(_covers_all_symbols, due)):
+        needed = pick_symbols(needed, priority_symbols(symbols))
+    with cached(presum(needed, due[-1] - tasks.HOURLY_LOOKBACK, due[0] - tasks.FALLBACK_LOOKBACK)) as history:
+        for run_time in due:
+            run_once(history, symbols, forecasts, run_log, run_time, settings)
     return due

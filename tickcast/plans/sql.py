@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickcast.analytics import accuracy, market
 from tickcast.analytics.listings import timeline
 from tickcast.functions.times import instant
 from tickcast.model import tasks
@@ -19,6 +20,16 @@ TICKS_VIEW = "coin_ticks"
 FORECASTS_VIEW = "coin_forecasts"
 TIMELINE_VIEW = "coin_data_with_forecasts"
 
+REPORT_VIEWS = {
+    "market_snapshot": market.snapshot,
+    "market_status": market.status,
+    "sentiment_board": market.sentiment_board,
+    "top_movers": market.top_movers,
+    "forecast_horizon": market.horizon,
+    "forecast_accuracy": accuracy.summary,
+    "accuracy_tracker": accuracy.tracker,
+}
+
 FORECAST_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION symbol_forecast(wanted STRING) RETURNS STRING
 RETURN coalesce(
@@ -39,6 +50,12 @@ def register_views(ticks: DataFrame, forecasts: DataFrame) -> None:
     timeline(ticks, forecasts).createOrReplaceTempView(TIMELINE_VIEW)
 
 
+def register_report_views(ticks: DataFrame, forecasts: DataFrame, now: datetime) -> None:
+    """Expose the dashboard's boards, as of ``now``, under the names in ``REPORT_VIEWS``."""
+    for name, report in REPORT_VIEWS.items():
+        report(ticks, forecasts, now).createOrReplaceTempView(name)
+
+
 def run_statement(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL text with its ``:name`` markers bound to ``parameters``. Datetimes are bound as zoneless UTC."""
     bound = {name: instant(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()}

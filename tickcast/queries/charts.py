@@ -48,6 +48,18 @@ FROM coin_forecasts WHERE created_at >= {AT_NOW} - INTERVAL 2 HOUR GROUP BY ALL
 """
 
 
+def chart_upcoming_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction and bounds per symbol and hour for the next day, whenever they were written."""
+    return charts.upcoming_bands(Snapshot(spark, data_dir).forecasts, NOW)
+
+
+CHART_UPCOMING_BANDS_SQL = f"""
+SELECT symbol, date_trunc('hour', forecast_time) AS bucket, avg(predicted_price) AS predicted_price,
+       avg(lower_bound) AS lower_bound, avg(upper_bound) AS upper_bound
+FROM coin_forecasts WHERE forecast_time >= {AT_NOW} AND forecast_time < {AT_NOW} + INTERVAL 1 DAY GROUP BY ALL
+"""
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's three charts for one instant, and read them back."""
     data = Snapshot(spark, data_dir)

@@ -20,6 +20,7 @@ from tickcast.queries.sql_parts import (
 )
 from tickcast.sources.keyed import load
 from tickcast.sources.landing import land_frames
+from tickcast.sources.scratch import materialize
 from tickcast.sources.snapshot import Snapshot
 
 
@@ -103,7 +104,8 @@ FROM {TICKERS} ANTI JOIN tracked_symbols USING (symbol) WHERE symbol IS NOT NULL
 def tick_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What first-write-wins discards: repeated tick keys, and how many repeats disagree on price."""
     data = Snapshot(spark, data_dir)
-    return feed_audit.key_conflicts(data.frames, data.symbols, data.ticks)
+    offers = materialize(feed_audit.offered_prices(data.frames, data.symbols), "offers")
+    return feed_audit.key_conflicts(offers, data.ticks)
 
 
 TICK_KEY_CONFLICTS_SQL = f"""

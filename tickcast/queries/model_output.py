@@ -46,7 +46,7 @@ SELECT symbol, ds, count(*) AS versions, arg_min(yhat, write_id) AS first_predic
        arg_max(yhat, write_id) AS last_prediction, max(revision) AS largest_revision,
        (last_prediction - first_prediction) / nullif(first_prediction, 0) * 100 AS change_percent
 FROM (SELECT *, abs(yhat - lag(yhat) OVER (PARTITION BY symbol, ds ORDER BY write_id)) AS revision
-      FROM {CHECKED_WRITES} WHERE NOT missing_value AND abs(yhat) < 1e30)
+      FROM {CHECKED_WRITES} WHERE NOT missing_value AND isfinite(yhat) AND abs(yhat) < 1e30)
 GROUP BY symbol, ds HAVING versions > 1
 """
 

@@ -105,7 +105,7 @@ CHECKED_WRITES = """(
     SELECT DISTINCT *,
            symbol IS NULL OR ds IS NULL OR yhat IS NULL AS missing_value,
            coalesce(length(symbol) > 16, false) AS symbol_too_long,
-           coalesce(abs(yhat) >= 1e30 OR abs(yhat_lower) >= 1e30 OR abs(yhat_upper) >= 1e30, false) AS bad_number
+           len([x FOR x IN [yhat, yhat_lower, yhat_upper] IF isnan(x) OR abs(x) >= 1e30]) > 0 AS bad_number
     FROM pending_forecasts)"""
 
 WINNING_WRITES = f"""(

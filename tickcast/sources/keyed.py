@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.operators.keys import with_fresh_ids
+from tickcast.operators.spans import daily_spans, in_spans
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Marks, Table, Version
 
@@ -29,18 +30,18 @@ def load(table: Table, rows: DataFrame) -> Table:
 
 
 def insert_new(table: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows whose key is not stored yet, and return them. The first write wins; a replay adds nothing."""
-    key = list(table.spec.key)
+    """Append to a daily table the rows whose key it lacks, and return them. The first write wins."""
+    key, time = list(table.spec.key), table.spec.time
     base = table.current()
     with cached(rows):
-        partitions = table.partitions_of(rows)
-        if not partitions:
+        spans = daily_spans(rows, time)
+        if not spans:
             return table.read({})
         fresh = rows
-        if touched := base.pieces_of(partitions):
+        if touched := base.pieces_of(spans):
             # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling whole days.
-            taken = table.read(touched).select(*key).join(rows.select(*key), key, "left_semi")
-            fresh = rows.join(taken, key, "left_anti")
+            nearby = table.read(touched).where(in_spans(time, spans)).select(*key)
+            fresh = rows.join(nearby.join(rows.select(*key), key, "left_semi"), key, "left_anti")
         added = table.stage(fresh)
     table.publish(base, added)
     return table.read(added)

@@ -21,9 +21,11 @@ REJECTS = TableSpec.daily(
     "received_at",
 )
 
-REFUSED_RUNS = TableSpec(
-    "run_id bigint, first_bad_write bigint, missing_value boolean, symbol_too_long boolean, bad_number boolean",
+REFUSED_RUNS = TableSpec.daily(
+    f"run_id bigint, first_bad_write bigint, created_at {TIME}, missing_value boolean, symbol_too_long boolean, "
+    "bad_number boolean",
     ("run_id",),
+    "created_at",
 )
 
 RUN_LOG = TableSpec.daily(
@@ -54,9 +56,13 @@ class Store:
         self.location = str(location).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where the table, checkpoint or document folder called ``name`` lives."""
+        """Where the table or document folder called ``name`` lives."""
         return f"{self.location}/{name}"
 
+    def checkpoint(self, job: str) -> str:
+        """Where the streaming ``job`` keeps its progress."""
+        return self.path(f"checkpoints/{job}")
+
     def table(self, name: str, spec: TableSpec) -> Table:
         """The table called ``name``, created if it is missing."""
         return Table(self.spark, self.path(name), spec).create()

@@ -39,17 +39,21 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its key, and the SQL expression that assigns a row to a partition."""
+    """A table's columns, its key, and the SQL expression that assigns a row to a partition.
+
+    ``time`` is set for tables that are partitioned by its UTC day.
+    """
 
     schema: str
     key: tuple[str, ...]
     partition_name: str = "part"
     partition_sql: str = "'all'"
+    time: str | None = None
 
     @classmethod
     def daily(cls, schema: str, key: tuple[str, ...], time: str) -> TableSpec:
         """A table partitioned by the UTC day of ``time``."""
-        return cls(schema, key, "day", f"CAST({time} AS DATE)")
+        return cls(schema, key, "day", f"CAST({time} AS DATE)", time)
 
     def partition(self) -> Column:
         """A row's partition, as it is spelt in folder names."""
@@ -107,11 +111,11 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*self._paths(pieces))
 
-    def read_since(self, time: str, start: datetime) -> DataFrame:
-        """The rows of a daily table whose ``time`` is at or after ``start``. Earlier days are not even listed."""
+    def read_since(self, start: datetime) -> DataFrame:
+        """The rows of a daily table from ``start`` onwards. Earlier days are not even listed."""
         first_day = as_utc(start).date().isoformat()
         pieces = {day: writes for day, writes in self.current().pieces.items() if day >= first_day}
-        return self.read(pieces).where(in_range(time, start))
+        return self.read(pieces).where(in_range(self.spec.time, start))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: at most one per calendar day."""

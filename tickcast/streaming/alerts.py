@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickcast.functions.times import HOUR, MICROSECOND, bucket_start, in_range, literal_sql, shifted
 from tickcast.schemas import PRICE, TIME
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches
+from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
 
 ALERTS = TableSpec.daily(
     f"symbol string, event_time {TIME}, price {PRICE}, forecast_time {TIME}, direction string, crossed_bound {PRICE}",
@@ -67,5 +67,6 @@ def start_price_alerts(
         if first and (mark := claim_batch(alerts, batch_id)):
             forecasts = read_forecasts().where(in_range("forecast_time", first - VALIDITY, last + MICROSECOND))
             alerts.append(price_alerts(batch, forecasts), mark)
+            tidy(alerts)
 
     return start_batches(ticks.select("symbol", "event_time", "price"), handle, checkpoint, interval)

@@ -16,7 +16,7 @@ from tickcast.operators import feed
 from tickcast.schemas import PRICE, TIME
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches
+from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
 
 TIMELY_TICKS = TableSpec.daily(
     f"symbol string, event_time {TIME}, price {PRICE}, frame_id bigint", feed.TICK_KEY, "event_time"
@@ -71,6 +71,7 @@ def start_bounded_dedup(
             if mark := claim_batch(dropped, batch_id):
                 strays = batch.where("NOT timely").groupBy("frame_id", "received_at")
                 dropped.append(strays.agg(F.expr("count(*) AS tickers")), mark)
+        tidy(ticks, dropped)
 
     tickers = feed.valid_tickers(feed.check_tickers(frames, symbols))
     return start_batches(_first_sightings(tickers, tolerance), handle, checkpoint, interval, "update")

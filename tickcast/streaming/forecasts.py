@@ -80,7 +80,7 @@ def start_refitting(
         with cached(keep_symbols(hourly_totals(batch.where(in_range("event_time", start))), symbols)) as arrived:
             if mark := claim_batch(totals, batch_id):
                 merge(totals, arrived, merged_totals(), mark)
-            changed = keep_symbols(totals.read_since("ds", floor_time(start, HOUR)), arrived.select("symbol").distinct())
+            changed = keep_symbols(totals.read_since(floor_time(start, HOUR)), arrived.select("symbol").distinct())
             to_do = (
                 gather(to_series(changed))
                 .where(F.size("points") >= PREFERRED_HOURLY_POINTS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickcast.plans.ingest import ingest_frames
 from tickcast.sources.tables import Table
-from tickcast.streaming.batches import FLUSH_INTERVAL, WRITE_ATTEMPTS, BatchHandler, start_batches, with_retries
+from tickcast.streaming.batches import FLUSH_INTERVAL, WRITE_ATTEMPTS, BatchHandler, start_batches, tidy, with_retries
 
 
 def start_ingest(
@@ -31,6 +31,7 @@ def start_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_frames(batch, symbols, ticks, rejects)
+        tidy(ticks, rejects)
         if after_batch:
             after_batch(batch, batch_id)
 

@@ -55,7 +55,7 @@ class MarketService:
                     self._symbols,
                     store.ticks,
                     store.rejects,
-                    store.path("checkpoints/ingest"),
+                    store.checkpoint("ingest"),
                     self._interval,
                     after_batch=self._announce_ticks,
                 )
@@ -92,12 +92,12 @@ class MarketService:
             act(notices.selectExpr("max(clock)").first()[0])
 
         notices = self._store.spark.readStream.schema(f"clock {TIME}").json(self._notices.path)
-        return start_batches(notices, with_retries(handle), self._store.path(f"checkpoints/{name}"), self._interval)
+        return start_batches(notices, with_retries(handle), self._store.checkpoint(name), self._interval)
 
     def _refit(self, clock: datetime) -> None:
         store = self._store
         hour = floor_time(clock, schedule.ALL_SYMBOLS_EVERY)
-        ticks = store.ticks.read_since("event_time", hour - HOURLY_LOOKBACK)
+        ticks = store.ticks.read_since(hour - HOURLY_LOOKBACK)
         schedule.catch_up(ticks, self._symbols, store.forecasts, store.run_log, hour, clock, self._settings)
         self._announce("forecasts", floor_time(clock, schedule.PRIORITY_EVERY))
 
