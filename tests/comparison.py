@@ -16,7 +16,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(table)
     return connection
 
 
