@@ -14,6 +14,8 @@ from tickcast.model import solver
 
 Series = dict[datetime, float]
 
+FOREVER = datetime.max
+
 
 class Market:
     """The ticks and tracked symbols of one data folder."""
@@ -24,7 +26,7 @@ class Market:
         for row in duck_rows(data_dir, "FROM coin_ticks ORDER BY event_time"):
             self.ticks[row["symbol"]].append((row["event_time"], row["price"]))
 
-    def series(self, symbol: str, unit: timedelta, now: datetime, lookback: int, until: datetime = datetime.max) -> Series:
+    def series(self, symbol: str, unit: timedelta, now: datetime, lookback: int, until: datetime = FOREVER) -> Series:
         """``lookback`` is in days for an hourly series and in hours for a minute one."""
         span = DAY if unit == HOUR else HOUR
         recent = [(t, price) for t, price in self.ticks.get(symbol, []) if (now - t) / span <= lookback and t <= until]
@@ -38,13 +40,13 @@ class Market:
         floored = means(int)
         return means(round) if unit == MINUTE and len(floored) < 10 else floored
 
-    def batch_forecast(self, symbol: str, now: datetime, until: datetime = datetime.max) -> Series:
+    def batch_forecast(self, symbol: str, now: datetime, until: datetime = FOREVER) -> Series:
         hourly = self.series(symbol, HOUR, now, 30, until)
         if len(hourly) >= 24:
             return continuation(hourly, HOUR, 24)
         return continuation(self.series(symbol, MINUTE, now, 1, until), MINUTE, 60)
 
-    def default_forecast(self, symbol: str, now: datetime, until: datetime = datetime.max) -> Series:
+    def default_forecast(self, symbol: str, now: datetime, until: datetime = FOREVER) -> Series:
         return continuation(self.series(symbol, HOUR, now, 30, until), HOUR, 24)
 
 

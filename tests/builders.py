@@ -81,8 +81,8 @@ def forecast(
 
 
 def write(write_id: int, run_id: int, name: str | None, time: datetime | None, yhat: float | None, **others) -> dict:
-    created = at(seconds=write_id % 1000)
-    return {"write_id": write_id, "run_id": run_id, "symbol": name, "ds": time, "yhat": yhat, "created_at": created} | others
+    ids = {"write_id": write_id, "run_id": run_id, "created_at": at(seconds=write_id % 1000)}
+    return {**ids, "symbol": name, "ds": time, "yhat": yhat, **others}
 
 
 def request(request_id: int, name: str, **parameters: str) -> dict:

@@ -23,7 +23,6 @@ from tests.builders import (
     write,
 )
 from tickcast.functions.times import HOUR, MILLISECOND, MINUTE, SECOND
-from tickcast.queries.defaults import NOW
 
 LEVELS = {"KORVAUSD": 40_000.0, "TELMOUSD": 0.00001, "korvausd": 3.0, "KORVAUSD ": 5.0, "ÉCU'USD": 7.0, "": 2.0}
 PRIORITY = ("KORVAUSD", "TELMOUSD", "YOUNGUSD", "ÉCU'USD", "SILENTUSD")
@@ -38,7 +37,8 @@ def _ticks(dice: random.Random) -> list[dict]:
     for name, level in LEVELS.items():
         times = {at(minutes=-5 * dice.randrange(600)) + dice.choice((-1, 0, 0, 1)) * MILLISECOND for _ in range(260)}
         times |= {at(hours=-hours) + shift * MILLISECOND for hours in EDGES for shift in (-1, 0, 1)}
-        rows += [tick(name, time, 0 if dice.random() < 0.03 else level * dice.uniform(0.96, 1.04)) for time in sorted(times)]
+        for time in sorted(times):
+            rows.append(tick(name, time, 0 if dice.random() < 0.03 else level * dice.uniform(0.96, 1.04)))
     rows += hourly_ticks("FLATUSD", 55, lambda _: 0.1) + ticks_every("FLATUSD", SECOND, 6, lambda _: 0.1, at(hours=-1))
     rows += hourly_ticks("ZEROUSD", 30, lambda _: 0)
     rows += hourly_ticks("HUGEUSD", 30, lambda index: 1e13 + 1e11 * (index % 7))
@@ -64,15 +64,16 @@ def _forecasts(dice: random.Random) -> list[dict]:
         for time in sorted(times | {at(minutes=-step) for step in range(25, 125, 5)}):
             price = level * dice.choice((1, 1.01, 1.03, 1.05, 1.00125, 0.98, -0.5))
             bounds = [dice.choice((None, price * factor, price * factor)) for factor in (0.98, 1.02)]
-            created = dice.choice((None, time, time - HOUR, time - 200 * MINUTE, at(hours=-2), at(hours=-1), at(days=-20)))
-            rows.append(forecast(3 * len(rows) - 5, name, time, price, *bounds, created))
+            written = (None, time, time - HOUR, time - 200 * MINUTE, at(hours=-2), at(hours=-1), at(days=-20))
+            rows.append(forecast(3 * len(rows) - 5, name, time, price, *bounds, dice.choice(written)))
     return rows
 
 
 def _frames(dice: random.Random) -> list[dict]:
     good = ticker("KORVAUSD")
     broken = [None, "", "busy", "[]", " null ", json.dumps(good), json.dumps({"data": [good]}), str([good])]
-    broken += [json.dumps([good])[:-9], json.dumps([good]) + " x", json.dumps([good]) + "]", json.dumps([good], indent=1)]
+    whole = json.dumps([good])
+    broken += [whole[:-9], f"{whole} x", f"{whole}]", json.dumps([good], indent=1)]
     rows = [frame(index, payload, at(hours=-1)) for index, payload in enumerate(broken)]
     values = (ABSENT, None, "", "NaN", "Infinity", "1,5", {"value": "1"}, "1e30", " +1.5e-3 ", "0.000000005", 2.5, True)
     for index in range(60):

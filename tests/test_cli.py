@@ -52,7 +52,8 @@ def test_a_store_can_be_run_from_the_command_line(spark, store, tmp_path, capsys
     assert "00:30:00" in run("catch-up", "--start", "2024-01-29T00:30", "--end", "2024-01-29T00:45", *where, *symbols)
     assert "NEUTRAL" in run("sentiment", *where, *symbols, *now)
     assert "42" in run("save-runs", "--model-output", f"{exports}/pending_forecasts.parquet", *where)
-    assert "2024-01-28 00:00:00" in run("dashboard", "--grain", "day", "--charts", str(tmp_path / "charts"), *where, *now)
+    charts = ["--charts", str(tmp_path / "charts")]
+    assert "2024-01-28 00:00:00" in run("dashboard", "--grain", "day", *charts, *where, *now)
 
     statement = "SELECT signal, symbol_forecast(symbol) FROM top_movers WHERE symbol = :wanted"
     assert "Strong Bull" in run("sql", statement, "--param", "wanted=A", *where, *symbols, *now)

@@ -18,20 +18,24 @@ def assert_within_half_a_percent_of_rank(estimate: float, level: float, values:
 
 
 def test_delay_quantiles_lie_close_to_their_rank(spark, data_dir):
-    delays = f"list_sort(list({seconds('event_time', 'ingest_ts')}))"
     days = duck_rows(
         data_dir,
-        f"SELECT event_time::DATE AS day, {delays} AS delays FROM coin_ticks WHERE ingest_ts NOTNULL GROUP BY 1 ORDER BY 1",
+        f"""
+        SELECT event_time::DATE AS day, list_sort(list({seconds("event_time", "ingest_ts")})) AS delays
+        FROM coin_ticks WHERE ingest_ts IS NOT NULL GROUP BY 1 ORDER BY 1
+        """,
     )
     for row, exact in zip(rows_of(ingest_delay_quantiles(spark, data_dir).orderBy("day")), days, strict=True):
-        assert (row["day"], row["ticks"], row["max_seconds"]) == (exact["day"], len(exact["delays"]), exact["delays"][-1])
+        delays = exact["delays"]
+        assert (row["day"], row["ticks"], row["max_seconds"]) == (exact["day"], len(delays), delays[-1])
         for percent in (50, 95, 99):
-            assert_within_half_a_percent_of_rank(row[f"p{percent}_seconds"], percent / 100, exact["delays"])
+            assert_within_half_a_percent_of_rank(row[f"p{percent}_seconds"], percent / 100, delays)
 
 
 def test_error_quantiles_lie_close_to_their_rank(spark, data_dir):
     scored = f"{pairs(1800)} WHERE price != 0 AND forecast_time < {AT_NOW} - INTERVAL 1 HOUR"
-    symbols = duck_rows(data_dir, f"SELECT symbol, list_sort(list(error)) AS errors FROM {scored} GROUP BY 1 ORDER BY 1")
+    statement = f"SELECT symbol, list_sort(list(error)) AS errors FROM {scored} GROUP BY 1 ORDER BY 1"
+    symbols = duck_rows(data_dir, statement)
     for row, exact in zip(rows_of(forecast_error_quantiles(spark, data_dir).orderBy("symbol")), symbols, strict=True):
         assert (row["symbol"], row["pairs"]) == (exact["symbol"], len(exact["errors"]))
         for percent in (50, 90, 99):

@@ -41,7 +41,8 @@ def keyed(name: str, predictions: dict[datetime, float]) -> dict[tuple, float]:
 
 
 def documents(folder: str) -> list[dict]:
-    return [json.loads(line) for file in sorted(Path(folder).rglob("part*.json")) for line in file.read_text().splitlines()]
+    files = sorted(Path(folder).rglob("part*.json"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
 @pytest.fixture
@@ -98,7 +99,8 @@ def test_the_sentiment_board_rests_on_the_fresh_forecasts(spark, data_dir):
         expected |= keyed(name, dict(upcoming[:1]))
     rows = rows_of(QUERIES["ticks_to_sentiment"](spark, data_dir))
     assert_predictions([row for row in rows if row["forecast_time"]], expected, "next_forecast")
-    assert {row["symbol"]: row["current_price"] for row in rows} == {s: ticks[-1][1] for s, ticks in market.ticks.items()}
+    last_prices = {name: ticks[-1][1] for name, ticks in market.ticks.items()}
+    assert {row["symbol"]: row["current_price"] for row in rows} == last_prices
     for row in rows:
         move = 0 if row["next_forecast"] is None else row["next_forecast"] - row["current_price"]
         assert row["forecast_sentiment"] == ("BULLISH" if move > 0 else "BEARISH" if move < 0 else "NEUTRAL")
@@ -114,7 +116,8 @@ def test_every_request_gets_the_answer_it_would_get_alone(spark, data_dir):
         error = error if wish["supported"] else f"Symbol {name} not supported"
         expected = {} if error else continuation(series, UNITS[unit], wish["periods"])
         assert_points(answer.pop("forecast"), expected)
-        assert tuple(answer.values()) == (wish["request_id"], name, unit, error, len(expected), min(expected, default=None))
+        first_time = min(expected, default=None)
+        assert tuple(answer.values()) == (wish["request_id"], name, unit, error, len(expected), first_time)
 
 
 def test_the_sql_function_returns_a_forecast_or_an_error_document(spark, data_dir):
@@ -134,7 +137,8 @@ def test_the_sql_function_returns_a_forecast_or_an_error_document(spark, data_di
 
 def test_the_sql_report_lists_every_symbol(spark, odd_dir):
     expected = duck_rows(odd_dir, plain_sql("forecast_batch_report"))
-    results = {r["symbol"]: {"status": "success", "forecast_points": r["forecast_points"]} for r in expected if r["status"]}
+    points = {row["symbol"]: row["forecast_points"] for row in expected if row["status"]}
+    results = {name: {"status": "success", "forecast_points": count} for name, count in points.items()}
     errors = sorted(row["error"] for row in expected if row["error"])
     (row,) = QUERIES["sql_batch_forecast"](spark, odd_dir).collect()
     assert json.loads(row.report) == {"processed_symbols": len(results), "results": results, "errors": errors}
@@ -151,11 +155,13 @@ def test_a_rerun_leaves_the_table_unchanged_and_reading_the_report_saves_nothing
     load(store.forecasts, table(schemas.FORECASTS, [forecast(77, "A", at(), "1"), forecast(78, "B", at(), "1")]))
     forecasting.forecast_all(ticks, listed("A", "B"), store.forecasts, store.path("reports"), NOW)
     first = rows_of(store.forecasts.read())
-    assert len(first) == 25 and {row["id"]: row["created_at"] for row in first if row["id"] <= 78} == {77: NOW, 78: None}
+    assert len(first) == 25
+    assert {row["id"]: row["created_at"] for row in first if row["id"] <= 78} == {77: NOW, 78: None}
 
     outcomes = forecasting.forecast_all(ticks, listed("A", "B"), store.forecasts, store.path("reports"), NOW)
     assert_same_rows(rows_of(store.forecasts.read()), first)
-    report = {"processed_symbols": 1, "results": {"A": {"status": "success", "forecast_points": 24}}, "errors": [SHORT_B]}
+    results = {"A": {"status": "success", "forecast_points": 24}}
+    report = {"processed_symbols": 1, "results": results, "errors": [SHORT_B]}
     assert documents(store.path("reports")) == [report, report]
 
     version = store.forecasts.current()
@@ -183,7 +189,8 @@ def test_responses_have_their_documented_shapes_and_the_last_request_wins_a_key(
     assert written[5] == {"symbol": "A", "forecast_periods": 2, "period_unit": "hour", "training_days": 2}
     assert written[9]["forecast"] == []
     assert written[3] == {"symbol": "Z", "period_unit": "hour", "error": "Symbol Z not supported"}
-    assert [written[2][name] for name in ("error", "required_points", "available_points")] == ["Insufficient data for B", 24, 9]
+    shortfall = {"error": "Insufficient data for B", "required_points": 24, "available_points": 9}
+    assert written[2] == {"symbol": "B", "period_unit": "hour", **shortfall}
 
 
 def test_an_impossibly_long_forecast_is_refused_without_stopping_the_others(store, ticks):

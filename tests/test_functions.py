@@ -28,8 +28,8 @@ def check(expression: Column, schema: str, cases: dict) -> None:
 
 
 def test_decimals_are_parsed_strictly_and_rounded_half_away_from_zero(spark):
-    good = {"1e-5": "0.00001", "0.000000005": "1e-8", "-0.000000005": "-1e-8", " +7. ": "7", ".5": "0.5", "9" * 30: "9" * 30}
-    good |= {"0e999": "0", "1e-999999999": "0", "4.9e-9": "0"}
+    good = {"1e-5": "0.00001", "0.000000005": "1e-8", "-0.000000005": "-1e-8", " +7. ": "7", ".5": "0.5"}
+    good |= {"9" * 30: "9" * 30, "0e999": "0", "1e-999999999": "0", "4.9e-9": "0"}
     bad = [None, "", " ", "NaN", "Infinity", "1,5", "1 5", "0x10", "1d", "٣", "1\n", "1e30", "1e999999999999", "e5"]
     bad.append("9" * 30 + ".999999995")
     check(parsing.parse_decimal("a", PRICE), "a string", {k: dec(v) for k, v in good.items()} | dict.fromkeys(bad))
@@ -48,7 +48,8 @@ def test_epoch_milliseconds_end_with_the_year_9999(spark):
         "-1": datetime(1969, 12, 31, 23, 59, 59, 999000),
         "253402300799999": datetime(9999, 12, 31, 23, 59, 59, 999000),
     }
-    check(parsing.parse_epoch_millis("a"), "a string", cases | dict.fromkeys(["253402300800000", "1.5", str(2**63 - 1)]))
+    bad = ["253402300800000", "1.5", str(2**63 - 1)]
+    check(parsing.parse_epoch_millis("a"), "a string", cases | dict.fromkeys(bad))
 
 
 def test_half_minutes_round_to_the_even_minute(spark):

@@ -11,7 +11,8 @@ import pytest
 from tests.builders import at, dec, export, hourly_ticks, line_and_wave, listed, symbol, table
 from tests.comparison import assert_same_rows, duck_rows, rows_of
 from tickcast import schemas
-from tickcast.model import diagnostics, tasks, validation
+from tickcast.functions.times import HOUR, in_range
+from tickcast.model import diagnostics, ensemble, tasks, validation
 from tickcast.model.settings import ModelSettings, Seasonality
 from tickcast.queries import models
 from tickcast.queries.catalog import QUERIES
@@ -86,7 +87,8 @@ def test_fits_describe_their_series_and_are_no_worse_than_a_straight_line(spark,
 def test_a_fit_depends_neither_on_other_symbols_nor_on_row_order(spark, sample_dir):
     data = Snapshot(spark, sample_dir)
     alone = diagnostics.describe_fits(data.ticks.repartition(7), listed("KORVAUSD"), NOW)
-    assert rows_of(alone) == [row for row in rows_of(models.model_fit(spark, sample_dir)) if row["symbol"] == "KORVAUSD"]
+    together = rows_of(models.model_fit(spark, sample_dir))
+    assert rows_of(alone) == [row for row in together if row["symbol"] == "KORVAUSD"]
 
 
 def test_components_add_up_repeat_and_reproduce_the_solver_s_error(spark, sample_dir):
@@ -152,7 +154,8 @@ def test_the_search_marks_one_best_setting_which_usually_beats_the_last_price(sp
     held_out = held_out[held_out.cutoff == at(days=-1)].set_index("symbol")
     wins = []
     for name, rows in trials.groupby("symbol"):
-        ranked, day = rows.sort_values(["rmse", "changepoint_prior_scale", "seasonality_prior_scale"]), held_out.loc[[name]]
+        ranked = rows.sort_values(["rmse", "changepoint_prior_scale", "seasonality_prior_scale"])
+        day = held_out.loc[[name]]
         default = rows.query("changepoint_prior_scale == 0.05 and seasonality_prior_scale == 10").iloc[0]
         assert list(ranked.is_best) == [True] + [False] * 8
         assert default.holdout_points == len(day)
@@ -165,14 +168,16 @@ def test_the_search_marks_one_best_setting_which_usually_beats_the_last_price(sp
 def test_the_volume_coefficient_is_recovered(spark, known_dir):
     driven = models.forecast_with_volume(spark, known_dir).where("symbol = 'DRIVEN'").collect()
     assert [row.volume_coefficient for row in driven] == pytest.approx([0.25] * 24)
-    assert [row.predicted_price for row in driven] == pytest.approx([50 + float(row.lagged_volume) / 4 for row in driven])
+    expected = [50 + 0.25 * float(row.lagged_volume) for row in driven]
+    assert [row.predicted_price for row in driven] == pytest.approx(expected)
 
 
 def test_lagged_volume_is_the_newest_one_at_least_a_day_old(spark, data_dir):
     expected = duck_rows(
         data_dir,
         f"""
-        WITH volumes AS (SELECT symbol, event_time + INTERVAL 1 DAY AS ds, volume FROM coin_ticks WHERE volume IS NOT NULL),
+        WITH volumes AS (
+            SELECT symbol, event_time + INTERVAL 1 DAY AS ds, volume FROM coin_ticks WHERE volume IS NOT NULL),
         future AS (
             SELECT symbol, count(*) AS training_points, max(ds) + to_hours(unnest(range(1, 25))) AS ds
             FROM {TRACKED_POINTS} ASOF JOIN volumes USING (symbol, ds) GROUP BY symbol HAVING count(*) >= 24)
@@ -186,17 +191,35 @@ def test_lagged_volume_is_the_newest_one_at_least_a_day_old(spark, data_dir):
 
 def test_the_blend_beats_repeating_the_last_price_on_a_day_it_has_not_seen(spark, sample_dir):
     data, cutoff = Snapshot(spark, sample_dir), at(days=-1)
-    blended = models.ensemble.blend(data.ticks.where(f"event_time < TIMESTAMP_NTZ '{cutoff}'"), data.symbols, cutoff)
-    truth = validation.backtest(data.ticks, data.symbols, [cutoff]).selectExpr("symbol", "ds forecast_time", "actual", "naive")
-    rows = pandas_of(blended.join(truth, ["symbol", "forecast_time"]))
+    blended = ensemble.blend(data.ticks.where(in_range("event_time", end=cutoff)), data.symbols, cutoff)
+    truth = validation.backtest(data.ticks, data.symbols, [cutoff]).withColumnRenamed("ds", "forecast_time")
+    rows = pandas_of(blended.join(truth.drop("training_points"), ["symbol", "forecast_time"]))
     assert list(rows.filter(like="_weight").sum(axis=1)) == pytest.approx([1] * len(rows))
     assert (rows.predicted_price / rows.actual - 1).abs().median() < (rows.naive / rows.actual - 1).abs().median()
 
 
+def test_the_scorecard_counts_the_backtest_by_hour_ahead(spark, data_dir):
+    trials, series = pandas_of(models.forecast_backtest(spark, data_dir)), tracked_series(data_dir, 1)
+    last_known = [series[row.symbol].loc[: row.cutoff - HOUR].index[-1] for row in trials.itertuples()]
+    trials["lead"] = (trials.ds - pd.Series(last_known)) // HOUR
+    expected = [
+        {
+            "lead_hours": lead,
+            "points": len(rows),
+            "win_percent": 100 * ((rows.yhat - rows.actual).abs() < (rows.naive - rows.actual).abs()).mean(),
+            "within_bounds_percent": 100 * rows.actual.between(rows.yhat_lower, rows.yhat_upper).mean(),
+        }
+        for lead, rows in trials.query("lead <= 24").groupby("lead")
+    ]
+    assert_same_rows(rows_of(models.backtest_scorecard(spark, data_dir)), expected)
+
+
 def test_seasonalities_and_interval_width_can_be_changed(spark):
-    ticks = table(schemas.TICKS, hourly_ticks("A", 300, lambda h: 9 + math.sin(2 * math.pi * h / 36) + 0.01 * (-1) ** h))
+    rows = hourly_ticks("A", 300, lambda hour: 9 + math.sin(2 * math.pi * hour / 36) + 0.01 * (-1) ** hour)
+    ticks = table(schemas.TICKS, rows)
     settings = ModelSettings(seasonalities=(Seasonality("tidal", 1.5, 1),), interval_width=0.5, max_changepoints=0)
-    assert pandas_of(diagnostics.components(ticks, listed("A"), NOW, settings)).tidal.max() == pytest.approx(1, abs=0.01)
+    parts = pandas_of(diagnostics.components(ticks, listed("A"), NOW, settings))
+    assert parts.tidal.max() == pytest.approx(1, abs=0.01)
     assert pandas_of(diagnostics.band_outliers(ticks, listed("A"), NOW, settings)).outside.all()
 
 
@@ -206,7 +229,8 @@ def test_a_series_that_cannot_be_fitted_or_stored_fails_alone(spark):
         return {"symbol": name, "period_unit": "hour", "periods": 24, "points": points}
 
     rows = [task("GOOD", float), task("NAN", lambda _: math.nan), task("STEEP", lambda hour: 4.9e27 * hour)]
-    schema = "symbol string, period_unit string, periods int, points array<struct<ds:timestamp_ntz,y:double>>, error string"
+    points = "array<struct<ds:timestamp_ntz,y:double>>"
+    schema = f"symbol string, period_unit string, periods int, points {points}, error string"
     outcomes = {row.symbol: (row.error, len(row.forecast)) for row in tasks.run_tasks(table(schema, rows)).collect()}
     assert outcomes == {
         "GOOD": (None, 24),

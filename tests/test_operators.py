@@ -21,7 +21,7 @@ TOLERANCE = 5 * MINUTE
 NO_EVENT = {"seen": None, "value": None}
 
 # Times on a grid of half the tolerance, give or take a microsecond, so that ties and exact edges are common.
-moments = st.builds(lambda step, nudge: at(seconds=150 * step, microseconds=nudge), st.integers(-60, 60), st.integers(-1, 1))
+moments = st.builds(at, seconds=st.sampled_from(range(-9000, 9001, 150)), microseconds=st.integers(-1, 1))
 keyed_moments = st.lists(st.tuples(st.sampled_from("ABC"), moments), min_size=60, max_size=120, unique=True)
 
 
@@ -49,11 +49,11 @@ def test_band_join_finds_every_match_once(spark, asked, seen):
 
 @given(keyed_moments, keyed_moments)
 def test_nearest_join_prefers_the_earlier_of_two_equally_near_events(spark, asked, seen):
+    def nearest(probe: dict) -> dict:
+        return min(in_band(probe, events), key=lambda e: (abs(e["seen"] - probe["asked"]), e["seen"]), default=NO_EVENT)
+
     probes, events = sides(asked, seen)
-    expected = [
-        probe | min(in_band(probe, events), key=lambda e: (abs(e["seen"] - probe["asked"]), e["seen"]), default=NO_EVENT)
-        for probe in probes
-    ]
+    expected = [probe | nearest(probe) for probe in probes]
     assert_same_rows(joined(temporal.nearest_join, probes, events, TOLERANCE), expected)
 
 

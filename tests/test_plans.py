@@ -43,7 +43,9 @@ def test_reports_join_only_on_keys_and_force_no_broadcast(spark, odd_dir, plan_o
     assert not steps(plan, "(Broadcast|CartesianProduct|BatchEvalPython)")
 
 
-@pytest.mark.parametrize("name", ["hourly_volatility", "accuracy_tracker", "chart_prices", "price_history", "model_fit"])
+@pytest.mark.parametrize(
+    "name", ["hourly_volatility", "accuracy_tracker", "chart_prices", "price_history", "model_fit"]
+)
 def test_time_limits_and_column_choices_reach_the_tick_scan(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan)
@@ -72,6 +74,7 @@ def test_a_forecast_for_one_symbol_in_sql_reads_only_that_symbol(spark, odd_dir,
 
 def test_every_payload_is_parsed_once(spark, odd_dir, plan_of):
     data = Snapshot(spark, odd_dir)
-    results = [QUERIES[name](spark, odd_dir) for name in ("frame_classification", "ticker_flatten", "untracked_symbols")]
+    names = ("frame_classification", "ticker_flatten", "untracked_symbols")
+    results = [QUERIES[name](spark, odd_dir) for name in names]
     for result in [*results, feed.first_ticks(feed.check_tickers(data.frames, data.symbols))]:
         assert plan_of(result).count("parseJson") == 1

@@ -156,7 +156,8 @@ def test_setup_reports_violations_and_changes_nothing_the_second_time(spark, sto
     forecasts = table(schemas.FORECASTS, [forecast(1, "A", at(), "1")])
 
     found = set_up_store(store, ticks, forecasts).select("symbol", "repeated_key", "symbol_too_long", "missing_value")
-    assert sorted(found.collect()) == [("A", True, False, False), ("B" * 17, False, True, False), ("C", False, False, True)]
+    expected = [("A", True, False, False), ("B" * 17, False, True, False), ("C", False, False, True)]
+    assert sorted(found.collect()) == expected
     versions = store.ticks.current(), store.forecasts.current()
 
     set_up_store(store, ticks, forecasts)

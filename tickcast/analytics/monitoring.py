@@ -93,7 +93,7 @@ def delay_quantiles(ticks: DataFrame) -> DataFrame:
 
 
 def daily_coverage(ticks: DataFrame) -> DataFrame:
-    """Per UTC day: the ticks, and estimates of the symbols and symbol-minutes they cover. Only sketches are shuffled."""
+    """Per UTC day: the ticks, and estimates from sketches of the symbols and symbol-minutes they cover."""
 
     def distinct(*names: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*names), SKETCH_BITS))

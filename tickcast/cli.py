@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickcast import schemas
 from tickcast.functions.times import HOUR, UNITS, as_utc
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
 from tickcast.plans import compaction, dashboard, forecasting, ingest, on_demand, saving, schedule, setup, sql
 from tickcast.queries.catalog import QUERIES
+from tickcast.rules import HOURLY_LOOKBACK
 from tickcast.session import build_session
 from tickcast.sources.database import Database, read_recent_ticks
 from tickcast.sources.landing import stream_frames

@@ -23,7 +23,8 @@ RATING_LIMITS = (1, 3, 5)
 def sentiment(predicted: str, price: str, labels: Sequence[str] = SENTIMENTS) -> Column:
     """Whether ``predicted`` is above, below or level with ``price``. No prediction counts as level."""
     above, below, level = labels
-    return F.when(F.expr(f"{predicted} > {price}"), above).when(F.expr(f"{predicted} < {price}"), below).otherwise(level)
+    rising, falling = F.expr(f"{predicted} > {price}"), F.expr(f"{predicted} < {price}")
+    return F.when(rising, above).when(falling, below).otherwise(level)
 
 
 def signal(change_percent: str) -> Column:

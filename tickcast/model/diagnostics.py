@@ -11,10 +11,9 @@ from tickcast.model.features import gather
 from tickcast.model.fitting import fit
 from tickcast.model.prediction import predict
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
-from tickcast.operators.requests import DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
-from tickcast.operators.resample import MIN_POINTS, hourly_series
+from tickcast.operators.resample import hourly_series
 from tickcast.operators.symbols import keep_symbols
+from tickcast.rules import DEFAULT_PERIODS, HOURLY_LOOKBACK, MIN_POINTS, PREFERRED_HOURLY_POINTS
 
 
 def _hourly_models(
@@ -67,5 +66,6 @@ def band_outliers(
         _hourly_models(ticks, symbols, now, PREFERRED_HOURLY_POINTS, settings)
         .selectExpr("* EXCEPT (points)", "inline(points)")
         .transform(predict, settings)
-        .selectExpr("symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper", "y < yhat_lower OR y > yhat_upper AS outside")
+        .select("symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+        .withColumn("outside", F.expr("y < yhat_lower OR y > yhat_upper"))
     )

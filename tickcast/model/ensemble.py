@@ -19,13 +19,12 @@ from tickcast.functions.times import HOUR, SECOND
 from tickcast.model import autoregression
 from tickcast.model.features import gather
 from tickcast.model.fitting import fit
-from tickcast.model.prediction import future_points
+from tickcast.model.prediction import with_forecast
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
 from tickcast.operators.columns import with_costly_columns
-from tickcast.operators.requests import DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
 from tickcast.operators.resample import hourly_series
 from tickcast.operators.symbols import keep_symbols
+from tickcast.rules import DEFAULT_PERIODS, HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
 
 cloudpickle.register_pickle_by_value(autoregression)
 
@@ -38,6 +37,8 @@ ERROR_FLOOR = 1e-9
 
 
 def _lag_members():
+    """A pandas UDF for the two members that need evenly spaced values; empty hours are interpolated."""
+
     def extend_batch(offsets, values):
         rows = []
         for seconds_to_last, y in zip(offsets, values):
@@ -65,7 +66,8 @@ def _member_forecasts(gathered: DataFrame, settings: ModelSettings) -> DataFrame
     return (
         fit(folds, settings)
         .transform(with_costly_columns, lagged.alias("lagged"))
-        .select("*", F.posexplode(future_points(str(DEFAULT_PERIODS), str(HOUR_SECONDS), settings)).alias("i", "point"))
+        .transform(with_forecast, str(DEFAULT_PERIODS), str(HOUR_SECONDS), settings)
+        .selectExpr("*", "posexplode(forecast) AS (i, point)")
         .selectExpr(
             "symbol",
             "is_final",
@@ -81,9 +83,7 @@ def _member_forecasts(gathered: DataFrame, settings: ModelSettings) -> DataFrame
     )
 
 
-def blend(
-    ticks: DataFrame, symbols: DataFrame, now: datetime, settings: ModelSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def blend(ticks: DataFrame, symbols: DataFrame, now: datetime, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The next 24 hours per symbol: the blend with its bounds, and each member's price and weight.
 
     The bounds come from the blend's held-out error. A series too short to hold a day out is also too short for

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.times import epoch_seconds_sql
 from tickcast.model.settings import DEFAULT_SETTINGS, EXPORTED_SEASONALITIES, ModelSettings, Seasonality
-from tickcast.operators.resample import MIN_POINTS
+from tickcast.rules import MIN_POINTS
 from tickcast.session import shuffle_partitions
 
 

@@ -32,6 +32,7 @@ PRIOR_SCALES = ("changepoint_prior_scale", "seasonality_prior_scale")
 
 
 def _fit_function(settings: ModelSettings):
+    """A pandas UDF from a series' arrays to its model. It captures only plain values, for the same reason."""
     cycles = [(seasonality.period_seconds, seasonality.order) for seasonality in settings.seasonalities]
     min_cycles = settings.min_cycles
 

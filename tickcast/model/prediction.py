@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.times import epoch_seconds_sql, from_epoch_sql
 from tickcast.model.features import fourier_terms_sql, scaled_time_sql
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tickcast.operators.columns import with_costly_columns
 
+PREDICTION_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 
-def _components_sql(seconds: str, settings: ModelSettings) -> dict[str, str]:
-    """The trend and each seasonality at epoch ``seconds``, in price units."""
-    t = scaled_time_sql(seconds)
+# Past the last point the trend may go on bending as often and as sharply as it has. With S bends of mean size b per
+# unit of scaled time, its variance at h past the last point is this rate, 2 * S * b**2 / 3, times h**3.
+_DRIFT_SQL = "2 * pow(aggregate(model.bends, 0D, (s, bend) -> s + abs(bend)), 2) / greatest(size(model.bends), 1) / 3"
+
+
+def _trend_sql(t: str) -> str:
+    """The trend at scaled time ``t``, in price units."""
     hinges = f"zip_with(model.bends, changepoints, (bend, c) -> bend * greatest({t} - c, 0))"
-    parts = {"trend": f"aggregate({hinges}, model.offset + model.slope * {t}, (total, hinge) -> total + hinge)"}
-    first = 0
+    return f"y_scale * aggregate({hinges}, model.offset + model.slope * {t}, (s, hinge) -> s + hinge)"
+
+
+def _cycles_sql(seconds: str, settings: ModelSettings) -> dict[str, str]:
+    """Each seasonality at epoch ``seconds``, in price units."""
+    cycles, first = {}, 0
     for seasonality in settings.seasonalities:
         terms = fourier_terms_sql(seconds, seasonality)
-        parts[seasonality.name] = " + ".join(f"model.weights[{i}] * {term}" for i, term in enumerate(terms, first))
+        weighted = " + ".join(f"model.weights[{index}] * {term}" for index, term in enumerate(terms, first))
+        cycles[seasonality.name] = f"y_scale * ({weighted})"
         first += len(terms)
-    return {name: f"y_scale * ({part})" for name, part in parts.items()}
+    return cycles
 
 
-def _margin_sql(seconds: str, settings: ModelSettings) -> str:
-    """The distance from the prediction to either bound.
-
-    Besides the noise, the trend may go on bending as often and as sharply as it has. With ``S`` bends of mean size
-    ``b`` per unit of scaled time, that adds a variance of ``2 * S * b**2 * h**3 / 3`` at ``h`` past the last point.
-    """
-    bending = "aggregate(model.bends, 0D, (total, bend) -> total + abs(bend))"
-    ahead = f"greatest({scaled_time_sql(seconds)} - 1, 0)"
-    drift = f"2 * pow({bending}, 2) / greatest(size(model.bends), 1) * pow({ahead}, 3) / 3"
-    return f"{settings.interval_deviations}D * y_scale * sqrt(pow(model.noise, 2) + {drift})"
+def _margin_sql(t: str, drift: str, settings: ModelSettings) -> str:
+    """The distance from the prediction to either bound at scaled time ``t``, in price units."""
+    variance = f"pow(model.noise, 2) + IF({t} > 1, {drift} * pow({t} - 1, 3), 0)"
+    return f"{settings.interval_deviations}D * y_scale * sqrt({variance})"
 
 
 def predict(models: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, extra: str = "0") -> DataFrame:
@@ -40,25 +45,34 @@ def predict(models: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, extra
 
     ``extra`` is a further term in price units, such as the effect of a regressor.
     """
-    components = _components_sql("seconds", settings)
+    components = {"trend": _trend_sql("t"), **_cycles_sql("seconds", settings)}
     return (
         models.selectExpr("*", f"{epoch_seconds_sql('ds')} AS seconds")
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in components.items()))
-        .selectExpr("*", f"{' + '.join([*components, extra])} AS yhat", f"{_margin_sql('seconds', settings)} AS margin")
-        .selectExpr("* EXCEPT (seconds, margin)", "yhat - margin AS yhat_lower", "yhat + margin AS yhat_upper")
+        .selectExpr("*", f"{scaled_time_sql('seconds')} AS t")
+        .withColumns({name: F.expr(sql) for name, sql in components.items()})
+        .withColumn("yhat", F.expr(" + ".join([*components, extra])))
+        .withColumn("margin", F.expr(_margin_sql("t", _DRIFT_SQL, settings)))
+        .selectExpr("* EXCEPT (seconds, t, margin)", "yhat - margin AS yhat_lower", "yhat + margin AS yhat_upper")
     )
 
 
-def future_points(periods: str, step_seconds: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Column:
-    """An array of ``ds, yhat, yhat_lower, yhat_upper`` for ``periods`` steps after the series' last point.
+def with_forecast(
+    models: DataFrame, periods: str, step_seconds: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add ``forecast``, an array of ``ds, yhat, yhat_lower, yhat_upper`` for ``periods`` steps after the last point.
 
-    The steps continue from the data, not from the clock, so a halted symbol's forecast may lie in the past.
+    The steps continue from the data, not from the clock, so a halted symbol's forecast may lie in the past. The
+    trend is straight out there, so its ``tail`` is worked out once per series.
     """
+    slope = "y_scale * aggregate(model.bends, model.slope, (s, bend) -> s + bend)"
+    tail = f"struct({_trend_sql('1')} AS level, {slope} AS slope, {_DRIFT_SQL} AS drift) AS tail"
+
+    t = scaled_time_sql("at")
+    yhat = " + ".join([f"tail.level + tail.slope * ({t} - 1)", *_cycles_sql("at", settings).values()])
+    estimate = f"struct({from_epoch_sql('at')} AS ds, {yhat} AS y, {_margin_sql(t, 'tail.drift', settings)} AS margin)"
+    point = "struct(e.ds AS ds, e.y AS yhat, e.y - e.margin AS yhat_lower, e.y + e.margin AS yhat_upper)"
+
     steps = f"IF({periods} > 0, sequence(1L, {periods}), array())"
     times = f"transform({steps}, step -> origin + span + step * {step_seconds})"
-    yhat = " + ".join(_components_sql("at", settings).values())
-    estimates = f"transform({times}, at -> struct(at, {yhat} AS yhat, {_margin_sql('at', settings)} AS margin))"
-    return F.expr(
-        f"transform({estimates}, e -> struct({from_epoch_sql('e.at')} AS ds, e.yhat AS yhat, "
-        "e.yhat - e.margin AS yhat_lower, e.yhat + e.margin AS yhat_upper))"
-    )
+    forecast = f"transform(transform({times}, at -> {estimate}), e -> {point}) AS forecast"
+    return with_costly_columns(models.selectExpr("*", tail), F.expr(forecast)).drop("tail")

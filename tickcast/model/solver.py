@@ -105,10 +105,11 @@ def solve(
 
 
 def _noise_variance(squared_error: float, freedom: float) -> float:
-    """The most probable variance: the positive root of ``v**2 / NOISE_PRIOR_SCALE**2 + freedom * v = squared_error``."""
+    """The most probable variance ``v``, which solves ``(v / NOISE_PRIOR_SCALE)**2 + freedom * v = squared_error``."""
     root = 2 * squared_error / (freedom + np.sqrt(freedom**2 + 4 * squared_error / NOISE_PRIOR_SCALE**2))
     return max(root, MIN_NOISE**2)
 
 
 def _model(smooth: np.ndarray, bends: np.ndarray, noise: float, rmse: float) -> dict:
-    return {"offset": smooth[0], "slope": smooth[1], "bends": bends, "weights": smooth[2:], "noise": noise, "rmse": rmse}
+    offset, slope, weights = smooth[0], smooth[1], smooth[2:]
+    return {"offset": offset, "slope": slope, "bends": bends, "weights": weights, "noise": noise, "rmse": rmse}

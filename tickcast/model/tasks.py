@@ -12,29 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.prices import unstorable_sql
-from tickcast.functions.times import DAY, HOUR, instant
+from tickcast.functions.times import instant
 from tickcast.model.features import gather, points_sql
 from tickcast.model.fitting import fit
-from tickcast.model.prediction import future_points
+from tickcast.model.prediction import with_forecast
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.operators.columns import with_costly_columns
 from tickcast.operators.model_output import as_forecast_rows
-from tickcast.operators.requests import DEFAULT_DAYS, DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
-from tickcast.operators.resample import MIN_POINTS, hourly_series, minute_series
-
-HOURLY_LOOKBACK = DEFAULT_DAYS * DAY
-
-# Symbols with too few hourly points are forecast by minute instead, from this much history and for this many steps.
-FALLBACK_LOOKBACK = HOUR
-FALLBACK_PERIODS = 60
-
-# The error texts of reports and responses.
-NOT_SUPPORTED = "Symbol %s not supported"
-TOO_SHORT = "Insufficient data for %s"
-TOO_SHORT_IN_BATCH = f"Insufficient data for %s (need at least {MIN_POINTS} points, got %d)"
-FIT_FAILED = "Failed to create model for %s"
-PREDICTION_FAILED = "Failed to generate forecast for %s"
-SAVE_FAILED = "Failed to save forecast for %s"
+from tickcast.operators.resample import hourly_series, minute_series
+from tickcast.operators.symbols import pick_symbols, priority_symbols
+from tickcast.rules import (
+    DEFAULT_PERIODS,
+    FALLBACK_LOOKBACK,
+    FALLBACK_PERIODS,
+    FIT_FAILED,
+    HOURLY_LOOKBACK,
+    MIN_POINTS,
+    PREDICTION_FAILED,
+    PREFERRED_HOURLY_POINTS,
+    TOO_SHORT,
+    TOO_SHORT_IN_BATCH,
+)
 
 STEP_SECONDS_SQL = "IF(period_unit = 'minute', 60, 3600)"
 
@@ -93,25 +90,33 @@ def batch_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFram
     return _chosen_series(ticks, symbols, now).select("symbol", "period_unit", "periods", "points", error)
 
 
+def day_ahead_tasks(gathered: DataFrame) -> DataFrame:
+    """A task with the on-demand defaults for each gathered hourly series."""
+    error = error_if(f"size(points) < {MIN_POINTS}", TOO_SHORT)
+    defaults = {"period_unit": F.lit("hour"), "periods": F.lit(DEFAULT_PERIODS), "error": error}
+    return gathered.select("symbol", "points").withColumns(defaults)
+
+
 def default_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
     """A task per listed symbol with the on-demand defaults: hourly from ten points on, and never by minute."""
-    series = hourly_series(ticks, now - HOURLY_LOOKBACK).unionByName(symbols.select("symbol"), allowMissingColumns=True)
-    return (
-        gather(series, points=points_sql("ds IS NOT NULL"), listed="bool_or(ds IS NULL)")
-        .where("listed")
-        .selectExpr("symbol", "'hour' AS period_unit", f"{DEFAULT_PERIODS} AS periods", "points")
-        .withColumn("error", error_if(f"size(points) < {MIN_POINTS}", TOO_SHORT))
-    )
+    rows = hourly_series(ticks, now - HOURLY_LOOKBACK).unionByName(symbols.select("symbol"), allowMissingColumns=True)
+    gathered = gather(rows, points=points_sql("ds IS NOT NULL"), listed="bool_or(ds IS NULL)")
+    return day_ahead_tasks(gathered.where("listed"))
+
+
+def priority_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
+    """The default task of each priority symbol, reading no other symbol's ticks."""
+    leaders = priority_symbols(symbols)
+    return default_tasks(pick_symbols(ticks, leaders), leaders, now)
 
 
 def run_tasks(tasks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The outcome of each task, with its ``training_points``. A failure is recorded in its own row only."""
     unusable = f"exists(forecast, point -> {unstorable_sql('point.yhat_lower', 'point.yhat_upper')})"
-    forecast = future_points("IF(error IS NULL, periods, 0)", STEP_SECONDS_SQL, settings).alias("forecast")
     return (
         fit(tasks.withColumn("points", F.expr("IF(error IS NULL, points, NULL)")), settings)
         .withColumn("error", F.coalesce("error", error_if("model.noise IS NULL", FIT_FAILED)))
-        .transform(with_costly_columns, forecast)
+        .transform(with_forecast, "IF(error IS NULL, periods, 0)", STEP_SECONDS_SQL, settings)
         .withColumn("error", F.coalesce("error", error_if(unusable, PREDICTION_FAILED)))
         .selectExpr(*tasks.columns, "training_points", "IF(error IS NULL, forecast, array()) AS forecast")
         .drop("points")

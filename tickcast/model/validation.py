@@ -1,4 +1,4 @@
-"""Judge the model on hours it has not seen. Ticks are bucketed once, however many cutoffs or settings are tried."""
+"""Score the model on hours it has not seen. Ticks are bucketed once, however many cutoffs or settings are tried."""
 
 from __future__ import annotations
 
@@ -8,20 +8,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions.times import DAY, HOUR, as_utc, floor_time, instant, shifted
+from tickcast.functions.times import DAY, HOUR, as_utc, floor_time, instant, shifted, units_between
 from tickcast.model.features import gather, points_sql
 from tickcast.model.fitting import PRIOR_SCALES, fit
-from tickcast.model.prediction import predict
+from tickcast.model.prediction import PREDICTION_COLUMNS, predict
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
-from tickcast.operators.requests import PREFERRED_HOURLY_POINTS
 from tickcast.operators.resample import hourly_series
 from tickcast.operators.symbols import keep_symbols
+from tickcast.rules import DEFAULT_PERIODS, HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
 
 CHANGEPOINT_SCALES = (0.005, 0.05, 0.5)
 SEASONALITY_SCALES = (0.1, 1.0, 10.0)
 
 
+def daily_cutoffs(now: datetime, days: int) -> list[datetime]:
+    """The current clock hour on each of the last ``days`` days, oldest first."""
+    return [floor_time(now, HOUR) - back * DAY for back in range(days, 0, -1)]
+
+
 def _folds(ticks: DataFrame, symbols: DataFrame, cutoffs: Sequence[datetime], horizon: timedelta) -> DataFrame:
     """Per symbol and ``cutoff``: the training ``points`` before it and the ``holdout`` from it on."""
     if any(floor_time(cutoff, HOUR) != as_utc(cutoff) for cutoff in cutoffs):
@@ -40,14 +44,33 @@ def backtest(
     horizon: timedelta = DAY,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Refit at each cutoff and set every prediction beside the ``actual`` mean and the ``naive`` last known one."""
+    """Refit at each cutoff and set every prediction beside the ``actual`` mean and the ``naive`` last known one.
+
+    ``lead_hours`` counts from the last training point, as the steps of a forecast do.
+    """
     return (
         fit(_folds(ticks, symbols, cutoffs, horizon), settings)
         .selectExpr("* EXCEPT (points)", "element_at(points, -1).y AS naive")
-        .selectExpr("* EXCEPT (holdout)", "inline(holdout)")
+        .selectExpr("* EXCEPT (holdout)", "inline(holdout) AS (ds, actual)")
         .transform(predict, settings)
-        .selectExpr(
-            "symbol", "cutoff", "ds", "training_points", "y AS actual", "naive", "yhat", "yhat_lower", "yhat_upper"
+        .withColumn("lead_hours", units_between("last_ds", "ds", HOUR))
+        .select("symbol", "cutoff", "ds", "lead_hours", "training_points", "actual", "naive", *PREDICTION_COLUMNS)
+    )
+
+
+def scorecard(trials: DataFrame) -> DataFrame:
+    """For each of the first 24 hours ahead in a backtest: how often the model beat ``naive``, and its bounds held.
+
+    The model takes the hours' errors to be independent. Prices wander, so its bounds tend to hold less often on
+    unseen hours than they promise; this shows by how much.
+    """
+    return (
+        trials.where(F.col("lead_hours") <= DEFAULT_PERIODS)
+        .groupBy("lead_hours")
+        .agg(
+            F.expr("count(*) AS points"),
+            F.expr("count_if(abs(yhat - actual) < abs(naive - actual)) * 100 / count(*) AS win_percent"),
+            F.expr("count_if(actual BETWEEN yhat_lower AND yhat_upper) * 100 / count(*) AS within_bounds_percent"),
         )
     )
 

@@ -15,10 +15,9 @@ from tickcast.model.features import gather, points_sql
 from tickcast.model.fitting import fit
 from tickcast.model.prediction import predict
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
-from tickcast.operators.requests import DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
 from tickcast.operators.resample import hourly_series
 from tickcast.operators.symbols import keep_symbols
+from tickcast.rules import DEFAULT_PERIODS, HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
 
 VOLUME_LAG = DEFAULT_PERIODS * HOUR
 
@@ -54,11 +53,13 @@ def forecast_with_volume(
         future=points_sql("y IS NULL", "ds, lagged_volume"),
     )
     # Summing the sorted array, less its first value, gives the same moments on every run and none for equal values.
+    centre = "points[0].x + aggregate(points.x, 0D, (s, x) -> s + (x - points[0].x)) / size(points)"
+    spread = "sqrt(aggregate(points.x, 0D, (s, x) -> s + pow(x - centre, 2)) / (size(points) - 1))"
     standardised = (
         gathered.where(F.size("points") >= PREFERRED_HOURLY_POINTS)
-        .selectExpr("*", "points[0].x + aggregate(points.x, 0D, (s, x) -> s + (x - points[0].x)) / size(points) AS centre")
-        .selectExpr("*", "sqrt(aggregate(points.x, 0D, (s, x) -> s + pow(x - centre, 2)) / (size(points) - 1)) AS spread")
-        .selectExpr("*", "transform(points.x, x -> IF(spread > 0, (x - centre) / spread, 0)) AS regressor")
+        .withColumn("centre", F.expr(centre))
+        .withColumn("spread", F.expr(spread))
+        .withColumn("regressor", F.expr("transform(points.x, x -> IF(spread > 0, (x - centre) / spread, 0))"))
     )
     coefficient = "IF(spread > 0, element_at(model.weights, -1) * y_scale / spread, 0)"
     return (

@@ -12,9 +12,6 @@ FORECAST_DOCUMENT = (
     f"symbol string, forecast_periods int, period_unit string, training_days int, forecast {FORECAST_POINTS}"
 )
 RUN_DOCUMENT = f"run_id bigint, {FORECAST_DOCUMENT}"
-REPORT = (
-    "processed_symbols bigint, results map<string,struct<status:string,forecast_points:bigint>>, errors array<string>"
-)
 
 
 def points_as_document(points: str) -> Column:

@@ -29,7 +29,7 @@ def _with_checks(output: DataFrame) -> DataFrame:
 
 
 def constraint_violations(output: DataFrame) -> DataFrame:
-    """The writes that break a constraint, with a flag for each. ``repeated_key`` marks a write that a later one hides."""
+    """The writes that break a constraint, with a flag for each. ``repeated_key`` means a later write hides it."""
     # Joining back on the write id instead of the key keeps a key with many writes from landing in one task.
     last_writes = output.groupBy("symbol", "ds").agg(F.max("write_id").alias("write_id"))
     return (

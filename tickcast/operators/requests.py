@@ -14,15 +14,8 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.parsing import parse_integer
 from tickcast.functions.times import DAY, HOUR, in_range, literal_sql, units_between
-from tickcast.operators.resample import MIN_POINTS, hourly_totals, minute_totals, regroup_short_series
-
-# What a request gets for a parameter that is missing or not a 32-bit integer.
-DEFAULT_DAYS = 30
-DEFAULT_PERIODS = 24
-DEFAULT_HOURS = 6
-
-# The length an hourly series should have. On demand, anything from MIN_POINTS is accepted.
-PREFERRED_HOURLY_POINTS = 24
+from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series
+from tickcast.rules import DEFAULT_DAYS, DEFAULT_HOURS, DEFAULT_PERIODS, MIN_POINTS, PREFERRED_HOURLY_POINTS
 
 SERIES_KEY = ("symbol", "period_unit", "reach")
 
@@ -44,7 +37,8 @@ def resolve_requests(requests: DataFrame, symbols: DataFrame) -> DataFrame:
     return (
         _settings(requests)
         .join(symbols.selectExpr("symbol", "true AS listed"), "symbol", "left")
-        .selectExpr("request_id", "symbol", "listed IS NOT NULL AS supported", "period_unit", "days", "periods", "hours")
+        .withColumn("supported", F.expr("listed IS NOT NULL"))
+        .select("request_id", "symbol", "supported", "period_unit", "days", "periods", "hours")
     )
 
 

@@ -23,9 +23,7 @@ from tickcast.functions.times import (
     nearest_minute,
     units_between,
 )
-
-# The shortest series that is worth fitting.
-MIN_POINTS = 10
+from tickcast.rules import MIN_POINTS
 
 
 def presum(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:

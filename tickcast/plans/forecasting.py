@@ -14,7 +14,7 @@ from tickcast.functions.labels import sentiment
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import report_pages, statuses
-from tickcast.operators.symbols import pick_symbols, priority_symbols
+from tickcast.rules import SAVE_FAILED
 from tickcast.sources.documents import write_documents
 from tickcast.sources.keyed import upsert_with_ids
 from tickcast.sources.scratch import materialize
@@ -35,15 +35,13 @@ def save_and_report(outcomes: DataFrame, rows: DataFrame, forecasts: Table, repo
     try:
         upsert_with_ids(forecasts, rows)
     except Exception:
-        error = F.coalesce("error", tasks.error_if("size(forecast) > 0", tasks.SAVE_FAILED))
+        error = F.coalesce("error", tasks.error_if("size(forecast) > 0", SAVE_FAILED))
         report(outcomes.withColumns({"error": error, "forecast": F.slice("forecast", 1, 0)}))
         raise
     return report(outcomes)
 
 
-def _run(
-    to_do: DataFrame, forecasts: Table, report_folder: str, now: datetime, settings: ModelSettings
-) -> DataFrame:
+def _run(to_do: DataFrame, forecasts: Table, report_folder: str, now: datetime, settings: ModelSettings) -> DataFrame:
     outcomes = materialize(tasks.run_tasks(to_do, settings), "outcomes")
     rows = tasks.forecast_rows(outcomes, now)
     save_and_report(outcomes, rows, forecasts, lambda final: write_report(final, report_folder))
@@ -62,12 +60,6 @@ def forecast_all(
     return _run(tasks.batch_tasks(ticks, symbols, now), forecasts, report_folder, now, settings)
 
 
-def priority_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
-    """The default hourly task of each priority symbol, reading no other symbol's ticks."""
-    leaders = priority_symbols(symbols)
-    return tasks.default_tasks(pick_symbols(ticks, leaders), leaders, now)
-
-
 def refresh_priority(
     ticks: DataFrame,
     symbols: DataFrame,
@@ -77,7 +69,7 @@ def refresh_priority(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Refit the priority symbols and leave all others as they are. Returns the outcomes."""
-    return _run(priority_tasks(ticks, symbols, now), forecasts, report_folder, now, settings)
+    return _run(tasks.priority_tasks(ticks, symbols, now), forecasts, report_folder, now, settings)
 
 
 def trial_run(

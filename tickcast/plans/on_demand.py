@@ -14,6 +14,7 @@ from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document
 from tickcast.operators.keys import latest_per_key
 from tickcast.operators.requests import SERIES_KEY, aged_totals, requested_series, resolve_requests, with_history
 from tickcast.plans.forecasting import save_and_report
+from tickcast.rules import NOT_SUPPORTED, PREDICTION_FAILED, TOO_SHORT
 from tickcast.sources.documents import read_documents, write_documents
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table
@@ -26,16 +27,17 @@ MAX_PERIODS = 1_000_000
 
 def _validated(requests: DataFrame, symbols: DataFrame, totals: DataFrame) -> DataFrame:
     error = F.coalesce(
-        tasks.error_if("NOT supported", tasks.NOT_SUPPORTED),
-        tasks.error_if("NOT sufficient", tasks.TOO_SHORT),
-        tasks.error_if(f"periods > {MAX_PERIODS}", tasks.PREDICTION_FAILED),
+        tasks.error_if("NOT supported", NOT_SUPPORTED),
+        tasks.error_if("NOT sufficient", TOO_SHORT),
+        tasks.error_if(f"periods > {MAX_PERIODS}", PREDICTION_FAILED),
     )
     return with_history(resolve_requests(requests, symbols), totals).withColumn("error", error)
 
 
 def _longest_forecasts(validated: DataFrame, totals: DataFrame, settings: ModelSettings) -> DataFrame:
     """Fit each distinct series once and forecast as far as any request asks; the others take the first steps."""
-    wanted = validated.where("error IS NULL AND periods > 0").groupBy(*SERIES_KEY).agg(F.max("periods").alias("periods"))
+    answerable = validated.where("error IS NULL AND periods > 0")
+    wanted = answerable.groupBy(*SERIES_KEY).agg(F.max("periods").alias("periods"))
     rows = requested_series(wanted, totals).unionByName(wanted, allowMissingColumns=True)
     to_do = gather(rows, SERIES_KEY, points=points_sql("ds IS NOT NULL"), periods="max(periods)")
     return tasks.run_tasks(to_do.selectExpr("*", "CAST(NULL AS STRING) AS error"), settings).selectExpr(

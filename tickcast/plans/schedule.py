@@ -17,7 +17,7 @@ from tickcast.operators.documents import statuses
 from tickcast.operators.keys import latest_per_key
 from tickcast.operators.resample import presum
 from tickcast.operators.symbols import pick_symbols, priority_symbols
-from tickcast.plans.forecasting import priority_tasks
+from tickcast.rules import FALLBACK_LOOKBACK, HOURLY_LOOKBACK
 from tickcast.sources.keyed import upsert_with_ids
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table
@@ -54,7 +54,7 @@ def run_once(
 ) -> None:
     """Do what is due at ``run_time``, from the ticks up to then. Where both jobs write a key, the priority job wins."""
     known = ticks.where(in_range("event_time", end=run_time + MICROSECOND))
-    due = priority_tasks(known, symbols, run_time).selectExpr("*", "'priority' AS job")
+    due = tasks.priority_tasks(known, symbols, run_time).selectExpr("*", "'priority' AS job")
     if _covers_all_symbols(run_time):
         due = tasks.batch_tasks(known, symbols, run_time).selectExpr("*", "'all_symbols' AS job").unionByName(due)
     with cached(tasks.run_tasks(due, settings)) as outcomes:
@@ -81,10 +81,10 @@ def catch_up(
     due = [run_time for run_time in run_times(start, end) if finished is None or run_time > finished]
     if not due:
         return due
-    needed = ticks.where(in_range("event_time", due[0] - tasks.HOURLY_LOOKBACK, due[-1] + MICROSECOND))
+    needed = ticks.where(in_range("event_time", due[0] - HOURLY_LOOKBACK, due[-1] + MICROSECOND))
     if not any(map(_covers_all_symbols, due)):
         needed = pick_symbols(needed, priority_symbols(symbols))
-    with cached(presum(needed, due[-1] - tasks.HOURLY_LOOKBACK, due[0] - tasks.FALLBACK_LOOKBACK)) as history:
+    with cached(presum(needed, due[-1] - HOURLY_LOOKBACK, due[0] - FALLBACK_LOOKBACK)) as history:
         for run_time in due:
             run_once(history, symbols, forecasts, run_log, run_time, settings)
     return due

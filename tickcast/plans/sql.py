@@ -14,7 +14,7 @@ from tickcast.functions.times import instant
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import points_as_document, report_fields, statuses
-from tickcast.operators.requests import DEFAULT_DAYS
+from tickcast.rules import DEFAULT_DAYS, NOT_SUPPORTED
 
 TICKS_VIEW = "coin_ticks"
 FORECASTS_VIEW = "coin_forecasts"
@@ -34,7 +34,7 @@ FORECAST_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION symbol_forecast(wanted STRING) RETURNS STRING
 RETURN coalesce(
     (SELECT max(document) FROM default_forecasts WHERE symbol = wanted),
-    to_json(named_struct('error', format_string('{tasks.NOT_SUPPORTED}', wanted))))
+    to_json(named_struct('error', format_string('{NOT_SUPPORTED}', wanted))))
 """
 
 REPORT_FUNCTION = """
@@ -58,8 +58,9 @@ def register_report_views(ticks: DataFrame, forecasts: DataFrame, now: datetime)
 
 def run_statement(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL text with its ``:name`` markers bound to ``parameters``. Datetimes are bound as zoneless UTC."""
-    bound = {name: instant(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()}
-    return spark.sql(statement, args=bound)
+    values = parameters or {}
+    times = {name: instant(value) for name, value in values.items() if isinstance(value, datetime)}
+    return spark.sql(statement, args={**values, **times})
 
 
 def save_as_table(result: DataFrame, name: str, path: str) -> DataFrame:

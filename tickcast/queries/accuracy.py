@@ -13,7 +13,8 @@ _MATURED = f"forecast_time < {AT_NOW} - INTERVAL 1 HOUR"
 
 _NEAREST = f"""(
     SELECT * FROM {pairs(1800)} WHERE {_MATURED}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY abs({seconds("event_time", "forecast_time")}), event_time) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY abs({seconds("event_time", "forecast_time")}), event_time) = 1)"""
 
 _CALLS = f"""(
     SELECT n.*, t.price AS base

@@ -30,6 +30,8 @@ SELECT symbol, get_json_object(document, '$.error') AS error,
 FROM (SELECT symbol, symbol_forecast(symbol) AS document FROM (SELECT DISTINCT symbol FROM forecast_requests))
 """
 
+BATCH_REPORT_STATEMENT = "SELECT processed_symbols, failed_symbols, forecast_points, report FROM batch_report"
+
 
 def sql_saved_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a parameterised summary over the combined view, keep it as a view and a table, and return the table."""
@@ -41,9 +43,10 @@ def sql_saved_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_SAVED_SUMMARY_SQL = f"""
-SELECT symbol, data_type, time::DATE AS day, count(*) AS points, min(coalesce(actual_price, predicted_price)) AS min_value,
-       max(coalesce(actual_price, predicted_price)) AS max_value, avg(coalesce(actual_price, predicted_price)) AS avg_value
-FROM ({PRICE_TIMELINE_SQL}) WHERE time >= {AT_NOW} - INTERVAL 7 DAY GROUP BY ALL
+SELECT symbol, data_type, time::DATE AS day, count(*) AS points, min(price) AS min_value, max(price) AS max_value,
+       avg(price) AS avg_value
+FROM (SELECT *, IF(data_type = 'actual', actual_price, predicted_price) AS price FROM ({PRICE_TIMELINE_SQL}))
+WHERE time >= {AT_NOW} - INTERVAL 7 DAY GROUP BY ALL
 """
 
 
@@ -60,4 +63,4 @@ def sql_batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Snapshot(spark, data_dir), new_store(spark, "sql-batch")
     outcomes = forecast_all(data.ticks, data.symbols, load(store.forecasts, data.forecasts), store.path("reports"), NOW)
     sql.register_batch_forecast(outcomes, NOW)
-    return sql.run_statement(spark, "SELECT processed_symbols, failed_symbols, forecast_points, report FROM batch_report")
+    return sql.run_statement(spark, BATCH_REPORT_STATEMENT)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickcast.functions.times import HOUR
 from tickcast.model.tasks import forecast_rows
 from tickcast.operators.symbols import pick_symbols, priority_symbols
-from tickcast.plans import forecasting, on_demand, schedule
+from tickcast.plans import forecasting, schedule
+from tickcast.plans.on_demand import answer_requests
 from tickcast.queries.defaults import NOW, new_store
 from tickcast.queries.series import GRANULARITY_PLAN_SQL
 from tickcast.schemas import TIME
@@ -34,8 +35,8 @@ def forecast_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FORECAST_BATCH_REPORT_SQL = f"""
 SELECT symbol, IF(periods > 0, 'success', NULL) AS status, nullif(periods, 0)::BIGINT AS forecast_points,
-       IF(periods > 0, NULL, printf('Insufficient data for %s (need at least 10 points, got %d)', symbol, minute_points))
-           AS error,
+       IF(periods > 0, NULL,
+          printf('Insufficient data for %s (need at least 10 points, got %d)', symbol, minute_points)) AS error,
        count(period_unit) OVER () AS processed_symbols
 FROM ({GRANULARITY_PLAN_SQL})
 """
@@ -58,7 +59,7 @@ def forecast_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every forecast request, save the forecasts, and return the responses."""
     data, store = Snapshot(spark, data_dir), new_store(spark, "forecast-on-demand")
     forecasts = load(store.forecasts, data.forecasts)
-    responses = on_demand.answer_requests(data.requests, data.ticks, data.symbols, forecasts, store.path("responses"), NOW)
+    responses = answer_requests(data.requests, data.ticks, data.symbols, forecasts, store.path("responses"), NOW)
     return responses.selectExpr(
         "request_id",
         "symbol",

@@ -71,8 +71,8 @@ WITH RECURSIVE closes AS MATERIALIZED {_CLOSES},
 smoothed AS (
     SELECT symbol, hour, n, units AS fast, units AS slow, 0::DOUBLE AS signal FROM closes WHERE n = 1
     UNION ALL
-    SELECT c.symbol, c.hour, c.n, fast + (units - fast) * 2 / 13 AS next_fast, slow + (units - slow) * 2 / 27 AS next_slow,
-           signal + (next_fast - next_slow - signal) * 2 / 10
+    SELECT c.symbol, c.hour, c.n, fast + (units - fast) * 2 / 13 AS next_fast,
+           slow + (units - slow) * 2 / 27 AS next_slow, signal + (next_fast - next_slow - signal) * 2 / 10
     FROM smoothed s JOIN closes c ON c.symbol = s.symbol AND c.n = s.n + 1)
 SELECT symbol, hour, fast / 1e8 AS fast_average, slow / 1e8 AS slow_average, (fast - slow) / 1e8 AS macd,
        signal / 1e8 AS signal_line

@@ -9,6 +9,8 @@ from tickcast.model import diagnostics, ensemble, validation, volume
 from tickcast.queries.defaults import NOW
 from tickcast.sources.snapshot import Snapshot
 
+_CUTOFFS = validation.daily_cutoffs(NOW, 3)
+
 
 def model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fitted model per tracked symbol, with its coefficients and residual error."""
@@ -31,7 +33,13 @@ def fitted_band_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts refitted at the start of each of the last three days, beside what really happened."""
     data = Snapshot(spark, data_dir)
-    return validation.backtest(data.ticks, data.symbols, [NOW - days * DAY for days in (3, 2, 1)])
+    return validation.backtest(data.ticks, data.symbols, _CUTOFFS).drop("lead_hours")
+
+
+def backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour ahead: how often the backtested model beat the last known price, and how often its bounds held."""
+    data = Snapshot(spark, data_dir)
+    return validation.scorecard(validation.backtest(data.ticks, data.symbols, _CUTOFFS))
 
 
 def prior_scale_search(spark: SparkSession, data_dir: str) -> DataFrame:

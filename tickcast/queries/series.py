@@ -9,9 +9,10 @@ from tickcast.model import features, tasks
 from tickcast.operators import requests, resample
 from tickcast.queries.defaults import NOW
 from tickcast.queries.sql_parts import AT_NOW, HOURLY_POINTS, NEAREST_MINUTE, integer, seconds
+from tickcast.rules import DEFAULT_HOURS, HOURLY_LOOKBACK
 from tickcast.sources.snapshot import Snapshot
 
-_MINUTE_START = NOW - requests.DEFAULT_HOURS * HOUR
+_MINUTE_START = NOW - DEFAULT_HOURS * HOUR
 
 
 def _minute_series_sql(hours: int) -> str:
@@ -30,7 +31,7 @@ def _waves_sql(period_days: int, order: int) -> str:
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's mean price per hour over the last 30 days."""
-    return resample.hourly_series(Snapshot(spark, data_dir).ticks, NOW - tasks.HOURLY_LOOKBACK)
+    return resample.hourly_series(Snapshot(spark, data_dir).ticks, NOW - HOURLY_LOOKBACK)
 
 
 HOURLY_SERIES_SQL = f"SELECT * FROM {HOURLY_POINTS}"

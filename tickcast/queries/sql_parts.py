@@ -5,9 +5,9 @@ from tickcast.queries.defaults import NOW
 AT_NOW = f"TIMESTAMP '{NOW}'"
 
 
-def sentiment(predicted: str, price: str, above: str = "BULLISH", below: str = "BEARISH", level: str = "NEUTRAL") -> str:
+def sentiment(predicted: str, price: str, up: str = "BULLISH", down: str = "BEARISH", level: str = "NEUTRAL") -> str:
     """The label of a prediction against a price."""
-    return f"CASE WHEN {predicted} > {price} THEN '{above}' WHEN {predicted} < {price} THEN '{below}' ELSE '{level}' END"
+    return f"CASE WHEN {predicted} > {price} THEN '{up}' WHEN {predicted} < {price} THEN '{down}' ELSE '{level}' END"
 
 
 def whole(price: str) -> str:
@@ -78,7 +78,8 @@ def wire_integer(key: str) -> str:
 
 def wire_time(key: str) -> str:
     """A ticker's epoch milliseconds as a timestamp, or null."""
-    return f"epoch_ms(CASE WHEN {wire_integer(key)} BETWEEN -62135596800000 AND 253402300799999 THEN {wire_integer(key)} END)"
+    millis = wire_integer(key)
+    return f"epoch_ms(CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 THEN {millis} END)"
 
 
 def wire_decimal(key: str, data_type: str = "DECIMAL(38, 8)") -> str:

@@ -32,3 +32,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     merging them into a single task.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share this machine's files and this JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

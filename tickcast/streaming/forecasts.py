@@ -13,11 +13,11 @@ from tickcast.functions.prices import merged_totals
 from tickcast.functions.times import HOUR, floor_time, in_range
 from tickcast.model.features import gather
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK, run_tasks
-from tickcast.operators.requests import DEFAULT_PERIODS, PREFERRED_HOURLY_POINTS
+from tickcast.model.tasks import day_ahead_tasks, run_tasks
 from tickcast.operators.resample import hourly_totals, to_series
 from tickcast.operators.symbols import keep_symbols
 from tickcast.plans.saving import save_model_output
+from tickcast.rules import HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
 from tickcast.schemas import PRICE, TIME
 from tickcast.sources.keyed import merge, take_greatest, upsert
 from tickcast.sources.scratch import cached
@@ -81,19 +81,16 @@ def start_refitting(
             if mark := claim_batch(totals, batch_id):
                 merge(totals, arrived, merged_totals(), mark)
             changed = keep_symbols(totals.read_since(floor_time(start, HOUR)), arrived.select("symbol").distinct())
-            to_do = (
-                gather(to_series(changed))
-                .where(F.size("points") >= PREFERRED_HOURLY_POINTS)
-                .selectExpr("*", "'hour' AS period_unit", f"{DEFAULT_PERIODS} AS periods", "CAST(NULL AS STRING) AS error")
-            )
-            upsert(current, run_tasks(to_do, settings))
+            long_enough = gather(to_series(changed)).where(F.size("points") >= PREFERRED_HOURLY_POINTS)
+            upsert(current, run_tasks(day_ahead_tasks(long_enough), settings))
 
     return start_batches(ticks.select("symbol", "event_time", "price"), handle, checkpoint, interval)
 
 
 def current_forecast_rows(current: Table) -> DataFrame:
     """The table that :func:`start_refitting` keeps, as one row per symbol and target time."""
-    return current.read().selectExpr("symbol", "training_points", "inline(forecast)").selectExpr(
+    steps = current.read().selectExpr("symbol", "training_points", "inline(forecast)")
+    return steps.selectExpr(
         "symbol",
         "ds AS forecast_time",
         "training_points",

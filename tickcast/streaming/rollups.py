@@ -23,7 +23,7 @@ from tickcast.schemas import PERCENT, PRICE, TIME
 from tickcast.sources.keyed import insert_new, merge, upsert
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches
+from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
 
 HOURLY_STATS = TableSpec.daily(
     f"symbol string, hour {TIME}, tick_count bigint, min_price {PRICE}, max_price {PRICE}, avg_price double, "
@@ -92,6 +92,7 @@ def start_minute_series(
             same_days = ticks.read(ticks.current().pieces_of(ticks.partitions_of(arrived)))
             touched = by_minute(same_days).join(by_minute(arrived), ["symbol", "ds"], "left_semi")
             upsert(series, touched.groupBy("symbol", "ds").agg(*price_totals()).withColumn("y", mean_of_totals()))
+        tidy(ticks)
 
     return start_batches(frames, handle, checkpoint, interval)
 

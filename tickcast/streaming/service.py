@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickcast.functions.times import floor_time
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.model.tasks import HOURLY_LOOKBACK
 from tickcast.plans import dashboard, schedule
+from tickcast.rules import HOURLY_LOOKBACK
 from tickcast.schemas import TIME
 from tickcast.sources.files import Folder
 from tickcast.sources.store import Store
