@@ -77,10 +77,11 @@ def test_fresh_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
     assert len(set(ids.values())) == len(ids) and min(ids.values()) > -7
 
 
-def test_salted_join_equals_a_plain_join(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_join(spark, how):
     many = spark.range(300).selectExpr("IF(id < 200, 0, id) AS key", "id")
     few = spark.range(500).selectExpr("id DIV 2 AS key", "id AS other")
-    assert_same_rows(rows_of(keys.salted_join(many, few, "key", "id")), rows_of(many.join(few, "key")))
+    assert_same_rows(rows_of(keys.salted_join(many, few, ["key"], "id", how)), rows_of(many.join(few, "key", how)))
 
 
 @pytest.mark.parametrize("count", [0, 2, symbols.MAX_INLINE_SYMBOLS + 1])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickcast.functions import prices
+from tickcast.functions.statistics import spread_sql
 from tickcast.functions.times import DAY, in_range
 from tickcast.operators.resample import hourly_candles
 from tickcast.operators.smoothing import Average, exponential_averages
@@ -110,7 +111,8 @@ def return_correlation(
     """
     recent = ticks.where(in_range("event_time", now - lookback))
     leading = hourly_returns(pick_symbols(recent, leaders)).toDF("leader", "hour", "leader_growth")
-    ratio = "try_divide(covar_pop(growth, leader_growth), stddev_pop(growth) * stddev_pop(leader_growth))"
+    spreads = " * ".join(spread_sql("stddev_pop", name) for name in ("growth", "leader_growth"))
+    ratio = f"try_divide(covar_pop(growth, leader_growth), {spreads})"
     return (
         hourly_returns(recent)
         .join(leading, "hour")

@@ -121,7 +121,7 @@ def horizon(
         paired = latest_per_key(recent, ["symbol"], "latest_time").join(upcoming, "symbol")
     else:
         seen = latest_per_key(recent, ["symbol", "latest_price"], "latest_time")
-        paired = salted_join(seen, upcoming, "symbol", spread_by="latest_price")
+        paired = salted_join(seen, upcoming, ["symbol"], spread_by="latest_price")
     change = prices.change_percent("predicted_price", "latest_price").alias("predicted_change_percent")
     # The last sort key lets the range shuffle split the rows of one symbol and forecast.
     return paired.orderBy("symbol", "forecast_time", "latest_time").select(

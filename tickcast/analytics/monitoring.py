@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions.quantiles import estimated_quantiles
+from tickcast.functions.statistics import estimated_quantiles
 from tickcast.functions.times import (
     HOUR,
     MINUTE,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickcast.functions.statistics import spread_sql
 from tickcast.schemas import PRICE
 
 UNITS_PER_PRICE = 1e8
@@ -62,7 +63,7 @@ def mean_price(price: str) -> Column:
 
 def price_deviation(price: str) -> Column:
     """Aggregate: the sample standard deviation; null for one price and exactly 0 for equal ones."""
-    return F.expr(f"stddev_samp({_units_sql(price)}) / {UNITS_PER_PRICE}D")
+    return F.expr(f"{spread_sql('stddev_samp', _units_sql(price))} / {UNITS_PER_PRICE}D")
 
 
 def absolute_error(predicted: str, actual: str) -> Column:

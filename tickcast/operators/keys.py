@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.session import shuffle_partitions
+
 ID_SHARDS = 65_536
-JOIN_SALTS = 16
+MAX_SALTS = 1024
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -38,11 +40,13 @@ def with_fresh_ids(rows: DataFrame, key: Sequence[str], above: int, name: str =
     )
 
 
-def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, salts: int = JOIN_SALTS) -> DataFrame:
-    """Inner join on ``key`` that spreads each key of ``many`` over up to ``salts`` tasks.
+def salted_join(many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` that spreads each key of ``many`` over several tasks.
 
+    Adaptive execution cannot split a skewed join when one side comes straight from an aggregate on the same key.
     ``few`` is copied only to the salts that occur, so the copies never outnumber the rows of the result.
     """
-    salted = many.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
-    copies = few.join(salted.select(key, "salt").distinct(), key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    salts = min(shuffle_partitions(many.sparkSession), MAX_SALTS)
+    salted = many.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = few.join(salted.select(*key, "salt").distinct(), list(key))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.parsing import parse_integer
 from tickcast.functions.times import DAY, HOUR, in_range, literal_sql, units_between
+from tickcast.operators.keys import salted_join
 from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series
 from tickcast.rules import DEFAULT_DAYS, DEFAULT_HOURS, DEFAULT_PERIODS, MIN_POINTS, PREFERRED_HOURLY_POINTS
 
@@ -94,11 +95,10 @@ def _coverage(totals: DataFrame) -> DataFrame:
 
 def with_history(resolved: DataFrame, totals: DataFrame) -> DataFrame:
     """Add each request's ``reach``, ``required_points``, ``available_points`` and whether they are ``sufficient``."""
+    within_lookback = "filter(depths, depth -> depth.age <= IF(period_unit = 'hour', days, hours))"
     return (
-        resolved.join(_coverage(totals), ["symbol", "period_unit"], "left")
-        .withColumn(
-            "deepest", F.expr("array_max(filter(depths, depth -> depth.age <= IF(period_unit = 'hour', days, hours)))")
-        )
+        salted_join(resolved, _coverage(totals), ["symbol", "period_unit"], spread_by="request_id", how="left")
+        .withColumn("deepest", F.expr(f"array_max({within_lookback})"))
         .selectExpr(
             *resolved.columns,
             "deepest.age AS reach",

@@ -11,7 +11,7 @@ from tickcast.model import tasks
 from tickcast.model.features import gather, points_sql
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document
-from tickcast.operators.keys import latest_per_key
+from tickcast.operators.keys import latest_per_key, salted_join
 from tickcast.operators.requests import SERIES_KEY, aged_totals, requested_series, resolve_requests, with_history
 from tickcast.plans.forecasting import save_and_report
 from tickcast.rules import NOT_SUPPORTED, PREDICTION_FAILED, TOO_SHORT
@@ -45,18 +45,17 @@ def _longest_forecasts(validated: DataFrame, totals: DataFrame, settings: ModelS
     )
 
 
-def _outcomes(validated: DataFrame, longest: DataFrame) -> DataFrame:
-    return (
-        validated.join(longest, list(SERIES_KEY), "left")
-        .withColumn("error", F.coalesce("error", "fit_error"))
-        .selectExpr("*", "IF(error IS NULL AND periods > 0, slice(longest, 1, periods), array()) AS forecast")
-    )
+def _cut_to_length(with_longest: DataFrame) -> DataFrame:
+    """Turn requests that are joined to their series' longest forecast into outcomes."""
+    forecast = F.expr("IF(error IS NULL AND periods > 0, slice(longest, 1, periods), array())")
+    return with_longest.withColumn("error", F.coalesce("error", "fit_error")).withColumn("forecast", forecast)
 
 
 def _rows_to_save(validated: DataFrame, longest: DataFrame, now: datetime) -> DataFrame:
     """For each symbol and target time, the prediction of the last request. Equal requests are merged first."""
     distinct = validated.groupBy(*SERIES_KEY, "periods", "error").agg(F.max("request_id").alias("request_id"))
-    rows = tasks.forecast_rows(_outcomes(distinct, longest).select("symbol", "request_id", "forecast"), now)
+    outcomes = _cut_to_length(distinct.join(longest, list(SERIES_KEY)))
+    rows = tasks.forecast_rows(outcomes.select("symbol", "request_id", "forecast"), now)
     return latest_per_key(rows, ["symbol", "forecast_time"], "request_id")
 
 
@@ -96,6 +95,6 @@ def answer_requests(
         cached(_validated(requests, symbols, totals)) as validated,
         cached(_longest_forecasts(validated, totals, settings)) as longest,
     ):
-        rows = _rows_to_save(validated, longest, now)
-        path = save_and_report(_outcomes(validated, longest), rows, forecasts, respond)
+        outcomes = _cut_to_length(salted_join(validated, longest, SERIES_KEY, spread_by="request_id", how="left"))
+        path = save_and_report(outcomes, _rows_to_save(validated, longest, now), forecasts, respond)
     return read_documents(forecasts.spark, path, RESPONSE)

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,9 +22,15 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session on ``master``, or on whatever ``spark-submit`` chose."""
+    """Return a session on ``master``, or on whatever ``spark-submit`` chose.
+
+    On a single machine, shuffles are as wide as it has cores unless they are configured.
+    """
     builder = SparkSession.builder.appName("tickcast").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     Steps that are heavy on CPU but light on bytes ask for it by number, which keeps adaptive execution from
     merging them into a single task.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -32,6 +32,8 @@ Pieces = Mapping[str, list[str]]
 Marks = Mapping[str, int | str | None]
 """Progress notes that are published together with the rows, such as the last batch a stream applied."""
 
+MAX_ROWS_PER_FILE = 20_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was published, so the write can be repeated."""
@@ -135,7 +137,8 @@ class Table:
             rows = rows.repartitionByRange(name, *self.spec.key)
         else:
             rows = rows.hint("rebalance", name)
-        rows.sortWithinPartitions(name, *self.spec.key).write.partitionBy(name).parquet(f"{self.path}/data/{write}")
+        writer = rows.sortWithinPartitions(name, *self.spec.key).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.partitionBy(name).parquet(f"{self.path}/data/{write}")
         return self._pieces_in(write)
 
     def publish(self, base: Version, added: Pieces, dropped: Pieces | None = None, marks: Marks | None = None) -> None:
