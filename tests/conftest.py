@@ -26,8 +26,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in an awkward time zone and with tiny Arrow batches, neither of which may change a result."""
     overrides = {
         "spark.driver.memory": "2g",
-        # Thousands of tiny jobs never run long enough to repay the optimising compiler or a parallel listing.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+AlwaysPreTouch",
+        # A few dozen local folders are listed faster without a job of their own.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

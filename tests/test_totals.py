@@ -1,0 +1,67 @@
+"""Jobs that read hourly totals give the same results as from the raw ticks, however stale the totals are."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from tests.builders import at, hourly_ticks, table
+from tests.comparison import assert_same_rows, rows_of
+from tickcast import schemas
+from tickcast.analytics import charts
+from tickcast.functions.times import DAY, HOUR, MINUTE
+from tickcast.plans import schedule
+from tickcast.plans.compaction import compact
+from tickcast.plans.dashboard import refresh_from_store
+from tickcast.plans.totals import read_summed, update_totals
+from tickcast.sources.keyed import load
+from tickcast.sources.snapshot import Snapshot
+from tickcast.sources.store import Store
+
+
+@pytest.fixture
+def data(spark, odd_dir, store):
+    """The odd market in ``store``, with half of its ticks stored after the totals were last updated."""
+    data = Snapshot(spark, odd_dir)
+    load(store.forecasts, data.forecasts)
+    store.ticks.append(data.ticks.where("hash(event_time) < 0"))
+    update_totals(store)
+    store.ticks.append(data.ticks.where("hash(event_time) >= 0"))
+    return data
+
+
+def test_the_dashboard_is_exact_before_and_after_updates_and_compaction(data, store):
+    def check(grain=HOUR):
+        now = at(minutes=-25)
+        expected = charts.dashboard(data.ticks, data.forecasts, now, grain)
+        assert_same_rows(rows_of(refresh_from_store(store, store.charts, now, grain)), rows_of(expected))
+
+    check()
+    update_totals(store)
+    check(DAY)
+    check(MINUTE)
+    assert compact(store.ticks)
+    check()
+    update_totals(store)
+    assert store.totals.read().selectExpr("sum(tick_count)").first()[0] == data.ticks.count()
+
+
+def test_scheduled_runs_save_the_same_forecasts(spark, data, store, tmp_path):
+    plain, span = Store(spark, str(tmp_path / "plain")), (at(hours=-1), at(minutes=-30))
+    schedule.catch_up(data.ticks, data.symbols, load(plain.forecasts, data.forecasts), plain.run_log, *span)
+    assert schedule.catch_up_store(store, data.symbols, *span) == list(span)
+    assert_same_rows(rows_of(store.forecasts.read()), rows_of(plain.forecasts.read()))
+
+
+def test_current_totals_leave_the_ticks_between_the_edges_unread(store):
+    load(store.ticks, table(schemas.TICKS, hourly_ticks("A", 120, float)))
+    update_totals(store)
+    version = store.totals.current()
+    update_totals(store)
+    assert store.totals.current() == version
+
+    summed = read_summed(store, [(edge, edge) for edge in (at(hours=-110), at(hours=-5))])
+    days = {Path(file).parent.name for file in summed.inputFiles() if store.ticks.path in file}
+    assert days == {"day=2024-01-24", "day=2024-01-28"}
+    assert summed.selectExpr("sum(tick_count)").first()[0] == 106

@@ -2,49 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.analytics.listings import timeline
 from tickcast.functions.prices import mean_price
 from tickcast.functions.times import DAY, HOUR, MINUTE, bucket_start, in_range
+from tickcast.operators.resample import bucket_totals, to_series
+
+# How far back the price chart and the comparison chart look.
+PRICES_LOOKBACK = DAY
+COMPARISON_LOOKBACK = 7 * DAY
 
 BAND_METRICS = ("predicted_price", "lower_bound", "upper_bound")
 
 
-def _means(rows: DataFrame, lines: Sequence[str], time: str, grain: timedelta, metrics: Sequence[str]) -> DataFrame:
-    bucket = bucket_start(time, grain).alias("bucket")
-    return rows.groupBy(*lines, bucket).agg(*(mean_price(metric).alias(metric) for metric in metrics))
+def _bands(forecasts: DataFrame, grain: timedelta) -> DataFrame:
+    bucket = bucket_start("forecast_time", grain).alias("bucket")
+    return forecasts.groupBy("symbol", bucket).agg(*(mean_price(metric).alias(metric) for metric in BAND_METRICS))
 
 
-def prices(ticks: DataFrame, now: datetime, grain: timedelta = MINUTE, lookback: timedelta = DAY) -> DataFrame:
-    """The mean price over the ``lookback`` before ``now``."""
+def prices(
+    ticks: DataFrame, now: datetime, grain: timedelta = MINUTE, lookback: timedelta = PRICES_LOOKBACK
+) -> DataFrame:
+    """The mean price over the ``lookback`` before ``now``. The ticks may be summed ones."""
     recent = ticks.where(in_range("event_time", now - lookback, now))
-    return _means(recent, ["symbol"], "event_time", grain, ["price"])
+    return to_series(bucket_totals(recent, grain)).selectExpr("symbol", "ds AS bucket", "y AS price")
 
 
 def actual_vs_forecast(
-    ticks: DataFrame, forecasts: DataFrame, now: datetime, grain: timedelta = HOUR, lookback: timedelta = 7 * DAY
+    ticks: DataFrame,
+    forecasts: DataFrame,
+    now: datetime,
+    grain: timedelta = HOUR,
+    lookback: timedelta = COMPARISON_LOOKBACK,
 ) -> DataFrame:
     """Actual and predicted prices over the ``lookback`` before ``now``, as one line per ``data_type``."""
-    recent = timeline(ticks, forecasts).where(in_range("time", now - lookback, now))
-    return _means(recent, ["symbol", "data_type"], "time", grain, ["actual_price", "predicted_price"])
+    actual = prices(ticks, now, grain, lookback)
+    predicted = _bands(forecasts.where(in_range("forecast_time", now - lookback, now)), grain)
+    return actual.selectExpr("symbol", "'actual' AS data_type", "bucket", "price AS actual_price").unionByName(
+        predicted.selectExpr("symbol", "'forecast' AS data_type", "bucket", "predicted_price"), allowMissingColumns=True
+    )
 
 
 def fresh_bands(forecasts: DataFrame, now: datetime, grain: timedelta = HOUR, age: timedelta = 2 * HOUR) -> DataFrame:
     """Predictions and bounds written within ``age`` of ``now``, whatever time they are for."""
-    fresh = forecasts.where(in_range("created_at", now - age))
-    return _means(fresh, ["symbol"], "forecast_time", grain, BAND_METRICS)
+    return _bands(forecasts.where(in_range("created_at", now - age)), grain)
 
 
 def upcoming_bands(forecasts: DataFrame, now: datetime, grain: timedelta = HOUR, span: timedelta = DAY) -> DataFrame:
     """Predictions and bounds for the ``span`` from ``now``, whenever they were written."""
-    upcoming = forecasts.where(in_range("forecast_time", now, now + span))
-    return _means(upcoming, ["symbol"], "forecast_time", grain, BAND_METRICS)
+    return _bands(forecasts.where(in_range("forecast_time", now, now + span)), grain)
 
 
 def dashboard(ticks: DataFrame, forecasts: DataFrame, now: datetime, grain: timedelta = HOUR) -> DataFrame:

@@ -142,9 +142,8 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Do the unfinished scheduled forecast runs of a span of time, and show their outcomes."""
-    store, symbols = Store(spark, args.store), _symbols(spark, args)
-    ticks = store.ticks.read_since(args.start - HOURLY_LOOKBACK)
-    schedule.catch_up(ticks, symbols, store.forecasts, store.run_log, args.start, args.end, _settings(args))
+    store = Store(spark, args.store)
+    schedule.catch_up_store(store, _symbols(spark, args), args.start, args.end, _settings(args))
     return store.run_log.read_since(args.start)
 
 

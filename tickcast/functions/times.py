@@ -36,6 +36,11 @@ def floor_time(moment: datetime, width: timedelta) -> datetime:
     return EPOCH + (as_utc(moment) - EPOCH) // width * width
 
 
+def day_text(moment: datetime) -> str:
+    """The UTC day of ``moment``, as daily partitions spell it."""
+    return as_utc(moment).date().isoformat()
+
+
 def literal_sql(value: datetime | timedelta) -> str:
     """SQL text for a zoneless timestamp or an interval."""
     if isinstance(value, timedelta):

@@ -2,6 +2,9 @@
 
 Ticks are always reduced to buckets before anything is grouped by symbol alone. What one task then holds of a
 symbol is bounded by the calendar, not by how often the symbol trades.
+
+The series can also be made from *summed ticks*: rows of ``symbol``, ``event_time`` and price totals that stand for
+one tick or for a whole clock hour. They give the same result wherever no look-back ends inside a summed hour.
 """
 
 from __future__ import annotations
@@ -26,34 +29,41 @@ from tickcast.functions.times import (
 from tickcast.rules import MIN_POINTS
 
 
-def presum(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Stand-ins for ``ticks`` in which every whole clock hour between ``start`` and ``end`` is one row of totals.
+def _totals_of(ticks: DataFrame) -> list[Column]:
+    return prices.merged_totals() if "tick_count" in ticks.columns else prices.price_totals()
 
-    They give the same series as the ticks do, as long as no look-back ends, and no minute is wanted, in between.
-    """
+
+def as_totals(ticks: DataFrame) -> DataFrame:
+    """Summed ticks in which every row stands for one tick."""
+    return ticks.selectExpr(
+        "symbol", "event_time", "1L AS tick_count", "price AS exact_sum", "CAST(price AS DOUBLE) AS rough_sum"
+    )
+
+
+def presum(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Summed ticks in which every whole clock hour between ``start`` and ``end`` is one row."""
     whole_hour = in_range("hour", start, end - HOUR + MICROSECOND)
     return (
         ticks.withColumn("hour", bucket_start("event_time", HOUR))
         .groupBy("symbol", F.when(whole_hour, F.col("hour")).otherwise(F.col("event_time")).alias("event_time"))
-        .agg(*prices.price_totals())
+        .agg(*_totals_of(ticks))
     )
 
 
-def _totals_of(ticks: DataFrame) -> list[Column]:
-    return prices.merged_totals() if "tick_count" in ticks.columns else prices.price_totals()
+def bucket_totals(ticks: DataFrame, width: timedelta, *extra_keys: str | Column) -> DataFrame:
+    """Mergeable price totals per symbol and clock-aligned bucket ``ds``."""
+    bucket = bucket_start("event_time", width).alias("ds")
+    return ticks.groupBy("symbol", bucket, *extra_keys).agg(*_totals_of(ticks))
 
 
 def hourly_totals(ticks: DataFrame, *extra_keys: str | Column) -> DataFrame:
-    """Mergeable price totals per symbol and clock hour ``ds``."""
-    hour = bucket_start("event_time", HOUR).alias("ds")
-    return ticks.groupBy("symbol", hour, *extra_keys).agg(*_totals_of(ticks))
+    """:func:`bucket_totals` by the hour."""
+    return bucket_totals(ticks, HOUR, *extra_keys)
 
 
 def minute_totals(ticks: DataFrame, *extra_keys: str | Column) -> DataFrame:
-    """Mergeable price totals per symbol, clock minute ``ds`` and ``nearest`` minute, so either can be the bucket."""
-    minute = bucket_start("event_time", MINUTE).alias("ds")
-    nearest = nearest_minute("event_time").alias("nearest")
-    return ticks.groupBy("symbol", minute, nearest, *extra_keys).agg(*_totals_of(ticks))
+    """:func:`bucket_totals` by clock minute and by ``nearest`` minute, so that either can become the bucket."""
+    return bucket_totals(ticks, MINUTE, nearest_minute("event_time").alias("nearest"), *extra_keys)
 
 
 def to_series(totals: DataFrame) -> DataFrame:
@@ -101,12 +111,8 @@ def fill_gaps(series: DataFrame, step: timedelta) -> DataFrame:
 
 def filled_minute_series(ticks: DataFrame, start: datetime) -> DataFrame:
     """A row for every clock minute from a symbol's first tick since ``start`` to its last."""
-    return (
-        ticks.where(in_range("event_time", start))
-        .groupBy("symbol", bucket_start("event_time", MINUTE).alias("ds"))
-        .agg(prices.mean_price("price").alias("y"))
-        .transform(fill_gaps, MINUTE)
-    )
+    known = to_series(bucket_totals(ticks.where(in_range("event_time", start)), MINUTE))
+    return fill_gaps(known, MINUTE)
 
 
 def hourly_stats(ticks: DataFrame) -> DataFrame:

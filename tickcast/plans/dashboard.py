@@ -6,16 +6,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tickcast.analytics.charts import dashboard
-from tickcast.functions.times import DAY, HOUR, MINUTE, as_utc
+from tickcast.analytics.charts import COMPARISON_LOOKBACK, PRICES_LOOKBACK, dashboard
+from tickcast.functions.times import HOUR, MINUTE, as_utc
+from tickcast.plans.totals import read_summed
 from tickcast.sources.store import Store
 from tickcast.sources.tables import Table
 
 REFRESH_EVERY = 5 * MINUTE
 
-# No chart looks further back than this.
-LOOKBACK = 7 * DAY
-
 AS_OF = "as_of"
 
 
@@ -28,10 +26,13 @@ def refresh_dashboard(
 
 
 def refresh_from_store(store: Store, charts: Table, now: datetime, grain: timedelta = HOUR) -> DataFrame:
-    """:func:`refresh_dashboard` over just those days of a store's tables that the charts show."""
-    ticks = store.ticks.read_since(now - LOOKBACK)
-    forecasts = store.forecasts.read_since(now - LOOKBACK)
-    return refresh_dashboard(ticks, forecasts, charts, now, grain)
+    """:func:`refresh_dashboard` over a store, from its hourly totals wherever the grain allows."""
+    start = now - COMPARISON_LOOKBACK
+    if grain % HOUR:
+        ticks = store.ticks.read_since(start)
+    else:
+        ticks = read_summed(store, [(edge, edge) for edge in (start, now - PRICES_LOOKBACK, now)])
+    return refresh_dashboard(ticks, store.forecasts.read_since(start), charts, now, grain)
 
 
 def last_refresh(charts: Table) -> datetime | None:

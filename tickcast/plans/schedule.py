@@ -17,9 +17,11 @@ from tickcast.operators.documents import statuses
 from tickcast.operators.keys import latest_per_key
 from tickcast.operators.resample import presum
 from tickcast.operators.symbols import pick_symbols, priority_symbols
+from tickcast.plans.totals import read_summed, update_totals
 from tickcast.rules import FALLBACK_LOOKBACK, HOURLY_LOOKBACK
 from tickcast.sources.keyed import upsert_with_ids
 from tickcast.sources.scratch import cached
+from tickcast.sources.store import Store
 from tickcast.sources.tables import Table
 
 ALL_SYMBOLS_EVERY = HOUR
@@ -38,10 +40,10 @@ def _covers_all_symbols(run_time: datetime) -> bool:
     return floor_time(run_time, ALL_SYMBOLS_EVERY) == as_utc(run_time)
 
 
-def last_finished_run(run_log: Table) -> datetime | None:
-    """The time of the newest run whose forecasts and outcomes are both stored."""
+def unfinished_runs(run_log: Table, start: datetime, end: datetime) -> list[datetime]:
+    """The scheduled times from ``start`` to ``end`` after the last run whose forecasts and outcomes are both stored."""
     mark = run_log.current().marks.get(LAST_RUN)
-    return datetime.fromisoformat(mark) if mark else None
+    return [run_time for run_time in run_times(start, end) if not mark or run_time > datetime.fromisoformat(mark)]
 
 
 def run_once(
@@ -77,8 +79,7 @@ def catch_up(
 
     The runs share nearly all of their history, so the ticks are read and summed only once.
     """
-    finished = last_finished_run(run_log)
-    due = [run_time for run_time in run_times(start, end) if finished is None or run_time > finished]
+    due = unfinished_runs(run_log, start, end)
     if not due:
         return due
     needed = ticks.where(in_range("event_time", due[0] - HOURLY_LOOKBACK, due[-1] + MICROSECOND))
@@ -88,3 +89,16 @@ def catch_up(
         for run_time in due:
             run_once(history, symbols, forecasts, run_log, run_time, settings)
     return due
+
+
+def catch_up_store(
+    store: Store, symbols: DataFrame, start: datetime, end: datetime, settings: ModelSettings = DEFAULT_SETTINGS
+) -> list[datetime]:
+    """:func:`catch_up` over a store, reading only new ticks and those at the ends of the look-backs."""
+    due = unfinished_runs(store.run_log, start, end)
+    if not due:
+        return due
+    update_totals(store)
+    oldest = (due[0] - HOURLY_LOOKBACK, due[-1] - HOURLY_LOOKBACK)
+    newest = (due[0] - FALLBACK_LOOKBACK, due[-1])
+    return catch_up(read_summed(store, [oldest, newest]), symbols, store.forecasts, store.run_log, start, end, settings)

@@ -1,0 +1,58 @@
+"""Hourly totals of the tick table, so that recurring jobs need not read weeks of ticks every time.
+
+The totals table notes which pieces of the tick table it has summed. Readers take everything else straight from the
+ticks, so the result is exact however far the totals lag behind.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
+
+from tickcast.functions.prices import merged_totals
+from tickcast.functions.times import HOUR, day_text, floor_time, in_range
+from tickcast.operators.resample import as_totals, hourly_totals
+from tickcast.sources.store import Store
+from tickcast.sources.tables import Pieces, Version, without
+
+
+def _summed_pieces(totals: Version, ticks: Pieces) -> Pieces:
+    """The part of ``ticks`` that the totals cover. A day that has been compacted since counts as not covered."""
+    return {day: writes for day, writes in totals.marks.items() if set(writes) <= set(ticks.get(day, ()))}
+
+
+def update_totals(store: Store) -> None:
+    """Add the ticks that were stored since the last update, however old their event times are."""
+    base, ticks = store.totals.current(), store.ticks.current()
+    summed = _summed_pieces(base, ticks.pieces)
+    fresh = without(ticks.pieces, summed)
+    if not fresh:
+        return
+    rows = hourly_totals(store.ticks.read(fresh))
+    if so_far := base.pieces_of(fresh.keys() & summed.keys()):
+        rows = rows.unionByName(store.totals.read(so_far)).groupBy("symbol", "ds").agg(*merged_totals())
+    store.totals.publish(base, store.totals.stage(rows), base.pieces_of(fresh), marks=ticks.pieces_of(fresh))
+
+
+def read_summed(store: Store, edges: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+    """Summed ticks from the first of ``edges`` to the last.
+
+    ``edges`` are the spans, in order, where a look-back begins or ends or minutes matter. The clock hours they touch
+    come as single ticks; those in between come from the totals where possible.
+    """
+    hours = [(floor_time(first, HOUR), floor_time(last, HOUR) + HOUR) for first, last in edges]
+    start, end = hours[0][0], hours[-1][1]
+    on_edge = reduce(or_, (in_range("event_time", *span) for span in hours))
+
+    totals, ticks = store.totals.current(), store.ticks.current()
+    wanted = ticks.pieces_between(start, end)
+    summed = _summed_pieces(totals, wanted)
+    edge_days = {day: summed[day] for edge in edges for day in ticks.pieces_between(*edge) if day in summed}
+
+    singles = store.ticks.read(edge_days).where(on_edge).unionByName(store.ticks.read(without(wanted, summed)))
+    whole_hours = store.totals.read(totals.pieces_of(summed)).withColumnRenamed("ds", "event_time").where(~on_edge)
+    return as_totals(singles).unionByName(whole_hours).where(in_range("event_time", start, end))

@@ -7,13 +7,17 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from tickcast import schemas
-from tickcast.schemas import TIME
+from tickcast.schemas import PRICE, TIME
 from tickcast.sources.tables import Table, TableSpec
 
 TICKS = TableSpec.daily(schemas.TICKS, ("symbol", "event_time"), "event_time")
 
 FORECASTS = TableSpec.daily(schemas.FORECASTS, ("symbol", "forecast_time"), "forecast_time")
 
+HOURLY_TOTALS = TableSpec.daily(
+    f"symbol string, ds {TIME}, tick_count bigint, exact_sum {PRICE}, rough_sum double", ("symbol", "ds"), "ds"
+)
+
 REJECTS = TableSpec.daily(
     f"frame_id bigint, element_index int, received_at {TIME}, symbol string, bad_field string, reason string, "
     "content string",
@@ -77,6 +81,11 @@ class Store:
         """Predictions. The last write of a symbol and target time wins, whether it is hourly or by minute."""
         return self.table("coin_forecasts", FORECASTS)
 
+    @cached_property
+    def totals(self) -> Table:
+        """The ticks summed per symbol and hour, as far as the last scheduled run got."""
+        return self.table("tick_totals", HOURLY_TOTALS)
+
     @cached_property
     def rejects(self) -> Table:
         """Tickers of tracked symbols that could not be stored, with their content."""

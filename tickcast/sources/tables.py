@@ -18,19 +18,20 @@ from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickcast.functions.times import as_utc, in_range
+from tickcast.functions.times import day_text, in_range
 from tickcast.sources.files import Folder
 
 Pieces = Mapping[str, list[str]]
 """For each partition, the writes that hold its rows."""
 
-Marks = Mapping[str, int | str | None]
-"""Progress notes that are published together with the rows, such as the last batch a stream applied."""
+Marks = Mapping[str, Any]
+"""Progress notes in JSON that are published together with the rows, such as the last batch a stream applied."""
 
 MAX_ROWS_PER_FILE = 20_000_000
 
@@ -74,6 +75,16 @@ class Version:
         """The pieces of those of ``partitions`` that hold rows."""
         return {partition: self.pieces[partition] for partition in partitions if partition in self.pieces}
 
+    def pieces_between(self, start: datetime, end: datetime = datetime.max) -> Pieces:
+        """The pieces of a daily table from the day of ``start`` to that of ``end``."""
+        return self.pieces_of(day for day in self.pieces if day_text(start) <= day <= day_text(end))
+
+
+def without(pieces: Pieces, others: Pieces) -> dict[str, list[str]]:
+    """Those of ``pieces`` that are not among ``others``."""
+    left = {key: [write for write in writes if write not in others.get(key, ())] for key, writes in pieces.items()}
+    return {partition: writes for partition, writes in left.items() if writes}
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
@@ -115,9 +126,7 @@ class Table:
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows of a daily table from ``start`` onwards. Earlier days are not even listed."""
-        first_day = as_utc(start).date().isoformat()
-        pieces = {day: writes for day, writes in self.current().pieces.items() if day >= first_day}
-        return self.read(pieces).where(in_range(self.spec.time, start))
+        return self.read(self.current().pieces_between(start)).where(in_range(self.spec.time, start))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: at most one per calendar day."""
@@ -145,12 +154,9 @@ class Table:
         """Make the next version: ``base`` without ``dropped``, plus ``added``. Fails if ``base`` is out of date."""
         if not (added or dropped or marks):
             return
-        pieces = {}
-        for partition in sorted({*base.pieces, *added}):
-            gone = (dropped or {}).get(partition, [])
-            kept = [write for write in base.pieces.get(partition, []) if write not in gone]
-            if writes := kept + added.get(partition, []):
-                pieces[partition] = writes
+        pieces = without(base.pieces, dropped or {})
+        for partition, writes in added.items():
+            pieces.setdefault(partition, []).extend(writes)
         if not self._write_version(Version(base.number + 1, pieces, {**base.marks, **(marks or {})})):
             raise ConcurrentWriteError(f"{self.path} changed after version {base.number} was read")
 

@@ -31,10 +31,6 @@ ORDERED_FORECASTS = TableSpec.daily(
     "forecast_time",
 )
 
-HOURLY_TOTALS = TableSpec.daily(
-    f"symbol string, ds {TIME}, tick_count bigint, exact_sum {PRICE}, rough_sum double", ("symbol", "ds"), "ds"
-)
-
 CURRENT_FORECASTS = TableSpec(
     "symbol string, training_points bigint, error string, "
     f"forecast array<struct<ds:{TIME},yhat:double,yhat_lower:double,yhat_upper:double>>",

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickcast.functions.times import floor_time
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.plans import dashboard, schedule
-from tickcast.rules import HOURLY_LOOKBACK
 from tickcast.schemas import TIME
 from tickcast.sources.files import Folder
 from tickcast.sources.store import Store
@@ -95,10 +94,8 @@ class MarketService:
         return start_batches(notices, with_retries(handle), self._store.checkpoint(name), self._interval)
 
     def _refit(self, clock: datetime) -> None:
-        store = self._store
         hour = floor_time(clock, schedule.ALL_SYMBOLS_EVERY)
-        ticks = store.ticks.read_since(hour - HOURLY_LOOKBACK)
-        schedule.catch_up(ticks, self._symbols, store.forecasts, store.run_log, hour, clock, self._settings)
+        schedule.catch_up_store(self._store, self._symbols, hour, clock, self._settings)
         self._announce("forecasts", floor_time(clock, schedule.PRIORITY_EVERY))
 
     def _refresh(self, clock: datetime) -> None:
