@@ -41,7 +41,7 @@ def test_a_store_can_be_run_from_the_command_line(spark, store, tmp_path, capsys
         land_frames(table(schemas.FRAMES, [frame(index, [ticker("A", at(seconds=-1 - index))])]), landing[1])
         run(*command, *where, *symbols, *landing)
         assert store.ticks.read().count() == 31 + index
-    assert "day=2024-01-28" in run("compact", *where)
+    assert "day=2024-01-28" in run("compact", "--min-age-hours", "0", *where)
 
     response = json.loads(run("forecast", "A", "--periods", "2", *where, *symbols, *now))
     assert [point["time"] for point in response["forecast"]] == ["2024-01-29T00:00:00", "2024-01-29T01:00:00"]

@@ -170,6 +170,14 @@ def test_a_rerun_leaves_the_table_unchanged_and_reading_the_report_saves_nothing
     assert store.forecasts.current() == version
 
 
+def test_sql_text_starts_the_batch_forecast_once(store, ticks):
+    batch = sql.BatchForecast(ticks, listed("A"), store.forecasts, store.path("reports"), NOW)
+    assert batch.run_statement("SELECT :n", {"n": 1}).first()[0] == store.forecasts.current().number == 1
+    assert batch.run_statement("SELECT * FROM {batch_forecasts}").count() == store.forecasts.read().count() == 24
+    assert batch.run_statement("SELECT processed_symbols FROM {batch_report}").first()[0] == 1
+    assert store.forecasts.current().number == 2
+
+
 def test_a_large_report_is_split_without_losing_a_symbol(store, ticks):
     outcomes = tasks.run_tasks(tasks.batch_tasks(ticks, listed(*"ABCDEFGH"), NOW))
     pages = documents(forecasting.write_report(outcomes, store.path("reports"), symbols_per_report=2))

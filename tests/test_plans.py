@@ -7,8 +7,11 @@ import re
 
 import pytest
 
+from tests.builders import request, table
+from tickcast import schemas
 from tickcast.model import tasks
 from tickcast.operators import feed
+from tickcast.operators.requests import aged_totals
 from tickcast.plans.sql import register_forecast_function
 from tickcast.queries import accuracy, charts, indicators, listings, market, models, monitoring, series
 from tickcast.queries.catalog import QUERIES
@@ -72,6 +75,13 @@ def test_a_forecast_for_one_symbol_in_sql_reads_only_that_symbol(spark, odd_dir,
     assert re.search(r"coin_ticks.*\nPushedFilters: .*EqualTo\(symbol,FLATUSD\)", plan)
 
 
+def test_a_single_request_reads_only_its_symbol_and_look_back(spark, odd_dir, plan_of):
+    requests = table(schemas.REQUESTS, [request(1, "FLATUSD", days="2")])
+    plan = plan_of(aged_totals(Snapshot(spark, odd_dir).ticks, requests, NOW))
+    assert steps(plan, "Scan parquet") == 1
+    assert "EqualTo(symbol,FLATUSD)" in plan and "GreaterThanOrEqual(event_time,2024-01-27T00:00)" in plan
+
+
 def test_every_payload_is_parsed_once(spark, odd_dir, plan_of):
     data = Snapshot(spark, odd_dir)
     names = ("frame_classification", "ticker_flatten", "untracked_symbols")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock, patch
 
@@ -52,7 +52,13 @@ def test_a_reader_is_not_disturbed_by_a_replacement(store):
     earlier = store.ticks.read()
     store.ticks.replace(ticks_on(range(1)))
     assert (earlier.count(), store.ticks.read().count()) == (3, 1)
-    assert len(store.ticks.superseded()) == 3 and all(Path(path).exists() for path in store.ticks.superseded())
+    replaced = store.ticks.superseded(min_age=timedelta(0))
+    assert len(replaced) == 3 and all(Path(path).exists() for path in replaced)
+
+
+def test_a_write_in_progress_is_not_offered_for_removal(store):
+    store.ticks.stage(ticks_on(range(1)))
+    assert store.ticks.superseded() == []
 
 
 def test_a_range_read_leaves_earlier_days_unopened(store):

@@ -68,6 +68,7 @@ OPTIONS = {
     "--table": {"default": "coin_ticks", "help": "table in the database (%(default)s)"},
     "--user": {"help": f"database user; the password comes from {PASSWORD_VARIABLE}"},
     "--lookback-hours": {"type": float, "default": 6, "help": "(%(default)s)"},
+    "--min-age-hours": {"type": float, "default": 24, "help": "list only folders older than this (%(default)s)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "symbol": {"help": "the symbol to forecast"},
@@ -181,18 +182,20 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the tick table's small files, and print the folders that are no longer in use."""
     store = Store(spark, args.store)
     compaction.compact(store.ticks)
-    for folder in store.ticks.superseded() + store.forecasts.superseded() + store.charts.superseded():
-        print(folder)
+    for table in (store.ticks, store.totals, store.forecasts, store.charts):
+        for folder in table.superseded(args.min_age_hours * HOUR):
+            print(folder)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over a store's tables, their combined view, the boards and symbol_forecast()."""
-    store = Store(spark, args.store)
+    """Run SQL over a store's tables, their combined view, the boards, symbol_forecast() and {batch_report}."""
+    store, symbols, settings = Store(spark, args.store), _symbols(spark, args), _settings(args)
     ticks, forecasts = store.ticks.read(), store.forecasts.read()
     sql.register_views(ticks, forecasts)
     sql.register_report_views(ticks, forecasts, args.now)
-    sql.register_forecast_function(ticks, _symbols(spark, args), args.now, _settings(args))
-    return sql.run_statement(spark, args.statement, dict(pair.split("=", 1) for pair in args.param))
+    sql.register_forecast_function(ticks, symbols, args.now, settings)
+    batch = sql.BatchForecast(ticks, symbols, store.forecasts, store.path("reports"), args.now, settings)
+    return batch.run_statement(args.statement, dict(pair.split("=", 1) for pair in args.param))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,7 +227,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "sentiment": (_sentiment, [*_MODEL, "--now", "--output"]),
     "dashboard": (_dashboard, ["--store", "--charts", "--grain", "--now"]),
     "serve": (_serve, [*_STREAM, *MODEL_OPTIONS]),
-    "compact": (_compact, ["--store"]),
+    "compact": (_compact, ["--store", "--min-age-hours"]),
     "sql": (_sql, ["statement", *_MODEL, "--param", "--now", "--output"]),
     "extract": (_extract, ["--url", "--table", "--user", "--symbols", "--lookback-hours", "--now", "--output"]),
     "query": (_query, ["name", "--exports", "--output"]),

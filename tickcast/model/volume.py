@@ -48,7 +48,7 @@ def forecast_with_volume(
 ) -> DataFrame:
     """The next 24 hours per symbol. ``volume_coefficient`` is the change in price per unit of lagged volume."""
     gathered = gather(
-        _hours_with_volume(keep_symbols(ticks, symbols), now),
+        keep_symbols(_hours_with_volume(ticks, now), symbols),
         points=points_sql("y IS NOT NULL", "ds, y, CAST(lagged_volume AS DOUBLE) AS x"),
         future=points_sql("y IS NULL", "ds, lagged_volume"),
     )

@@ -16,6 +16,7 @@ from tickcast.functions.parsing import parse_integer
 from tickcast.functions.times import DAY, HOUR, in_range, literal_sql, units_between
 from tickcast.operators.keys import salted_join
 from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series
+from tickcast.operators.symbols import narrow_to_symbols
 from tickcast.rules import DEFAULT_DAYS, DEFAULT_HOURS, DEFAULT_PERIODS, MIN_POINTS, PREFERRED_HOURLY_POINTS
 
 SERIES_KEY = ("symbol", "period_unit", "reach")
@@ -62,6 +63,7 @@ def aged_totals(ticks: DataFrame, requests: DataFrame, now: datetime) -> DataFra
         "max(days) FILTER (WHERE period_unit = 'hour')", "max(hours) FILTER (WHERE period_unit = 'minute')"
     )
     days, hours = longest.first()
+    ticks = narrow_to_symbols(ticks, requests.select("symbol").distinct())
 
     def age(unit: timedelta) -> Column:
         return units_between("event_time", literal_sql(now), unit).alias("age")

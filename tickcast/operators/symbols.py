@@ -18,9 +18,18 @@ def keep_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(symbols.select("symbol"), "symbol", "left_semi")
 
 
+def _inline_filter(symbols: DataFrame) -> Column | None:
+    head = symbols.select("symbol").take(MAX_INLINE_SYMBOLS + 1)
+    return F.col("symbol").isin([row.symbol for row in head]) if len(head) <= MAX_INLINE_SYMBOLS else None
+
+
 def pick_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Like :func:`keep_symbols`, but a short list becomes a filter that the source can apply while reading."""
-    head = symbols.select("symbol").take(MAX_INLINE_SYMBOLS + 1)
-    if len(head) > MAX_INLINE_SYMBOLS:
-        return keep_symbols(rows, symbols)
-    return rows.where(F.col("symbol").isin([row.symbol for row in head]))
+    listed = _inline_filter(symbols)
+    return keep_symbols(rows, symbols) if listed is None else rows.where(listed)
+
+
+def narrow_to_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """At least the rows of the listed symbols: others are dropped only if a filter can do it, never by a shuffle."""
+    listed = _inline_filter(symbols)
+    return rows if listed is None else rows.where(listed)

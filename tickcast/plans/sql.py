@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,9 @@ from tickcast.functions.times import instant
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import points_as_document, report_fields, statuses
+from tickcast.plans.forecasting import forecast_all
 from tickcast.rules import DEFAULT_DAYS, NOT_SUPPORTED
+from tickcast.sources.tables import Table
 
 TICKS_VIEW = "coin_ticks"
 FORECASTS_VIEW = "coin_forecasts"
@@ -30,6 +34,8 @@ REPORT_VIEWS = {
     "accuracy_tracker": accuracy.tracker,
 }
 
+BATCH_PLACEHOLDER = re.compile(r"\{(batch_report|batch_forecasts)\}")
+
 FORECAST_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION symbol_forecast(wanted STRING) RETURNS STRING
 RETURN coalesce(
@@ -108,3 +114,29 @@ def register_batch_forecast(outcomes: DataFrame, now: datetime) -> None:
         "to_json(struct(processed_symbols, results, errors)) AS report",
     ).createOrReplaceTempView("batch_report")
     outcomes.sparkSession.sql(REPORT_FUNCTION)
+
+
+@dataclass
+class BatchForecast:
+    """An all-symbol run that SQL text starts by naming ``{batch_report}`` or ``{batch_forecasts}``, in braces.
+
+    The first such statement fits and saves the forecasts before it is planned. Saving thus happens once, and never
+    inside a task that Spark might repeat.
+    """
+
+    ticks: DataFrame
+    symbols: DataFrame
+    forecasts: Table
+    report_folder: str
+    now: datetime
+    settings: ModelSettings = DEFAULT_SETTINGS
+    finished: bool = field(default=False, init=False)
+
+    def run_statement(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Like :func:`run_statement`, starting the run first if the statement asks for it."""
+        statement, mentions = BATCH_PLACEHOLDER.subn(r"\1", statement)
+        if mentions and not self.finished:
+            job = (self.ticks, self.symbols, self.forecasts, self.report_folder, self.now, self.settings)
+            register_batch_forecast(forecast_all(*job), self.now)
+            self.finished = True
+        return run_statement(self.ticks.sparkSession, statement, parameters)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickcast.functions.times import DAY
 from tickcast.plans import sql
-from tickcast.plans.forecasting import forecast_all
 from tickcast.queries.defaults import NOW, new_store
 from tickcast.queries.listings import PRICE_TIMELINE_SQL
 from tickcast.queries.sql_parts import AT_NOW
@@ -30,7 +29,7 @@ SELECT symbol, get_json_object(document, '$.error') AS error,
 FROM (SELECT symbol, symbol_forecast(symbol) AS document FROM (SELECT DISTINCT symbol FROM forecast_requests))
 """
 
-BATCH_REPORT_STATEMENT = "SELECT processed_symbols, failed_symbols, forecast_points, report FROM batch_report"
+BATCH_REPORT_STATEMENT = "SELECT processed_symbols, failed_symbols, forecast_points, report FROM {batch_report}"
 
 
 def sql_saved_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +58,8 @@ def sql_forecast_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and save the all-symbol forecast once, and read its report through SQL."""
+    """Start the all-symbol forecast from SQL text, which saves it once, and return its report."""
     data, store = Snapshot(spark, data_dir), new_store(spark, "sql-batch")
-    outcomes = forecast_all(data.ticks, data.symbols, load(store.forecasts, data.forecasts), store.path("reports"), NOW)
-    sql.register_batch_forecast(outcomes, NOW)
-    return sql.run_statement(spark, BATCH_REPORT_STATEMENT)
+    forecasts = load(store.forecasts, data.forecasts)
+    batch = sql.BatchForecast(data.ticks, data.symbols, forecasts, store.path("reports"), NOW)
+    return batch.run_statement(BATCH_REPORT_STATEMENT)

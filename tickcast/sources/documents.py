@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tickcast.sources.files import unique_name
+
 
 def write_documents(documents: DataFrame, folder: str, keep_nulls: bool = True) -> str:
     """Write one document per row to a new subfolder of ``folder``, named by the time of writing, and return it."""
-    path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{unique_name()}"
     documents.write.json(path, ignoreNullFields=not keep_nulls)
     return path
 

@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 
+def time_stamp(ago: timedelta = timedelta(0)) -> str:
+    """The wall clock, less ``ago``, as text that sorts in time order."""
+    return f"{datetime.now(timezone.utc) - ago:%Y%m%dT%H%M%S%f}"
+
+
+def unique_name() -> str:
+    """A name for a new folder that begins with its :func:`time_stamp`."""
+    return f"{time_stamp()}-{uuid.uuid4().hex[:12]}"
+
+
 class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
 
@@ -44,7 +55,7 @@ class Folder:
     def write_once(self, name: str, text: str) -> bool:
         """Make a small text file appear whole. Returns false, changing nothing, if the name is taken."""
         target = self._resolve(name)
-        draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}")
+        draft = self._hadoop_path(target.getParent(), f"_{unique_name()}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())

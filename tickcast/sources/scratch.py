@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickcast.session import runs_in_one_process
+from tickcast.sources.files import unique_name
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_root(spark).rstrip('/')}/tickcast/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark).rstrip('/')}/tickcast/{purpose}-{unique_name()}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

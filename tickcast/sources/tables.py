@@ -7,25 +7,24 @@ each change to a new folder, and a small numbered file then says which folders a
     <table>/versions/0000000007.json
 
 Nothing that was published is ever changed or deleted; :meth:`Table.superseded` lists what a retention policy may
-clear away.
+clear away. The version files must all be kept.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickcast.functions.times import day_text, in_range
-from tickcast.sources.files import Folder
+from tickcast.functions.times import DAY, day_text, in_range
+from tickcast.sources.files import Folder, time_stamp, unique_name
 
 Pieces = Mapping[str, list[str]]
 """For each partition, the writes that hold its rows."""
@@ -138,7 +137,7 @@ class Table:
         ``clustered`` gives each file a key range of its own, so that reads by symbol skip most files. It costs a
         sampling pass and suits bulk writes.
         """
-        write = uuid.uuid4().hex
+        write = unique_name()
         name = self.spec.partition_name
         typed = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
         rows = rows.selectExpr(*typed, f"{self.spec.partition_sql} AS {name}")
@@ -160,9 +159,9 @@ class Table:
         if not self._write_version(Version(base.number + 1, pieces, {**base.marks, **(marks or {})})):
             raise ConcurrentWriteError(f"{self.path} changed after version {base.number} was read")
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, clustered: bool = False) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` without looking at the stored keys."""
-        added = self.stage(rows, clustered)
+        added = self.stage(rows)
         self.publish(self.current(), added, marks=marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -170,9 +169,10 @@ class Table:
         base = self.current()
         self.publish(base, self.stage(rows), base.pieces, marks)
 
-    def superseded(self) -> list[str]:
-        """Folders the current version does not use: replaced, abandoned, or still being written."""
-        found = [path for write in self._folder.names("data") for path in self._paths(self._pieces_in(write))]
+    def superseded(self, min_age: timedelta = DAY) -> list[str]:
+        """Folders older than ``min_age`` that the current version does not use. Younger ones may yet be published."""
+        old_writes = [write for write in self._folder.names("data") if write < time_stamp(min_age)]
+        found = [path for write in old_writes for path in self._paths(self._pieces_in(write))]
         return sorted(set(found) - set(self._paths(self.current().pieces)))
 
     def _pieces_in(self, write: str) -> Pieces:
