@@ -136,8 +136,8 @@ def test_an_interrupted_compaction_resumes_where_it_stopped(scattered):
 def test_compaction_publishes_nothing_if_the_rewritten_rows_differ(scattered):
     stage = scattered.stage
 
-    def swapping_columns(rows, **options):
-        return stage(rows.selectExpr("* EXCEPT (high, low)", "low AS high", "high AS low"), **options)
+    def swapping_columns(rows):
+        return stage(rows.selectExpr("* EXCEPT (high, low)", "low AS high", "high AS low"))
 
     with patch.object(scattered, "stage", swapping_columns), pytest.raises(CompactionError):
         compact(scattered)
@@ -147,9 +147,9 @@ def test_compaction_publishes_nothing_if_the_rewritten_rows_differ(scattered):
 def test_rows_appended_during_compaction_are_kept(scattered):
     stage = scattered.stage
 
-    def with_append_in_between(rows, **options):
+    def with_append_in_between(rows):
         scattered.publish(scattered.current(), stage(ticks_on(range(1), minute=30)))
-        return stage(rows, **options)
+        return stage(rows)
 
     with patch.object(scattered, "stage", with_append_in_between):
         compact(scattered)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -49,7 +50,8 @@ def test_the_dashboard_is_exact_before_and_after_updates_and_compaction(data, st
 
 def test_scheduled_runs_save_the_same_forecasts(spark, data, store, tmp_path):
     plain, span = Store(spark, str(tmp_path / "plain")), (at(hours=-1), at(minutes=-30))
-    schedule.catch_up(data.ticks, data.symbols, load(plain.forecasts, data.forecasts), plain.run_log, *span)
+    with patch.object(schedule, "RUNS_PER_SCAN", 1):
+        schedule.catch_up(data.ticks, data.symbols, load(plain.forecasts, data.forecasts), plain.run_log, *span)
     assert schedule.catch_up_store(store, data.symbols, *span) == list(span)
     assert_same_rows(rows_of(store.forecasts.read()), rows_of(plain.forecasts.read()))
 

@@ -58,15 +58,12 @@ def _chosen_series(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataF
     choice = f"""
         CASE WHEN size(hourly) >= {PREFERRED_HOURLY_POINTS} THEN 'hour'
              WHEN size(minutely) >= {MIN_POINTS} THEN 'minute' END"""
+    periods = f"CASE period_unit WHEN 'hour' THEN {DEFAULT_PERIODS} WHEN 'minute' THEN {FALLBACK_PERIODS} ELSE 0 END"
+    points = "CASE period_unit WHEN 'hour' THEN hourly WHEN 'minute' THEN minutely END"
     return (
         both.where("listed")
-        .selectExpr("*", f"{choice} AS period_unit")
-        .selectExpr(
-            "*",
-            f"CASE period_unit WHEN 'hour' THEN {DEFAULT_PERIODS} WHEN 'minute' THEN {FALLBACK_PERIODS} ELSE 0 END "
-            "AS periods",
-            "CASE period_unit WHEN 'hour' THEN hourly WHEN 'minute' THEN minutely END AS points",
-        )
+        .withColumn("period_unit", F.expr(choice))
+        .withColumns({"periods": F.expr(periods), "points": F.expr(points)})
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.sources.tables import ConcurrentWriteError, Pieces, Table
+from tickcast.sources.tables import ConcurrentWriteError, Pieces, Table, without
 
 PARTITIONS_PER_STEP = 64
 
@@ -53,10 +53,10 @@ def compact(table: Table, max_writes: int = 1, partitions_per_step: int = PARTIT
     partitions = list(waiting)
     for first in range(0, len(partitions), partitions_per_step):
         old = {partition: waiting[partition] for partition in partitions[first : first + partitions_per_step]}
-        new = table.stage(table.read(old), clustered=True)
+        new = table.stage(table.read(old))
         _verify(table, old, new)
         base = table.current()
-        if any(not set(writes) <= set(base.pieces.get(partition, ())) for partition, writes in old.items()):
+        if without(old, base.pieces):
             raise ConcurrentWriteError(f"{table.path}: a partition was rewritten while it was being compacted")
         table.publish(base, new, dropped=old)
     return partitions

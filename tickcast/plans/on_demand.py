@@ -92,8 +92,8 @@ def answer_requests(
 
     with (
         cached(aged_totals(ticks, requests, now)) as totals,
-        cached(_validated(requests, symbols, totals)) as validated,
-        cached(_longest_forecasts(validated, totals, settings)) as longest,
+        cached(_validated(requests, symbols, totals), eager=True) as validated,
+        cached(_longest_forecasts(validated, totals, settings), eager=True) as longest,
     ):
         outcomes = _cut_to_length(salted_join(validated, longest, SERIES_KEY, spread_by="request_id", how="left"))
         path = save_and_report(outcomes, _rows_to_save(validated, longest, now), forecasts, respond)

@@ -6,6 +6,7 @@ so a catch-up that was stopped resumes with the first unfinished one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ from tickcast.sources.tables import Table
 ALL_SYMBOLS_EVERY = HOUR
 PRIORITY_EVERY = 30 * MINUTE
 
+# The more runs share a scan, the more hours at its ends must be kept tick by tick.
+RUNS_PER_SCAN = 24
+
 LAST_RUN = "last_run"
 
 
@@ -66,6 +70,14 @@ def run_once(
         run_log.append(log_rows, marks={LAST_RUN: as_utc(run_time).isoformat()})
 
 
+def _shared_history(ticks: DataFrame, symbols: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Summed ticks that serve all of ``runs``."""
+    needed = ticks.where(in_range("event_time", runs[0] - HOURLY_LOOKBACK, runs[-1] + MICROSECOND))
+    if not any(map(_covers_all_symbols, runs)):
+        needed = pick_symbols(needed, priority_symbols(symbols))
+    return presum(needed, runs[-1] - HOURLY_LOOKBACK, runs[0] - FALLBACK_LOOKBACK)
+
+
 def catch_up(
     ticks: DataFrame,
     symbols: DataFrame,
@@ -77,17 +89,14 @@ def catch_up(
 ) -> list[datetime]:
     """Do the unfinished runs from ``start`` to ``end`` in order, and return their times.
 
-    The runs share nearly all of their history, so the ticks are read and summed only once.
+    Neighbouring runs share nearly all of their history, so the ticks are read and summed once for many runs.
     """
     due = unfinished_runs(run_log, start, end)
-    if not due:
-        return due
-    needed = ticks.where(in_range("event_time", due[0] - HOURLY_LOOKBACK, due[-1] + MICROSECOND))
-    if not any(map(_covers_all_symbols, due)):
-        needed = pick_symbols(needed, priority_symbols(symbols))
-    with cached(presum(needed, due[-1] - HOURLY_LOOKBACK, due[0] - FALLBACK_LOOKBACK)) as history:
-        for run_time in due:
-            run_once(history, symbols, forecasts, run_log, run_time, settings)
+    for first in range(0, len(due), RUNS_PER_SCAN):
+        runs = due[first : first + RUNS_PER_SCAN]
+        with cached(_shared_history(ticks, symbols, runs)) as history:
+            for run_time in runs:
+                run_once(history, symbols, forecasts, run_log, run_time, settings)
     return due
 
 

@@ -24,7 +24,7 @@ def load(table: Table, rows: DataFrame) -> Table:
     base = table.current()
     if base.pieces:
         rows = rows.join(table.read(base.pieces).select(*key), key, "left_anti")
-    added = table.stage(rows, clustered=True)
+    added = table.stage(rows)
     table.publish(base, added, marks={HIGHEST_ID: None} if added and HIGHEST_ID in base.marks else None)
     return table
 

@@ -37,13 +37,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached until the outermost block ends. Lost partitions are recomputed from their lineage."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached until the outermost block ends. Lost partitions are recomputed from their lineage.
+
+    ``eager`` fills the cache first, so that two stages of one later query do not both set about computing it.
+    """
     if rows.is_cached:
         yield rows
         return
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

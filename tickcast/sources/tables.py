@@ -131,22 +131,21 @@ class Table:
         """The partitions that ``rows`` belong in: at most one per calendar day."""
         return [row[0] for row in rows.select(self.spec.partition()).distinct().collect()]
 
-    def stage(self, rows: DataFrame, clustered: bool = False) -> Pieces:
-        """Write ``rows`` where no reader looks yet, in files sorted by key. Large partitions are split over tasks.
+    def stage(self, rows: DataFrame) -> Pieces:
+        """Write the table's columns of ``rows`` where no reader looks yet.
 
-        ``clustered`` gives each file a key range of its own, so that reads by symbol skip most files. It costs a
-        sampling pass and suits bulk writes.
+        Tasks get equal ranges of partition and key. That splits busy days and symbols, leaves few files, and lets
+        reads by symbol skip most of them. Finding the ranges evaluates the last stage of ``rows`` once more.
         """
-        write = unique_name()
-        name = self.spec.partition_name
+        write, partition = unique_name(), self.spec.partition_name
         typed = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
-        rows = rows.selectExpr(*typed, f"{self.spec.partition_sql} AS {name}")
-        if clustered:
-            rows = rows.repartitionByRange(name, *self.spec.key)
-        else:
-            rows = rows.hint("rebalance", name)
-        writer = rows.sortWithinPartitions(name, *self.spec.key).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.partitionBy(name).parquet(f"{self.path}/data/{write}")
+        ordered = (
+            rows.selectExpr(*typed, f"{self.spec.partition_sql} AS {partition}")
+            .repartitionByRange(partition, *self.spec.key)
+            .sortWithinPartitions(partition, *self.spec.key)
+        )
+        writer = ordered.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(partition)
+        writer.parquet(f"{self.path}/data/{write}")
         return self._pieces_in(write)
 
     def publish(self, base: Version, added: Pieces, dropped: Pieces | None = None, marks: Marks | None = None) -> None:
