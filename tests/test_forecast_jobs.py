@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import Market, continuation
-from tests.builders import at, forecast, hourly_ticks, listed, request, symbol, table
+from tests.builders import at, forecast, frame, hourly_ticks, listed, request, symbol, table, ticker
 from tests.comparison import assert_same_rows, duck_rows, rows_of
 from tests.faults import CRASH, crashing
 from tickcast import schemas
-from tickcast.functions.times import UNITS
+from tickcast.functions.times import FIRST_MILLIS, LAST_MILLIS, UNITS
 from tickcast.model import tasks
 from tickcast.plans import dashboard, forecasting, on_demand, schedule, sql
+from tickcast.plans.ingest import ingest_frames
 from tickcast.queries.catalog import QUERIES, plain_sql
 from tickcast.queries.defaults import NOW
 from tickcast.sources.keyed import load
@@ -207,6 +208,21 @@ def test_an_impossibly_long_forecast_is_refused_without_stopping_the_others(stor
     assert [row.error for row in answers.orderBy("request_id").collect()] == ["Failed to generate forecast for A", None]
 
 
+def test_valid_tickers_with_absurd_times_and_prices_do_not_stop_a_run(store, ticks):
+    # Made-up tickers at the very ends of what the feed may carry.
+    absurd = [ticker("C", E=millis) for millis in (FIRST_MILLIS, -1, LAST_MILLIS)]
+    absurd += [ticker("C", at(seconds=-second), "9e29") for second in (1, 2)]
+    load(store.ticks, ticks.union(table(schemas.TICKS, hourly_ticks("C", 30, float))))
+    added = ingest_frames(table(schemas.FRAMES, [frame(1, absurd)]), listed("C"), store.ticks, store.rejects)
+    assert added.count() == 5
+
+    counts = []
+    for _ in range(2):
+        forecasting.forecast_all(store.ticks.read(), listed("A", "C"), store.forecasts, store.path("reports"), NOW)
+        counts.append(dict(store.forecasts.read().groupBy("symbol").count().collect()))
+    assert counts[0] == counts[1] and counts[0]["A"] == 24
+
+
 def test_a_failed_save_is_reported_and_raised(store, ticks):
     requests = table(schemas.REQUESTS, [request(1, "A")])
     with crashing(store.forecasts), pytest.raises(OSError, match=CRASH):
