@@ -1,0 +1,20 @@
+"""A join for keys that may hold a large share of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickcast.session import shuffle_partitions
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``table``, which holds each ``key`` once, so that the ``rows`` of one key spread over all tasks.
+
+    Rows are salted by their ``spread_by`` column. A table row is copied only to the salts that its key really has,
+    so rare keys are not multiplied.
+    """
+    salt = f"{key}_salt"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(copies, [key, salt], "left").drop(salt)
