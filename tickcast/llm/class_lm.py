@@ -112,7 +112,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    return counts.orderBy(F.expr(f"word != '{END}'"), F.desc("n"), "word").limit(limit).toArrow()
+    """Up to ``limit`` frequent words, the end first. At most 64 times as many can pass the filter and be sorted."""
+    tokens = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
+    frequent = counts.where(f"n > {tokens // (64 * limit)} OR word = '{END}'")
+    return frequent.orderBy(F.expr(f"word != '{END}'"), F.desc("n"), "word").limit(limit).toArrow()
 
 
 def _cluster_core(texts: DataFrame, core: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ def exchange(bigrams: np.ndarray, start: np.ndarray, movable: int, size: int, sw
             pairs[:, old] -= preceding
             pairs[old, old] -= twice
 
-            now, inner, totals = _f(pairs), pairs.diagonal(), pairs.sum(axis=1)
+            now, inner, totals = _f(pairs), pairs.diagonal(), pairs.sum(axis=1) + preceding
             gains = (_f(pairs + following) - now).sum(axis=1) + (_f(pairs + preceding[:, None]) - now).sum(axis=0)
             # The cell of a class with itself grows by both sides at once.
             gains += _f(inner + following + preceding + twice) + _f(inner)
