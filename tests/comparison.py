@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tickcast.sources.tables import Table
+
 TABLES = ("tracked_symbols", "ticker_frames", "coin_ticks", "coin_forecasts", "pending_forecasts", "forecast_requests")
 
 
@@ -30,6 +32,11 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def files_of(table: Table) -> set[str]:
+    """The files that a table is read from. Every write changes them."""
+    return set(table.relation().inputFiles())
+
+
 def close(left: object, right: object, slack: float = 0.0) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=slack)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -14,15 +14,18 @@ CRASH = "made-up crash"
 @contextmanager
 def crashing(table: Table, on_call: int = 1, after_publishing: bool = False) -> Iterator[None]:
     """Make one of the table's next writes fail, just before or just after it becomes visible."""
-    publish, calls = table.publish, []
+    calls = []
 
-    def failing(*args: object, **kwargs: object) -> None:
-        calls.append(args)
-        if after_publishing or len(calls) != on_call:
-            publish(*args, **kwargs)
-        if len(calls) == on_call:
-            raise OSError(CRASH)
+    def failing(write: Callable[..., None]) -> Callable[..., None]:
+        def attempt(*args: object, **kwargs: object) -> None:
+            calls.append(args)
+            if after_publishing or len(calls) != on_call:
+                write(*args, **kwargs)
+            if len(calls) == on_call:
+                raise OSError(CRASH)
 
-    with patch.object(table, "publish", failing):
+        return attempt
+
+    with patch.object(table, "append", failing(table.append)), patch.object(table, "adopt", failing(table.adopt)):
         yield
     assert len(calls) >= on_call

@@ -37,11 +37,14 @@ def test_a_store_can_be_run_from_the_command_line(spark, store, tmp_path, capsys
         return capsys.readouterr().out
 
     run("setup", *where, "--exports", exports)
-    for index, command in enumerate([["backfill"], ["ingest", "--once"], ["serve", "--once"]]):
+    for index, command in enumerate([["backfill"], ["ingest", "--once"], ["serve", "--once", "--clock", now[1]]]):
         land_frames(table(schemas.FRAMES, [frame(index, [ticker("A", at(seconds=-1 - index))])]), landing[1])
         run(*command, *where, *symbols, *landing)
         assert store.ticks.read().count() == 31 + index
     assert "day=2024-01-28" in run("compact", "--min-age-hours", "0", *where)
+    assert "repeated_key" in run("load", "--ticks", f"{exports}/coin_ticks.parquet", *where)
+    span = ["--start", "2024-01-28T23:30", "--clock", "2024-01-29T02:00"]
+    assert "2024-01-29 01:00:00" in run("watch", "--once", *span, *where, *symbols, *landing)
 
     response = json.loads(run("forecast", "A", "--periods", "2", *where, *symbols, *now))
     assert [point["time"] for point in response["forecast"]] == ["2024-01-29T00:00:00", "2024-01-29T01:00:00"]
@@ -57,6 +60,8 @@ def test_a_store_can_be_run_from_the_command_line(spark, store, tmp_path, capsys
 
     statement = "SELECT signal, symbol_forecast(symbol) FROM top_movers WHERE symbol = :wanted"
     assert "Strong Bull" in run("sql", statement, "--param", "wanted=A", *where, *symbols, *now)
+    run("sql", "SELECT symbol_forecast('A') AS told", "--save", "told", *where, *symbols, *now)
+    assert "Neutral" in run("sql", statement, "--param", "wanted=A", *where, *symbols, *now)
     run("query", "tick_count", "--exports", exports, "--output", str(tmp_path / "count"))
     assert spark.read.parquet(str(tmp_path / "count")).first().ticks == 30
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import ABSENT, at, dec, frame, listed, table, tick, ticker
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, files_of, rows_of
 from tickcast import schemas
+from tickcast.functions import json_text
 from tickcast.operators import feed
 from tickcast.plans.ingest import backfill
 from tickcast.sources.keyed import load
@@ -39,6 +44,51 @@ def test_a_bad_element_never_affects_its_neighbours(spark):
     assert [row["element_index"] for row in rows_of(feed.valid_tickers(checked(payload)))] == [1, 6]
 
 
+def test_an_element_beyond_the_parser_limits_is_judged_alone(spark):
+    monsters = ["9" * 1001, '{"%s":1}' % ("k" * 50_001), "[" * 5000 + "]" * 5000]
+    payloads = [f'[{GOOD},{monster},{GOOD[:-1]},"extra":{monster}}}]' for monster in monsters]
+    huge_price = GOOD.replace('"1.5"', monsters[0])
+    tickers = checked(*payloads, f"[{huge_price},{json.dumps(ticker(12))}]", f"[{GOOD},{monsters[2]}] x")
+    valid = [(row["frame_id"], row["element_index"]) for row in rows_of(feed.valid_tickers(tickers))]
+    assert sorted(valid) == [(frame_id, index) for frame_id in range(3) for index in (0, 2)]
+    assert [(row["bad_field"], row["content"]) for row in rows_of(feed.rejected_tickers(tickers))] == [("c", huge_price)]
+
+
+def test_the_last_of_a_repeated_key_counts_and_the_session_is_left_alone(spark):
+    assert checked(f'[{GOOD[:-1]},"\\u0063":"7"}}]').first().price == 7
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_quoted_and_unquoted_numbers_agree(spark):
+    volumes = {"9.445892674326212345678e13": "94458926743262.12345678", "0.000000004" + "9" * 40: "0", "5.0": "5"}
+    texts = [form % number for number in volumes for form in ("%s", '"%s"')]
+    found = checked(*("[" + GOOD.replace('"100"', text) + "]" for text in texts)).orderBy("frame_id")
+    assert [row.volume for row in found.collect()] == [dec(value) for value in volumes.values() for _ in range(2)]
+    times = checked([ticker("A", E=1706486400000.0)], [ticker("A", E="1706486400000.0")])
+    assert [row.bad_field for row in times.collect()] == ["E", "E"]
+
+
+@settings(max_examples=2000)
+@given(st.lists(st.sampled_from([*"[]{}:, ", '"a"', '"a":', '{"b":[', "]}", "1", "-0.5e3", "01", "null"]), max_size=9))
+def test_cutting_json_as_text_agrees_with_parsing_it(pieces):
+    for text in ("".join(pieces), f"[{''.join(pieces)}]", f"[{','.join(pieces)}]"):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            assert json_text.parts(text) is None
+        else:
+            parts = [json.loads(part) for part in json_text.parts(text)]
+            assert value in (parts, dict(zip(map(str, parts[::2]), parts[1::2]))) or not isinstance(value, (list, dict))
+
+
+def test_a_corrupt_landed_line_is_quarantined_once(store):
+    land_frames(table(schemas.FRAMES, [frame(1, [ticker("A")])]), store.path("landing"))
+    lines = ['{"frame_id": 2, "received_at": "2024-01-29T00:00:00", "payload": "[', f"[{GOOD}]", '{"frame_id": 3}']
+    Path(store.path("landing"), "torn.json").write_text("\n\n".join(lines))
+    added = [backfill(store.path("landing"), listed("A"), store.ticks, store.rejects).count() for _ in range(2)]
+    assert added == [1, 0] and sorted(row.content for row in store.rejects.read().collect()) == sorted(lines)
+
+
 def test_symbols_must_be_strings_that_match_exactly(spark):
     assert checked([ticker(name) for name in ("a", " A", "Á", 12, None, ABSENT, ["A"])]).count() == 0
 
@@ -71,9 +121,9 @@ def test_the_first_write_wins_and_a_second_backfill_adds_nothing(store):
 
     added = backfill(store.path("landing"), listed("A"), store.ticks, store.rejects)
     assert [(row.event_time, row.price) for row in added.collect()] == [(late, 5)]
-    versions = store.ticks.current(), store.rejects.current()
+    files = files_of(store.ticks), files_of(store.rejects)
 
     assert backfill(store.path("landing"), listed("A"), store.ticks, store.rejects).count() == 0
-    assert (store.ticks.current(), store.rejects.current()) == versions
+    assert (files_of(store.ticks), files_of(store.rejects)) == files
     assert sorted(row.price for row in store.ticks.read().collect()) == [1, 5]
     assert store.rejects.read().count() == 1

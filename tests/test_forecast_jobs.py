@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import Market, continuation
-from tests.builders import at, forecast, frame, hourly_ticks, listed, request, symbol, table, ticker
-from tests.comparison import assert_same_rows, duck_rows, rows_of
+from tests.builders import at, forecast, frame, hourly_ticks, listed, request, symbol, table, ticker, ticks_every
+from tests.comparison import assert_same_rows, duck_rows, files_of, rows_of
 from tests.faults import CRASH, crashing
 from tickcast import schemas
-from tickcast.functions.times import FIRST_MILLIS, LAST_MILLIS, UNITS
-from tickcast.model import tasks
+from tickcast.functions.times import FIRST_MILLIS, LAST_MILLIS, MINUTE, UNITS
+from tickcast.operators.requests import aged_totals, resolve_requests, totals_in_reach
 from tickcast.plans import dashboard, forecasting, on_demand, schedule, sql
 from tickcast.plans.ingest import ingest_frames
 from tickcast.queries.catalog import QUERIES, plain_sql
@@ -46,6 +46,18 @@ def documents(folder: str) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
+def reports(folder: str) -> list[dict]:
+    """Each report under ``folder``, put together as one document."""
+    return [
+        {
+            **documents(f"{run}/section=summary")[0],
+            "results": {line.pop("symbol"): line for line in documents(f"{run}/section=results")},
+            "errors": sorted(line["error"] for line in documents(f"{run}/section=errors")),
+        }
+        for run in sorted(Path(folder).iterdir())
+    ]
+
+
 @pytest.fixture
 def ticks(spark):
     return table(schemas.TICKS, hourly_ticks("A", 200, lambda hour: 5 + hour**2 % 7 / 10) + hourly_ticks("B", 9, float))
@@ -163,27 +175,28 @@ def test_a_rerun_leaves_the_table_unchanged_and_reading_the_report_saves_nothing
     assert_same_rows(rows_of(store.forecasts.read()), first)
     results = {"A": {"status": "success", "forecast_points": 24}}
     report = {"processed_symbols": 1, "results": results, "errors": [SHORT_B]}
-    assert documents(store.path("reports")) == [report, report]
+    assert reports(store.path("reports")) == [report, report]
 
-    version = store.forecasts.current()
+    files = files_of(store.forecasts)
     sql.register_batch_forecast(outcomes, NOW)
     assert json.loads(spark.sql("SELECT batch_forecast()").first()[0]) == report
-    assert store.forecasts.current() == version
+    assert files_of(store.forecasts) == files
 
 
 def test_sql_text_starts_the_batch_forecast_once(store, ticks):
     batch = sql.BatchForecast(ticks, listed("A"), store.forecasts, store.path("reports"), NOW)
-    assert batch.run_statement("SELECT :n", {"n": 1}).first()[0] == store.forecasts.current().number == 1
+    assert batch.run_statement("SELECT :n", {"n": 1}).first()[0] == 1 and not files_of(store.forecasts)
     assert batch.run_statement("SELECT * FROM {batch_forecasts}").count() == store.forecasts.read().count() == 24
+    files = files_of(store.forecasts)
     assert batch.run_statement("SELECT processed_symbols FROM {batch_report}").first()[0] == 1
-    assert store.forecasts.current().number == 2
+    assert files_of(store.forecasts) == files
 
 
-def test_a_large_report_is_split_without_losing_a_symbol(store, ticks):
-    outcomes = tasks.run_tasks(tasks.batch_tasks(ticks, listed(*"ABCDEFGH"), NOW))
-    pages = documents(forecasting.write_report(outcomes, store.path("reports"), symbols_per_report=2))
-    assert len(pages) > 1
-    assert (sum(page["processed_symbols"] for page in pages), sum(len(page["errors"]) for page in pages)) == (1, 7)
+def test_a_large_report_has_the_same_layout_and_the_true_total(spark, store):
+    outcomes = spark.range(100_002).selectExpr("string(id) AS symbol", "array(1) AS forecast", "IF(id = 0, 'x', NULL) AS error")
+    forecasting.write_report(outcomes, store.path("reports"))
+    (report,) = reports(store.path("reports"))
+    assert (report["processed_symbols"], len(report["results"]), report["errors"]) == (100_001, 100_001, ["x"])
 
 
 def test_responses_have_their_documented_shapes_and_the_last_request_wins_a_key(store, ticks):
@@ -202,7 +215,35 @@ def test_responses_have_their_documented_shapes_and_the_last_request_wins_a_key(
     assert written[2] == {"symbol": "B", "period_unit": "hour", **shortfall}
 
 
-def test_an_impossibly_long_forecast_is_refused_without_stopping_the_others(store, ticks):
+def test_over_a_million_steps_are_answered_and_saved(store):
+    ticks = table(schemas.TICKS, ticks_every("A", MINUTE, 12, lambda _: 2.0, at()))
+    requests = table(schemas.REQUESTS, [request(1, "A", periods="1000001", granularity="minute")])
+    answers = on_demand.answer_requests(requests, ticks, listed("A"), store.forecasts, store.path("responses"), NOW)
+    summary = answers.selectExpr("error", "size(forecast)", "forecast.time = sort_array(forecast.time)").first()
+    assert summary == (None, 1_000_001, True)
+    assert store.forecasts.read().selectExpr("count(*)", "max(forecast_time)").first() == (1_000_001, at(minutes=1_000_001))
+
+
+def test_a_long_or_unsupported_request_adds_no_buckets_for_other_symbols(ticks):
+    def buckets(*others: dict) -> dict:
+        requests = table(schemas.REQUESTS, [request(1, "A", days="1"), *others])
+        totals = aged_totals(ticks, resolve_requests(requests, listed("A", "B")), NOW)
+        return dict(totals.groupBy("symbol").count().collect())
+
+    assert buckets(request(2, "Z", days="900"), request(3, "Z", granularity="minute", hours="100000")) == {"A": 24}
+    assert buckets(request(2, "B", days="900")) == {"A": 24, "B": 9}
+
+
+def test_many_look_backs_of_one_symbol_spread_over_the_tasks(spark):
+    ticks = table(schemas.TICKS, hourly_ticks("A", 720, float))
+    asked = table(schemas.REQUESTS, [request(n, "A", granularity="minute", hours=str(n)) for n in range(1, 721)])
+    resolved = resolve_requests(asked, listed("A"))
+    copies = totals_in_reach(resolved.withColumnRenamed("hours", "reach"), aged_totals(ticks, resolved, NOW))
+    shares = [row[1] for row in copies.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == 720 * 721 // 2 and max(shares) < 0.3 * sum(shares)
+
+
+def test_a_response_too_large_for_any_jvm_fails_without_stopping_the_others(store, ticks):
     requests = table(schemas.REQUESTS, [request(1, "A", periods="2147483647"), request(2, "A")])
     answers = on_demand.answer_requests(requests, ticks, listed("A"), store.forecasts, store.path("responses"), NOW)
     assert [row.error for row in answers.orderBy("request_id").collect()] == ["Failed to generate forecast for A", None]
@@ -232,13 +273,14 @@ def test_a_failed_save_is_reported_and_raised(store, ticks):
     with crashing(store.forecasts), pytest.raises(OSError, match=CRASH):
         forecasting.forecast_all(ticks, listed("A", "B"), store.forecasts, store.path("reports"), NOW)
     errors = ["Failed to save forecast for A", SHORT_B]
-    assert documents(store.path("reports")) == [{"processed_symbols": 0, "results": {}, "errors": errors}]
+    assert reports(store.path("reports")) == [{"processed_symbols": 0, "results": {}, "errors": errors}]
 
 
 def test_a_catch_up_resumes_with_the_first_unfinished_run(store, ticks):
     def catch_up():
         symbols = table(schemas.SYMBOLS, [symbol("A", priority=True), symbol("B")])
-        return schedule.catch_up(ticks, symbols, store.forecasts, store.run_log, at(minutes=-61), at(minutes=-1))
+        span = at(minutes=-61), at(minutes=-1)
+        return schedule.catch_up(ticks, symbols, store.forecasts, store.run_log, *span, runs_per_step=1)
 
     with crashing(store.run_log, on_call=2), pytest.raises(OSError, match=CRASH):
         catch_up()
@@ -252,6 +294,26 @@ def test_a_catch_up_resumes_with_the_first_unfinished_run(store, ticks):
     ]
 
 
+def test_an_earlier_span_is_made_up_for_without_overwriting_newer_forecasts(store, ticks):
+    for run in (at(), at(hours=-2)):
+        assert schedule.catch_up(ticks, listed("A"), store.forecasts, store.run_log, run, run) == [run]
+    assert dict(store.forecasts.read().groupBy("created_at").count().collect()) == {at(): 24, at(hours=-2): 2}
+
+
+def test_forecasts_asked_for_from_sql_are_saved_as_they_were_told(spark, odd_dir):
+    market = Market(odd_dir)
+    asked = {row["symbol"] for row in duck_rows(odd_dir, "FROM forecast_requests")} & market.tracked.keys()
+    expected = {key: v for name in asked for key, v in keyed(name, market.default_forecast(name, NOW)).items()}
+    rows = {(row["symbol"], row["forecast_time"]): row for row in rows_of(QUERIES["sql_forecast_save"](spark, odd_dir))}
+    saved = [row for row in rows.values() if row["saved"] and row["created_at"] == NOW]
+    assert_predictions(saved, expected)
+    assert all(float(row["predicted_price"]) == pytest.approx(row["answered_price"], 1e-15, 6e-9) for row in saved)
+    assert len({row["id"] for row in rows.values()}) == len(rows)
+    for old in duck_rows(odd_dir, "FROM coin_forecasts"):
+        new = rows[old["symbol"], old["forecast_time"]]
+        assert new["id"] == old["id"] and (new["saved"] or new == old | {"saved": False, "answered_price": None})
+
+
 def test_a_dashboard_refresh_replaces_every_chart(store, ticks):
     forecasts = table(schemas.FORECASTS, [forecast(1, "A", at(hours=1), "1")])
     charts = dashboard.refresh_dashboard(ticks, forecasts, store.charts, NOW)

@@ -8,11 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.brute_force import Market
 from tests.builders import at, dec, export, hourly_ticks, line_and_wave, listed, symbol, table
 from tests.comparison import assert_same_rows, duck_rows, rows_of
 from tickcast import schemas
-from tickcast.functions.times import HOUR, in_range
-from tickcast.model import diagnostics, ensemble, tasks, validation
+from tickcast.functions.times import HOUR, MICROSECOND, MINUTE, in_range
+from tickcast.model import autoregression, diagnostics, ensemble, prediction, tasks, validation
 from tickcast.model.settings import ModelSettings, Seasonality
 from tickcast.queries import models
 from tickcast.queries.catalog import QUERIES
@@ -209,11 +210,53 @@ def test_the_scorecard_counts_the_backtest_by_hour_ahead(spark, data_dir):
             "win_percent": 100 * ((rows.yhat - rows.actual).abs() < (rows.naive - rows.actual).abs()).mean(),
             "within_bounds_percent": 100 * rows.actual.between(rows.yhat_lower, rows.yhat_upper).mean(),
         }
-        for lead, rows in trials.query("lead <= 24").groupby("lead")
+        for lead, rows in trials.groupby("lead")
     ]
     assert_same_rows(rows_of(models.backtest_scorecard(spark, data_dir)), expected)
 
 
+def test_future_bounds_widen_as_worked_out_by_hand(spark):
+    model = spark.range(1).selectExpr(
+        "0L AS origin",
+        "7200L AS span",
+        "10D AS y_scale",
+        "array(0.25D, 0.5D) AS changepoints",
+        "struct(1D AS offset, 0D AS slope, array(0.4D, -0.2D) AS bends, 0.1D AS noise) AS model",
+    )
+    # Two bends of mean size 0.3 add a variance of 2 * 2 * 0.09 / 3 * h**3 to the noise's 0.01, at h = 0.5 and 1.
+    margins = [1.2815515655 * 10 * math.sqrt(variance) for variance in (0.025, 0.13)]
+    expected = [value for y, margin in zip((13, 14), margins) for value in (y, y - margin, y + margin)]
+    settings = ModelSettings(seasonalities=())
+    steps = prediction.with_forecast(model, "2", "3600", settings)
+    assert [value for point in steps.first().forecast for value in point[1:]] == pytest.approx(expected)
+    singly = prediction.predict(steps.selectExpr("*", "explode(forecast.ds) AS ds"), settings)
+    assert [value for row in singly.select(*prediction.PREDICTION_COLUMNS).collect() for value in row] == pytest.approx(expected)
+
+
+def test_the_lag_members_see_every_point_even_before_a_far_future_tick():
+    hours = np.array([*range(721), 10**7])
+    levels = autoregression.evenly_spaced(hours, np.arange(722.0))
+    assert list(levels[:721]) == list(range(721)) and levels[-1] == 721 and len(levels) < 750
+
+
+def test_the_minute_audit_scores_every_minute_after_each_training_hour(spark, sample_dir):
+    market, expected = Market(sample_dir), {}
+    means = "SELECT symbol, date_trunc('minute', event_time) AS ds, avg(price) AS y FROM coin_ticks GROUP BY ALL"
+    actual = {(row["symbol"], row["ds"]): row["y"] for row in duck_rows(sample_dir, means)}
+    for name in market.tracked:
+        for cutoff in (at(hours=-hours) for hours in range(1, 25)):
+            series = market.series(name, MINUTE, cutoff, 1, cutoff - MICROSECOND)
+            for ds in (max(series) + step * MINUTE for step in range(1, 61) if len(series) >= 10):
+                if (name, ds) in actual:
+                    expected[name, cutoff, ds] = pytest.approx((len(series), actual[name, ds], series[max(series)]))
+    rows = pandas_of(models.minute_fallback_audit(spark, sample_dir))
+    assert {tuple(row[:3]): tuple(row[3:6]) for row in rows.itertuples(index=False)} == expected
+    assert len(rows) == len(expected) > 100 and rows.yhat.between(rows.yhat_lower, rows.yhat_upper).all()
+    priced = rows[rows.actual != 0]
+    trend, naive = ((priced[column] / priced.actual - 1).abs().median() for column in ("trend_yhat", "naive"))
+    assert trend <= 3 * naive
+
+
 def test_seasonalities_and_interval_width_can_be_changed(spark):
     rows = hourly_ticks("A", 300, lambda hour: 9 + math.sin(2 * math.pi * hour / 36) + 0.01 * (-1) ** hour)
     ticks = table(schemas.TICKS, rows)

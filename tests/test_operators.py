@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from tests.builders import at, listed, table
 from tests.comparison import assert_same_rows, rows_of
-from tickcast.functions.times import DAY, HOUR, MINUTE
-from tickcast.operators import keys, resample, spans, symbols, temporal
+from tickcast.functions.times import HOUR, MINUTE
+from tickcast.operators import keys, spans, symbols, temporal
 from tickcast.operators.model_output import revisions
 from tickcast.operators.smoothing import Average, exponential_averages
 from tickcast.schemas import TIME
@@ -94,7 +94,7 @@ def test_short_and_long_symbol_lists_pick_the_same_rows(spark, count):
 @pytest.mark.parametrize("days", [0, 3, spans.MAX_SPANS_IN_FILTER + 1])
 def test_a_span_filter_passes_every_row_it_was_made_from(spark, days):
     rows = table(f"time {TIME}", [{"time": at(days=day, microseconds=step)} for day in range(days) for step in (1, 5)])
-    inside = spans.in_spans("time", spans.daily_spans(rows, "time"))
+    inside = spans.in_spans("time", spans.time_spans(rows, "time"))
     assert rows.unionByName(table(f"time {TIME}", [{"time": at()}])).where(inside).count() == 2 * days
 
 
@@ -108,12 +108,10 @@ def test_exponential_averages_carry_over_between_arrow_batches(spark):
     assert_same_rows(rows_of(exponential_averages(rows, "key", "id", [Average("smooth", "value", 0.01)])), expected)
 
 
-def test_presummed_ticks_give_the_same_series(spark, odd_dir):
-    ticks, start, minute_start = Snapshot(spark, odd_dir).ticks, at(minutes=-30) - DAY, at(minutes=-30) - HOUR
-    summed = resample.presum(ticks, start, minute_start)
-    assert summed.count() < ticks.count()
-    assert_same_rows(rows_of(resample.hourly_series(summed, start)), rows_of(resample.hourly_series(ticks, start)))
-    assert_same_rows(*(rows_of(resample.minute_series(rows, minute_start)) for rows in (summed, ticks)))
+def test_one_late_row_does_not_widen_the_spans_of_a_batch(spark):
+    batch = table(f"time {TIME}", [{"time": at(hours=hours)} for hours in (-90, 2, 20)])
+    stored = table(f"time {TIME}", [{"time": at(hours=hours)} for hours in range(-100, 24)])
+    assert stored.where(spans.in_spans("time", spans.time_spans(batch, "time"), HOUR)).count() == 9
 
 
 def test_revisions_do_not_depend_on_the_stretch_length(spark, odd_dir):

@@ -11,7 +11,7 @@ from tests.builders import request, table
 from tickcast import schemas
 from tickcast.model import tasks
 from tickcast.operators import feed
-from tickcast.operators.requests import aged_totals
+from tickcast.operators.requests import aged_totals, resolve_requests
 from tickcast.plans.sql import register_forecast_function
 from tickcast.queries import accuracy, charts, indicators, listings, market, models, monitoring, series
 from tickcast.queries.catalog import QUERIES
@@ -77,8 +77,9 @@ def test_a_forecast_for_one_symbol_in_sql_reads_only_that_symbol(spark, odd_dir,
 
 def test_a_single_request_reads_only_its_symbol_and_look_back(spark, odd_dir, plan_of):
     requests = table(schemas.REQUESTS, [request(1, "FLATUSD", days="2")])
-    plan = plan_of(aged_totals(Snapshot(spark, odd_dir).ticks, requests, NOW))
-    assert steps(plan, "Scan parquet") == 1
+    data = Snapshot(spark, odd_dir)
+    plan = plan_of(aged_totals(data.ticks, resolve_requests(requests, data.symbols), NOW))
+    assert plan.count("coin_ticks.parquet") == 1
     assert "EqualTo(symbol,FLATUSD)" in plan and "GreaterThanOrEqual(event_time,2024-01-27T00:00)" in plan
 
 
@@ -87,4 +88,4 @@ def test_every_payload_is_parsed_once(spark, odd_dir, plan_of):
     names = ("frame_classification", "ticker_flatten", "untracked_symbols")
     results = [QUERIES[name](spark, odd_dir) for name in names]
     for result in [*results, feed.first_ticks(feed.check_tickers(data.frames, data.symbols))]:
-        assert plan_of(result).count("parseJson") == 1
+        assert plan_of(result).count("parseJson(concat") == 1

@@ -9,19 +9,21 @@ from unittest.mock import MagicMock, patch
 import pytest
 
 from tests.builders import at, dec, forecast, listed, table, tick, write
-from tests.comparison import assert_same_rows, duck_rows, rows_of
+from tests.comparison import assert_same_rows, duck_rows, files_of, rows_of
 from tests.faults import CRASH, crashing
 from tickcast import schemas
+from tickcast.analytics import listings
 from tickcast.functions.times import HOUR, MICROSECOND
 from tickcast.plans.compaction import CompactionError, compact, fragmented
 from tickcast.plans.saving import save_model_output
-from tickcast.plans.setup import set_up_store
+from tickcast.plans.setup import load_ticks, set_up_store
+from tickcast.plans.sql import expose_store
 from tickcast.queries.model_output import forecast_upsert
 from tickcast.queries.sql_parts import WINNING_WRITES
 from tickcast.sources import database
-from tickcast.sources.keyed import load, upsert_with_ids
+from tickcast.sources.keyed import insert_new, load, upsert_with_ids
 from tickcast.sources.scratch import scratch_folder
-from tickcast.sources.tables import ConcurrentWriteError
+from tickcast.sources.store import Store
 
 
 def ticks_on(days: range, minute: int = 0):
@@ -32,33 +34,43 @@ def by_key(rows: list[dict]) -> dict:
     return {(row["symbol"], row["forecast_time"]): row for row in rows}
 
 
-def test_the_newest_version_is_found_whatever_its_number(store):
-    for number in range(1, 20):
-        assert store.ticks.current().number == number
-        store.ticks.publish(store.ticks.current(), {}, marks={"step": number})
-    assert store.ticks.create().current().marks == {"step": 19}
+def test_sql_in_any_session_sees_every_write_and_prunes_by_day(spark, store):
+    other, timeline = spark.newSession(), store.create_timeline()
+    expose_store(store)
+    for rows in (3, 6):
+        store.ticks.append(ticks_on(range(3), minute=rows))
+        assert other.table(timeline).count() == spark.table("coin_data_with_forecasts").count() == rows
+    compact(store.ticks)
+    assert other.table(timeline).count() == spark.read.parquet(store.path("coin_ticks")).count() == 6
 
+    one_day = other.sql(f"SELECT * FROM {timeline} WHERE day = '2024-01-30'")
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["day=2024-01-30"]
+    assert one_day.drop("day").dtypes == listings.timeline(store.ticks.read(), store.forecasts.read()).dtypes
 
-def test_a_write_from_a_stale_version_is_refused(store):
-    stale = store.ticks.current()
-    store.ticks.append(ticks_on(range(1)))
-    with pytest.raises(ConcurrentWriteError):
-        store.ticks.publish(stale, store.ticks.stage(ticks_on(range(3))))
-    assert store.ticks.read().count() == 1
+
+def test_a_catalog_that_never_saw_the_store_finds_its_current_rows(spark, store):
+    load(store.forecasts, table(schemas.FORECASTS, [forecast(1, "A", at(), "1"), forecast(2, "A", at(days=1), "1")]))
+    for price in "23":
+        upsert_with_ids(store.forecasts, table(schemas.FORECASTS, [forecast(0, "A", at(), price)]))
+    store.forecasts.append(table(schemas.FORECASTS, [forecast(3, "B", at(), "4")]))
+    store.forecasts.stage(table(schemas.FORECASTS, [forecast(4, "A", at(), "9")]))
+
+    reopened = Store(spark, store.location, f"{store.database}_reopened").forecasts
+    assert sorted(reopened.read().select("id", "predicted_price").collect()) == [(1, 3), (2, 1), (3, 4)]
 
 
 def test_a_reader_is_not_disturbed_by_a_replacement(store):
     store.ticks.append(ticks_on(range(3)))
-    earlier = store.ticks.read()
+    earlier = store.spark.read.parquet(*files_of(store.ticks))
     store.ticks.replace(ticks_on(range(1)))
     assert (earlier.count(), store.ticks.read().count()) == (3, 1)
     replaced = store.ticks.superseded(min_age=timedelta(0))
-    assert len(replaced) == 3 and all(Path(path).exists() for path in replaced)
+    assert len(replaced) == 3 and all(Path(path.removeprefix("file:")).exists() for path in replaced)
 
 
 def test_a_write_in_progress_is_not_offered_for_removal(store):
     store.ticks.stage(ticks_on(range(1)))
-    assert store.ticks.superseded() == []
+    assert store.ticks.superseded(min_age=timedelta(0)) == []
 
 
 def test_a_range_read_leaves_earlier_days_unopened(store):
@@ -96,17 +108,24 @@ def test_an_interrupted_save_loses_nothing_and_a_replay_changes_nothing(store):
         save_model_output(output, store.forecasts, store.refused_runs)
     assert_same_rows(rows_of(store.forecasts.read()), stored)
 
-    untouched_day = store.forecasts.current().pieces["2024-01-20"]
+    untouched_day = {file for file in files_of(store.forecasts) if "day=2024-01-20" in file}
     save_model_output(output, store.forecasts, store.refused_runs)
     saved = rows_of(store.forecasts.read())
     assert forecast(50, "A", at(), "3", created=at(seconds=1)) in saved and len(saved) == 3
 
     save_model_output(output, store.forecasts, store.refused_runs)
     assert_same_rows(rows_of(store.forecasts.read()), saved)
-    assert store.forecasts.current().pieces["2024-01-20"] == untouched_day
+    assert untouched_day and untouched_day < files_of(store.forecasts)
     assert [(row.run_id, row.missing_value) for row in store.refused_runs.read().collect()] == [(2, True)]
 
 
+def test_a_corrected_run_is_saved_under_its_old_id(store):
+    for yhat in (None, 3.0):
+        output = table(schemas.MODEL_OUTPUT, [write(1, 1, "A", at(), yhat)])
+        save_model_output(output, store.forecasts, store.refused_runs)
+    assert [row.predicted_price for row in store.forecasts.read().collect()] == [3]
+
+
 def test_new_ids_stay_above_those_of_a_later_bulk_load(store):
     upsert_with_ids(store.forecasts, table(schemas.FORECASTS, [forecast(0, "A", at(), "1")]))
     load(store.forecasts, table(schemas.FORECASTS, [forecast(10**12, "B", at(days=-3), "1")]))
@@ -148,14 +167,19 @@ def test_rows_appended_during_compaction_are_kept(scattered):
     stage = scattered.stage
 
     def with_append_in_between(rows):
-        scattered.publish(scattered.current(), stage(ticks_on(range(1), minute=30)))
-        return stage(rows)
+        staged = stage(rows)
+        insert_new(scattered, ticks_on(range(1), minute=30))
+        return staged
 
     with patch.object(scattered, "stage", with_append_in_between):
-        compact(scattered)
+        assert compact(scattered) == ["2024-01-30", "2024-01-31"]
     assert scattered.read().count() == 10
 
 
+def test_compaction_spares_the_days_that_are_still_open(scattered):
+    assert compact(scattered, before_day="2024-01-30") == ["2024-01-29"]
+
+
 def test_setup_reports_violations_and_changes_nothing_the_second_time(spark, store):
     rows = [tick("A", at(), "1"), tick("A", at(), "2"), tick("B" * 17, at(), "1"), tick("C", at(), None)]
     ticks = table(schemas.TICKS, [*rows, tick("É" * 16, at(), "1")])
@@ -164,11 +188,25 @@ def test_setup_reports_violations_and_changes_nothing_the_second_time(spark, sto
     found = set_up_store(store, ticks, forecasts).select("symbol", "repeated_key", "symbol_too_long", "missing_value")
     expected = [("A", True, False, False), ("B" * 17, False, True, False), ("C", False, False, True)]
     assert sorted(found.collect()) == expected
-    versions = store.ticks.current(), store.forecasts.current()
+    files = files_of(store.ticks), files_of(store.forecasts)
 
     set_up_store(store, ticks, forecasts)
-    assert (store.ticks.current(), store.forecasts.current()) == versions
-    assert spark.table("coin_data_with_forecasts").count() == 5
+    assert (files_of(store.ticks), files_of(store.forecasts)) == files
+    assert sorted(spark.table("coin_ticks").select("symbol", "price").collect()) == [("A", 1), ("É" * 16, 1)]
+    assert spark.table("coin_data_with_forecasts").count() == 3
+
+
+def test_a_load_quarantines_each_offender_and_neither_a_crash_nor_a_rerun_changes_that(store):
+    load(store.ticks, table(schemas.TICKS, [tick("OLD", at(), "1")]))
+    offers = [("OLD", "2"), ("A", None), ("A", "5"), ("A", "4"), ("A", "4"), ("B" * 17, "1"), (None, "1"), ("C", "0")]
+    rows = table(f"{schemas.TICKS}, turn int", [tick(name, at(), price, turn=n) for n, (name, price) in enumerate(offers)])
+    with crashing(store.ticks), pytest.raises(OSError, match=CRASH):
+        load_ticks(rows, store.ticks, store.quarantine, ["turn"])
+    for _ in range(2):
+        load_ticks(rows, store.ticks, store.quarantine, ["turn"])
+        assert sorted(store.ticks.read().select("symbol", "price").collect()) == [("A", 5), ("C", 0), ("OLD", 1)]
+        refused = dict(store.quarantine.read().groupBy("violation").count().collect())
+        assert refused == {"repeated_key": 3, "missing_value": 2, "symbol_too_long": 1}
 
 
 def test_the_database_extract_is_exact_in_any_jvm_time_zone(spark, tmp_path):

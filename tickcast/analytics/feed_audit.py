@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.operators import feed
-from tickcast.operators.spans import daily_spans, in_spans
+from tickcast.operators.spans import in_spans, time_spans
 
 
 def _frame_symbols(frames: DataFrame) -> DataFrame:
@@ -14,7 +14,6 @@ def _frame_symbols(frames: DataFrame) -> DataFrame:
 
     Frames that landed twice are dropped after parsing, when only their symbols are left to shuffle.
     """
-    objects = f"filter(elements, element -> {feed.is_object_sql('element')})"
     return (
         feed.decode_frames(frames)
         .selectExpr(
@@ -22,7 +21,7 @@ def _frame_symbols(frames: DataFrame) -> DataFrame:
             "received_at",
             "is_json",
             "array_size(elements) AS elements",
-            f"transform({objects}, ticker -> {feed.symbol_sql('ticker')}) AS symbols",
+            "array_compact(elements).symbol AS symbols",
         )
         .dropDuplicates(["frame_id"])
         .selectExpr("*", "array_size(symbols) AS objects")
@@ -82,7 +81,7 @@ def key_conflicts(offers: DataFrame, ticks: DataFrame) -> DataFrame:
 
     ``offers`` comes from :func:`offered_prices`. It is read twice, first to find which stored ticks matter.
     """
-    nearby = ticks.where(in_spans("event_time", daily_spans(offers, "event_time")))
+    nearby = ticks.where(in_spans("event_time", time_spans(offers, "event_time")))
     stored = nearby.selectExpr(*feed.TICK_KEY, "price AS stored_price")
     return (
         offers.join(stored, list(feed.TICK_KEY), "left")

@@ -6,12 +6,12 @@ import argparse
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickcast import schemas
-from tickcast.functions.times import HOUR, UNITS, as_utc
+from tickcast.functions.times import HOUR, MINUTE, UNITS, as_utc, day_text, wall_clock
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.plans import compaction, dashboard, forecasting, ingest, on_demand, saving, schedule, setup, sql
 from tickcast.queries.catalog import QUERIES
@@ -20,10 +20,10 @@ from tickcast.session import build_session
 from tickcast.sources.database import Database, read_recent_ticks
 from tickcast.sources.landing import stream_frames
 from tickcast.sources.snapshot import Snapshot
-from tickcast.sources.store import CHARTS, Store
-from tickcast.sources.tables import Table
+from tickcast.sources.store import Store
 from tickcast.streaming.ingest import start_ingest
 from tickcast.streaming.service import MarketService
+from tickcast.streaming.silence import SilenceWatch
 
 PASSWORD_VARIABLE = "TICKCAST_DATABASE_PASSWORD"
 
@@ -31,7 +31,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def _time(text: str) -> datetime:
-    return as_utc(datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text))
+    return wall_clock() if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
 def _seconds(text: str) -> timedelta:
@@ -46,13 +46,18 @@ MODEL_OPTIONS = {
 
 OPTIONS = {
     "--store": {"required": True, "help": "folder that holds the tables"},
+    "--database": {"help": "catalog database of the store's tables (named after a hash of the folder)"},
     "--symbols": {"required": True, "help": "Parquet table of symbol and is_priority"},
     "--exports": {"required": True, "help": "folder of exported tables"},
     "--landing": {"required": True, "help": "folder of landed feed files"},
     "--requests": {"required": True, "help": "Parquet table of forecast requests"},
     "--model-output": {"required": True, "help": "Parquet table of model runs"},
+    "--ticks": {"required": True, "help": "Parquet table of ticks"},
+    "--clock": {"type": _time, "help": "hold the clock at this instant, to replay a recorded feed"},
+    "--limit-minutes": {"type": float, "default": 60, "help": "longest silence without an alert (%(default)s)"},
+    "--save": {"metavar": "COLUMN", "help": "save the answers of symbol_forecast() in this column of the result"},
     "--now": {"type": _time, "default": "now", "help": "the instant to work from (%(default)s)"},
-    "--start": {"type": _time, "required": True, "help": "first run time"},
+    "--start": {"type": _time, "required": True, "help": "where the span of time begins"},
     "--end": {"type": _time, "default": "now", "help": "last run time (%(default)s)"},
     "--flush-interval": {"type": _seconds, "default": "1", "help": "seconds between batches (%(default)s)"},
     "--max-files": {"type": int, "help": "most landed files per batch"},
@@ -77,6 +82,14 @@ OPTIONS = {
 }
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.store, args.database)
+
+
+def _clock(args: Namespace) -> Callable[[], datetime]:
+    return lambda: args.clock or wall_clock()
+
+
 def _symbols(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.SYMBOLS).parquet(args.symbols)
 
@@ -88,12 +101,19 @@ def _settings(args: Namespace) -> ModelSettings:
 def _set_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create a store, load exported ticks and forecasts, and show any constraint violations."""
     exports = Snapshot(spark, args.exports)
-    return setup.set_up_store(Store(spark, args.store), exports.ticks, exports.forecasts)
+    return setup.set_up_store(_store(spark, args), exports.ticks, exports.forecasts)
+
+
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a table of ticks, quarantining those that break a constraint, and show the quarantine."""
+    store = _store(spark, args)
+    setup.load_ticks(spark.read.schema(schemas.TICKS).parquet(args.ticks), store.ticks, store.quarantine)
+    return store.quarantine.read()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest feed files as they land."""
-    store, frames = Store(spark, args.store), stream_frames(spark, args.landing, args.max_files)
+    store, frames = _store(spark, args), stream_frames(spark, args.landing, args.max_files)
     interval = None if args.once else args.flush_interval
     checkpoint = store.checkpoint("ingest")
     start_ingest(frames, _symbols(spark, args), store.ticks, store.rejects, checkpoint, interval).awaitTermination()
@@ -101,12 +121,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest a folder of landed feed files in one run, and show the ticks it added."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     return ingest.backfill(args.landing, _symbols(spark, args), store.ticks, store.rejects)
 
 
 def _forecast_job(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> DataFrame:
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     ticks = store.ticks.read_since(args.now - HOURLY_LOOKBACK)
     return job(ticks, _symbols(spark, args), store.forecasts, store.path("reports"), args.now, _settings(args))
 
@@ -123,7 +143,7 @@ def _forecast_priority(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _respond(requests: DataFrame, args: Namespace) -> DataFrame:
     spark = requests.sparkSession
-    store, symbols = Store(spark, args.store), _symbols(spark, args)
+    store, symbols = _store(spark, args), _symbols(spark, args)
     return on_demand.answer_requests(
         requests, store.ticks.read(), symbols, store.forecasts, store.path("responses"), args.now, _settings(args)
     )
@@ -143,59 +163,77 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Do the unfinished scheduled forecast runs of a span of time, and show their outcomes."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     schedule.catch_up_store(store, _symbols(spark, args), args.start, args.end, _settings(args))
     return store.run_log.read_since(args.start)
 
 
 def _save_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save model output into the forecast table, and show the runs refused so far."""
-    store, output = Store(spark, args.store), spark.read.schema(schemas.MODEL_OUTPUT).parquet(args.model_output)
+    store, output = _store(spark, args), spark.read.schema(schemas.MODEL_OUTPUT).parquet(args.model_output)
     saving.save_model_output(output, store.forecasts, store.refused_runs)
     return store.refused_runs.read()
 
 
 def _sentiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast every tracked symbol and show the sentiment that the saved forecasts imply."""
-    store, symbols = Store(spark, args.store), _symbols(spark, args)
+    store, symbols = _store(spark, args), _symbols(spark, args)
     return forecasting.fresh_sentiment(store.ticks.read(), symbols, store.forecasts, args.now, _settings(args))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's chart data."""
-    store = Store(spark, args.store)
-    charts = Table(spark, args.charts, CHARTS) if args.charts else store.charts
+    store = _store(spark, args)
+    charts = Store(spark, args.charts).charts if args.charts else store.charts
     return dashboard.refresh_from_store(store, charts, args.now, UNITS[args.grain])
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, scheduled refits and dashboard refreshes side by side."""
-    store, frames = Store(spark, args.store), stream_frames(spark, args.landing, args.max_files)
-    with MarketService(frames, _symbols(spark, args), store, args.flush_interval, _settings(args)) as service:
+    store, frames = _store(spark, args), stream_frames(spark, args.landing, args.max_files)
+    service = MarketService(frames, _symbols(spark, args), store, args.flush_interval, _settings(args), _clock(args))
+    with service:
         if args.once:
             service.catch_up()
         else:
+            spark.streams.resetTerminated()
             spark.streams.awaitAnyTermination()
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Raise an alert while the feed omits a tracked symbol, and close it when the symbol returns."""
+    store, frames = _store(spark, args), stream_frames(spark, args.landing)
+    watch = SilenceWatch(store, _symbols(spark, args), _clock(args), args.start, args.limit_minutes * MINUTE)
+    watch.listen(frames, store.checkpoint("silence"), interval=None).awaitTermination()
+    watch.check()
+    if not args.once:
+        watch.listen(frames, store.checkpoint("silence"))
+        watch.keep_time(store.checkpoint("silence-timer"))
+        spark.streams.resetTerminated()
+        spark.streams.awaitAnyTermination()
+    return watch.alerts()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the tick table's small files, and print the folders that are no longer in use."""
-    store = Store(spark, args.store)
-    compaction.compact(store.ticks)
-    for table in (store.ticks, store.totals, store.forecasts, store.charts):
+    """Merge the small files of the days before today, and print the folders that are no longer in use."""
+    store = _store(spark, args)
+    for table in (store.ticks, store.rejects):
+        compaction.compact(table, before_day=day_text(args.now))
+    for table in (store.ticks, store.rejects, store.forecasts, store.run_log, store.charts):
         for folder in table.superseded(args.min_age_hours * HOUR):
             print(folder)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over a store's tables, their combined view, the boards, symbol_forecast() and {batch_report}."""
-    store, symbols, settings = Store(spark, args.store), _symbols(spark, args), _settings(args)
-    ticks, forecasts = store.ticks.read(), store.forecasts.read()
-    sql.register_views(ticks, forecasts)
-    sql.register_report_views(ticks, forecasts, args.now)
-    sql.register_forecast_function(ticks, symbols, args.now, settings)
-    batch = sql.BatchForecast(ticks, symbols, store.forecasts, store.path("reports"), args.now, settings)
-    return batch.run_statement(args.statement, dict(pair.split("=", 1) for pair in args.param))
+    store, symbols, settings = _store(spark, args), _symbols(spark, args), _settings(args)
+    recent = store.ticks.read_since(args.now - HOURLY_LOOKBACK)
+    sql.expose_store(store)
+    sql.register_report_views(store.ticks.read(), store.forecasts.read(), args.now)
+    sql.register_forecast_function(recent, symbols, args.now, settings)
+    batch = sql.BatchForecast(recent, symbols, store.forecasts, store.path("reports"), args.now, settings)
+    result = batch.run_statement(args.statement, dict(pair.split("=", 1) for pair in args.param))
+    return sql.save_answers(result, store.forecasts, args.now, args.save) if args.save else result
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -210,12 +248,14 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.exports)
 
 
-_FEED = ("--store", "--symbols", "--landing")
+_STORE = ("--store", "--database")
+_FEED = (*_STORE, "--symbols", "--landing")
 _STREAM = (*_FEED, "--flush-interval", "--max-files", "--once")
-_MODEL = ("--store", "--symbols", *MODEL_OPTIONS)
+_MODEL = (*_STORE, "--symbols", *MODEL_OPTIONS)
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "setup": (_set_up, ["--store", "--exports", "--output"]),
+    "setup": (_set_up, [*_STORE, "--exports", "--output"]),
+    "load": (_load, [*_STORE, "--ticks", "--output"]),
     "ingest": (_ingest, _STREAM),
     "backfill": (_backfill, [*_FEED, "--output"]),
     "forecast": (_forecast, ["symbol", *_MODEL, "--now", "--days", "--periods", "--granularity", "--hours"]),
@@ -223,12 +263,13 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "forecast-all": (_forecast_all, [*_MODEL, "--now", "--output"]),
     "forecast-priority": (_forecast_priority, [*_MODEL, "--now", "--output"]),
     "catch-up": (_catch_up, [*_MODEL, "--start", "--end", "--output"]),
-    "save-runs": (_save_runs, ["--store", "--model-output", "--output"]),
+    "save-runs": (_save_runs, [*_STORE, "--model-output", "--output"]),
     "sentiment": (_sentiment, [*_MODEL, "--now", "--output"]),
-    "dashboard": (_dashboard, ["--store", "--charts", "--grain", "--now"]),
-    "serve": (_serve, [*_STREAM, *MODEL_OPTIONS]),
-    "compact": (_compact, ["--store", "--min-age-hours"]),
-    "sql": (_sql, ["statement", *_MODEL, "--param", "--now", "--output"]),
+    "dashboard": (_dashboard, [*_STORE, "--charts", "--grain", "--now"]),
+    "serve": (_serve, [*_STREAM, *MODEL_OPTIONS, "--clock"]),
+    "watch": (_watch, [*_FEED, "--start", "--limit-minutes", "--clock", "--once", "--output"]),
+    "compact": (_compact, [*_STORE, "--now", "--min-age-hours"]),
+    "sql": (_sql, ["statement", *_MODEL, "--param", "--save", "--now", "--output"]),
     "extract": (_extract, ["--url", "--table", "--user", "--symbols", "--lookback-hours", "--now", "--output"]),
     "query": (_query, ["name", "--exports", "--output"]),
 }

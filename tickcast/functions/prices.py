@@ -19,6 +19,12 @@ PRICE_LIMIT = 1e30
 # A mean of doubles is trusted to this many places; further digits only reflect the order of summation.
 TRUSTED_PLACES = 11
 
+MERGED_TOTALS = {
+    "tick_count": "sum(tick_count)",
+    "exact_sum": "IF(count(exact_sum) = count(*), try_sum(exact_sum), NULL)",
+    "rough_sum": "sum(rough_sum)",
+}
+
 
 def _units_sql(price: str) -> str:
     return f"rint(CAST({price} AS DOUBLE) * {UNITS_PER_PRICE}D)"
@@ -43,11 +49,7 @@ def price_totals(price: str = "price") -> list[Column]:
 
 def merged_totals() -> list[Column]:
     """Aggregates that add up rows of :func:`price_totals`."""
-    return [
-        F.expr("sum(tick_count) AS tick_count"),
-        F.expr("IF(count(exact_sum) = count(*), try_sum(exact_sum), NULL) AS exact_sum"),
-        F.expr("sum(rough_sum) AS rough_sum"),
-    ]
+    return [F.expr(sql).alias(name) for name, sql in MERGED_TOTALS.items()]
 
 
 def mean_of_totals() -> Column:

@@ -31,6 +31,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def wall_clock() -> datetime:
+    """The present, in zoneless UTC."""
+    return as_utc(datetime.now(timezone.utc))
+
+
 def floor_time(moment: datetime, width: timedelta) -> datetime:
     """The start of the clock-aligned slot of ``width`` that holds ``moment``."""
     return EPOCH + (as_utc(moment) - EPOCH) // width * width
@@ -53,6 +58,11 @@ def epoch_seconds_sql(time: str) -> str:
     return f"CAST({time} - {literal_sql(EPOCH)} AS BIGINT)"
 
 
+def epoch_micros_sql(time: str) -> str:
+    """SQL text for the microseconds from the epoch to ``time``."""
+    return f"CAST({_elapsed_sql(literal_sql(EPOCH), time)} * 1000000 AS BIGINT)"
+
+
 def from_epoch_sql(count: str, unit: timedelta = SECOND) -> str:
     """SQL text for the time ``count`` units after the epoch."""
     return f"({literal_sql(EPOCH)} + {literal_sql(unit)} * ({count}))"

@@ -22,6 +22,15 @@ LEARNING_RATE = 0.05
 MOMENTUM = 0.9
 
 
+def evenly_spaced(steps: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """All ``values`` with the empty ``steps`` between them interpolated.
+
+    No lag reaches across more than ``MAX_LAGS`` empty steps, so a longer gap is bridged in just that many.
+    """
+    places = np.concatenate([[0], np.cumsum(np.minimum(np.diff(steps), MAX_LAGS + 1))])
+    return np.interp(np.arange(places[-1] + 1), places, values)
+
+
 def train_linear(lags: np.ndarray, targets: np.ndarray) -> Predictor:
     """A ridge autoregression."""
     weights = np.linalg.solve(lags.T @ lags + RIDGE_PENALTY * np.eye(lags.shape[1]), lags.T @ targets)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -37,13 +36,12 @@ ERROR_FLOOR = 1e-9
 
 
 def _lag_members():
-    """A pandas UDF for the two members that need evenly spaced values; empty hours are interpolated."""
+    """A pandas UDF for the two members that need evenly spaced values."""
 
     def extend_batch(offsets, values):
         rows = []
         for seconds_to_last, y in zip(offsets, values):
-            hours = min(-seconds_to_last[0] // HOUR_SECONDS, HOURLY_LOOKBACK // HOUR)
-            levels = np.interp(np.arange(-hours, 1) * HOUR_SECONDS, seconds_to_last, y)
+            levels = autoregression.evenly_spaced(seconds_to_last // HOUR_SECONDS, y)
             trainers = (autoregression.train_linear, autoregression.train_network)
             rows.append([autoregression.extend(levels, DEFAULT_PERIODS, train) for train in trainers])
         return pd.DataFrame(rows, columns=["autoregressive", "neural"])

@@ -57,12 +57,13 @@ def predict(models: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, extra
 
 
 def with_forecast(
-    models: DataFrame, periods: str, step_seconds: str, settings: ModelSettings = DEFAULT_SETTINGS
+    models: DataFrame, periods: str, step_seconds: str, settings: ModelSettings = DEFAULT_SETTINGS, skip: str = "0"
 ) -> DataFrame:
     """Add ``forecast``, an array of ``ds, yhat, yhat_lower, yhat_upper`` for ``periods`` steps after the last point.
 
     The steps continue from the data, not from the clock, so a halted symbol's forecast may lie in the past. The
-    trend is straight out there, so its ``tail`` is worked out once per series.
+    trend is straight out there, so its ``tail`` is worked out once per series. To build a long forecast in blocks,
+    ``skip`` leaves out the steps before these.
     """
     slope = "y_scale * aggregate(model.bends, model.slope, (s, bend) -> s + bend)"
     tail = f"struct({_trend_sql('1')} AS level, {slope} AS slope, {_DRIFT_SQL} AS drift) AS tail"
@@ -73,6 +74,6 @@ def with_forecast(
     point = "struct(e.ds AS ds, e.y AS yhat, e.y - e.margin AS yhat_lower, e.y + e.margin AS yhat_upper)"
 
     steps = f"IF({periods} > 0, sequence(1L, {periods}), array())"
-    times = f"transform({steps}, step -> origin + span + step * {step_seconds})"
+    times = f"transform({steps}, step -> origin + span + ({skip} + step) * {step_seconds})"
     forecast = f"transform(transform({times}, at -> {estimate}), e -> {point}) AS forecast"
     return with_costly_columns(models.selectExpr("*", tail), F.expr(forecast)).drop("tail")

@@ -34,6 +34,7 @@ from tickcast.rules import (
 )
 
 STEP_SECONDS_SQL = "IF(period_unit = 'minute', 60, 3600)"
+UNUSABLE_SQL = f"exists(forecast, point -> {unstorable_sql('point.yhat_lower', 'point.yhat_upper')})"
 
 
 def error_if(condition: str, template: str, *details: str | Column) -> Column:
@@ -41,16 +42,16 @@ def error_if(condition: str, template: str, *details: str | Column) -> Column:
     return F.when(F.expr(condition), F.format_string(template, "symbol", *details))
 
 
-def _chosen_series(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
-    """Each listed symbol's ``hourly`` and ``minutely`` series, and the choice between them.
+def _chosen_series(hourly: DataFrame, minutely: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``hourly`` and ``minutely`` series of each ``listed`` key, and the choice between them.
 
     The list goes through the same shuffle as the series, which keeps symbols without ticks and needs no join.
     """
-    hourly = hourly_series(ticks, now - HOURLY_LOOKBACK).selectExpr("*", "'hour' AS kind")
-    minutely = minute_series(ticks, now - FALLBACK_LOOKBACK).selectExpr("symbol", "ds", "y", "'minute' AS kind")
-    listed = symbols.selectExpr("symbol", "'listed' AS kind")
+    key = listed.columns
+    series = hourly.selectExpr("*", "'hour' AS kind").unionByName(minutely.selectExpr(*key, "ds", "y", "'minute' AS kind"))
     both = gather(
-        hourly.unionByName(minutely).unionByName(listed, allowMissingColumns=True),
+        series.unionByName(listed.selectExpr("*", "'listed' AS kind"), allowMissingColumns=True),
+        key,
         hourly=points_sql("kind = 'hour'"),
         minutely=points_sql("kind = 'minute'"),
         listed="bool_or(kind = 'listed')",
@@ -67,10 +68,15 @@ def _chosen_series(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataF
     )
 
 
+def _batch_inputs(ticks: DataFrame, symbols: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    hourly, minutely = hourly_series(ticks, now - HOURLY_LOOKBACK), minute_series(ticks, now - FALLBACK_LOOKBACK)
+    return hourly, minutely, symbols.select("symbol")
+
+
 def granularity_plan(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
     """A preview of the all-symbol run: each symbol's history lengths, granularity and forecast span."""
     step = f"INTERVAL 1 SECOND * {STEP_SECONDS_SQL}"
-    return _chosen_series(ticks, symbols, now).selectExpr(
+    return _chosen_series(*_batch_inputs(ticks, symbols, now)).selectExpr(
         "symbol",
         "CAST(size(hourly) AS BIGINT) AS hourly_points",
         "CAST(size(minutely) AS BIGINT) AS minute_points",
@@ -81,24 +87,34 @@ def granularity_plan(ticks: DataFrame, symbols: DataFrame, now: datetime) -> Dat
     )
 
 
-def batch_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
-    """A task per listed symbol: a day of hours where history allows, else an hour of minutes."""
+def fallback_tasks(hourly: DataFrame, minutely: DataFrame, listed: DataFrame) -> DataFrame:
+    """A task per ``listed`` key: a day of hours where its hourly series allows, else an hour of minutes."""
     error = error_if("period_unit IS NULL", TOO_SHORT_IN_BATCH, F.size("minutely")).alias("error")
-    return _chosen_series(ticks, symbols, now).select("symbol", "period_unit", "periods", "points", error)
+    return _chosen_series(hourly, minutely, listed).select(*listed.columns, "period_unit", "periods", "points", error)
+
+
+def batch_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
+    """The :func:`fallback_tasks` of the listed symbols at ``now``."""
+    return fallback_tasks(*_batch_inputs(ticks, symbols, now))
 
 
 def day_ahead_tasks(gathered: DataFrame) -> DataFrame:
     """A task with the on-demand defaults for each gathered hourly series."""
     error = error_if(f"size(points) < {MIN_POINTS}", TOO_SHORT)
     defaults = {"period_unit": F.lit("hour"), "periods": F.lit(DEFAULT_PERIODS), "error": error}
-    return gathered.select("symbol", "points").withColumns(defaults)
+    return gathered.withColumns(defaults)
+
+
+def hourly_tasks(hourly: DataFrame, listed: DataFrame) -> DataFrame:
+    """A task per ``listed`` key with the on-demand defaults: hourly from ten points on, and never by minute."""
+    rows = hourly.unionByName(listed, allowMissingColumns=True)
+    gathered = gather(rows, listed.columns, points=points_sql("ds IS NOT NULL"), listed="bool_or(ds IS NULL)")
+    return day_ahead_tasks(gathered.where("listed").drop("listed"))
 
 
 def default_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
-    """A task per listed symbol with the on-demand defaults: hourly from ten points on, and never by minute."""
-    rows = hourly_series(ticks, now - HOURLY_LOOKBACK).unionByName(symbols.select("symbol"), allowMissingColumns=True)
-    gathered = gather(rows, points=points_sql("ds IS NOT NULL"), listed="bool_or(ds IS NULL)")
-    return day_ahead_tasks(gathered.where("listed"))
+    """The :func:`hourly_tasks` of the listed symbols at ``now``."""
+    return hourly_tasks(hourly_series(ticks, now - HOURLY_LOOKBACK), symbols.select("symbol"))
 
 
 def priority_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
@@ -109,18 +125,21 @@ def priority_tasks(ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataF
 
 def run_tasks(tasks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The outcome of each task, with its ``training_points``. A failure is recorded in its own row only."""
-    unusable = f"exists(forecast, point -> {unstorable_sql('point.yhat_lower', 'point.yhat_upper')})"
     return (
         fit(tasks.withColumn("points", F.expr("IF(error IS NULL, points, NULL)")), settings)
         .withColumn("error", F.coalesce("error", error_if("model.noise IS NULL", FIT_FAILED)))
         .transform(with_forecast, "IF(error IS NULL, periods, 0)", STEP_SECONDS_SQL, settings)
-        .withColumn("error", F.coalesce("error", error_if(unusable, PREDICTION_FAILED)))
+        .withColumn("error", F.coalesce("error", error_if(UNUSABLE_SQL, PREDICTION_FAILED)))
         .selectExpr(*tasks.columns, "training_points", "IF(error IS NULL, forecast, array()) AS forecast")
         .drop("points")
     )
 
 
+def step_rows(outcomes: DataFrame) -> DataFrame:
+    """One row per predicted step with its time, price and bounds as the forecast table has them. Others pass through."""
+    return as_forecast_rows(outcomes.selectExpr("* EXCEPT (forecast)", "inline(forecast)"))
+
+
 def forecast_rows(outcomes: DataFrame, now: datetime) -> DataFrame:
-    """One row per predicted step with the columns of the forecast table, stamped ``now``. Others pass through."""
-    steps = outcomes.selectExpr("* EXCEPT (forecast)", "inline(forecast)")
-    return as_forecast_rows(steps).withColumn("created_at", instant(now))
+    """The :func:`step_rows`, stamped ``now``."""
+    return step_rows(outcomes).withColumn("created_at", instant(now))

@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions.times import DAY, HOUR, as_utc, floor_time, instant, shifted, units_between
+from tickcast.functions.prices import merged_totals
+from tickcast.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    as_utc,
+    bucket_start,
+    floor_time,
+    in_range,
+    instant,
+    literal_sql,
+    shifted,
+    units_between,
+)
 from tickcast.model.features import gather, points_sql
 from tickcast.model.fitting import PRIOR_SCALES, fit
 from tickcast.model.prediction import PREDICTION_COLUMNS, predict
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.operators.resample import hourly_series
+from tickcast.operators.resample import hourly_series, minute_totals, regroup_short_series, to_series
 from tickcast.operators.symbols import keep_symbols
-from tickcast.rules import DEFAULT_PERIODS, HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
+from tickcast.rules import FALLBACK_PERIODS, HOURLY_LOOKBACK, MIN_POINTS, PREFERRED_HOURLY_POINTS
 
 CHANGEPOINT_SCALES = (0.005, 0.05, 0.5)
 SEASONALITY_SCALES = (0.1, 1.0, 10.0)
@@ -59,19 +73,57 @@ def backtest(
 
 
 def scorecard(trials: DataFrame) -> DataFrame:
-    """For each of the first 24 hours ahead in a backtest: how often the model beat ``naive``, and its bounds held.
+    """For each hour ahead in a backtest: how often the model beat ``naive``, and its bounds held.
 
     The model takes the hours' errors to be independent. Prices wander, so its bounds tend to hold less often on
     unseen hours than they promise; this shows by how much.
     """
+    return trials.groupBy("lead_hours").agg(
+        F.expr("count(*) AS points"),
+        F.expr("count_if(abs(yhat - actual) < abs(naive - actual)) * 100 / count(*) AS win_percent"),
+        F.expr("count_if(actual BETWEEN yhat_lower AND yhat_upper) * 100 / count(*) AS within_bounds_percent"),
+    )
+
+
+def _minute_folds(ticks: DataFrame, symbols: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Per symbol and full hour ``cutoff``: the minute ``points`` of the hour before, and the ``holdout`` after them."""
+    key, hour = ["symbol", "cutoff"], literal_sql(HOUR)
+    nearby = ticks.where(in_range("event_time", first - HOUR, last + HOUR + MINUTE))
+    totals = keep_symbols(minute_totals(nearby), symbols).withColumn("hour", bucket_start("ds", HOUR))
+    training = regroup_short_series(totals.withColumn("cutoff", shifted("hour", HOUR)), key).drop("regrouped")
+    means = to_series(totals.groupBy("symbol", "hour", "ds").agg(*merged_totals()))
+    # A regrouped series can end on its cutoff, and then its forecast reaches the first minute of the next hour.
+    cutoffs = f"IF(ds = hour, array(hour - {hour}, hour), array(hour))"
+    later = means.selectExpr("symbol", "ds", "y", f"explode({cutoffs}) AS cutoff")
+    rows = training.selectExpr("*", "true AS trains").unionByName(later.selectExpr("*", "false AS trains"))
+    wanted = rows.where(in_range("cutoff", first, last + MINUTE))
+    folds = gather(wanted, key, points=points_sql("trains"), holdout=points_sql("NOT trains"))
+    ahead = f"point.ds - array_max(points.ds) BETWEEN {literal_sql(MINUTE)} AND {literal_sql(FALLBACK_PERIODS * MINUTE)}"
+    reachable = folds.withColumn("holdout", F.expr(f"filter(holdout, point -> {ahead})"))
+    return reachable.where(f"size(points) >= {MIN_POINTS} AND size(holdout) > 0")
+
+
+def minute_backtest(
+    ticks: DataFrame, symbols: DataFrame, first: datetime, last: datetime, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Forecast from one hour of minutes at every full hour from ``first`` to ``last``, as runs do for young symbols.
+
+    Beside ``actual``, ``naive`` and the prediction stands ``trend_yhat``, from a fit without seasonal terms. On so
+    short a series that is what ``min_cycles=1`` gives.
+    """
+    trend_only = replace(settings, seasonalities=())
+    folds = _minute_folds(ticks, symbols, first, last)
+    plain = fit(folds, trend_only).selectExpr(*folds.columns, "model AS trend_model")
+    columns = ["symbol", "cutoff", "ds", "training_points", "actual", "naive"]
     return (
-        trials.where(F.col("lead_hours") <= DEFAULT_PERIODS)
-        .groupBy("lead_hours")
-        .agg(
-            F.expr("count(*) AS points"),
-            F.expr("count_if(abs(yhat - actual) < abs(naive - actual)) * 100 / count(*) AS win_percent"),
-            F.expr("count_if(actual BETWEEN yhat_lower AND yhat_upper) * 100 / count(*) AS within_bounds_percent"),
-        )
+        fit(plain, settings)
+        .selectExpr("* EXCEPT (points)", "element_at(points, -1).y AS naive")
+        .selectExpr("* EXCEPT (holdout)", "inline(holdout) AS (ds, actual)")
+        .transform(predict, settings)
+        .withColumns({"seasonal": F.struct(*PREDICTION_COLUMNS), "model": F.col("trend_model")})
+        .drop(*PREDICTION_COLUMNS)
+        .transform(predict, trend_only)
+        .selectExpr(*columns, "seasonal.*", "yhat AS trend_yhat")
     )
 
 

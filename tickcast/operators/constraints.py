@@ -1,25 +1,55 @@
-"""The constraints that Parquet cannot enforce by itself."""
+"""The constraints that Parquet cannot enforce by itself. Rows are keyed by ``symbol`` and a ``time`` column."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.operators.keys import first_per_key
 from tickcast.schemas import MAX_SYMBOL_LENGTH
+from tickcast.session import shuffle_partitions
+
+_TOO_LONG = f"coalesce(length(symbol) > {MAX_SYMBOL_LENGTH}, false)"
+
+
+def _missing(time: str, required: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in ("symbol", time, *required))
 
 
 def key_violations(rows: DataFrame, time: str, required: Sequence[str]) -> DataFrame:
-    """The keys, ``symbol`` and ``time``, that are repeated, have too long a symbol or lack a required value."""
-    missing = " OR ".join(f"{name} IS NULL" for name in ("symbol", time, *required))
+    """The keys that are repeated, have too long a symbol or lack a required value."""
     return (
         rows.groupBy("symbol", F.col(time).alias("time"))
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"bool_or({missing}) AS missing_value"))
-        .selectExpr(
-            "*",
-            f"coalesce(length(symbol) > {MAX_SYMBOL_LENGTH}, false) AS symbol_too_long",
-            "row_count > 1 AS repeated_key",
-        )
+        .agg(F.expr("count(*) AS row_count"), F.expr(f"bool_or({_missing(time, required)}) AS missing_value"))
+        .selectExpr("*", f"{_TOO_LONG} AS symbol_too_long", "row_count > 1 AS repeated_key")
         .where("missing_value OR symbol_too_long OR repeated_key")
     )
+
+
+def admissible(rows: DataFrame, time: str, required: Sequence[str]) -> DataFrame:
+    """One row per key, from among those that break no other constraint."""
+    return first_per_key(rows.where(f"NOT ({_missing(time, required)} OR {_TOO_LONG})"), ["symbol", time], order=[])
+
+
+def with_violation(
+    rows: DataFrame, stored: DataFrame, time: str, required: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """All ``rows`` with their first ``violation``: ``missing_value``, ``symbol_too_long``, ``repeated_key`` or null.
+
+    A key is repeated if it is ``stored``, or if an otherwise sound row comes earlier by ``order``. The rows of a key
+    first compete in lanes and only the winners meet, so a key with very many rows is still spread out.
+    """
+    lane, final = ["symbol", time, "lane"], -1
+    ranking = Window.partitionBy(*lane).orderBy("violation", *order, *rows.columns)
+    leads = (F.row_number().over(ranking) == 1) & F.col("violation").isNull()
+    flaw = f"CASE WHEN {_missing(time, required)} THEN 'missing_value' WHEN {_TOO_LONG} THEN 'symbol_too_long' END"
+    return (
+        rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession))))
+        .withColumn("violation", F.expr(flaw))
+        .withColumn("lane", F.when(leads, final).otherwise(F.col("lane")))
+        .withColumn("wins", leads & (F.col("lane") == final))
+        .join(stored.selectExpr("symbol", time, f"{final} AS lane", "true AS taken"), lane, "left")
+        .selectExpr(*rows.columns, "coalesce(violation, IF(wins AND taken IS NULL, NULL, 'repeated_key')) AS violation")
+    )

@@ -43,8 +43,8 @@ def report_fields() -> list[Column]:
     ]
 
 
-def report_pages(status_rows: DataFrame, pages: int) -> DataFrame:
-    """The report as ``pages`` documents over disjoint sets of symbols, each counting its own successes."""
-    if pages <= 1:
-        return status_rows.agg(*report_fields())
-    return status_rows.groupBy(F.expr(f"pmod(hash(symbol), {pages})").alias("page")).agg(*report_fields()).drop("page")
+def report_lines(status_rows: DataFrame) -> DataFrame:
+    """The same report with a row per symbol and one for the total, each under its ``section``. Nothing is gathered."""
+    summary = status_rows.selectExpr("'summary' AS section", "count(status) AS processed_symbols")
+    details = status_rows.selectExpr("IF(error IS NULL, 'results', 'errors') AS section", "*")
+    return summary.unionByName(details, allowMissingColumns=True)

@@ -1,18 +1,26 @@
-"""From raw feed frames to typed ticks. Every step works on batch and streaming DataFrames alike."""
+"""From raw feed frames to typed ticks. Decoding and checking work on batch and streaming DataFrames alike."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tickcast.functions import json_text
 from tickcast.functions.parsing import parse_decimal, parse_epoch_millis, parse_integer
+from tickcast.functions.times import EPOCH, literal_sql
 from tickcast.operators.columns import with_costly_columns
 from tickcast.operators.keys import first_per_key
 from tickcast.operators.symbols import keep_symbols
 from tickcast.schemas import PERCENT, PRICE, TIME
+from tickcast.sources.scratch import materialize
+
+cloudpickle.register_pickle_by_value(json_text)
 
 
 class WireField(NamedTuple):
@@ -67,49 +75,65 @@ TICK_FIELDS = tuple(field for key in REQUIRED_KEYS for field in WIRE_FIELDS if f
 TICK_KEY = ("symbol", "event_time")
 ARRIVAL_ORDER = ("frame_id", "element_index")
 
+# Unquoted numbers whose text Spark's parser does not keep: with an exponent, very long, or with a fraction of zeros.
+_ROUNDED_NUMBER = r":\s*+-?+(?:[0-9.]++[eE]|[0-9.]{38}|[0-9]++\.0++(?![0-9]))"
+
 
-def symbol_sql(element: str) -> str:
-    """SQL text for an element's ``s`` if that is a JSON string, else null."""
-    value = f"try_variant_get({element}, '$.s')"
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+def _split_as_text(payload: Column) -> Column:
+    keys = {field.key for field in WIRE_FIELDS}
+    ticker = pa.struct({"named": pa.bool_(), "fields": pa.string(), "content": pa.string()})
+    result = pa.struct({"tickers": pa.list_(ticker)})
 
+    @F.arrow_udf(from_arrow_type(result))
+    def split_frames(payloads: pa.Array) -> pa.Array:
+        return pa.array([text and json_text.split_frame(text, keys) or None for text in payloads.to_pylist()], result)
 
-def is_object_sql(element: str) -> str:
-    """SQL text that is true if an element is a JSON object."""
-    return f"(try_cast({element} AS STRUCT<s: STRING>) IS NOT NULL)"
+    return split_frames(payload.cast("binary"))
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Parse each payload once: ``frame_id, received_at, is_json, elements``. ``elements`` is null for non-arrays.
+    """Parse each payload: ``frame_id, received_at, is_json, elements``. Rows without an id are no frames.
+
+    ``elements`` is null for non-arrays. An element is null unless it is an object, and then holds the ``ticker`` and
+    its ``symbol`` if that is a string. Of a repeated key the last value counts.
 
     Spark's parser stops after the first value and would accept ``[1] junk``. The payload is therefore parsed as
     the first item of an array whose second item is its own hash, which only a single whole value leaves in place.
-
-    By default one repeated key makes the parser refuse the whole frame. This switches the session to keeping the
-    key's last value, so that one odd ticker cannot take its neighbours with it.
+    The parser also refuses a whole frame for one repeated key or oversized element, and rounds some numbers. Only
+    such frames leave the JVM, to be cut up as text.
     """
-    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_json = "try_variant_get(sealed, '$[1]', 'bigint') <=> seal"
+    parsed = "try_variant_get(sealed, '$[1]', 'bigint') <=> seal"
+    symbol = "try_variant_get(e, '$.s')"
+    from_variant = f"""transform(try_variant_get(sealed, '$[0]', 'array<variant>'), e -> IF(
+        try_cast(e AS STRUCT<s: STRING>) IS NULL, NULL,
+        struct(IF(schema_of_variant({symbol}) = 'STRING', CAST({symbol} AS STRING), NULL) AS symbol,
+               e AS ticker, CAST(NULL AS STRING) AS text)))"""
+    from_text = """transform(cut.tickers, e -> IF(e IS NULL, NULL,
+        struct(IF(e.named, get_json_object(e.fields, '$.s'), NULL) AS symbol,
+               try_parse_json(e.fields) AS ticker, e.content AS text)))"""
+    sealed = "try_parse_json(concat('[', payload, ',', CAST(seal AS STRING), ']'))"
     return (
-        frames.selectExpr("*", "xxhash64(payload) AS seal")
-        .selectExpr("*", "try_parse_json(concat('[', payload, ',', CAST(seal AS STRING), ']')) AS sealed")
+        frames.where("frame_id IS NOT NULL")
+        .selectExpr("frame_id", "received_at", "payload", "xxhash64(payload) AS seal")
+        .transform(with_costly_columns, F.expr(f"IF(payload RLIKE r'{_ROUNDED_NUMBER}', NULL, {sealed}) AS sealed"))
+        .withColumn("cut", _split_as_text(F.expr(f"IF({parsed}, NULL, payload)")))
         .selectExpr(
             "frame_id",
             "received_at",
-            f"{is_json} AS is_json",
-            f"IF({is_json}, try_variant_get(sealed, '$[0]', 'array<variant>'), NULL) AS elements",
+            f"{parsed} OR cut IS NOT NULL AS is_json",
+            f"IF({parsed}, {from_variant}, {from_text}) AS elements",
         )
     )
 
 
 def explode_tickers(frames: DataFrame) -> DataFrame:
     """One row per object directly inside an array payload: its position, its ``symbol`` and the ``ticker`` itself."""
-    # The outer form stops Spark from deriving a not-empty filter, which would parse every payload again.
+    # The outer form stops Spark from deriving a not-empty filter, which would build the elements again.
     return (
         decode_frames(frames)
-        .selectExpr("frame_id", "received_at", "posexplode_outer(elements) AS (element_index, ticker)")
-        .where(is_object_sql("ticker"))
-        .selectExpr("*", f"{symbol_sql('ticker')} AS symbol")
+        .selectExpr("frame_id", "received_at", "posexplode_outer(elements) AS (element_index, element)")
+        .where("element IS NOT NULL")
+        .select("frame_id", "received_at", "element_index", "element.*")
     )
 
 
@@ -124,10 +148,23 @@ def _typed(fields: Sequence[WireField]) -> list[Column]:
     return [field.parse(f"texts.{field.name}").alias(field.name) for field in fields]
 
 
+def distinct_frames(frames: DataFrame) -> DataFrame:
+    """Each frame once. Repeats are found by id alone, so while they are few only their own payloads are shuffled."""
+    repeated = materialize(frames.groupBy("frame_id").count().where("`count` > 1").drop("count"), "repeated-frames")
+    once = frames.join(repeated, "frame_id", "left_semi").dropDuplicates(["frame_id"])
+    return frames.join(repeated, "frame_id", "left_anti").unionByName(once)
+
+
 def flatten_tickers(frames: DataFrame) -> DataFrame:
-    """Every ticker of any symbol with all its fields typed. An unusable value nulls only its own column."""
-    tickers = explode_tickers(frames.dropDuplicates(["frame_id"]))
-    return _with_texts(tickers, WIRE_FIELDS).select(*ARRIVAL_ORDER, *_typed(WIRE_FIELDS))
+    """Every ticker of any symbol with its arrival and all its fields typed. An unusable value nulls only its column."""
+    tickers = explode_tickers(distinct_frames(frames))
+    return _with_texts(tickers, WIRE_FIELDS).select(*ARRIVAL_ORDER, "received_at", *_typed(WIRE_FIELDS))
+
+
+def offered_ticks(frames: DataFrame) -> DataFrame:
+    """Every ticker of any symbol, valid or not, as the columns of a tick and its place in the feed."""
+    values = (field.name for field in TICK_FIELDS)
+    return flatten_tickers(frames).selectExpr("symbol", *values, "received_at AS ingest_ts", *ARRIVAL_ORDER)
 
 
 def check_tickers(frames: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -140,8 +177,8 @@ def check_tickers(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     return (
         with_costly_columns(tickers, *_typed(TICK_FIELDS))
         .selectExpr("*", f"CASE {first_failure} END AS bad_field")
-        .selectExpr("*", "IF(bad_field IS NULL, NULL, CAST(ticker AS STRING)) AS content")
-        .drop("ticker", "texts")
+        .selectExpr("*", "IF(bad_field IS NULL, NULL, coalesce(text, CAST(ticker AS STRING))) AS content")
+        .drop("ticker", "text", "texts")
     )
 
 
@@ -164,6 +201,21 @@ def rejected_tickers(checked: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_lines(frames: DataFrame) -> DataFrame:
+    """The landed lines that are no frames, as rejects. They go under a hash of their text, position -1 and the epoch."""
+    return (
+        frames.where("frame_id IS NULL")
+        .distinct()
+        .selectExpr(
+            "xxhash64(payload) AS frame_id",
+            "-1 AS element_index",
+            f"{literal_sql(EPOCH)} AS received_at",
+            "'the landed line is not a frame with an id and an arrival time' AS reason",
+            "payload AS content",
+        )
+    )
+
+
 def first_ticks(checked: DataFrame) -> DataFrame:
     """One tick per symbol and event time: the valid ticker that arrived first, stamped with its arrival time."""
     return first_per_key(valid_tickers(checked), TICK_KEY, ARRIVAL_ORDER).selectExpr(

@@ -40,13 +40,18 @@ def with_fresh_ids(rows: DataFrame, key: Sequence[str], above: int, name: str =
     )
 
 
-def salted_join(many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner", fans_out: bool = False
+) -> DataFrame:
     """An inner or left join on ``key`` that spreads each key of ``many`` over several tasks.
 
     Adaptive execution cannot split a skewed join when one side comes straight from an aggregate on the same key.
-    ``few`` is copied only to the salts that occur, so the copies never outnumber the rows of the result.
+    ``few`` is copied only to the salts that occur, so the copies never outnumber the rows of the result. A join that
+    ``fans_out`` into far more rows than it reads keeps all its tasks, however small its input.
     """
-    salts = min(shuffle_partitions(many.sparkSession), MAX_SALTS)
-    salted = many.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    width = shuffle_partitions(many.sparkSession)
+    salted = many.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {min(8 * width, MAX_SALTS)})"))
     copies = few.join(salted.select(*key, "salt").distinct(), list(key))
+    if fans_out:
+        salted, copies = (side.repartition(width, *key, "salt") for side in (salted, copies))
     return salted.join(copies, [*key, "salt"], how).drop("salt")

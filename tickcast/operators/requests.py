@@ -18,6 +18,7 @@ from tickcast.operators.keys import salted_join
 from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series
 from tickcast.operators.symbols import narrow_to_symbols
 from tickcast.rules import DEFAULT_DAYS, DEFAULT_HOURS, DEFAULT_PERIODS, MIN_POINTS, PREFERRED_HOURLY_POINTS
+from tickcast.sources.scratch import materialize
 
 SERIES_KEY = ("symbol", "period_unit", "reach")
 
@@ -54,41 +55,39 @@ def _within(ticks: DataFrame, now: datetime, unit: timedelta, count: int | None)
         return ticks
 
 
-def aged_totals(ticks: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
-    """Price totals per symbol, ``period_unit``, bucket and ``age``, as far back as any request looks.
+def aged_totals(ticks: DataFrame, resolved: DataFrame, now: datetime) -> DataFrame:
+    """Price totals per supported symbol, ``period_unit``, bucket and ``age``, as far back as its own requests look.
 
     Hourly look-backs and ages are in days, minute ones in hours.
     """
-    longest = _settings(requests).selectExpr(
-        "max(days) FILTER (WHERE period_unit = 'hour')", "max(hours) FILTER (WHERE period_unit = 'minute')"
-    )
-    days, hours = longest.first()
-    ticks = narrow_to_symbols(ticks, requests.select("symbol").distinct())
-
-    def age(unit: timedelta) -> Column:
-        return units_between("event_time", literal_sql(now), unit).alias("age")
-
-    by_hour = hourly_totals(_within(ticks, now, DAY, days), age(DAY))
-    by_minute = minute_totals(_within(ticks, now, HOUR, hours), age(HOUR))
+    longest = [F.expr("max(IF(period_unit = 'hour', days, NULL)) AS days")]
+    longest.append(F.expr("max(IF(period_unit = 'minute', hours, NULL)) AS hours"))
+    lookbacks = materialize(resolved.where("supported").groupBy("symbol").agg(*longest), "look-backs")
+    overall = lookbacks.selectExpr("max(days) AS days", "max(hours) AS hours").first()
+    ticks = narrow_to_symbols(ticks, lookbacks)
+
+    def aged(unit: timedelta, limit: str) -> DataFrame:
+        asked = _within(ticks, now, unit, overall[limit]).join(lookbacks.select("symbol", limit), "symbol")
+        return asked.withColumn("age", units_between("event_time", literal_sql(now), unit)).where(f"age <= {limit}")
+
+    by_hour = hourly_totals(aged(DAY, "days"), "age")
+    by_minute = minute_totals(aged(HOUR, "hours"), "age")
     return by_hour.selectExpr("*", "ds AS nearest", "'hour' AS period_unit").unionByName(
         by_minute.selectExpr("*", "'minute' AS period_unit")
     )
 
 
 def _coverage(totals: DataFrame) -> DataFrame:
-    """Per symbol and unit, ``depths``: the series length at each age that has ticks."""
+    """Per symbol and unit, ``depths``: the series length at each age that has ticks. Only counts per age meet."""
     series = ("symbol", "period_unit")
-    youngest = {
-        f"opens_{bucket}": F.row_number().over(Window.partitionBy(*series, bucket).orderBy("age")) == 1
-        for bucket in ("ds", "nearest")
-    }
     up_to_age = Window.partitionBy(*series).orderBy("age")
     depth = f"struct(age, IF(floored < {MIN_POINTS}, rounded, floored) AS points)"
     return (
-        totals.repartition(*series)
-        .withColumns(youngest)
+        totals.selectExpr(*series, "age", "stack(2, false, ds, true, nearest) AS (is_rounded, bucket)")
+        .groupBy(*series, "is_rounded", "bucket")
+        .agg(F.min("age").alias("age"))
         .groupBy(*series, "age")
-        .agg(F.expr("count_if(opens_ds) AS floored"), F.expr("count_if(opens_nearest) AS rounded"))
+        .agg(F.expr("count_if(NOT is_rounded) AS floored"), F.expr("count_if(is_rounded) AS rounded"))
         .withColumns({name: F.sum(name).over(up_to_age) for name in ("floored", "rounded")})
         .groupBy(*series)
         .agg(F.expr(f"collect_list({depth}) AS depths"))
@@ -114,13 +113,20 @@ def with_history(resolved: DataFrame, totals: DataFrame) -> DataFrame:
 def sufficiency(requests: DataFrame, ticks: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
     """Whether each request for a supported symbol has enough history, without fitting anything."""
     supported = resolve_requests(requests, symbols).where("supported")
-    return with_history(supported, aged_totals(ticks, requests, now)).select(
+    return with_history(supported, aged_totals(ticks, supported, now)).select(
         "request_id", "symbol", "required_points", "available_points", "sufficient"
     )
 
 
+def totals_in_reach(wanted: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals that each distinct symbol, unit and reach in ``wanted`` includes.
+
+    A symbol's buckets are spread over the tasks before they are copied to its reaches.
+    """
+    reaches = wanted.select(*SERIES_KEY).distinct()
+    return salted_join(totals, reaches, ["symbol", "period_unit"], spread_by="ds", fans_out=True).where("age <= reach")
+
+
 def requested_series(wanted: DataFrame, totals: DataFrame) -> DataFrame:
     """The training series of each distinct symbol, unit and reach in ``wanted``."""
-    reaches = wanted.select(*SERIES_KEY).distinct()
-    covered = totals.join(reaches, ["symbol", "period_unit"]).where("age <= reach")
-    return regroup_short_series(covered, SERIES_KEY).drop("regrouped")
+    return regroup_short_series(totals_in_reach(wanted, totals), SERIES_KEY).drop("regrouped")

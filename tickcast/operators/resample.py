@@ -2,9 +2,6 @@
 
 Ticks are always reduced to buckets before anything is grouped by symbol alone. What one task then holds of a
 symbol is bounded by the calendar, not by how often the symbol trades.
-
-The series can also be made from *summed ticks*: rows of ``symbol``, ``event_time`` and price totals that stand for
-one tick or for a whole clock hour. They give the same result wherever no look-back ends inside a summed hour.
 """
 
 from __future__ import annotations
@@ -16,44 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions import prices
-from tickcast.functions.times import (
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    bucket_start,
-    in_range,
-    literal_sql,
-    nearest_minute,
-    units_between,
-)
+from tickcast.functions.times import HOUR, MINUTE, bucket_start, in_range, literal_sql, nearest_minute, units_between
 from tickcast.rules import MIN_POINTS
 
 
-def _totals_of(ticks: DataFrame) -> list[Column]:
-    return prices.merged_totals() if "tick_count" in ticks.columns else prices.price_totals()
-
-
-def as_totals(ticks: DataFrame) -> DataFrame:
-    """Summed ticks in which every row stands for one tick."""
-    return ticks.selectExpr(
-        "symbol", "event_time", "1L AS tick_count", "price AS exact_sum", "CAST(price AS DOUBLE) AS rough_sum"
-    )
-
-
-def presum(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Summed ticks in which every whole clock hour between ``start`` and ``end`` is one row."""
-    whole_hour = in_range("hour", start, end - HOUR + MICROSECOND)
-    return (
-        ticks.withColumn("hour", bucket_start("event_time", HOUR))
-        .groupBy("symbol", F.when(whole_hour, F.col("hour")).otherwise(F.col("event_time")).alias("event_time"))
-        .agg(*_totals_of(ticks))
-    )
-
-
 def bucket_totals(ticks: DataFrame, width: timedelta, *extra_keys: str | Column) -> DataFrame:
     """Mergeable price totals per symbol and clock-aligned bucket ``ds``."""
     bucket = bucket_start("event_time", width).alias("ds")
-    return ticks.groupBy("symbol", bucket, *extra_keys).agg(*_totals_of(ticks))
+    return ticks.groupBy("symbol", bucket, *extra_keys).agg(*prices.price_totals())
 
 
 def hourly_totals(ticks: DataFrame, *extra_keys: str | Column) -> DataFrame:

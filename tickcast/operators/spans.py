@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.functions.times import literal_sql
+from tickcast.functions.times import MICROSECOND, epoch_micros_sql, from_epoch_sql
 
-Spans = Mapping[str, tuple[str, str]]
-"""For each UTC day, its first and last time, all as text."""
+Spans = Sequence[tuple[int, int]]
+"""First and last times in epoch microseconds, in order."""
 
-MAX_SPANS_IN_FILTER = 64
+MAX_SPANS_IN_FILTER = 16
 
 
-def daily_spans(rows: DataFrame, time: str) -> Spans:
-    """Collect one span per day that has rows."""
-    days = rows.groupBy(F.expr(f"CAST(CAST({time} AS DATE) AS STRING)"))
-    ends = days.agg(F.expr(f"CAST(min({time}) AS STRING)"), F.expr(f"CAST(max({time}) AS STRING)"))
-    return {day: (first, last) for day, first, last in ends.collect()}
+def time_spans(rows: DataFrame, time: str) -> Spans:
+    """A few spans that cover all times of ``rows`` and leave out the longest gaps. One row per hour is collected."""
+    hours = rows.dropna(subset=time).groupBy(F.expr(f"CAST({time} AS DATE)"), F.hour(time))
+    ends = hours.agg(*(F.expr(epoch_micros_sql(f"{end}({time})")) for end in ("min", "max")))
+    spans = sorted(tuple(row[2:]) for row in ends.collect())
+    cuts = nlargest(MAX_SPANS_IN_FILTER - 1, range(1, len(spans)), key=lambda i: spans[i][0] - spans[i - 1][1])
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(sorted({0, *cuts, len(spans)}))]
 
 
-def in_spans(time: str, spans: Spans, margin: timedelta = timedelta(0)) -> Column:
-    """A filter that Parquet can apply while reading. It passes at least every time within ``margin`` of a span."""
-    ranges = sorted(spans.values())
-    if len(ranges) > MAX_SPANS_IN_FILTER:
-        ranges = [(ranges[0][0], ranges[-1][1])]
-    extra = literal_sql(margin)
-    tests = (
-        f"{time} >= TIMESTAMP_NTZ '{first}' - {extra} AND {time} <= TIMESTAMP_NTZ '{last}' + {extra}"
-        for first, last in ranges
-    )
+def in_spans(time: str, spans: Spans, margin: timedelta = timedelta(0), derived_by: str = "{}") -> Column:
+    """A filter that passes every time within ``margin`` of a span.
+
+    It can also be put on a coarser column, such as a date, that is ``derived_by`` the given SQL from the time.
+    """
+
+    def bound(micros: int) -> str:
+        return derived_by.format(from_epoch_sql(f"{micros}L", MICROSECOND))
+
+    extra = margin // MICROSECOND
+    tests = (f"{time} >= {bound(first - extra)} AND {time} <= {bound(last + extra)}" for first, last in spans)
     return F.expr(" OR ".join(tests) or "false")

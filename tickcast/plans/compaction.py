@@ -1,62 +1,84 @@
-"""Merge the small files that frequent appends leave behind."""
+"""Merge the small files that frequent appends leave behind, and fold the changes that streams have piled up."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tickcast.sources.tables import ConcurrentWriteError, Pieces, Table, without
+from tickcast.sources.tables import Table
 
 PARTITIONS_PER_STEP = 64
 
+# Spark names each file after the task and then the write that made it.
+_FILE = re.compile(r"=(?P<partition>[^/=]*)/part-\d+-(?P<write>[0-9a-f-]{36})[^/]*$")
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the same rows as the old ones. The table still uses the old ones."""
 
 
-def fragmented(table: Table, max_writes: int = 1) -> Pieces:
-    """The partitions whose rows come from more than ``max_writes`` writes."""
-    return {partition: writes for partition, writes in table.current().pieces.items() if len(writes) > max_writes}
+def _writes(rows: DataFrame) -> dict[str, set[str]]:
+    found = defaultdict(set)
+    for match in filter(None, map(_FILE.search, rows.inputFiles())):
+        found[match["partition"]].add(match["write"])
+    return found
+
+
+def fragmented(table: Table, max_writes: int = 1) -> list[str]:
+    """The partitions whose files come from more than ``max_writes`` writes."""
+    return sorted(partition for partition, writes in _writes(table.relation()).items() if len(writes) > max_writes)
 
 
-def _fingerprints(table: Table, pieces: Pieces, sign: int) -> DataFrame:
+def _fingerprints(table: Table, rows: DataFrame, sign: int) -> DataFrame:
+    # The last digits of folded doubles depend on the order in which they were added up.
+    rough = {name for name in table.spec.aggregates or () if table.schema[name].dataType == DoubleType()}
     # The hash skips nulls, so the flags are what tells a value apart from the same value in the next column.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in table.schema.names)
-    return table.read(pieces).select(
+    content = ", ".join(f"{name}, {name} IS NULL" for name in table.schema.names if name not in rough)
+    return rows.select(
         table.spec.partition().alias("partition"),
         F.lit(sign).alias("rows"),
         F.expr(f"CAST(xxhash64({content}) AS DECIMAL(20,0)) * {sign} AS digest"),
     )
 
 
-def _verify(table: Table, old: Pieces, new: Pieces) -> None:
-    """Per partition, the row counts and the sums of row hashes must cancel out."""
-    differing = (
-        _fingerprints(table, old, 1)
-        .unionByName(_fingerprints(table, new, -1))
-        .groupBy("partition")
-        .agg(F.expr("sum(rows) != 0 OR sum(digest) != 0 AS differs"))
-        .where("differs")
-        .collect()
-    )
+def _differing(table: Table, old: DataFrame, new: DataFrame) -> list[str]:
+    """The partitions in which the row counts or the sums of row hashes do not cancel out."""
+    both = _fingerprints(table, old, 1).unionByName(_fingerprints(table, new, -1))
+    balances = both.groupBy("partition").agg(F.expr("sum(rows) != 0 OR sum(digest) != 0 AS differs"))
+    return sorted(row.partition for row in balances.where("differs").collect())
+
+
+def _rewrite(table: Table, partitions: Sequence[str]) -> list[str]:
+    def current() -> DataFrame:
+        return table.relation().where(table.among(partitions))
+
+    before = _writes(current())
+    staged = table.stage(current())
+    differing = _differing(table, current(), table.spark.read.schema(table.schema).parquet(staged))
+    after = _writes(current())
+    if after != before:
+        quiet = [partition for partition in partitions if after[partition] == before[partition]]
+        return _rewrite(table, quiet) if quiet else []
     if differing:
-        raise CompactionError(f"{table.path}: rewritten rows differ in {sorted(row.partition for row in differing)}")
+        raise CompactionError(f"{table.name}: rewritten rows differ in {differing}")
+    table.adopt(staged)
+    return list(partitions)
 
 
-def compact(table: Table, max_writes: int = 1, partitions_per_step: int = PARTITIONS_PER_STEP) -> list[str]:
-    """Rewrite each fragmented partition as one write, clustered by key, and return the partitions rewritten.
+def compact(
+    table: Table, max_writes: int = 1, partitions_per_step: int = PARTITIONS_PER_STEP, before_day: str | None = None
+) -> list[str]:
+    """Rewrite each fragmented partition as one write, and return the partitions rewritten.
 
-    Each step is verified and then published on its own, so an interrupted run loses nothing and the next one
-    carries on with what is still fragmented. Rows appended in the meantime are kept.
+    Each step is verified and then adopted on its own, so an interrupted run loses nothing and the next one carries
+    on with what is still fragmented. ``before_day`` spares the days that are still being written. A partition that
+    turns out to have got rows in the meantime is left for the next run.
     """
-    waiting = fragmented(table, max_writes)
-    partitions = list(waiting)
-    for first in range(0, len(partitions), partitions_per_step):
-        old = {partition: waiting[partition] for partition in partitions[first : first + partitions_per_step]}
-        new = table.stage(table.read(old))
-        _verify(table, old, new)
-        base = table.current()
-        if without(old, base.pieces):
-            raise ConcurrentWriteError(f"{table.path}: a partition was rewritten while it was being compacted")
-        table.publish(base, new, dropped=old)
-    return partitions
+    waiting = [name for name in fragmented(table, max_writes) if before_day is None or name < before_day]
+    steps = (waiting[first : first + partitions_per_step] for first in range(0, len(waiting), partitions_per_step))
+    return [partition for step in steps for partition in _rewrite(table, step)]

@@ -6,36 +6,28 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tickcast.analytics.charts import COMPARISON_LOOKBACK, PRICES_LOOKBACK, dashboard
-from tickcast.functions.times import HOUR, MINUTE, as_utc
-from tickcast.plans.totals import read_summed
+from tickcast.analytics.charts import COMPARISON_LOOKBACK, dashboard
+from tickcast.functions.times import HOUR, MINUTE, instant
 from tickcast.sources.store import Store
 from tickcast.sources.tables import Table
 
 REFRESH_EVERY = 5 * MINUTE
 
-AS_OF = "as_of"
-
 
 def refresh_dashboard(
     ticks: DataFrame, forecasts: DataFrame, charts: Table, now: datetime, grain: timedelta = HOUR
 ) -> DataFrame:
-    """Replace all charts at once, so that a reader never sees two different instants, and return the new data."""
-    charts.replace(dashboard(ticks, forecasts, now, grain), marks={AS_OF: as_utc(now).isoformat()})
-    return charts.read()
+    """Replace the charts once all are written, and return the new data. Stored rows name their instant, ``as_of``."""
+    charts.replace(dashboard(ticks, forecasts, now, grain).withColumn("as_of", instant(now)))
+    return charts.read().drop("as_of")
 
 
 def refresh_from_store(store: Store, charts: Table, now: datetime, grain: timedelta = HOUR) -> DataFrame:
-    """:func:`refresh_dashboard` over a store, from its hourly totals wherever the grain allows."""
+    """:func:`refresh_dashboard` over the days of a store that the charts show."""
     start = now - COMPARISON_LOOKBACK
-    if grain % HOUR:
-        ticks = store.ticks.read_since(start)
-    else:
-        ticks = read_summed(store, [(edge, edge) for edge in (start, now - PRICES_LOOKBACK, now)])
-    return refresh_dashboard(ticks, store.forecasts.read_since(start), charts, now, grain)
+    return refresh_dashboard(store.ticks.read_since(start), store.forecasts.read_since(start), charts, now, grain)
 
 
 def last_refresh(charts: Table) -> datetime | None:
-    """The instant that the published charts show."""
-    mark = charts.current().marks.get(AS_OF)
-    return datetime.fromisoformat(mark) if mark else None
+    """The instant that the published charts show, if they show anything."""
+    return charts.read().selectExpr("max(as_of)").first()[0]

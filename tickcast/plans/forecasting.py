@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,21 +12,20 @@ from tickcast.analytics.market import outlook
 from tickcast.functions.labels import sentiment
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.operators.documents import report_pages, statuses
+from tickcast.operators.documents import report_lines, statuses
 from tickcast.rules import SAVE_FAILED
 from tickcast.sources.documents import write_documents
 from tickcast.sources.keyed import upsert_with_ids
 from tickcast.sources.scratch import materialize
 from tickcast.sources.tables import Table
 
-# A report is one JSON document up to this many symbols, and is split into several beyond.
-SYMBOLS_PER_REPORT = 100_000
 
+def write_report(outcomes: DataFrame, folder: str) -> str:
+    """Write the report as JSON lines, in a subfolder per ``section``, and return its path.
 
-def write_report(outcomes: DataFrame, folder: str, symbols_per_report: int = SYMBOLS_PER_REPORT) -> str:
-    """Write ``processed_symbols``, ``results`` by symbol and ``errors`` as JSON, and return the path."""
-    pages = math.ceil(outcomes.count() / symbols_per_report)
-    return write_documents(report_pages(statuses(outcomes), pages), folder)
+    ``summary`` has one line with ``processed_symbols``. ``results`` and ``errors`` have one per symbol.
+    """
+    return write_documents(report_lines(statuses(outcomes)), folder, keep_nulls=False, split_by="section")
 
 
 def save_and_report(outcomes: DataFrame, rows: DataFrame, forecasts: Table, report: Callable[[DataFrame], str]) -> str:

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
 from tickcast.operators import feed
-from tickcast.sources.keyed import insert_new
+from tickcast.sources.keyed import insert_and_list, insert_new
 from tickcast.sources.landing import read_frames
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table
 
+Result = TypeVar("Result")
+
 
-def ingest_frames(frames: DataFrame, symbols: DataFrame, ticks: Table, rejects: Table) -> DataFrame:
-    """Append the new ticks in ``frames``, record the unusable tickers, and return the ticks that were added."""
+def ingest_frames(
+    frames: DataFrame,
+    symbols: DataFrame,
+    ticks: Table,
+    rejects: Table,
+    insert: Callable[[Table, DataFrame], Result] = insert_and_list,
+) -> Result:
+    """Record the unusable tickers and lines of ``frames`` and ``insert`` their ticks, by default listing the new ones."""
     with cached(feed.check_tickers(frames, symbols)) as checked:
-        insert_new(rejects, feed.rejected_tickers(checked))
-        return insert_new(ticks, feed.first_ticks(checked))
+        unusable = feed.rejected_tickers(checked).unionByName(feed.unreadable_lines(frames), allowMissingColumns=True)
+        insert_new(rejects, unusable)
+        return insert(ticks, feed.first_ticks(checked))
 
 
 def backfill(folder: str, symbols: DataFrame, ticks: Table, rejects: Table) -> DataFrame:
@@ -25,4 +37,4 @@ def backfill(folder: str, symbols: DataFrame, ticks: Table, rejects: Table) -> D
 
 def quarantine(frames: DataFrame, symbols: DataFrame, rejects: Table) -> DataFrame:
     """Record the unusable tickers of ``frames`` without storing any tick, and return those not seen before."""
-    return insert_new(rejects, feed.rejected_tickers(feed.check_tickers(frames, symbols)))
+    return insert_and_list(rejects, feed.rejected_tickers(feed.check_tickers(frames, symbols)))

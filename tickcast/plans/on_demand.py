@@ -8,55 +8,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.model import tasks
-from tickcast.model.features import gather, points_sql
+from tickcast.model.features import gather
+from tickcast.model.fitting import fit
+from tickcast.model.prediction import with_forecast
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document
 from tickcast.operators.keys import latest_per_key, salted_join
 from tickcast.operators.requests import SERIES_KEY, aged_totals, requested_series, resolve_requests, with_history
 from tickcast.plans.forecasting import save_and_report
-from tickcast.rules import NOT_SUPPORTED, PREDICTION_FAILED, TOO_SHORT
+from tickcast.rules import FIT_FAILED, NOT_SUPPORTED, PREDICTION_FAILED, TOO_SHORT
+from tickcast.session import shuffle_partitions
 from tickcast.sources.documents import read_documents, write_documents
-from tickcast.sources.scratch import cached
+from tickcast.sources.scratch import materialize
 from tickcast.sources.tables import Table
 
 RESPONSE = f"request_id bigint, {FORECAST_DOCUMENT}, error string, required_points int, available_points bigint"
 
-# A response is a single row. A request for more steps than fit in one gets an error, never a shortened forecast.
-MAX_PERIODS = 1_000_000
+STEPS_PER_BLOCK = 10_000
 
+# A response is one line of JSON, and no JVM can hold a value of 2 GiB. This is the least that one step takes there.
+_SHORTEST_STEP = len('{"time":"2024-01-29T00:00:00","predicted_price":0.0,"lower_bound":0.0,"upper_bound":0.0},')
+_TOO_LARGE_FOR_A_VALUE = f"periods * {_SHORTEST_STEP}L >= {2**31}"
 
-def _validated(requests: DataFrame, symbols: DataFrame, totals: DataFrame) -> DataFrame:
+_ANSWER_KEY = [*SERIES_KEY, "periods"]
+_BLOCK_STARTS = f"explode(sequence(0, periods - 1, {STEPS_PER_BLOCK})) AS skipped"
+_BLOCK_STEPS = f"least(periods - skipped, {STEPS_PER_BLOCK})"
+
+
+def _validated(resolved: DataFrame, totals: DataFrame) -> DataFrame:
     error = F.coalesce(
         tasks.error_if("NOT supported", NOT_SUPPORTED),
         tasks.error_if("NOT sufficient", TOO_SHORT),
-        tasks.error_if(f"periods > {MAX_PERIODS}", PREDICTION_FAILED),
+        tasks.error_if(_TOO_LARGE_FOR_A_VALUE, PREDICTION_FAILED),
     )
-    return with_history(resolve_requests(requests, symbols), totals).withColumn("error", error)
+    return with_history(resolved, totals).withColumn("error", error)
+
 
+def _forecast_blocks(validated: DataFrame, totals: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The ``forecast`` for each distinct question, with the last request that asks it, in blocks spread over tasks.
 
-def _longest_forecasts(validated: DataFrame, totals: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Fit each distinct series once and forecast as far as any request asks; the others take the first steps."""
+    Each distinct series is fitted once. A block that cannot be made or stored has a ``failure``.
+    """
     answerable = validated.where("error IS NULL AND periods > 0")
-    wanted = answerable.groupBy(*SERIES_KEY).agg(F.max("periods").alias("periods"))
-    rows = requested_series(wanted, totals).unionByName(wanted, allowMissingColumns=True)
-    to_do = gather(rows, SERIES_KEY, points=points_sql("ds IS NOT NULL"), periods="max(periods)")
-    return tasks.run_tasks(to_do.selectExpr("*", "CAST(NULL AS STRING) AS error"), settings).selectExpr(
-        *SERIES_KEY, "error AS fit_error", "forecast AS longest"
+    asked = answerable.groupBy(*_ANSWER_KEY).agg(F.max("request_id").alias("request_id"))
+    models = fit(gather(requested_series(asked, totals), SERIES_KEY), settings).drop("points")
+    failure = F.coalesce(
+        tasks.error_if("model.noise IS NULL", FIT_FAILED), tasks.error_if(tasks.UNUSABLE_SQL, PREDICTION_FAILED)
+    )
+    return (
+        models.join(asked, list(SERIES_KEY))
+        .selectExpr("*", _BLOCK_STARTS)
+        .repartition(shuffle_partitions(totals.sparkSession), *_ANSWER_KEY, "skipped")
+        .transform(with_forecast, _BLOCK_STEPS, tasks.STEP_SECONDS_SQL, settings, skip="skipped")
+        .select(*_ANSWER_KEY, "request_id", "skipped", "forecast", failure.alias("failure"))
     )
 
 
-def _cut_to_length(with_longest: DataFrame) -> DataFrame:
-    """Turn requests that are joined to their series' longest forecast into outcomes."""
-    forecast = F.expr("IF(error IS NULL AND periods > 0, slice(longest, 1, periods), array())")
-    return with_longest.withColumn("error", F.coalesce("error", "fit_error")).withColumn("forecast", forecast)
+def _rows_to_save(blocks: DataFrame, now: datetime) -> DataFrame:
+    """For each symbol and target time, the prediction of the last request that succeeded."""
+    sound = blocks.join(blocks.where("failure IS NOT NULL").select(*_ANSWER_KEY), _ANSWER_KEY, "left_anti")
+    rows = tasks.forecast_rows(sound.select("symbol", "request_id", "forecast"), now)
+    return latest_per_key(rows, ["symbol", "forecast_time"], "request_id")
 
 
-def _rows_to_save(validated: DataFrame, longest: DataFrame, now: datetime) -> DataFrame:
-    """For each symbol and target time, the prediction of the last request. Equal requests are merged first."""
-    distinct = validated.groupBy(*SERIES_KEY, "periods", "error").agg(F.max("request_id").alias("request_id"))
-    outcomes = _cut_to_length(distinct.join(longest, list(SERIES_KEY)))
-    rows = tasks.forecast_rows(outcomes.select("symbol", "request_id", "forecast"), now)
-    return latest_per_key(rows, ["symbol", "forecast_time"], "request_id")
+def _outcomes(validated: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every request with its error or its whole forecast. This is the only place where blocks are gathered."""
+    answers = blocks.groupBy(*_ANSWER_KEY).agg(
+        F.min("failure").alias("failure"),
+        F.expr("flatten(sort_array(collect_list(struct(skipped, forecast))).forecast) AS forecast"),
+    )
+    return (
+        salted_join(validated, answers, _ANSWER_KEY, spread_by="request_id", how="left")
+        .withColumn("error", F.coalesce("error", "failure"))
+        .withColumn("forecast", F.expr("IF(error IS NULL AND periods > 0, forecast, array())"))
+    )
 
 
 def _responses(outcomes: DataFrame) -> DataFrame:
@@ -90,11 +115,9 @@ def answer_requests(
     def respond(outcomes: DataFrame) -> str:
         return write_documents(_responses(outcomes), response_folder, keep_nulls=False)
 
-    with (
-        cached(aged_totals(ticks, requests, now)) as totals,
-        cached(_validated(requests, symbols, totals), eager=True) as validated,
-        cached(_longest_forecasts(validated, totals, settings), eager=True) as longest,
-    ):
-        outcomes = _cut_to_length(salted_join(validated, longest, SERIES_KEY, spread_by="request_id", how="left"))
-        path = save_and_report(outcomes, _rows_to_save(validated, longest, now), forecasts, respond)
+    resolved = resolve_requests(requests, symbols)
+    totals = materialize(aged_totals(ticks, resolved, now), "totals")
+    validated = materialize(_validated(resolved, totals), "requests")
+    blocks = materialize(_forecast_blocks(validated, totals, settings), "steps")
+    path = save_and_report(_outcomes(validated, blocks), _rows_to_save(blocks, now), forecasts, respond)
     return read_documents(forecasts.spark, path, RESPONSE)

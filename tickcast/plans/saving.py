@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 
 from tickcast.operators.model_output import refused_runs, winning_writes
 from tickcast.sources.keyed import insert_new, upsert_with_ids
+from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table
 
 
 def save_model_output(
     output: DataFrame, forecasts: Table, refusals: Table, write: Callable[[Table, DataFrame], None] = upsert_with_ids
 ) -> None:
-    """Record the runs that break a constraint, and ``write`` the last version of every key in the other runs."""
-    insert_new(refusals, refused_runs(output))
-    write(forecasts, winning_writes(output, refusals.read()))
+    """Record the runs that break a constraint, and ``write`` the last version of every key in the other runs.
+
+    Only this ``output`` decides what is refused, so a corrected run can be saved under its old id.
+    """
+    with cached(refused_runs(output)) as refused:
+        insert_new(refusals, refused)
+        write(forecasts, winning_writes(output, refused))

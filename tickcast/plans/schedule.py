@@ -1,37 +1,38 @@
 """The forecast schedule: every symbol on the hour, and the priority symbols every half hour.
 
-An orchestrator, or the live service, says how far the clock has come. The run log remembers the last finished run,
+An orchestrator, or the live service, says how far the clock has come. A run is finished once the run log holds it,
 so a catch-up that was stopped resumes with the first unfinished one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickcast.functions.times import HOUR, MICROSECOND, MINUTE, as_utc, floor_time, in_range, instant
+from tickcast.functions.prices import merged_totals
+from tickcast.functions.times import HOUR, MICROSECOND, MINUTE, as_utc, floor_time, in_range, literal_sql, units_between
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.operators.documents import statuses
 from tickcast.operators.keys import latest_per_key
-from tickcast.operators.resample import presum
+from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series, to_series
 from tickcast.operators.symbols import pick_symbols, priority_symbols
-from tickcast.plans.totals import read_summed, update_totals
 from tickcast.rules import FALLBACK_LOOKBACK, HOURLY_LOOKBACK
-from tickcast.sources.keyed import upsert_with_ids
-from tickcast.sources.scratch import cached
+from tickcast.sources.keyed import upsert, upsert_with_ids
+from tickcast.sources.scratch import materialize
 from tickcast.sources.store import Store
 from tickcast.sources.tables import Table
 
 ALL_SYMBOLS_EVERY = HOUR
 PRIORITY_EVERY = 30 * MINUTE
 
-# The more runs share a scan, the more hours at its ends must be kept tick by tick.
-RUNS_PER_SCAN = 24
+# This many runs share their scans, their fit stage and their write.
+RUNS_PER_STEP = 24
 
-LAST_RUN = "last_run"
+_RUN_KEY = ("symbol", "run_time")
 
 
 def run_times(start: datetime, end: datetime) -> list[datetime]:
@@ -40,42 +41,60 @@ def run_times(start: datetime, end: datetime) -> list[datetime]:
     return [first + index * PRIORITY_EVERY for index in range((as_utc(end) - first) // PRIORITY_EVERY + 1)]
 
 
-def _covers_all_symbols(run_time: datetime) -> bool:
-    return floor_time(run_time, ALL_SYMBOLS_EVERY) == as_utc(run_time)
+def unfinished_runs(run_log: Table, start: datetime, end: datetime) -> list[datetime]:
+    """The scheduled times from ``start`` to ``end`` that the run log lacks."""
+    logged = run_log.read_since(start).where(in_range("run_time", end=end + MICROSECOND))
+    finished = {row.run_time for row in logged.select("run_time").distinct().collect()}
+    return [run_time for run_time in run_times(start, end) if run_time not in finished]
 
 
-def unfinished_runs(run_log: Table, start: datetime, end: datetime) -> list[datetime]:
-    """The scheduled times from ``start`` to ``end`` after the last run whose forecasts and outcomes are both stored."""
-    mark = run_log.current().marks.get(LAST_RUN)
-    return [run_time for run_time in run_times(start, end) if not mark or run_time > datetime.fromisoformat(mark)]
+def _times_sql(runs: Sequence[datetime]) -> str:
+    return f"array({', '.join(map(literal_sql, runs))})"
 
 
-def run_once(
-    ticks: DataFrame,
-    symbols: DataFrame,
-    forecasts: Table,
-    run_log: Table,
-    run_time: datetime,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-) -> None:
-    """Do what is due at ``run_time``, from the ticks up to then. Where both jobs write a key, the priority job wins."""
-    known = ticks.where(in_range("event_time", end=run_time + MICROSECOND))
-    due = tasks.priority_tasks(known, symbols, run_time).selectExpr("*", "'priority' AS job")
-    if _covers_all_symbols(run_time):
-        due = tasks.batch_tasks(known, symbols, run_time).selectExpr("*", "'all_symbols' AS job").unionByName(due)
-    with cached(tasks.run_tasks(due, settings)) as outcomes:
-        rows = tasks.forecast_rows(outcomes.selectExpr("symbol", "job = 'priority' AS wins", "forecast"), run_time)
-        upsert_with_ids(forecasts, latest_per_key(rows, forecasts.spec.key, "wins"))
-        log_rows = statuses(outcomes, "job").withColumn("run_time", instant(run_time))
-        run_log.append(log_rows, marks={LAST_RUN: as_utc(run_time).isoformat()})
-
-
-def _shared_history(ticks: DataFrame, symbols: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """Summed ticks that serve all of ``runs``."""
-    needed = ticks.where(in_range("event_time", runs[0] - HOURLY_LOOKBACK, runs[-1] + MICROSECOND))
-    if not any(map(_covers_all_symbols, runs)):
-        needed = pick_symbols(needed, priority_symbols(symbols))
-    return presum(needed, runs[-1] - HOURLY_LOOKBACK, runs[0] - FALLBACK_LOOKBACK)
+def _per_run(
+    ticks: DataFrame, totals: Callable[..., DataFrame], runs: Sequence[datetime], lookback: timedelta
+) -> DataFrame:
+    """The bucket ``totals`` that each run sees, from its look-back to its own time, both included.
+
+    Ticks are summed once, split by the first and last slot that sees them. Only those sums are copied per run.
+    """
+    origin, step = literal_sql(runs[0]), literal_sql(PRIORITY_EVERY)
+    first = F.greatest(units_between(origin, "event_time", PRIORITY_EVERY), F.lit(0))
+    expiry = -units_between("event_time", literal_sql(runs[0] - lookback), PRIORITY_EVERY)
+    last = F.least(expiry, F.lit((runs[-1] - runs[0]) // PRIORITY_EVERY))
+    known = ticks.where(in_range("event_time", runs[0] - lookback, runs[-1] + MICROSECOND))
+    sees = f"run >= {origin} + first_slot * {step} AND run <= {origin} + last_slot * {step}"
+    summed = totals(known, first.alias("first_slot"), last.alias("last_slot"))
+    return summed.selectExpr("*", f"explode(filter({_times_sql(runs)}, run -> {sees})) AS run_time")
+
+
+def _due_tasks(ticks: DataFrame, symbols: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """The tasks of all ``runs``, each with its ``run_time`` and ``job``."""
+
+    def hourly(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
+        sums = _per_run(rows, hourly_totals, times, HOURLY_LOOKBACK)
+        return to_series(sums.groupBy(*_RUN_KEY, "ds").agg(*merged_totals()))
+
+    def listed(names: DataFrame, times: Sequence[datetime]) -> DataFrame:
+        return names.selectExpr("symbol", f"explode({_times_sql(times)}) AS run_time")
+
+    leaders = priority_symbols(symbols)
+    due = tasks.hourly_tasks(hourly(pick_symbols(ticks, leaders), runs), listed(leaders, runs))
+    due = due.selectExpr("*", "'priority' AS job")
+    if full := [run for run in runs if floor_time(run, ALL_SYMBOLS_EVERY) == run]:
+        minutely = regroup_short_series(_per_run(ticks, minute_totals, full, FALLBACK_LOOKBACK), _RUN_KEY)
+        everyone = tasks.fallback_tasks(hourly(ticks, full), minutely, listed(symbols, full))
+        due = due.unionByName(everyone.selectExpr("*", "'all_symbols' AS job"))
+    return due
+
+
+def _save(outcomes: DataFrame, forecasts: Table, run_log: Table) -> None:
+    """The later run wins a key, also against what is stored, and within a run the priority job does."""
+    rows = tasks.step_rows(outcomes.selectExpr("symbol", "job", "run_time AS created_at", "forecast"))
+    winners = latest_per_key(rows, forecasts.spec.key, "struct(created_at, job = 'priority')")
+    upsert_with_ids(forecasts, winners, order="struct(created_at, incoming)")
+    upsert(run_log, statuses(outcomes, "job", "run_time"))
 
 
 def catch_up(
@@ -86,28 +105,19 @@ def catch_up(
     start: datetime,
     end: datetime,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    runs_per_step: int = RUNS_PER_STEP,
 ) -> list[datetime]:
-    """Do the unfinished runs from ``start`` to ``end`` in order, and return their times.
-
-    Neighbouring runs share nearly all of their history, so the ticks are read and summed once for many runs.
-    """
+    """Do every unfinished run from ``start`` to ``end``, each from the ticks up to its time, and return their times."""
     due = unfinished_runs(run_log, start, end)
-    for first in range(0, len(due), RUNS_PER_SCAN):
-        runs = due[first : first + RUNS_PER_SCAN]
-        with cached(_shared_history(ticks, symbols, runs)) as history:
-            for run_time in runs:
-                run_once(history, symbols, forecasts, run_log, run_time, settings)
+    for first in range(0, len(due), runs_per_step):
+        outcomes = tasks.run_tasks(_due_tasks(ticks, symbols, due[first : first + runs_per_step]), settings)
+        _save(materialize(outcomes, "outcomes"), forecasts, run_log)
     return due
 
 
 def catch_up_store(
     store: Store, symbols: DataFrame, start: datetime, end: datetime, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> list[datetime]:
-    """:func:`catch_up` over a store, reading only new ticks and those at the ends of the look-backs."""
-    due = unfinished_runs(store.run_log, start, end)
-    if not due:
-        return due
-    update_totals(store)
-    oldest = (due[0] - HOURLY_LOOKBACK, due[-1] - HOURLY_LOOKBACK)
-    newest = (due[0] - FALLBACK_LOOKBACK, due[-1])
-    return catch_up(read_summed(store, [oldest, newest]), symbols, store.forecasts, store.run_log, start, end, settings)
+    """:func:`catch_up` over the days of a store that the runs look back to."""
+    ticks = store.ticks.read_since(start - HOURLY_LOOKBACK)
+    return catch_up(ticks, symbols, store.forecasts, store.run_log, start, end, settings)

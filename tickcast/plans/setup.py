@@ -1,44 +1,75 @@
-"""Create a store and fill it from exported tables."""
+"""Create a store and fill it, keeping out the rows that break a constraint."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.analytics.listings import daily_contents
-from tickcast.operators.constraints import key_violations
-from tickcast.plans.sql import FORECASTS_VIEW, TICKS_VIEW, TIMELINE_VIEW, register_views
+from tickcast.operators.constraints import admissible, key_violations, with_violation
+from tickcast.operators.spans import time_spans
+from tickcast.plans.sql import expose_store
 from tickcast.sources.keyed import load
-from tickcast.sources.store import Store
+from tickcast.sources.scratch import cached, materialize
+from tickcast.sources.store import FORECASTS_TABLE, TICKS_TABLE, TIMELINE_VIEW, Store
+from tickcast.sources.tables import Table
+
+# What a row needs besides its key.
+TICK_VALUES = ("price",)
+FORECAST_VALUES = ("id", "predicted_price")
 
 
 def set_up_store(store: Store, ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Create the two tables if they are missing, load the keys they lack, and expose them to SQL.
+    """Create the two tables and their view if they are missing, and load the keys they lack.
 
-    Returns the constraint violations in the exports, which the store also keeps. Rows that lack a required value
-    are left out; other offenders are loaded, since dropping history is the operator's call.
+    Returns the constraint violations in the exports, which the store also keeps. A row that lacks a required value
+    or has too long a symbol is left out, and a repeated key is loaded once.
     """
-    exports = (
-        (TICKS_VIEW, store.ticks, ticks, "event_time", ["price"]),
-        (FORECASTS_VIEW, store.forecasts, forecasts, "forecast_time", ["id", "predicted_price"]),
-    )
+    expose_store(store)
+    exports = ((TICKS_TABLE, store.ticks, ticks, TICK_VALUES), (FORECASTS_TABLE, store.forecasts, forecasts, FORECAST_VALUES))
     findings = []
-    for name, table, rows, time, required in exports:
-        findings.append(key_violations(rows, time, required).withColumn("relation", F.lit(name)))
-        load(table, rows.dropna(subset=["symbol", time, *required]))
+    for name, table, rows, required in exports:
+        findings.append(key_violations(rows, table.spec.time, required).withColumn("relation", F.lit(name)))
+        load(table, admissible(rows, table.spec.time, required))
     store.violations.replace(findings[0].unionByName(findings[1]))
-    register_views(store.ticks.read(), store.forecasts.read())
     return store.violations.read()
 
 
-def inventory(spark: SparkSession) -> DataFrame:
+def _load_name(rows: DataFrame) -> str:
+    """A name that the same rows get in any order."""
+    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    count, digest = rows.selectExpr("count(*)", f"coalesce(sum(CAST(xxhash64({content}) AS DECIMAL(28,0))), 0)").first()
+    return f"n{count}-{int(digest) % 2**64:016x}"
+
+
+def load_ticks(rows: DataFrame, ticks: Table, quarantine: Table, order: Sequence[str] = ()) -> None:
+    """Store each typed tick of ``rows`` in either ``ticks`` or, with its violation, ``quarantine``.
+
+    Of the rows with one key, a stored one comes first and then the first by the ``order`` columns. Refusals are
+    recorded, under a name for the load's content, before any row is stored. Offering the same rows again therefore
+    only completes an interrupted load.
+    """
+    with cached(rows):
+        name = _load_name(rows)
+        stored = ticks.read(ticks.near(time_spans(rows, "event_time")))
+        judged = materialize(with_violation(rows, stored, "event_time", TICK_VALUES, order), "offered-ticks")
+    if name not in quarantine.partitions():
+        refused = judged.where("violation IS NOT NULL").withColumn("load_name", F.lit(name))
+        quarantine.adopt(quarantine.stage(refused), emptied=[name])
+    ticks.append(judged.where("violation IS NULL"))
+
+
+def inventory(store: Store) -> DataFrame:
     """What each of the three relations that are exposed to SQL holds per day."""
 
     def contents(name: str, time: str) -> DataFrame:
-        return daily_contents(spark.table(name), time).select(F.lit(name).alias("relation"), "*")
+        rows = store.spark.table(f"{store.database}.{name}").drop("day")
+        return daily_contents(rows, time).select(F.lit(name).alias("relation"), "*")
 
     return (
-        contents(TICKS_VIEW, "event_time")
-        .unionByName(contents(FORECASTS_VIEW, "forecast_time"))
+        contents(TICKS_TABLE, "event_time")
+        .unionByName(contents(FORECASTS_TABLE, "forecast_time"))
         .unionByName(contents(TIMELINE_VIEW, "time"))
     )

@@ -15,15 +15,16 @@ from tickcast.analytics.listings import timeline
 from tickcast.functions.times import instant
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.operators.documents import points_as_document, report_fields, statuses
+from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document, report_fields, statuses
+from tickcast.operators.model_output import as_forecast_rows
 from tickcast.plans.forecasting import forecast_all
 from tickcast.rules import DEFAULT_DAYS, NOT_SUPPORTED
+from tickcast.schemas import TIME
+from tickcast.sources.keyed import upsert_with_ids
+from tickcast.sources.scratch import materialize
+from tickcast.sources.store import FORECASTS_TABLE, TICKS_TABLE, TIMELINE_VIEW, Store
 from tickcast.sources.tables import Table
 
-TICKS_VIEW = "coin_ticks"
-FORECASTS_VIEW = "coin_forecasts"
-TIMELINE_VIEW = "coin_data_with_forecasts"
-
 REPORT_VIEWS = {
     "market_snapshot": market.snapshot,
     "market_status": market.status,
@@ -50,12 +51,19 @@ RETURN (SELECT report FROM batch_report)
 
 
 def register_views(ticks: DataFrame, forecasts: DataFrame) -> None:
-    """Expose ``coin_ticks``, ``coin_forecasts`` and ``coin_data_with_forecasts``, which stacks the two."""
-    ticks.createOrReplaceTempView(TICKS_VIEW)
-    forecasts.createOrReplaceTempView(FORECASTS_VIEW)
+    """Expose two DataFrames as ``coin_ticks``, ``coin_forecasts`` and ``coin_data_with_forecasts``, which stacks them."""
+    ticks.createOrReplaceTempView(TICKS_TABLE)
+    forecasts.createOrReplaceTempView(FORECASTS_TABLE)
     timeline(ticks, forecasts).createOrReplaceTempView(TIMELINE_VIEW)
 
 
+def expose_store(store: Store) -> None:
+    """Create a store's two tables and their view, and let this session use them without naming the database."""
+    store.create_timeline()
+    for name in (TICKS_TABLE, FORECASTS_TABLE, TIMELINE_VIEW):
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {store.database}.{name}")
+
+
 def register_report_views(ticks: DataFrame, forecasts: DataFrame, now: datetime) -> None:
     """Expose the dashboard's boards, as of ``now``, under the names in ``REPORT_VIEWS``."""
     for name, report in REPORT_VIEWS.items():
@@ -87,7 +95,8 @@ def register_forecast_function(
     """Define ``symbol_forecast(symbol)``: the default forecast as JSON text, or an object with an ``error``.
 
     It is a SQL function over the view ``default_forecasts``, so Spark plans the calls of a query as one join and
-    fits the models in parallel. It saves nothing, because a query may be run any number of times.
+    fits the models in parallel. It saves nothing, because a query may be run any number of times; that is
+    left to :func:`save_answers`.
     """
     success = f"struct(symbol, periods AS forecast_periods, period_unit, {DEFAULT_DAYS} AS training_days, forecast)"
     documents = (
@@ -99,6 +108,23 @@ def register_forecast_function(
     ticks.sparkSession.sql(FORECAST_FUNCTION)
 
 
+def answered_steps(answers: DataFrame, column: str = "document") -> DataFrame:
+    """``symbol, ds, yhat, yhat_lower, yhat_upper`` for each step in the distinct JSON answers. Errors have none."""
+    parsed = answers.select(column).distinct().select(F.from_json(column, FORECAST_DOCUMENT).alias("answer"))
+    steps = parsed.selectExpr("answer.symbol", "inline(answer.forecast) AS (ds, yhat, yhat_lower, yhat_upper)")
+    return steps.withColumn("ds", F.col("ds").cast(TIME))
+
+
+def save_answers(answers: DataFrame, forecasts: Table, now: datetime, column: str = "document") -> DataFrame:
+    """Run a statement that calls ``symbol_forecast`` once, and save the forecasts in its ``column``.
+
+    Returns a lasting copy of its rows, so reading them again neither refits nor saves.
+    """
+    told = materialize(answers, "answers")
+    upsert_with_ids(forecasts, as_forecast_rows(answered_steps(told, column)).withColumn("created_at", instant(now)))
+    return told
+
+
 def register_batch_forecast(outcomes: DataFrame, now: datetime) -> None:
     """Expose an all-symbol run as the views ``batch_forecasts`` and ``batch_report`` and as ``batch_forecast()``.
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickcast.functions.times import DAY
-from tickcast.plans import sql
+from tickcast.functions.times import DAY, literal_sql
+from tickcast.operators.constraints import admissible
+from tickcast.plans import setup, sql
+from tickcast.plans.compaction import compact
+from tickcast.plans.saving import save_model_output
 from tickcast.queries.defaults import NOW, new_store
 from tickcast.queries.listings import PRICE_TIMELINE_SQL
-from tickcast.queries.sql_parts import AT_NOW
+from tickcast.queries.sql_parts import AT_NOW, WINNING_WRITES
 from tickcast.sources.keyed import load
 from tickcast.sources.scratch import scratch_folder
 from tickcast.sources.snapshot import Snapshot
@@ -31,6 +35,57 @@ FROM (SELECT symbol, symbol_forecast(symbol) AS document FROM (SELECT DISTINCT s
 
 BATCH_REPORT_STATEMENT = "SELECT processed_symbols, failed_symbols, forecast_points, report FROM {batch_report}"
 
+SAVED_FORECASTS_STATEMENT = """
+SELECT symbol, forecast_time, id, predicted_price, lower_bound, upper_bound, created_at FROM IDENTIFIER(:forecasts)
+"""
+
+CONTROL_TOTALS_STATEMENT = """
+SELECT :stage AS stage, symbol, data_type, count(*) AS row_count, max(time) AS last_time,
+       try_sum(coalesce(actual_price, predicted_price)) AS value_sum
+FROM IDENTIFIER(:timeline)
+GROUP BY symbol, data_type
+"""
+
+
+def live_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals that one SQL text reads from a store's view after a load, an append, an upsert and compaction.
+
+    The last are read by a second session, which knows nothing but the view's name.
+    """
+    data, store = Snapshot(spark, data_dir), new_store(spark, "live-tables")
+    timeline, stages = store.create_timeline(), []
+
+    def take_totals(session: SparkSession) -> None:
+        totals = session.sql(CONTROL_TOTALS_STATEMENT, args={"stage": len(stages) + 1, "timeline": timeline})
+        path = store.path(f"control_totals/{len(stages) + 1}")
+        totals.write.parquet(path)
+        stages.append(spark.read.schema(totals.schema).parquet(path))
+
+    early = f"(ingest_ts < {literal_sql(NOW - DAY)}) IS TRUE"
+    load(store.forecasts, admissible(data.forecasts, "forecast_time", setup.FORECAST_VALUES))
+    load(store.ticks, admissible(data.ticks.where(early), "event_time", setup.TICK_VALUES))
+    take_totals(spark)
+    load(store.ticks, admissible(data.ticks.where(f"NOT ({early})"), "event_time", setup.TICK_VALUES))
+    take_totals(spark)
+    save_model_output(data.model_output, store.forecasts, store.refused_runs)
+    take_totals(spark)
+    compact(store.ticks)
+    compact(store.forecasts)
+    take_totals(spark.newSession())
+    return reduce(lambda earlier, later: earlier.unionByName(later), stages)
+
+
+LIVE_SQL_TABLES_SQL = f"""
+SELECT stage::INT AS stage, symbol, data_type, count(*) AS row_count, max(time) AS last_time, sum(price) AS value_sum
+FROM (SELECT unnest(range(IF(ingest_ts < {AT_NOW} - INTERVAL 1 DAY, 1, 2), 5)) AS stage, symbol,
+             'actual' AS data_type, event_time AS time, price
+      FROM coin_ticks
+      UNION ALL SELECT unnest([1, 2]), symbol, 'forecast', forecast_time, predicted_price FROM coin_forecasts
+      UNION ALL SELECT unnest([3, 4]), symbol, 'forecast', forecast_time, coalesce(w.predicted_price, f.predicted_price)
+      FROM coin_forecasts f FULL JOIN {WINNING_WRITES} w USING (symbol, forecast_time))
+WHERE length(symbol) <= 16 GROUP BY ALL
+"""
+
 
 def sql_saved_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a parameterised summary over the combined view, keep it as a view and a table, and return the table."""
@@ -57,6 +112,18 @@ def sql_forecast_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql.run_statement(spark, REQUESTED_FORECASTS_STATEMENT)
 
 
+def sql_forecast_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask SQL for the forecast of every requested symbol, save the answers, and return the table beside them."""
+    data, store = Snapshot(spark, data_dir), new_store(spark, "sql-save")
+    forecasts = load(store.forecasts, data.forecasts)
+    answers = sql.save_answers(sql_forecast_function(spark, data_dir), forecasts, NOW)
+    told = sql.answered_steps(answers).selectExpr("symbol", "ds AS forecast_time", "yhat AS answered_price")
+    stored = sql.run_statement(spark, SAVED_FORECASTS_STATEMENT, {"forecasts": forecasts.name})
+    return stored.join(told, ["symbol", "forecast_time"], "left").selectExpr(
+        "* EXCEPT (answered_price)", "answered_price IS NOT NULL AS saved", "answered_price"
+    )
+
+
 def sql_batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the all-symbol forecast from SQL text, which saves it once, and return its report."""
     data, store = Snapshot(spark, data_dir), new_store(spark, "sql-batch")

@@ -12,6 +12,10 @@ from tickcast.sources.store import Store
 # The instant at which the tables were exported.
 NOW = datetime(2024, 1, 29)
 
+# A replay of the exported feed sets its clock to the start, and then to each of the stops in turn.
+REPLAY_START = datetime(2024, 1, 28, 23)
+REPLAY_STOPS = (datetime(2024, 1, 29, 6), datetime(2024, 1, 29, 12, 30))
+
 LEADING_SYMBOL = "KORVAUSD"
 FEATURED_SYMBOLS = ("KORVAUSD", "TELMOUSD", "ULDRAUSD")
 

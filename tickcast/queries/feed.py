@@ -51,7 +51,7 @@ FROM (SELECT DISTINCT frame_id, CASE WHEN json_valid(payload) THEN payload END A
 
 def ticker_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed as typed rows with all 23 ticker fields, for any symbol."""
-    return flatten_tickers(Snapshot(spark, data_dir).frames)
+    return flatten_tickers(Snapshot(spark, data_dir).frames).drop("received_at")
 
 
 TICKER_FLATTEN_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickcast.functions.times import DAY
+from tickcast.functions.times import DAY, HOUR
 from tickcast.model import diagnostics, ensemble, validation, volume
 from tickcast.queries.defaults import NOW
 from tickcast.sources.snapshot import Snapshot
@@ -42,6 +42,12 @@ def backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.scorecard(validation.backtest(data.ticks, data.symbols, _CUTOFFS))
 
 
+def minute_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-ahead minute forecasts from each hour of the last day, with and without cycles, beside what happened."""
+    data = Snapshot(spark, data_dir)
+    return validation.minute_backtest(data.ticks, data.symbols, NOW - DAY, NOW - HOUR)
+
+
 def prior_scale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine combinations of the two prior scales per symbol, scored on the last day."""
     data = Snapshot(spark, data_dir)

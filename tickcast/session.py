@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lists a table's files for every query, so that rows appended by other sessions show without REFRESH TABLE.
+    "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
     # A job compiles more plans than the default cache of 100 holds, and repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression can cost more than running a small micro-batch.

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickcast.sources.files import unique_name
 
 
-def write_documents(documents: DataFrame, folder: str, keep_nulls: bool = True) -> str:
+def write_documents(documents: DataFrame, folder: str, keep_nulls: bool = True, split_by: str | None = None) -> str:
     """Write one document per row to a new subfolder of ``folder``, named by the time of writing, and return it."""
     path = f"{folder}/{unique_name()}"
-    documents.write.json(path, ignoreNullFields=not keep_nulls)
+    writer = documents.write.partitionBy(split_by) if split_by else documents.write
+    writer.json(path, ignoreNullFields=not keep_nulls)
     return path
 
 

@@ -29,9 +29,17 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are missing."""
-        self._file_system.mkdirs(self._resolve(""))
+    def url(self) -> str:
+        """The folder's absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._resolve("")).toString()
+
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, and its parents if they are missing."""
+        self._file_system.mkdirs(self._resolve(name))
+
+    def touch(self, name: str) -> None:
+        """Make an empty file unless the name is taken."""
+        self._file_system.createNewFile(self._resolve(name))
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of this name is there."""
@@ -43,25 +51,3 @@ class Folder:
             return []
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._resolve(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
-
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
-        stream = self._file_system.open(self._resolve(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_once(self, name: str, text: str) -> bool:
-        """Make a small text file appear whole. Returns false, changing nothing, if the name is taken."""
-        target = self._resolve(name)
-        draft = self._hadoop_path(target.getParent(), f"_{unique_name()}")
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._file_system.exists(target) and self._file_system.rename(draft, target):
-            return True
-        self._file_system.delete(draft, False)
-        return False

@@ -1,4 +1,4 @@
-"""Writes that respect a table's key. Each reads only the partitions its rows fall in and publishes once.
+"""Writes that respect a table's key. Each reads only where its rows fall, and repeating one changes nothing.
 
 The incoming rows must hold each key at most once.
 """
@@ -7,102 +7,80 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.operators.keys import with_fresh_ids
-from tickcast.operators.spans import daily_spans, in_spans
-from tickcast.sources.scratch import cached
-from tickcast.sources.tables import Marks, Table, Version
+from tickcast.operators.spans import Spans, time_spans
+from tickcast.sources.scratch import cached, materialize
+from tickcast.sources.tables import BATCH_ID, Table
 
 HIGHEST_ID = "highest_id"
 
 
 def load(table: Table, rows: DataFrame) -> Table:
-    """Bulk-load ``rows``, skipping keys that are already stored, so that loading twice changes nothing."""
+    """Bulk-load ``rows``, skipping keys that are already stored."""
     key = list(table.spec.key)
-    base = table.current()
-    if base.pieces:
-        rows = rows.join(table.read(base.pieces).select(*key), key, "left_anti")
-    added = table.stage(rows)
-    table.publish(base, added, marks={HIGHEST_ID: None} if added and HIGHEST_ID in base.marks else None)
+    if table.partitions():
+        rows = rows.join(table.read().select(*key), key, "left_anti")
+    if "id" in table.schema.names:
+        table.set_property(HIGHEST_ID, "")
+    table.append(rows)
     return table
 
 
-def insert_new(table: Table, rows: DataFrame) -> DataFrame:
-    """Append to a daily table the rows whose key it lacks, and return them. The first write wins."""
-    key, time = list(table.spec.key), table.spec.time
-    base = table.current()
+def _missing(table: Table, rows: DataFrame, spans: Spans) -> DataFrame:
+    if not table.partitions():
+        return rows
+    key = [name for name in table.schema.names if name in (*table.spec.key, BATCH_ID)]
+    # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling what is stored.
+    nearby = table.relation().where(table.near(spans)).select(*key)
+    return rows.join(nearby.join(rows.select(*key), key, "left_semi"), key, "left_anti")
+
+
+def insert_new(table: Table, rows: DataFrame) -> None:
+    """Append to a daily table the rows whose key it lacks. The first write wins."""
     with cached(rows):
-        spans = daily_spans(rows, time)
-        if not spans:
-            return table.read({})
-        fresh = rows
-        if touched := base.pieces_of(spans):
-            # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling whole days.
-            nearby = table.read(touched).where(in_spans(time, spans)).select(*key)
-            fresh = rows.join(nearby.join(rows.select(*key), key, "left_semi"), key, "left_anti")
-        added = table.stage(fresh)
-    table.publish(base, added)
-    return table.read(added)
-
-
-def merge(table: Table, rows: DataFrame, combine: Sequence[Column], marks: Marks | None = None) -> None:
-    """Fold ``rows`` into the table.
-
-    ``combine`` holds an aggregate for every column outside the key. It sees a key's stored row, its incoming row
-    or both, told apart by the boolean column ``incoming``.
-    """
-    base = table.current()
+        if spans := time_spans(rows, table.spec.time):
+            table.append(_missing(table, rows, spans))
+
+
+def insert_and_list(table: Table, rows: DataFrame) -> DataFrame:
+    """:func:`insert_new`, returning a lasting copy of the rows that were added."""
     with cached(rows):
-        _rewrite(table, base, rows, table.partitions_of(rows), combine, marks)
+        missing = _missing(table, rows, time_spans(rows, table.spec.time))
+        added = materialize(missing.select(*table.schema.names), "added")
+    table.append(added)
+    return added
 
 
-def upsert(table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
-    """Insert new keys and replace the rows of stored ones. The last write wins; a replay changes nothing."""
-    merge(table, rows, take_greatest(table, "incoming"), marks)
+def upsert(table: Table, rows: DataFrame) -> None:
+    """Insert new keys and replace the rows of stored ones, rewriting the partitions that they fall in."""
+    with cached(rows):
+        _rewrite(table, rows, rows.agg(F.collect_set(table.spec.partition())).first()[0], "incoming")
 
 
-def upsert_with_ids(table: Table, rows: DataFrame) -> None:
+def upsert_with_ids(table: Table, rows: DataFrame, order: str = "incoming") -> None:
     """:func:`upsert` for a table with a surrogate ``id``: stored keys keep theirs and new keys get unused ones.
 
-    Like a database sequence, every incoming row draws an id and those of stored keys go to waste.
+    Like a database sequence, every incoming row draws an id and those of stored keys go to waste. Of a stored and an
+    ``incoming`` row, the one with the greater ``order`` stays.
     """
-    base = table.current()
-    numbered = with_fresh_ids(rows, table.spec.key, above=_highest_id(table, base))
-    combine = [F.expr("min(id) AS id"), *take_greatest(table, "incoming", but=["id"])]
-    with cached(numbered):
-        partitions, highest = numbered.agg(F.collect_set(table.spec.partition()), F.max("id")).first()
-        _rewrite(table, base, numbered, partitions, combine, {HIGHEST_ID: highest})
-
-
-def take_greatest(table: Table, order: str, but: Sequence[str] = ()) -> list[Column]:
-    """Aggregates for :func:`merge` that keep the row with the greater ``order``, nulls in it included."""
-    names = [name for name in table.schema.names if name not in (*table.spec.key, *but)]
-    return [F.expr(f"max_by({name}, {order}) AS {name}") for name in names]
-
-
-def _highest_id(table: Table, base: Version) -> int:
-    """Only the first upsert after a bulk load has to read the ids; later ones find a mark."""
-    highest = base.marks.get(HIGHEST_ID)
-    if highest is None and base.pieces:
-        highest = table.read(base.pieces).agg(F.max("id")).first()[0]
-    return highest or 0
-
-
-def _rewrite(
-    table: Table,
-    base: Version,
-    rows: DataFrame,
-    partitions: Sequence[str],
-    combine: Sequence[Column],
-    marks: Marks | None,
-) -> None:
+    # Only the first upsert after a bulk load has to read the ids.
+    highest = table.get_property(HIGHEST_ID) or table.read().agg(F.max("id")).first()[0] or 0
+    with cached(with_fresh_ids(rows, table.spec.key, above=int(highest))) as numbered:
+        partitions, drawn = numbered.agg(F.collect_set(table.spec.partition()), F.max("id")).first()
+        table.set_property(HIGHEST_ID, highest if drawn is None else drawn)
+        _rewrite(table, numbered, partitions, order, id="min(id)")
+
+
+def _rewrite(table: Table, rows: DataFrame, partitions: Sequence[str], order: str, **aggregates: str) -> None:
     if not partitions:
         return
-    touched = base.pieces_of(partitions)
-    if touched:
-        stored = table.read(touched).selectExpr("*", "false AS incoming")
+    if touched := set(partitions).intersection(table.partitions()):
+        stored = table.read(table.among(touched)).selectExpr("*", "false AS incoming")
         both = stored.unionByName(rows.selectExpr(*table.schema.names, "true AS incoming"))
-        rows = both.groupBy(*table.spec.key).agg(*combine)
-    table.publish(base, table.stage(rows), touched, marks)
+        values = [name for name in table.schema.names if name not in table.spec.key]
+        winners = (F.expr(aggregates.get(name, f"max_by({name}, {order})")).alias(name) for name in values)
+        rows = both.groupBy(*table.spec.key).agg(*winners)
+    table.adopt(table.stage(rows))

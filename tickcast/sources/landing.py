@@ -1,14 +1,17 @@
 """The landing folder, where a collector drops the frames it receives from the exchange.
 
 Each line of a file is one JSON object with ``frame_id``, ``received_at`` and the untouched ``payload`` as a string,
-so payloads with line breaks, or that are not JSON at all, survive the trip.
+so payloads with line breaks, or that are not JSON at all, survive the trip. Any other line that is not blank is read
+as a row without id and time whose payload is the line itself, so that ingest can quarantine it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickcast import schemas
+from tickcast.operators.columns import with_costly_columns
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -20,14 +23,24 @@ def land_frames(frames: DataFrame, folder: str) -> None:
     )
 
 
+def _as_frames(lines: DataFrame) -> DataFrame:
+    frame = F.from_json("value", f"{schemas.FRAMES}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
+    sound = "frame.corrupt IS NULL AND frame.frame_id IS NOT NULL AND frame.received_at IS NOT NULL"
+    return with_costly_columns(lines.where("trim(value) != ''"), frame.alias("frame")).selectExpr(
+        f"IF({sound}, frame.frame_id, NULL) AS frame_id",
+        f"IF({sound}, frame.received_at, NULL) AS received_at",
+        f"IF({sound}, frame.payload, value) AS payload",
+    )
+
+
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that has landed so far."""
-    return spark.read.schema(schemas.FRAMES).json(folder)
+    return _as_frames(spark.read.text(folder))
 
 
 def stream_frames(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The landed frames as a stream, oldest file first. ``max_files_per_batch`` spreads a backlog over batches."""
-    reader = spark.readStream.schema(schemas.FRAMES)
+    reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.json(folder)
+    return _as_frames(reader.text(folder))

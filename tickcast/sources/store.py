@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from tickcast import schemas
-from tickcast.schemas import PRICE, TIME
-from tickcast.sources.tables import Table, TableSpec
+from tickcast.schemas import TIME
+from tickcast.sources.files import Folder
+from tickcast.sources.tables import Table, TableSpec, quoted
+
+TICKS_TABLE = "coin_ticks"
+FORECASTS_TABLE = "coin_forecasts"
+TIMELINE_VIEW = "coin_data_with_forecasts"
+
+_TIMELINE = """
+SELECT symbol, event_time AS time, price AS actual_price, NULL AS predicted_price, NULL AS lower_bound,
+       NULL AS upper_bound, 'actual' AS data_type, ingest_ts AS timestamp, day
+FROM {ticks}
+UNION ALL
+SELECT symbol, forecast_time, NULL, predicted_price, lower_bound, upper_bound, 'forecast', created_at, day
+FROM {forecasts}
+"""
 
 TICKS = TableSpec.daily(schemas.TICKS, ("symbol", "event_time"), "event_time")
 
 FORECASTS = TableSpec.daily(schemas.FORECASTS, ("symbol", "forecast_time"), "forecast_time")
 
-HOURLY_TOTALS = TableSpec.daily(
-    f"symbol string, ds {TIME}, tick_count bigint, exact_sum {PRICE}, rough_sum double", ("symbol", "ds"), "ds"
+QUARANTINE = TableSpec(
+    f"{schemas.TICKS}, violation string",
+    ("symbol", "event_time"),
+    partition_name="load_name",
+    partition_sql="load_name",
 )
 
 REJECTS = TableSpec.daily(
@@ -45,7 +63,7 @@ VIOLATIONS = TableSpec(
 )
 
 CHARTS = TableSpec(
-    f"chart string, symbol string, metric string, bucket {TIME}, value double",
+    f"chart string, symbol string, metric string, bucket {TIME}, value double, as_of {TIME}",
     ("chart", "symbol", "metric", "bucket"),
     partition_name="dataset",
     partition_sql="chart",
@@ -53,11 +71,19 @@ CHARTS = TableSpec(
 
 
 class Store:
-    """A folder with one subfolder per table. A table is created when it is first used."""
+    """A folder with one subfolder per table, and the catalog ``database`` that names those tables.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    A table is created when it is first used. By default the database is named after a hash of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        url = Folder(spark, self.location).url()
+        self.database = database or f"tickcast_{hashlib.sha256(url.encode()).hexdigest()[:12]}"
+        if not self.database.isidentifier():
+            raise ValueError(f"{self.database!r} cannot name a database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(url)}")
 
     def path(self, name: str) -> str:
         """Where the table or document folder called ``name`` lives."""
@@ -69,26 +95,33 @@ class Store:
 
     def table(self, name: str, spec: TableSpec) -> Table:
         """The table called ``name``, created if it is missing."""
-        return Table(self.spark, self.path(name), spec).create()
+        return Table(self.spark, f"{self.database}.{name}", self.path(name), spec).create()
+
+    def create_timeline(self) -> str:
+        """Create the tick and forecast tables and the view that stacks them, if missing. Returns the view's name."""
+        name = f"{self.database}.{TIMELINE_VIEW}"
+        stacked = _TIMELINE.format(ticks=self.ticks.name, forecasts=self.forecasts.name)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {stacked}")
+        return name
 
     @cached_property
     def ticks(self) -> Table:
         """Price snapshots. The first write of a symbol and event time wins."""
-        return self.table("coin_ticks", TICKS)
+        return self.table(TICKS_TABLE, TICKS)
 
     @cached_property
     def forecasts(self) -> Table:
         """Predictions. The last write of a symbol and target time wins, whether it is hourly or by minute."""
-        return self.table("coin_forecasts", FORECASTS)
+        return self.table(FORECASTS_TABLE, FORECASTS)
 
     @cached_property
-    def totals(self) -> Table:
-        """The ticks summed per symbol and hour, as far as the last scheduled run got."""
-        return self.table("tick_totals", HOURLY_TOTALS)
+    def quarantine(self) -> Table:
+        """Typed ticks that a load refused, with their violation."""
+        return self.table("quarantined_ticks", QUARANTINE)
 
     @cached_property
     def rejects(self) -> Table:
-        """Tickers of tracked symbols that could not be stored, with their content."""
+        """Tickers of tracked symbols that could not be stored, and unreadable landed lines, with their content."""
         return self.table("rejected_tickers", REJECTS)
 
     @cached_property

@@ -1,42 +1,42 @@
-"""Partitioned Parquet tables whose writes appear all at once.
+"""Partitioned Parquet tables in Spark's catalog, which any session or SQL client can read by name.
 
-Overwriting Parquet in place loses rows if the job dies halfway and breaks whoever is reading. Here Spark writes
-each change to a new folder, and a small numbered file then says which folders are current::
-
-    <table>/data/<write>/day=2024-01-28/part-....parquet
-    <table>/versions/0000000007.json
-
-Nothing that was published is ever changed or deleted; :meth:`Table.superseded` lists what a retention policy may
-clear away. The version files must all be kept.
+Rows are added by plain inserts. To change stored rows, their partitions are written to a new folder and the catalog
+is pointed at it with ``ALTER TABLE ... SET LOCATION``. A failed rewrite thus loses nothing, readers are not disturbed,
+and no file is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from typing import Any
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickcast.functions.times import DAY, day_text, in_range
+from tickcast.functions.times import DAY, epoch_seconds_sql, literal_sql
+from tickcast.operators.spans import Spans, in_spans
 from tickcast.sources.files import Folder, time_stamp, unique_name
 
-Pieces = Mapping[str, list[str]]
-"""For each partition, the writes that hold its rows."""
+BATCH_ID = "batch_id"
 
-Marks = Mapping[str, Any]
-"""Progress notes in JSON that are published together with the rows, such as the last batch a stream applied."""
+# Spark cannot skip Parquet row groups by a zoneless timestamp, so daily tables also hold the time as a number.
+EPOCH_MINUTE = "epoch_minute"
+_DAY_SQL = "CAST({} AS DATE)"
+_MINUTE_SQL = epoch_seconds_sql("{}") + " DIV 60"
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+_REWRITES = "_rewrites"
+_ADOPTED = "_ADOPTED"
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. Nothing was published, so the write can be repeated."""
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
@@ -51,136 +51,154 @@ class TableSpec:
     partition_name: str = "part"
     partition_sql: str = "'all'"
     time: str | None = None
+    latest_by: str | None = None
+    aggregates: Mapping[str, str] | None = None
 
     @classmethod
     def daily(cls, schema: str, key: tuple[str, ...], time: str) -> TableSpec:
         """A table partitioned by the UTC day of ``time``."""
-        return cls(schema, key, "day", f"CAST({time} AS DATE)", time)
+        return cls(schema, key, "day", _DAY_SQL.format(time), time)
+
+    def folded(self, latest_by: str = BATCH_ID, **aggregates: str) -> TableSpec:
+        """This table as a view over changes, which a stream appends with their ``batch_id`` and never has to rewrite.
+
+        The view folds the changes of a key by the SQL ``aggregates``, and takes other columns from the latest.
+        """
+        return replace(self, schema=f"{self.schema}, {BATCH_ID} bigint", latest_by=latest_by, aggregates=aggregates)
 
     def partition(self) -> Column:
         """A row's partition, as it is spelt in folder names."""
         return F.expr(f"CAST({self.partition_sql} AS STRING)")
 
+    def layout(self) -> dict[str, str]:
+        """The SQL for the columns that only serve storage. The partition comes last."""
+        minute = {EPOCH_MINUTE: _MINUTE_SQL.format(self.time)} if self.time else {}
+        return {**minute, self.partition_name: self.partition_sql}
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 is a table that does not exist yet."""
-
-    number: int = 0
-    pieces: Pieces = field(default_factory=dict)
-    marks: Marks = field(default_factory=dict)
-
-    def pieces_of(self, partitions: Iterable[str]) -> Pieces:
-        """The pieces of those of ``partitions`` that hold rows."""
-        return {partition: self.pieces[partition] for partition in partitions if partition in self.pieces}
-
-    def pieces_between(self, start: datetime, end: datetime = datetime.max) -> Pieces:
-        """The pieces of a daily table from the day of ``start`` to that of ``end``."""
-        return self.pieces_of(day for day in self.pieces if day_text(start) <= day <= day_text(end))
-
-
-def without(pieces: Pieces, others: Pieces) -> dict[str, list[str]]:
-    """Those of ``pieces`` that are not among ``others``."""
-    left = {key: [write for write in writes if write not in others.get(key, ())] for key, writes in pieces.items()}
-    return {partition: writes for partition, writes in left.items() if writes}
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    def time_columns(self) -> dict[str, str]:
+        """The columns of a daily table that a condition on time should be put on, and how each follows from it."""
+        return {self.partition_name: _DAY_SQL, EPOCH_MINUTE: _MINUTE_SQL, self.time: "{}"}
 
 
 class Table:
-    """The table at ``path``."""
+    """The relation that the catalog knows as ``name``, with its files under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec) -> None:
         self.spark = spark
+        self.name = name
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
+        self._stored = f"{name}_changes" if spec.latest_by else name
         self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.path = self._folder.url()
 
     def create(self) -> Table:
-        """Create the table, empty, unless it exists."""
-        if not self._folder.exists(_version_file(1)):
-            self._write_version(Version(1))
+        """Create the table unless it exists. Files that a session with another catalog left there are taken up."""
+        spec = self.spec
+        if self.spark.catalog.tableExists(self.name):
+            return self
+        layout = f"{EPOCH_MINUTE} bigint, day date" if spec.time else f"{spec.partition_name} string"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._stored} ({spec.schema}, {layout}) USING parquet "
+            f"PARTITIONED BY ({spec.partition_name}) OPTIONS (maxRecordsPerFile {MAX_ROWS_PER_FILE}) "
+            f"LOCATION {quoted(self.path)}"
+        )
+        self._locate({partition: folders[-1] for partition, folders in self._folders().items()})
+        if spec.latest_by:
+            folds = {name: f"max_by({name}, {spec.latest_by})" for name in self.schema.names}
+            folds |= {**spec.aggregates, **{name: name for name in (*spec.key, *spec.layout())}}
+            selected = ", ".join(f"{sql} AS {name}" for name, sql in folds.items())
+            folded = f"SELECT {selected} FROM {self._stored} GROUP BY ALL"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {folded}")
         return self
 
-    def current(self) -> Version:
-        """The newest version. Numbers have no gaps, so it is found by bisection without listing them."""
-        limit = 1
-        while self._folder.exists(_version_file(limit)):
-            limit *= 2
-        number = bisect_left(range(1, limit), True, key=lambda n: not self._folder.exists(_version_file(n)))
-        if not number:
-            return Version()
-        content = json.loads(self._folder.read_text(_version_file(number)))
-        return Version(number, content["pieces"], content["marks"])
-
-    def read(self, pieces: Pieces | None = None) -> DataFrame:
-        """The rows of ``pieces``, by default the whole table as it is now. Later writes do not disturb the result."""
-        pieces = self.current().pieces if pieces is None else pieces
-        if not pieces:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*self._paths(pieces))
+    def relation(self) -> DataFrame:
+        """The table as SQL sees it."""
+        return self.spark.table(self.name)
+
+    def read(self, condition: Column | str = "true") -> DataFrame:
+        """The rows that meet ``condition``, without the columns that only serve storage."""
+        return self.relation().where(condition).drop(*self.spec.layout(), BATCH_ID)
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows of a daily table from ``start`` onwards. Earlier days are not even listed."""
-        return self.read(self.current().pieces_between(start)).where(in_range(self.spec.time, start))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in: at most one per calendar day."""
-        return [row[0] for row in rows.select(self.spec.partition()).distinct().collect()]
-
-    def stage(self, rows: DataFrame) -> Pieces:
-        """Write the table's columns of ``rows`` where no reader looks yet.
-
-        Tasks get equal ranges of partition and key. That splits busy days and symbols, leaves few files, and lets
-        reads by symbol skip most of them. Finding the ranges evaluates the last stage of ``rows`` once more.
-        """
-        write, partition = unique_name(), self.spec.partition_name
-        typed = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
-        ordered = (
-            rows.selectExpr(*typed, f"{self.spec.partition_sql} AS {partition}")
-            .repartitionByRange(partition, *self.spec.key)
-            .sortWithinPartitions(partition, *self.spec.key)
-        )
-        writer = ordered.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(partition)
-        writer.parquet(f"{self.path}/data/{write}")
-        return self._pieces_in(write)
-
-    def publish(self, base: Version, added: Pieces, dropped: Pieces | None = None, marks: Marks | None = None) -> None:
-        """Make the next version: ``base`` without ``dropped``, plus ``added``. Fails if ``base`` is out of date."""
-        if not (added or dropped or marks):
-            return
-        pieces = without(base.pieces, dropped or {})
-        for partition, writes in added.items():
-            pieces.setdefault(partition, []).extend(writes)
-        if not self._write_version(Version(base.number + 1, pieces, {**base.marks, **(marks or {})})):
-            raise ConcurrentWriteError(f"{self.path} changed after version {base.number} was read")
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` without looking at the stored keys."""
-        added = self.stage(rows)
-        self.publish(self.current(), added, marks=marks)
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        tests = (f"{name} >= {sql.format(literal_sql(start))}" for name, sql in self.spec.time_columns().items())
+        return self.read(" AND ".join(tests))
+
+    def near(self, spans: Spans, margin: timedelta = timedelta(0)) -> Column:
+        """A condition on a daily table that skips the days and row groups further than ``margin`` from ``spans``."""
+        return reduce(and_, (in_spans(name, spans, margin, sql) for name, sql in self.spec.time_columns().items()))
+
+    def among(self, partitions: Iterable[str]) -> Column:
+        """A condition that keeps the given partitions."""
+        return F.col(self.spec.partition_name).cast("string").isin(list(partitions))
+
+    def partitions(self) -> list[str]:
+        """The partitions that the catalog lists."""
+        return [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self._stored}").collect()]
+
+    def get_property(self, name: str) -> str | None:
+        """A table property, if the catalog has it."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stored}").collect()).get(name)
+
+    def set_property(self, name: str, value: object) -> None:
+        """Set a table property."""
+        self.spark.sql(f"ALTER TABLE {self._stored} SET TBLPROPERTIES ({quoted(name)} = {quoted(str(value))})")
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert the table's columns of ``rows`` without looking at the stored keys."""
+        try:
+            self._laid_out(rows).write.insertInto(self._stored)
+        finally:
+            # A micro-batch belongs to a session of its own, and Spark refreshes only the session that wrote.
+            self.spark.catalog.refreshTable(self._stored)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write the table's columns of ``rows`` to a new folder that no reader looks at yet, and return it."""
+        folder = f"{self.path}/{_REWRITES}/{unique_name()}"
+        writer = self._laid_out(rows).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.partitionBy(self.spec.partition_name).parquet(folder)
+        return folder
+
+    def adopt(self, staged: str, emptied: Iterable[str] = ()) -> None:
+        """Replace the partitions that the ``staged`` folder holds, one by one. Other ``emptied`` ones lose their rows."""
+        folder = Folder(self.spark, staged)
+        for partition in emptied:
+            folder.create(f"{self.spec.partition_name}={partition}")
+        self._locate({entry.partition("=")[2]: f"{staged}/{entry}" for entry in folder.names()})
+        folder.touch(_ADOPTED)
+
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        base = self.current()
-        self.publish(base, self.stage(rows), base.pieces, marks)
+        self.adopt(self.stage(rows), emptied=self.partitions())
 
     def superseded(self, min_age: timedelta = DAY) -> list[str]:
-        """Folders older than ``min_age`` that the current version does not use. Younger ones may yet be published."""
-        old_writes = [write for write in self._folder.names("data") if write < time_stamp(min_age)]
-        found = [path for write in old_writes for path in self._paths(self._pieces_in(write))]
-        return sorted(set(found) - set(self._paths(self.current().pieces)))
+        """The folders that were replaced at least ``min_age`` ago, for a retention policy to clear away."""
+        return sorted(old for folders in self._folders(time_stamp(min_age)).values() for old in folders[:-1])
 
-    def _pieces_in(self, write: str) -> Pieces:
-        return {entry.partition("=")[2]: [write] for entry in self._folder.names(f"data/{write}")}
-
-    def _paths(self, pieces: Pieces) -> list[str]:
-        name = self.spec.partition_name
-        return [f"{self.path}/data/{write}/{name}={value}" for value, writes in pieces.items() for write in writes]
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition, sorted by hour and key so that filters on either skip most of them."""
+        spec = self.spec
+        typed = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
+        return (
+            rows.selectExpr(*typed, *(f"{sql} AS {name}" for name, sql in spec.layout().items()))
+            .hint("rebalance", spec.partition_name)
+            .sortWithinPartitions(spec.partition_name, *([F.hour(spec.time)] if spec.time else []), *spec.key)
+        )
 
-    def _write_version(self, version: Version) -> bool:
-        content = {"schema": self.spec.schema, "pieces": version.pieces, "marks": version.marks}
-        return self._folder.write_once(_version_file(version.number), json.dumps(content))
+    def _locate(self, folders: Mapping[str, str]) -> None:
+        known = set(self.partitions()) if folders else set()
+        clauses = {value: f"PARTITION ({self.spec.partition_name} = {quoted(value)})" for value in folders}
+        if added := [f"{clauses[value]} LOCATION {quoted(folders[value])}" for value in folders.keys() - known]:
+            self.spark.sql(f"ALTER TABLE {self._stored} ADD {' '.join(added)}")
+        for value in sorted(folders.keys() & known):
+            self.spark.sql(f"ALTER TABLE {self._stored} {clauses[value]} SET LOCATION {quoted(folders[value])}")
+
+    def _folders(self, before: str = "~") -> dict[str, list[str]]:
+        """The folders that each partition has had, oldest first, up to the time stamp ``before``."""
+        rewrites = [f"{_REWRITES}/{name}/" for name in self._folder.names(_REWRITES) if name < before]
+        found = {}
+        for parent in ["", *(rewrite for rewrite in rewrites if self._folder.exists(rewrite + _ADOPTED))]:
+            for entry in self._folder.names(parent):
+                found.setdefault(entry.partition("=")[2], []).append(f"{self.path}/{parent}{entry}")
+        return found

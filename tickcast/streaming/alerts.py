@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickcast.functions.times import HOUR, MICROSECOND, bucket_start, in_range, literal_sql, shifted
+from tickcast.functions.times import HOUR, bucket_start, literal_sql, shifted
+from tickcast.operators.spans import in_spans, time_spans
 from tickcast.schemas import PRICE, TIME
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
+from tickcast.streaming.batches import FLUSH_INTERVAL, exactly_once, start_batches
 
 ALERTS = TableSpec.daily(
     f"symbol string, event_time {TIME}, price {PRICE}, forecast_time {TIME}, direction string, crossed_bound {PRICE}",
@@ -60,13 +61,11 @@ def start_price_alerts(
     checkpoint: str,
     interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
-    """Append each alert exactly once. Every batch looks up the forecasts for its own span of time."""
+    """Append each alert exactly once. Every batch looks up the forecasts for its own spans of time."""
+    append = exactly_once(alerts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.selectExpr("min(event_time)", "max(event_time)").first()
-        if first and (mark := claim_batch(alerts, batch_id)):
-            forecasts = read_forecasts().where(in_range("forecast_time", first - VALIDITY, last + MICROSECOND))
-            alerts.append(price_alerts(batch, forecasts), mark)
-            tidy(alerts)
+        nearby = read_forecasts().where(in_spans("forecast_time", time_spans(batch, "event_time"), VALIDITY))
+        append(price_alerts(batch, nearby), batch_id)
 
     return start_batches(ticks.select("symbol", "event_time", "price"), handle, checkpoint, interval)

@@ -1,6 +1,6 @@
 """Deduplicate the feed in bounded state, for consumers that can do without very late ticks.
 
-Unlike ingest, this never reads the table it writes, so the cost of a batch does not depend on what is stored.
+Unlike ingest, this reads the tables it writes only to check the first batch after a restart.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tickcast.operators import feed
 from tickcast.schemas import PRICE, TIME
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
+from tickcast.streaming.batches import FLUSH_INTERVAL, exactly_once, start_batches
 
 TIMELY_TICKS = TableSpec.daily(
     f"symbol string, event_time {TIME}, price {PRICE}, frame_id bigint", feed.TICK_KEY, "event_time"
@@ -60,18 +60,15 @@ def start_bounded_dedup(
     tolerance: timedelta = TOLERANCE,
 ) -> StreamingQuery:
     """Append each tick within ``tolerance`` of its arrival once, and count the other tickers per frame."""
+    append_ticks, append_counts = exactly_once(ticks), exactly_once(dropped)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # The state advances only if the whole batch is computed, even when both tables already hold it.
-            if not batch.count():
-                return
-            if mark := claim_batch(ticks, batch_id):
-                ticks.append(batch.where("timely"), mark)
-            if mark := claim_batch(dropped, batch_id):
+            if batch.count():
                 strays = batch.where("NOT timely").groupBy("frame_id", "received_at")
-                dropped.append(strays.agg(F.expr("count(*) AS tickers")), mark)
-        tidy(ticks, dropped)
+                append_ticks(batch.where("timely"), batch_id)
+                append_counts(strays.agg(F.expr("count(*) AS tickers")), batch_id)
 
     tickers = feed.valid_tickers(feed.check_tickers(frames, symbols))
     return start_batches(_first_sightings(tickers, tolerance), handle, checkpoint, interval, "update")

@@ -4,38 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickcast.functions.prices import merged_totals
+from tickcast.functions.prices import MERGED_TOTALS
 from tickcast.functions.times import HOUR, floor_time, in_range
 from tickcast.model.features import gather
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.model.tasks import day_ahead_tasks, run_tasks
 from tickcast.operators.resample import hourly_totals, to_series
-from tickcast.operators.symbols import keep_symbols
+from tickcast.operators.symbols import keep_symbols, pick_symbols
 from tickcast.plans.saving import save_model_output
 from tickcast.rules import HOURLY_LOOKBACK, PREFERRED_HOURLY_POINTS
 from tickcast.schemas import PRICE, TIME
-from tickcast.sources.keyed import merge, take_greatest, upsert
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches
+from tickcast.streaming.batches import FLUSH_INTERVAL, exactly_once, record_changes, start_batches
 
 ORDERED_FORECASTS = TableSpec.daily(
     f"symbol string, forecast_time {TIME}, write_id bigint, predicted_price {PRICE}, lower_bound {PRICE}, "
     f"upper_bound {PRICE}, created_at {TIME}",
     ("symbol", "forecast_time"),
     "forecast_time",
-)
+).folded(latest_by="write_id")
+
+HOURLY_TOTALS = TableSpec.daily(
+    f"symbol string, ds {TIME}, tick_count bigint, exact_sum {PRICE}, rough_sum double", ("symbol", "ds"), "ds"
+).folded(**MERGED_TOTALS)
 
 CURRENT_FORECASTS = TableSpec(
     "symbol string, training_points bigint, error string, "
     f"forecast array<struct<ds:{TIME},yhat:double,yhat_lower:double,yhat_upper:double>>",
     ("symbol",),
-)
+).folded()
 
 
 def start_saving_runs(
@@ -46,11 +50,8 @@ def start_saving_runs(
     The table keeps every row's ``write_id``, so a late or replayed run never overwrites a newer one.
     """
 
-    def keep_newest(table: Table, rows: DataFrame) -> None:
-        merge(table, rows, take_greatest(table, "write_id"))
-
-    def handle(batch: DataFrame, _: int) -> None:
-        save_model_output(batch, forecasts, refusals, keep_newest)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save_model_output(batch, forecasts, refusals, partial(record_changes, batch_id=batch_id))
 
     return start_batches(output, handle, checkpoint, interval)
 
@@ -70,15 +71,15 @@ def start_refitting(
     ``totals`` holds exact sums per symbol and hour, so a refit reads no ticks and does not depend on how they
     were batched. ``current`` holds each symbol's whole forecast in one row.
     """
+    add_totals = exactly_once(totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         start = clock() - HOURLY_LOOKBACK
         with cached(keep_symbols(hourly_totals(batch.where(in_range("event_time", start))), symbols)) as arrived:
-            if mark := claim_batch(totals, batch_id):
-                merge(totals, arrived, merged_totals(), mark)
-            changed = keep_symbols(totals.read_since(floor_time(start, HOUR)), arrived.select("symbol").distinct())
+            add_totals(arrived, batch_id)
+            changed = pick_symbols(totals.read_since(floor_time(start, HOUR)), arrived.select("symbol").distinct())
             long_enough = gather(to_series(changed)).where(F.size("points") >= PREFERRED_HOURLY_POINTS)
-            upsert(current, run_tasks(day_ahead_tasks(long_enough), settings))
+            record_changes(current, run_tasks(day_ahead_tasks(long_enough), settings), batch_id)
 
     return start_batches(ticks.select("symbol", "event_time", "price"), handle, checkpoint, interval)
 

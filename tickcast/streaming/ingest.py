@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickcast.plans.ingest import ingest_frames
+from tickcast.sources.keyed import insert_new
 from tickcast.sources.tables import Table
-from tickcast.streaming.batches import FLUSH_INTERVAL, WRITE_ATTEMPTS, BatchHandler, start_batches, tidy, with_retries
+from tickcast.streaming.batches import FLUSH_INTERVAL, WRITE_ATTEMPTS, start_batches, with_retries
 
 
 def start_ingest(
@@ -20,7 +21,6 @@ def start_ingest(
     checkpoint: str,
     interval: timedelta | None = FLUSH_INTERVAL,
     attempts: int = WRITE_ATTEMPTS,
-    after_batch: BatchHandler | None = None,
 ) -> StreamingQuery:
     """Append the new ticks of each batch of ``frames`` and record the unusable tickers.
 
@@ -29,10 +29,7 @@ def start_ingest(
     """
     ticks.create()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_frames(batch, symbols, ticks, rejects)
-        tidy(ticks, rejects)
-        if after_batch:
-            after_batch(batch, batch_id)
+    def handle(batch: DataFrame, _: int) -> None:
+        ingest_frames(batch, symbols, ticks, rejects, insert_new)
 
     return start_batches(frames, with_retries(handle, attempts), checkpoint, interval)

@@ -1,7 +1,7 @@
 """Summaries that are kept current as ticks arrive, however late.
 
-Summaries per time bucket can never be closed without dropping late ticks, so their own table serves as the state
-and a batch reads only the days it touches. The snapshot has one row per symbol and uses Spark's state store.
+Summaries per time bucket can never be closed without dropping late ticks, so they hold no state: a batch appends
+what it changes and readers see the changes folded. The snapshot has one row per symbol and uses Spark's state store.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,53 +19,51 @@ from tickcast.functions.prices import mean_of_totals, price_totals
 from tickcast.functions.times import MINUTE, bucket_start
 from tickcast.operators import feed
 from tickcast.operators.resample import hourly_stats
+from tickcast.operators.spans import time_spans
 from tickcast.schemas import PERCENT, PRICE, TIME
-from tickcast.sources.keyed import insert_new, merge, upsert
+from tickcast.sources.keyed import insert_new
 from tickcast.sources.scratch import cached
 from tickcast.sources.tables import Table, TableSpec
-from tickcast.streaming.batches import FLUSH_INTERVAL, claim_batch, start_batches, tidy
+from tickcast.streaming.batches import FLUSH_INTERVAL, exactly_once, record_changes, start_batches
+
+# The squared deviations of an hour's parts add up, plus a term for how far each part's mean lies from the whole's.
+_POOLED_MEAN = "sum(avg_price * tick_count) / sum(tick_count)"
+_POOLED_SQUARES = f"""IF(min(min_price) = max(max_price), 0, aggregate(
+    collect_list(struct(tick_count, avg_price)), sum(coalesce(pow(price_volatility, 2) * (tick_count - 1), 0)),
+    (total, part) -> total + part.tick_count * pow(part.avg_price - {_POOLED_MEAN}, 2)))"""
 
 HOURLY_STATS = TableSpec.daily(
     f"symbol string, hour {TIME}, tick_count bigint, min_price {PRICE}, max_price {PRICE}, avg_price double, "
     "price_volatility double",
     ("symbol", "hour"),
     "hour",
+).folded(
+    tick_count="sum(tick_count)",
+    min_price="min(min_price)",
+    max_price="max(max_price)",
+    avg_price=_POOLED_MEAN,
+    price_volatility=f"sqrt(try_divide({_POOLED_SQUARES}, sum(tick_count) - 1))",
 )
 
-MINUTE_SERIES = TableSpec.daily(f"symbol string, ds {TIME}, tick_count bigint, y double", ("symbol", "ds"), "ds")
+MINUTE_SERIES = TableSpec.daily(
+    f"symbol string, ds {TIME}, tick_count bigint, y double", ("symbol", "ds"), "ds"
+).folded(latest_by="tick_count")
 
 MARKET_SNAPSHOT = TableSpec(
     f"symbol string, ticks_seen bigint, event_time {TIME}, current_price {PRICE}, current_change_percent {PERCENT}, "
     f"next_forecast {PRICE}, forecast_sentiment string",
     ("symbol",),
-)
-
-
-def _pooled_stats() -> list[Column]:
-    """Aggregates that pool an hour's stored statistics with those of its new ticks.
-
-    The squared deviations of the two parts add up, plus a term for the distance between their means.
-    """
-    within = "sum(coalesce(pow(price_volatility, 2) * (tick_count - 1), 0))"
-    between = "pow(max(avg_price) - min(avg_price), 2) * max(tick_count) * min(tick_count) / sum(tick_count)"
-    squares = f"IF(min(min_price) = max(max_price), 0, {within} + {between})"
-    return [
-        F.expr("sum(tick_count) AS tick_count"),
-        F.expr("min(min_price) AS min_price"),
-        F.expr("max(max_price) AS max_price"),
-        F.expr("sum(avg_price * tick_count) / sum(tick_count) AS avg_price"),
-        F.expr(f"sqrt(try_divide({squares}, sum(tick_count) - 1)) AS price_volatility"),
-    ]
+).folded()
 
 
 def start_hourly_stats(
     ticks: DataFrame, stats: Table, checkpoint: str, interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Keep price statistics per symbol and hour, correcting hours that get late ticks."""
+    append = exactly_once(stats)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if mark := claim_batch(stats, batch_id):
-            merge(stats, hourly_stats(batch), _pooled_stats(), mark)
+        append(hourly_stats(batch), batch_id)
 
     return start_batches(ticks.select("symbol", "event_time", "price"), handle, checkpoint, interval)
 
@@ -86,13 +84,13 @@ def start_minute_series(
     def by_minute(rows: DataFrame) -> DataFrame:
         return rows.select("symbol", "price", bucket_start("event_time", MINUTE).alias("ds"))
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(feed.first_ticks(feed.check_tickers(batch, symbols))) as arrived:
             insert_new(ticks, arrived)
-            same_days = ticks.read(ticks.current().pieces_of(ticks.partitions_of(arrived)))
-            touched = by_minute(same_days).join(by_minute(arrived), ["symbol", "ds"], "left_semi")
-            upsert(series, touched.groupBy("symbol", "ds").agg(*price_totals()).withColumn("y", mean_of_totals()))
-        tidy(ticks)
+            nearby = ticks.read(ticks.near(time_spans(arrived, "event_time"), MINUTE))
+            touched = by_minute(nearby).join(by_minute(arrived), ["symbol", "ds"], "left_semi")
+            means = touched.groupBy("symbol", "ds").agg(*price_totals()).withColumn("y", mean_of_totals())
+            record_changes(series, means, batch_id)
 
     return start_batches(frames, handle, checkpoint, interval)
 
@@ -113,9 +111,10 @@ def start_market_snapshot(
         F.expr("max_by(price_change_percent, event_time) AS current_change_percent"),
     )
 
-    def handle(changed: DataFrame, _: int) -> None:
+    def handle(changed: DataFrame, batch_id: int) -> None:
         upcoming = next_forecasts(read_forecasts(), clock()).selectExpr("symbol", "predicted_price AS next_forecast")
         rows = changed.join(upcoming, "symbol", "left")
-        upsert(snapshot, rows.withColumn("forecast_sentiment", sentiment("next_forecast", "current_price")))
+        labelled = rows.withColumn("forecast_sentiment", sentiment("next_forecast", "current_price"))
+        record_changes(snapshot, labelled, batch_id)
 
     return start_batches(newest, handle, checkpoint, interval, "update")

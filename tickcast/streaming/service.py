@@ -1,32 +1,33 @@
 """Feed ingest, scheduled refits and dashboard refreshes, running side by side on one store.
 
-They are three streaming queries with a checkpoint each, and each table has one writer. Time is told by the feed:
-whenever the stored frames reach a new five-minute slot, ingest drops a small notice file, and the other two queries
-read those files as their stream. A slow refit thus never holds up ingest, and a recorded feed behaves like a live
-one. After a stop, only the latest due runs are made up for, since they would overwrite the missed ones anyway.
+They are three streaming queries, and each table has one writer. Refits and refreshes follow the clock and not the
+feed, so they go on while it stalls, no frame can move them, and a slow refit never holds up ingest.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickcast.functions.times import floor_time
+from tickcast.functions.times import MICROSECOND, floor_time, in_range, wall_clock
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tickcast.plans import dashboard, schedule
-from tickcast.schemas import TIME
-from tickcast.sources.files import Folder
 from tickcast.sources.store import Store
-from tickcast.streaming.batches import FLUSH_INTERVAL, start_batches, with_retries
+from tickcast.streaming.batches import FLUSH_INTERVAL, start_timer
 from tickcast.streaming.ingest import start_ingest
 
 
 class MarketService:
-    """The three queries over ``store``, fed by the streaming DataFrame ``frames``. Use it as a context manager."""
+    """The three queries over ``store``, fed by the streaming DataFrame ``frames``. Use it as a context manager.
+
+    On starting, it stores the frames that are waiting and then does every run that has come due since the last one
+    in the run log. With an empty log it begins with the all-symbol run of the current hour.
+    """
 
     def __init__(
         self,
@@ -35,32 +36,30 @@ class MarketService:
         store: Store,
         interval: timedelta = FLUSH_INTERVAL,
         settings: ModelSettings = DEFAULT_SETTINGS,
+        clock: Callable[[], datetime] = wall_clock,
+        first_run: datetime | None = None,
     ) -> None:
         self._frames = frames
         self._symbols = symbols
         self._store = store
         self._interval = interval
         self._settings = settings
-        self._notices = Folder(store.spark, store.path("notices"))
+        self._clock = clock
+        self._next_run = first_run
+        self._shown: tuple[datetime, datetime] | None = None
+        self._refitting, self._refreshing = Lock(), Lock()
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> MarketService:
         store = self._store
-        self._notices.create()
+        store.create_timeline()
+        self._next_run = self._next_run or self._after_last_run()
+        ingest = partial(start_ingest, self._frames, self._symbols, store.ticks, store.rejects, store.checkpoint("ingest"))
+        ingest(None).awaitTermination()
         try:
-            self.queries.append(
-                start_ingest(
-                    self._frames,
-                    self._symbols,
-                    store.ticks,
-                    store.rejects,
-                    store.checkpoint("ingest"),
-                    self._interval,
-                    after_batch=self._announce_ticks,
-                )
-            )
-            self.queries.append(self._on_notice("refit", self._refit))
-            self.queries.append(self._on_notice("dashboard", self._refresh))
+            self.queries.append(ingest(self._interval))
+            self.queries.append(start_timer(store.spark, self._refit, store.checkpoint("refit"), self._interval))
+            self.queries.append(start_timer(store.spark, self._refresh, store.checkpoint("dashboard"), self._interval))
         except Exception:
             self.stop()
             raise
@@ -75,29 +74,27 @@ class MarketService:
             self.queries.pop().stop()
 
     def catch_up(self) -> None:
-        """Wait until every landed frame has reached the dashboard."""
-        for query in self.queries:
-            query.processAllAvailable()
-
-    def _announce(self, event: str, clock: datetime) -> None:
-        self._notices.write_once(f"{clock:%Y%m%dT%H%M}-{event}.json", json.dumps({"clock": clock.isoformat()}))
-
-    def _announce_ticks(self, frames: DataFrame, _: int) -> None:
-        if newest := frames.selectExpr("max(received_at)").first()[0]:
-            self._announce("ticks", floor_time(newest, dashboard.REFRESH_EVERY))
-
-    def _on_notice(self, name: str, act: Callable[[datetime], None]) -> StreamingQuery:
-        def handle(notices: DataFrame, _: int) -> None:
-            act(notices.selectExpr("max(clock)").first()[0])
-
-        notices = self._store.spark.readStream.schema(f"clock {TIME}").json(self._notices.path)
-        return start_batches(notices, with_retries(handle), self._store.checkpoint(name), self._interval)
-
-    def _refit(self, clock: datetime) -> None:
-        hour = floor_time(clock, schedule.ALL_SYMBOLS_EVERY)
-        schedule.catch_up_store(self._store, self._symbols, hour, clock, self._settings)
-        self._announce("forecasts", floor_time(clock, schedule.PRIORITY_EVERY))
-
-    def _refresh(self, clock: datetime) -> None:
-        charts = self._store.charts
-        dashboard.refresh_from_store(self._store, charts, max(clock, dashboard.last_refresh(charts) or clock))
+        """Wait until every landed frame is stored, every due run is done and the dashboard shows the result."""
+        self.queries[0].processAllAvailable()
+        self._refit()
+        self._refresh()
+
+    def _after_last_run(self) -> datetime:
+        now = self._clock()
+        past = self._store.run_log.read(in_range("run_time", end=now + MICROSECOND))
+        last = past.selectExpr("max(run_time)").first()[0]
+        return last + schedule.PRIORITY_EVERY if last else floor_time(now, schedule.ALL_SYMBOLS_EVERY)
+
+    def _refit(self) -> None:
+        with self._refitting:
+            slot = floor_time(self._clock(), schedule.PRIORITY_EVERY)
+            if slot >= self._next_run:
+                schedule.catch_up_store(self._store, self._symbols, self._next_run, slot, self._settings)
+                self._next_run = slot + schedule.PRIORITY_EVERY
+
+    def _refresh(self) -> None:
+        with self._refreshing:
+            slot, next_run = floor_time(self._clock(), dashboard.REFRESH_EVERY), self._next_run
+            if self._shown != (slot, next_run):
+                dashboard.refresh_from_store(self._store, self._store.charts, slot)
+                self._shown = slot, next_run
