@@ -96,17 +96,19 @@ def _sizes(windows: Sequence[tuple[int, int]]) -> str:
     return "array(" + ", ".join(f"struct({width} AS width, {stride} AS stride)" for width, stride in windows) + ")"
 
 
-def _candidates(docs: DataFrame, items: DataFrame, flips: Sequence[int], radius: int) -> DataFrame:
-    """The spans of ``docs``, each as long as its item, in which a window is within ``radius`` of the item's."""
-    sizes = sorted(map(tuple, items.select("width", "stride").distinct().collect())) or WINDOWS[:1]
-    widest = sizes[-1][0]
+def _index(items: DataFrame, widest: int, flips: Sequence[int]) -> DataFrame:
+    """Every window of every item, under each bucket that a close enough block of a document can fall in."""
     own = _fingerprints(items.selectExpr("item", "width", "1 AS stride", _hashed("words")), widest)
     variants = _blocks(own).selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
-    index = variants.selectExpr(
+    return variants.selectExpr(
         "bucket ^ flip AS bucket", "fingerprint AS wanted", "item", "start AS lead", "size(words) AS item_words"
     )
+
+
+def _candidates(docs: DataFrame, index: DataFrame, sizes: Sequence[tuple[int, int]], radius: int) -> DataFrame:
+    """The spans of ``docs``, each as long as its item, in which a window is within ``radius`` of the item's."""
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text").selectExpr("document", _hashed(terms("text")))
-    windows = _fingerprints(texts.selectExpr("*", f"inline({_sizes(sizes)})"), widest)
+    windows = _fingerprints(texts.selectExpr("*", f"inline({_sizes(sizes)})"), widest=sizes[-1][0])
     close = _blocks(windows).join(F.broadcast(index), "bucket").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
     placed = close.selectExpr("*", "greatest(start - lead, 0) AS first_word")
     span = "slice(words, first_word + 1, start - lead + item_words - first_word) AS span"
@@ -118,7 +120,7 @@ def _verified(candidates: DataFrame, items: DataFrame, min_similarity: float) ->
         return f"aggregate(weighted, 0D, (total, tier) -> total + tier.weight * size({shingles}))"
 
     shared = let(weight("array_intersect(tier.shingles, found)"), found=_shingles("span", "shingle_words"))
-    paired = candidates.join(F.broadcast(items.select("item", "item_id", "shingle_words", "weighted")), "item")
+    paired = candidates.join(items.select("item", "item_id", "shingle_words", "weighted"), "item")
     return paired.selectExpr(
         "document",
         "item_id",
@@ -147,10 +149,12 @@ def find_items(
     flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
     windows = items.selectExpr("coalesce(sum(size(words) - width + 1), 0)").first()[0]
     parts = windows * _BLOCKS * len(flips) // index_rows_per_part + 1
+    sizes = sorted(map(tuple, items.select("width", "stride").distinct().collect())) or WINDOWS[:1]
+    index = materialize(_index(items, sizes[-1][0], flips), "benchmark-index")
     folders = [scratch_folder(spark, "benchmark-spans") for _ in range(parts)]
     for part, folder in enumerate(folders):
-        some = items.where(f"pmod(xxhash64(item), {parts}) = {part}")
-        _verified(_candidates(docs, some, flips, radius), some, min_similarity).write.parquet(folder)
+        some = index.where(f"pmod(xxhash64(item, lead), {parts}) = {part}")
+        _verified(_candidates(docs, some, sizes, radius), items, min_similarity).write.parquet(folder)
     best = "max_by(struct(first_word, n_words, similarity), struct(similarity, -first_word, n_words)) AS best"
     spans = spark.read.parquet(*folders).groupBy("document", "item_id").agg(F.expr(best))
     return spans.select("document", "item_id", "best.*")
