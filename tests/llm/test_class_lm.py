@@ -43,7 +43,9 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them_on_unseen_tex
         }
         for row, out in zip(rows, held_out)
     ]
-    scored = sorted(rows_of(queries.class_model_scores(spark, export(tmp_path, documents=rows))), key=lambda r: r["base_score"])
+    scored = sorted(
+        rows_of(queries.class_model_scores(spark, export(tmp_path, documents=rows))), key=lambda r: r["base_score"]
+    )
     expected.sort(key=lambda row: row["base_score"])
     assert_same_rows([{name: row[name] for name in expected[0]} for row in scored], expected)
     assert all(-math.inf < row["score"] < 0 for row in scored)
@@ -51,7 +53,9 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them_on_unseen_tex
 
 
 def test_scores_follow_the_model_whichever_words_the_tasks_carry(spark):
-    texts, settings = sentences(400), class_lm.Settings(classes=3, order=2, core_words=40, carried_words=5, prior_weight=2)
+    texts, settings = sentences(400), class_lm.Settings(
+        classes=3, order=2, core_words=40, carried_words=5, prior_weight=2
+    )
     training = [tokens(text) for text in texts[:300]]
     model = class_lm.fit(documents(numbered(texts[:300])), settings)
     classes = {row["word"]: row["class"] for row in rows_of(model.lexicon)}

@@ -39,11 +39,15 @@ def best_similarity(words: list[str], item: list[str], weights: dict) -> float:
 
 def test_an_item_of_any_length_is_found_at_any_offset_and_clean_documents_are_left_alone(spark, tmp_path):
     items = [prose(length, length, "qu ax ob iz") for length in (*range(2, 76), 400)]
-    dirty = [f"{prose(n, n % 11)}\n«{item.upper().replace(' ', ', ')}» {prose(n, n % 2)}" for n, item in enumerate(items * 3)]
+    dirty = [
+        f"{prose(n, n % 11)}\n«{item.upper().replace(' ', ', ')}» {prose(n, n % 2)}" for n, item in enumerate(items * 3)
+    ]
     shuffled = [" ".join(sorted(item.split())) for item in items[20:30]]
     rows = numbered(dirty) + numbered([prose(5, 500), items[-1][:600], *shuffled], first=1000) + odd_rows()
     benchmark = items_of([*items[3:], None, "", "?!", items[9]])
-    found = rows_of(queries.benchmark_contamination(spark, export(tmp_path, documents=rows, benchmark=benchmark + benchmark[:1])))
+    found = rows_of(
+        queries.benchmark_contamination(spark, export(tmp_path, documents=rows, benchmark=benchmark + benchmark[:1]))
+    )
     assert Counter(row["doc_id"] for row in found) == Counter(row["doc_id"] for row in rows)
     flagged = {row["doc_id"]: row["similarity"] for row in found if row["contaminated"]}
     assert flagged == {n: 1.0 for n in range(len(dirty)) if n % len(items) >= 3}
@@ -54,9 +58,13 @@ def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_
     items = [f"{instruction} {prose(n, 12 + 9 * n)}".split() for n in range(10)]
     frequencies = Counter(shingle for item in items for shingle in shingles(item))
     weights = {shingle: math.log1p(len(items) / count) for shingle, count in frequencies.items()}
-    texts = [[*prose(cut, cut).split(), *item[:cut], "edit", *item[cut + 1 :]] for item in items for cut in range(0, 20, 3)]
+    texts = [
+        [*prose(cut, cut).split(), *item[:cut], "edit", *item[cut + 1 :]] for item in items for cut in range(0, 20, 3)
+    ]
     texts = [words + prose(99, 70).split() for words in [*texts, *(item[3:] for item in items)]]
-    similarities = {(n, m): best_similarity(words, item, weights) for n, words in enumerate(texts) for m, item in enumerate(items)}
+    similarities = {
+        (n, m): best_similarity(words, item, weights) for n, words in enumerate(texts) for m, item in enumerate(items)
+    }
     expected = {pair: value for pair, value in similarities.items() if value >= decontamination.MIN_SIMILARITY}
     assert len(texts) / 2 < len(expected) < len(texts)
 

@@ -27,7 +27,9 @@ def test_links_are_counted_once_across_rounds_blocks_and_copies(spark):
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     smallest = components(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, smallest[n], smallest[n] == n) for n in range(len(vectors))]
-    found = embeddings.near_duplicates(table(SCHEMAS["embeddings"], rows_for(vectors)), embeddings.Settings(cell_size=40))
+    found = embeddings.near_duplicates(
+        table(SCHEMAS["embeddings"], rows_for(vectors)), embeddings.Settings(cell_size=40)
+    )
     assert sorted(found.collect()) == expected
 
 
@@ -37,7 +39,9 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_is_linked
     across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
     cosines = np.r_[np.full(800, 0.9001), np.full(200, 0.8999)][:, None]
     vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
-    found = embeddings.near_duplicates(table(SCHEMAS["embeddings"], rows_for(vectors)), embeddings.Settings(cell_size=250))
+    found = embeddings.near_duplicates(
+        table(SCHEMAS["embeddings"], rows_for(vectors)), embeddings.Settings(cell_size=250)
+    )
     links = [row.n_links for row in sorted(found.collect())]
     assert sum(links[:800]) >= 0.99 * 800 and not any(links[800:1000])
 

@@ -36,7 +36,9 @@ def test_held_out_texts_get_their_language_and_their_own_labels_are_never_seen(s
 
 def test_false_positives_do_not_favour_the_language_with_the_fuller_filter(spark):
     rich = " ".join(syllables(seed) for seed in range(3))
-    docs = documents(numbered([prose(1, 20_000, rich)], lang="rich") + numbered([prose(2, 500, "ba di ku")], lang="poor"))
+    docs = documents(
+        numbered([prose(1, 20_000, rich)], lang="rich") + numbered([prose(2, 500, "ba di ku")], lang="poor")
+    )
     filters = language.fit(docs, slots=4096)
     assert filters.false_positives[0] > 0.4 > 0.01 > filters.false_positives[1]
     foreign = prose(3, 300, syllables(9))

@@ -34,13 +34,23 @@ def test_the_filters_lose_no_block_and_repeat_none(spark, threshold):
     texts = [prose(100 + n, n, "a b c") for n in range(60)]
     found = licenses.matching_blocks(documents(numbered(texts)), templates, threshold)
     expected = [(n, *match) for n, text in enumerate(texts) for match in matches(text, templates, threshold)]
-    assert sorted(found.select("document.doc_id", "first_word", "template", "containment").collect()) == sorted(expected)
+    assert sorted(
+        found.select("document.doc_id", "first_word", "template", "containment").collect()
+    ) == sorted(expected)
 
 
 def test_labels_come_from_names_and_from_notices_however_they_are_wrapped(spark, tmp_path):
     dice = random.Random(2)
-    notices = [f"{prose(n, n)} {re.sub(' ', lambda _: dice.choice(' \n'), text)} {prose(n, 9)}" for n, (_, text) in enumerate(TEMPLATES)]
-    names = ["CC-BY cc by; MIT\nLicense", "apache licenses, émit license, mİt license", "cc", notices[4].replace("binary", "x")]
+    notices = [
+        f"{prose(n, n)} {re.sub(' ', lambda _: dice.choice(' \n'), text)} {prose(n, 9)}"
+        for n, (_, text) in enumerate(TEMPLATES)
+    ]
+    names = [
+        "CC-BY cc by; MIT\nLicense",
+        "apache licenses, émit license, mİt license",
+        "cc",
+        notices[4].replace("binary", "x"),
+    ]
     rows, expected = numbered(notices + names) + odd_rows(), []
     for row in rows:
         words, found = words_of(row["text"]), matches(row["text"], TEMPLATES, licenses.MIN_CONTAINMENT)

@@ -39,10 +39,17 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces):
 
 
 def test_every_token_is_placed_once_without_conflicts_whatever_the_partitioning(spark):
-    dice, schema = random.Random(4), "doc_id bigint, n_tokens bigint, source string, cluster bigint, length int, shard int"
+    dice, schema = random.Random(
+        4
+    ), "doc_id bigint, n_tokens bigint, source string, cluster bigint, length int, shard int"
     sources = [None, *["hot"] * 5, *"abcdefghi"]
     rows = [
-        {"doc_id": n, "n_tokens": dice.randint(1, 130), "source": dice.choice(sources), "cluster": dice.choice((n, n, 0, None))}
+        {
+            "doc_id": n,
+            "n_tokens": dice.randint(1, 130),
+            "source": dice.choice(sources),
+            "cluster": dice.choice((n, n, 0, None)),
+        }
         for n in range(1500)
     ]
     rows += [rows[0], {"doc_id": None, "n_tokens": 5}, {"doc_id": -1, "n_tokens": 0}, {"doc_id": -2, "n_tokens": None}]

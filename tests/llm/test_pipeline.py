@@ -15,7 +15,12 @@ from tickcast.sources.scratch import materialize
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     item, clean = prose(500, 25), numbered((prose(100 + n, 80) for n in range(40)), lang="ka", source="web", row="kept")
-    planted = [prose(1, 80, "zy xw qj"), clean[0]["text"].upper(), f"{prose(501, 50)} {item}", f"{prose(502, 50)} j@mail.example"]
+    planted = [
+        prose(1, 80, "zy xw qj"),
+        clean[0]["text"].upper(),
+        f"{prose(501, 50)} {item}",
+        f"{prose(502, 50)} j@mail.example",
+    ]
     rows = clean + numbered(planted, first=100) + odd_rows()
     folder = export(tmp_path, documents=rows, benchmark=[{"item_id": 1, "text": item}])
     docs = original = queries.read_table(spark, folder, "documents")
@@ -23,7 +28,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     for (name, stage), gone in zip(corpus_pipeline.STAGES, removed):
         before, docs = docs, materialize(stage(spark, docs, folder), name)
         assert docs.dtypes == original.dtypes
-        ids_before, ids_after = (Counter(row["doc_id"] for row in rows_of(part.select("doc_id"))) for part in (before, docs))
+        ids_before, ids_after = (
+            Counter(row["doc_id"] for row in rows_of(part.select("doc_id"))) for part in (before, docs)
+        )
         assert ids_before == ids_after + Counter(gone), name
 
     kept = {row["doc_id"]: row for row in rows_of(docs)}

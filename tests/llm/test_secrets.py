@@ -47,7 +47,9 @@ def test_the_forest_keeps_unseen_secrets_and_removes_the_false_positives(model):
 
 def test_repeated_rows_missing_ids_and_empty_tables(model):
     rows = [finding(2000), finding(2000), finding(2005) | {"doc_id": None}]
-    assert [row.doc_id for row in secrets.scan(documents(rows), model).orderBy("doc_id").collect()] == [None, 2000, 2000]
+    assert [
+        row.doc_id for row in secrets.scan(documents(rows), model).orderBy("doc_id").collect()
+    ] == [None, 2000, 2000]
     assert secrets.scan(documents([]), model).count() == 0
 
 

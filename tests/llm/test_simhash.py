@@ -8,6 +8,7 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
@@ -33,16 +34,20 @@ def test_groups_equal_those_of_comparing_every_pair(spark, tmp_path):
     rows = numbered([*edits, *[prose(8, 40)] * 30, prose(8, 40).upper(), "two words"], first=-5) + odd_rows()
     prints = [(row["doc_id"], fingerprint(row["text"])) for row in rows]
     named = [pair for pair in prints if pair[0] is not None]
-    smallest = components(dict(named), [(a, b) for (a, x), (b, y) in combinations(named, 2) if (x ^ y).bit_count() <= 2])
+    smallest = components(
+        dict(named), [(a, b) for (a, x), (b, y) in combinations(named, 2) if (x ^ y).bit_count() <= 2]
+    )
     by_print = {value: smallest[number] for number, value in named}
     assert len(set(by_print.values())) < len(by_print) - 5
-    expected = [{"doc_id": n, "fingerprint": f"{value:016x}", "component_id": by_print.get(value)} for n, value in prints]
+    expected = [
+        {"doc_id": n, "fingerprint": f"{value:016x}", "component_id": by_print.get(value)} for n, value in prints
+    ]
     assert_same_rows(rows_of(queries.simhash_groups(spark, export(tmp_path, documents=rows))), expected)
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
-    row = documents(numbered(["é b c"])).select(simhash.fingerprint("text").alias("own"), "text").selectExpr("own", "xxhash64(text)").first()
-    assert row[0] == row[1]
+    own, built_in = documents(numbered(["é b c"])).select(simhash.fingerprint("text"), F.xxhash64("text")).first()
+    assert own == built_in
 
 
 @pytest.mark.parametrize("radius, crowded_bucket", [(0, 2048), (2, 2048), (2, 10), (3, 60)])

@@ -18,7 +18,9 @@ from tickcast.llm import queries, warc
 from tickcast.llm.warc_records import digest, member, read_records
 
 HTML = [None, "", "é📈\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(1, 300_000), *["<p>copy</p>"] * 40, "\x00"]
-PAGES = [{"page_id": n, "url": [None, "http://é.example/a b\r\nX: y"][n % 2], "html": html} for n, html in enumerate(HTML)]
+PAGES = [
+    {"page_id": n, "url": [None, "http://é.example/a b\r\nX: y"][n % 2], "html": html} for n, html in enumerate(HTML)
+]
 
 
 def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):

@@ -95,7 +95,8 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     keep = pc.binary_length(pieces.flatten()).to_numpy() > 0
     keep[pieces.offsets.to_numpy()[1:] - 1] = True
     encoded = pieces.flatten().dictionary_encode()
-    return _Tokens(encoded.dictionary, encoded.indices.to_numpy()[keep], pc.list_parent_indices(pieces).to_numpy()[keep])
+    owners = pc.list_parent_indices(pieces).to_numpy()
+    return _Tokens(encoded.dictionary, encoded.indices.to_numpy()[keep], owners[keep])
 
 
 def _tokenized(batch: pa.RecordBatch) -> Iterator[_Tokens]:
@@ -229,8 +230,9 @@ def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings) -> DataFram
 
 def _class_grams(classes: pa.Array, rare: pa.Array, settings: Settings) -> Iterator[np.ndarray]:
     """Per document, the number of the class n-gram that ends at each token. Histories begin with ends."""
+    lead = bytes([settings.end]) * (settings.order - 1)
     for coded, patches in zip(classes, rare):
-        sequence = np.frombuffer(bytes([settings.end]) * (settings.order - 1) + coded.as_py(), np.uint8).astype(np.int32)
+        sequence = np.frombuffer(lead + coded.as_py(), np.uint8).astype(np.int32)
         if patches.is_valid:
             turns, found = np.divmod(patches.values.to_numpy(), 256)
             sequence[np.flatnonzero(sequence == settings.unknown)[turns]] = found

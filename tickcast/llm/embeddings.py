@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickcast.llm.batches import lists
 from tickcast.llm.components import connected_components, stars
-from tickcast.llm.joins import salted_lookup
+from tickcast.operators.keys import salted_join
 from tickcast.session import shuffle_partitions
 from tickcast.sources.scratch import materialize
 
@@ -185,8 +185,9 @@ def near_duplicates(vectors: DataFrame, settings: Settings = Settings()) -> Data
     usable = f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     content = f"IF({usable}, struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b), NULL) AS content"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", content)
-    grouped = rows.dropna(subset="content").groupBy("content")
-    distinct = grouped.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    distinct = rows.dropna(subset="content").groupBy("content").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
     distinct = materialize(distinct.withColumn("slot", F.monotonically_increasing_id()), "distinct-vectors")
 
     found = materialize(_search(distinct, settings), "vector-links")
@@ -196,7 +197,7 @@ def near_duplicates(vectors: DataFrame, settings: Settings = Settings()) -> Data
         .join(connected_components(found), F.col("id") == F.col("node"), "left")
         .selectExpr("content", "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, id) AS component")
     )
-    return salted_lookup(rows.drop("embedding"), labels, "content", spread_by="vec_id").selectExpr(
+    return salted_join(rows.drop("embedding"), labels, ["content"], spread_by="vec_id", how="left").selectExpr(
         "vec_id",
         "coalesce(links, 0) AS n_links",
         "coalesce(component, vec_id) AS component_id",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.expressions import TERM_CHARACTERS, let, literal, running, terms
-from tickcast.llm.joins import salted_lookup
+from tickcast.operators.keys import salted_join
 from tickcast.sources.scratch import materialize
 
 
@@ -107,14 +107,17 @@ def _mentions(kind: Kind, rank: int, reach: int) -> str:
 
 
 def _disclosures(contexts: DataFrame, frequencies: DataFrame, documents: int, min_documents: int) -> DataFrame:
-    """``term, disclosure``: the most that each term of ``contexts`` (``id, entity, term``) tells about one entity."""
-    entities = contexts.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
-    pairs = contexts.groupBy("entity", "term").agg(F.count_distinct("id").alias("with_both"))
-    pairs = salted_lookup(pairs.where(F.col("with_both") >= min_documents), entities, "entity", spread_by="term")
-    pairs = salted_lookup(pairs, frequencies, "term", spread_by="entity")
+    """``term, disclosure``: the most that a term of ``contexts`` (``id, entity, context``) tells about one entity."""
+    # A row without a term counts the documents of the entity itself.
+    mentions = contexts.selectExpr("id", "entity", "explode(array_append(context, NULL)) AS term")
+    counts = materialize(mentions.groupBy("entity", "term").agg(F.count_distinct("id").alias("with_both")), "contexts")
+    entities = counts.where("term IS NULL").selectExpr("entity", "with_both AS with_entity")
+    pairs = counts.where(f"term IS NOT NULL AND with_both >= {min_documents}")
+    # Pairs with equal counts disclose equally much, so even the commonest term is left with few rows.
+    cases = salted_join(pairs, entities, ["entity"], spread_by="term").drop("entity").distinct()
     # PMI(c; t) = IC(c) + log p(c | t). An entity that is in every document has no information to lose.
     share = f"1 + try_divide(log(least(with_both / with_term, 1)), log({documents} / with_entity))"
-    return pairs.where("with_term > 0").groupBy("term").agg(F.expr(f"coalesce(max({share}), 0) AS disclosure"))
+    return cases.join(frequencies, "term").groupBy("term").agg(F.expr(f"coalesce(max({share}), 0) AS disclosure"))
 
 
 def _unsafe_terms(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
@@ -124,7 +127,8 @@ def _unsafe_terms(texts: DataFrame, contexts: DataFrame, policy: Policy) -> Data
     documents, stem = texts.count(), F.left("term", F.lit(policy.stem_characters))
     # A stem is in at least as many documents as its commonest term, so this errs towards removing.
     stem_frequencies = frequencies.groupBy(stem.alias("term")).agg(F.max("with_term").alias("with_term"))
-    stems = _disclosures(contexts.withColumn("term", stem), stem_frequencies, documents, 1)
+    shortened = contexts.withColumn("context", F.expr(f"transform(context, t -> left(t, {policy.stem_characters}))"))
+    stems = _disclosures(shortened, stem_frequencies, documents, 1)
     safe = stems.select(F.col("term").alias("stem"), (F.col("disclosure") < policy.max_disclosure).alias("safe"))
     judged = _disclosures(contexts, frequencies, documents, policy.min_documents)
     unsafe = judged.where(F.col("disclosure") >= policy.max_disclosure).withColumn("stem", stem)
@@ -160,7 +164,7 @@ def _locate(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     marked = rows.where(private).selectExpr("*", f"concat({mentions}) AS mentions")
     marked = materialize(marked.withColumn("id", F.monotonically_increasing_id()), "mentions")
 
-    contexts = marked.selectExpr("id", "inline(mentions)").selectExpr("id", "entity", "explode_outer(context) AS term")
+    contexts = marked.selectExpr("id", "inline(mentions)")
     unsafe = materialize(_unsafe_terms(rows.select("text"), contexts, policy), "unsafe-terms")
     held = marked.selectExpr("id", f"explode(array_distinct({terms('text')})) AS term").join(unsafe, "term")
     per_document = held.groupBy("id").agg(F.expr("collect_list(struct(term, kind, replacement)) AS unsafe"))
@@ -183,10 +187,11 @@ def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _locate(docs, F.struct("doc_id"), policy).select("row.doc_id", "spans")
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitise(docs: DataFrame, policy: Policy = Policy(), length_column: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of :func:`find_spans` replaced in ``text``.
 
-    Overlapping spans go as one, under the first one's replacement. Texts without spans, null included, are unchanged.
+    Overlapping spans go as one, under the first one's replacement. A rewritten text is measured anew in
+    ``length_column``. Rows without spans, such as those with a null text, are unchanged.
     """
     gap = "array_join(slice(characters, done + 1, span.start - done), '')"
     piece = let(f"IF(span.start < done, '', concat({gap}, span.replacement))", done="IF(i = 0, 0, covered[i - 1])")
@@ -196,5 +201,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         covered=running("spans.end", "greatest({}, {})"),
     )
     located = _locate(docs, F.struct("*").withField("text", F.lit("")), policy)
-    text = F.expr(f"IF(size(spans) = 0, text, {rewritten})")
-    return located.select(F.inline(F.array(F.col("row").withField("text", text))))
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column:
+        length = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    done = located.selectExpr("row", "size(spans) > 0 AS changed", f"IF(size(spans) = 0, text, {rewritten}) AS text")
+    return done.select(F.inline(F.array(row)))

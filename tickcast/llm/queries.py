@@ -46,7 +46,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_spans(read_table(spark, data_dir, "documents"))
     counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind.name}'))) AS n_{kind.name}" for kind in pii.KINDS]
     entities = _span_list(f"filter(spans, s -> s.rank < {len(pii.KINDS)})")
-    return found.selectExpr("doc_id", *counts, f"sha2({entities}, 256) AS base_sha256", f"{_span_list('spans')} AS spans")
+    return found.selectExpr(
+        "doc_id", *counts, f"sha2({entities}, 256) AS base_sha256", f"{_span_list('spans')} AS spans"
+    )
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, each with an end token, so that no sequence repeats a source or holds near duplicates."""
-    measured = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", (token_count("text") + 1).alias("n_tokens"), simhash.fingerprint("text").alias("fingerprint")
-    )
+    docs, n_tokens = read_table(spark, data_dir, "documents"), (token_count("text") + 1).alias("n_tokens")
+    measured = docs.select("doc_id", "source", n_tokens, simhash.fingerprint("text").alias("fingerprint"))
     return packing.pack(simhash.with_components(measured).withColumnRenamed("component_id", "cluster"))
 
 

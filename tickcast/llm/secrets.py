@@ -177,9 +177,9 @@ def fit(findings: DataFrame, dictionary: list[str], max_rows: int = MAX_TRAINING
     """
     columns = ["value", "path", "before", "after", "is_secret"]
     labelled = findings.select(*columns).dropna(subset="is_secret").distinct()
-    sample = labelled.orderBy(F.xxhash64(*columns), *columns).limit(max_rows)
+    sample = materialize(labelled.orderBy(F.xxhash64(*columns), *columns).limit(max_rows), "findings")
     label = F.col("is_secret").cast("double").alias("label")
-    training = materialize(materialize(sample, "findings").select(_features(dictionary).alias("features"), label), "features")
+    training = materialize(sample.select(_features(dictionary).alias("features"), label), "features")
     if training.select("label").distinct().count() < 2:
         raise ValueError("The findings must include both secrets and false positives")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=seed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickcast.llm.components import connected_components
 from tickcast.llm.hamming import BITS, close_pairs
-from tickcast.llm.joins import salted_lookup
+from tickcast.operators.keys import salted_join
 from tickcast.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -60,7 +60,7 @@ def with_components(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Data
     components = connected_components(close_pairs(distinct, max_distance))
     labelled = distinct.join(components, F.col("id") == F.col("node"), "left")
     labels = labelled.selectExpr("fingerprint", "coalesce(component, id) AS component_id")
-    found = salted_lookup(prints, labels, "fingerprint", spread_by="doc_id")
+    found = salted_join(prints, labels, ["fingerprint"], spread_by="doc_id", how="left")
     return found.select(F.col("row").withField("component_id", F.col("component_id")).alias("row")).select("row.*")
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickcast.llm.batches import Batches, chunks
-from tickcast.llm.joins import salted_lookup
 from tickcast.llm.warc_records import digest, head, member, read_records
+from tickcast.operators.keys import salted_join
 from tickcast.session import shuffle_partitions
 from tickcast.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     hashes = materialize(large.select("page_id", "content"), "payload-hashes")
     repeated = hashes.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    found = salted_lookup(hashes, repeated.where("copies > 1"), "content", spread_by="page_id")
+    found = salted_join(hashes, repeated.where("copies > 1"), ["content"], spread_by="page_id", how="left")
     revisits = found.where("refers_to IS NOT NULL AND NOT page_id <=> refers_to")
     page = F.struct("page_id", "content").alias("page")
     revisits = materialize(revisits.select(page, "refers_to").distinct(), "revisits")
