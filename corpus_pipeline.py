@@ -1,16 +1,21 @@
 """Turn raw documents into packed training sequences.
 
-Each stage takes what the one before kept. All but the last return the columns that they were given.
+Each stage takes what the one before kept. All but the last return the columns that they were given. To run it::
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.llm import decontamination, language, packing, pii, simhash
 from tickcast.llm.queries import read_table
 from tickcast.llm.token_counts import token_count
+from tickcast.session import build_session
 from tickcast.sources.scratch import materialize
 
 
@@ -34,8 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it, and measure ``n_chars`` anew. Every row stays."""
-    return pii.sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and the terms that disclose it, keeping ``n_chars`` true. Every row stays."""
+    return pii.sanitise(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the placed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
