@@ -22,7 +22,9 @@ BATCHES = 20
 def large_day(spark):
     """Made-up ticks of 50 symbols in the first six hours of a day."""
     rows = spark.range(DAY_ROWS).selectExpr(
-        "concat('S', id % 50) AS symbol", f"{literal_sql(at())} + id * INTERVAL '0.1' SECOND AS event_time", "1 AS price"
+        "concat('S', id % 50) AS symbol",
+        f"{literal_sql(at())} + id * INTERVAL '0.1' SECOND AS event_time",
+        "1 AS price",
     )
     return rows.unionByName(table(schemas.TICKS, []), allowMissingColumns=True)
 
@@ -33,7 +35,9 @@ def rows_scanned(spark) -> dict[int, int]:
     context.listenerBus().waitUntilEmpty()
     nothing = spark.sparkContext._gateway.new_array(jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, nothing, jvm.java.util.ArrayList())
-    return {stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+    return {
+        stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    }
 
 
 def test_twenty_small_batches_neither_read_nor_rewrite_a_large_day(spark, store):
@@ -60,6 +64,8 @@ def test_ingest_takes_a_backlog_a_few_files_at_a_time_and_only_appends(spark, st
     for index in range(3):
         arrival = frame(index, [ticker("A", at(seconds=index))])
         land_frames(table(schemas.FRAMES, [arrival]).coalesce(1), store.path("landing"))
-    start = partial(start_ingest, stream_frames(spark, store.path("landing"), 2), listed("A"), store.ticks, store.rejects)
+    start = partial(
+        start_ingest, stream_frames(spark, store.path("landing"), 2), listed("A"), store.ticks, store.rejects
+    )
     start(store.checkpoint("ingest"), None).awaitTermination()
     assert (store.ticks.read().count(), len(files_of(store.ticks))) == (3, 2)

@@ -51,7 +51,9 @@ def test_an_element_beyond_the_parser_limits_is_judged_alone(spark):
     tickers = checked(*payloads, f"[{huge_price},{json.dumps(ticker(12))}]", f"[{GOOD},{monsters[2]}] x")
     valid = [(row["frame_id"], row["element_index"]) for row in rows_of(feed.valid_tickers(tickers))]
     assert sorted(valid) == [(frame_id, index) for frame_id in range(3) for index in (0, 2)]
-    assert [(row["bad_field"], row["content"]) for row in rows_of(feed.rejected_tickers(tickers))] == [("c", huge_price)]
+    assert [
+        (row["bad_field"], row["content"]) for row in rows_of(feed.rejected_tickers(tickers))
+    ] == [("c", huge_price)]
 
 
 def test_the_last_of_a_repeated_key_counts_and_the_session_is_left_alone(spark):

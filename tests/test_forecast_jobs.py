@@ -193,7 +193,9 @@ def test_sql_text_starts_the_batch_forecast_once(store, ticks):
 
 
 def test_a_large_report_has_the_same_layout_and_the_true_total(spark, store):
-    outcomes = spark.range(100_002).selectExpr("string(id) AS symbol", "array(1) AS forecast", "IF(id = 0, 'x', NULL) AS error")
+    outcomes = spark.range(100_002).selectExpr(
+        "string(id) AS symbol", "array(1) AS forecast", "IF(id = 0, 'x', NULL) AS error"
+    )
     forecasting.write_report(outcomes, store.path("reports"))
     (report,) = reports(store.path("reports"))
     assert (report["processed_symbols"], len(report["results"]), report["errors"]) == (100_001, 100_001, ["x"])
@@ -221,7 +223,9 @@ def test_over_a_million_steps_are_answered_and_saved(store):
     answers = on_demand.answer_requests(requests, ticks, listed("A"), store.forecasts, store.path("responses"), NOW)
     summary = answers.selectExpr("error", "size(forecast)", "forecast.time = sort_array(forecast.time)").first()
     assert summary == (None, 1_000_001, True)
-    assert store.forecasts.read().selectExpr("count(*)", "max(forecast_time)").first() == (1_000_001, at(minutes=1_000_001))
+    assert store.forecasts.read().selectExpr(
+        "count(*)", "max(forecast_time)"
+    ).first() == (1_000_001, at(minutes=1_000_001))
 
 
 def test_a_long_or_unsupported_request_adds_no_buckets_for_other_symbols(ticks):

@@ -230,7 +230,9 @@ def test_future_bounds_widen_as_worked_out_by_hand(spark):
     steps = prediction.with_forecast(model, "2", "3600", settings)
     assert [value for point in steps.first().forecast for value in point[1:]] == pytest.approx(expected)
     singly = prediction.predict(steps.selectExpr("*", "explode(forecast.ds) AS ds"), settings)
-    assert [value for row in singly.select(*prediction.PREDICTION_COLUMNS).collect() for value in row] == pytest.approx(expected)
+    assert [
+        value for row in singly.select(*prediction.PREDICTION_COLUMNS).collect() for value in row
+    ] == pytest.approx(expected)
 
 
 def test_the_lag_members_see_every_point_even_before_a_far_future_tick():

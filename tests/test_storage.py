@@ -199,7 +199,9 @@ def test_setup_reports_violations_and_changes_nothing_the_second_time(spark, sto
 def test_a_load_quarantines_each_offender_and_neither_a_crash_nor_a_rerun_changes_that(store):
     load(store.ticks, table(schemas.TICKS, [tick("OLD", at(), "1")]))
     offers = [("OLD", "2"), ("A", None), ("A", "5"), ("A", "4"), ("A", "4"), ("B" * 17, "1"), (None, "1"), ("C", "0")]
-    rows = table(f"{schemas.TICKS}, turn int", [tick(name, at(), price, turn=n) for n, (name, price) in enumerate(offers)])
+    rows = table(
+        f"{schemas.TICKS}, turn int", [tick(name, at(), price, turn=n) for n, (name, price) in enumerate(offers)]
+    )
     with crashing(store.ticks), pytest.raises(OSError, match=CRASH):
         load_ticks(rows, store.ticks, store.quarantine, ["turn"])
     for _ in range(2):

@@ -47,7 +47,9 @@ def _ticker(element: str, keys: Container[str]) -> dict | None:
         return None
     members = parts(element)
     values = {key: value for key, value in zip(map(json.loads, members[::2]), members[1::2]) if key in keys}
-    texts = {key: value if value.startswith('"') or value == "null" else json.dumps(value) for key, value in values.items()}
+    texts = {
+        key: value if value.startswith('"') or value == "null" else json.dumps(value) for key, value in values.items()
+    }
     fields = ",".join(f'"{key}":{text}' for key, text in texts.items())
     return {"named": values.get("s", "").startswith('"'), "fields": f"{{{fields}}}", "content": element}
 

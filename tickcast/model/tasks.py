@@ -48,7 +48,8 @@ def _chosen_series(hourly: DataFrame, minutely: DataFrame, listed: DataFrame) ->
     The list goes through the same shuffle as the series, which keeps symbols without ticks and needs no join.
     """
     key = listed.columns
-    series = hourly.selectExpr("*", "'hour' AS kind").unionByName(minutely.selectExpr(*key, "ds", "y", "'minute' AS kind"))
+    by_minute = minutely.selectExpr(*key, "ds", "y", "'minute' AS kind")
+    series = hourly.selectExpr("*", "'hour' AS kind").unionByName(by_minute)
     both = gather(
         series.unionByName(listed.selectExpr("*", "'listed' AS kind"), allowMissingColumns=True),
         key,
@@ -136,7 +137,7 @@ def run_tasks(tasks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> D
 
 
 def step_rows(outcomes: DataFrame) -> DataFrame:
-    """One row per predicted step with its time, price and bounds as the forecast table has them. Others pass through."""
+    """One row per predicted step with the forecast table's time, price and bounds. Other columns pass through."""
     return as_forecast_rows(outcomes.selectExpr("* EXCEPT (forecast)", "inline(forecast)"))
 
 

@@ -202,7 +202,7 @@ def rejected_tickers(checked: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(frames: DataFrame) -> DataFrame:
-    """The landed lines that are no frames, as rejects. They go under a hash of their text, position -1 and the epoch."""
+    """The landed lines that are no frames, as rejects under a hash of their text, position -1 and the epoch."""
     return (
         frames.where("frame_id IS NULL")
         .distinct()

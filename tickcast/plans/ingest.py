@@ -23,7 +23,7 @@ def ingest_frames(
     rejects: Table,
     insert: Callable[[Table, DataFrame], Result] = insert_and_list,
 ) -> Result:
-    """Record the unusable tickers and lines of ``frames`` and ``insert`` their ticks, by default listing the new ones."""
+    """Record what is unusable in ``frames`` and ``insert`` their ticks, by default listing the new ones."""
     with cached(feed.check_tickers(frames, symbols)) as checked:
         unusable = feed.rejected_tickers(checked).unionByName(feed.unreadable_lines(frames), allowMissingColumns=True)
         insert_new(rejects, unusable)

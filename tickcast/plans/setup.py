@@ -28,7 +28,9 @@ def set_up_store(store: Store, ticks: DataFrame, forecasts: DataFrame) -> DataFr
     or has too long a symbol is left out, and a repeated key is loaded once.
     """
     expose_store(store)
-    exports = ((TICKS_TABLE, store.ticks, ticks, TICK_VALUES), (FORECASTS_TABLE, store.forecasts, forecasts, FORECAST_VALUES))
+    exports = (
+        (TICKS_TABLE, store.ticks, ticks, TICK_VALUES), (FORECASTS_TABLE, store.forecasts, forecasts, FORECAST_VALUES)
+    )
     findings = []
     for name, table, rows, required in exports:
         findings.append(key_violations(rows, table.spec.time, required).withColumn("relation", F.lit(name)))

@@ -51,7 +51,7 @@ RETURN (SELECT report FROM batch_report)
 
 
 def register_views(ticks: DataFrame, forecasts: DataFrame) -> None:
-    """Expose two DataFrames as ``coin_ticks``, ``coin_forecasts`` and ``coin_data_with_forecasts``, which stacks them."""
+    """Expose two DataFrames as ``coin_ticks``, ``coin_forecasts`` and, stacked, ``coin_data_with_forecasts``."""
     ticks.createOrReplaceTempView(TICKS_TABLE)
     forecasts.createOrReplaceTempView(FORECASTS_TABLE)
     timeline(ticks, forecasts).createOrReplaceTempView(TIMELINE_VIEW)

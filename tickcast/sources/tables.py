@@ -161,7 +161,7 @@ class Table:
         return folder
 
     def adopt(self, staged: str, emptied: Iterable[str] = ()) -> None:
-        """Replace the partitions that the ``staged`` folder holds, one by one. Other ``emptied`` ones lose their rows."""
+        """Replace the partitions in the ``staged`` folder, one by one. Other ``emptied`` ones lose their rows."""
         folder = Folder(self.spark, staged)
         for partition in emptied:
             folder.create(f"{self.spec.partition_name}={partition}")

@@ -54,7 +54,9 @@ class MarketService:
         store = self._store
         store.create_timeline()
         self._next_run = self._next_run or self._after_last_run()
-        ingest = partial(start_ingest, self._frames, self._symbols, store.ticks, store.rejects, store.checkpoint("ingest"))
+        ingest = partial(
+            start_ingest, self._frames, self._symbols, store.ticks, store.rejects, store.checkpoint("ingest")
+        )
         ingest(None).awaitTermination()
         try:
             self.queries.append(ingest(self._interval))
