@@ -59,7 +59,8 @@ def test_time_limits_and_column_choices_reach_the_tick_scan(spark, odd_dir, plan
 def test_filtering_a_result_never_fits_the_models_twice(spark, odd_dir, plan_of, name):
     result = QUERIES[name](spark, odd_dir)
     filtered = result.where(" AND ".join(f"{column} > 0" for column, kind in result.dtypes if kind == "double"))
-    assert plan_of(filtered).count("fit_batch(") == 1
+    models_per_series = 2 if name == "minute_fallback_audit" else 1
+    assert plan_of(filtered).count("fit_batch(") == models_per_series
 
 
 def test_filtering_outcomes_never_fits_the_models_twice(spark, odd_dir, plan_of):

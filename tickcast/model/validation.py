@@ -98,7 +98,7 @@ def _minute_folds(ticks: DataFrame, symbols: DataFrame, first: datetime, last: d
     rows = training.selectExpr("*", "true AS trains").unionByName(later.selectExpr("*", "false AS trains"))
     wanted = rows.where(in_range("cutoff", first, last + MINUTE))
     folds = gather(wanted, key, points=points_sql("trains"), holdout=points_sql("NOT trains"))
-    ahead = f"(point.ds - array_max(points.ds)) / {literal_sql(MINUTE)} BETWEEN 1 AND {FALLBACK_PERIODS}"
+    ahead = f"(point.ds - array_max(points.ds)) DIV {literal_sql(MINUTE)} BETWEEN 1 AND {FALLBACK_PERIODS}"
     reachable = folds.withColumn("holdout", F.expr(f"filter(holdout, point -> {ahead})"))
     return reachable.where(f"size(points) >= {MIN_POINTS} AND size(holdout) > 0")
 
