@@ -61,4 +61,4 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "a store"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock, patch
+from urllib.parse import unquote
 
 import pytest
 
@@ -24,6 +25,7 @@ from tickcast.sources import database
 from tickcast.sources.keyed import insert_new, load, upsert_with_ids
 from tickcast.sources.scratch import scratch_folder
 from tickcast.sources.store import Store
+from tickcast.sources.tables import StaleCatalogError
 
 
 def ticks_on(days: range, minute: int = 0):
@@ -48,7 +50,7 @@ def test_sql_in_any_session_sees_every_write_and_prunes_by_day(spark, store):
     assert one_day.drop("day").dtypes == listings.timeline(store.ticks.read(), store.forecasts.read()).dtypes
 
 
-def test_a_catalog_that_never_saw_the_store_finds_its_current_rows(spark, store):
+def test_a_new_catalog_finds_the_current_rows_and_one_that_has_fallen_behind_cannot_write(spark, store):
     load(store.forecasts, table(schemas.FORECASTS, [forecast(1, "A", at(), "1"), forecast(2, "A", at(days=1), "1")]))
     for price in "23":
         upsert_with_ids(store.forecasts, table(schemas.FORECASTS, [forecast(0, "A", at(), price)]))
@@ -58,10 +60,16 @@ def test_a_catalog_that_never_saw_the_store_finds_its_current_rows(spark, store)
     reopened = Store(spark, store.location, f"{store.database}_reopened").forecasts
     assert sorted(reopened.read().select("id", "predicted_price").collect()) == [(1, 3), (2, 1), (3, 4)]
 
+    late = table(schemas.FORECASTS, [forecast(0, "C", at(), "5")])
+    upsert_with_ids(reopened, late)
+    for write_through in (load, upsert_with_ids):
+        with pytest.raises(StaleCatalogError):
+            write_through(store.forecasts, late)
+
 
 def test_a_reader_is_not_disturbed_by_a_replacement(store):
     store.ticks.append(ticks_on(range(3)))
-    earlier = store.spark.read.parquet(*files_of(store.ticks))
+    earlier = store.spark.read.parquet(*map(unquote, files_of(store.ticks)))
     store.ticks.replace(ticks_on(range(1)))
     assert (earlier.count(), store.ticks.read().count()) == (3, 1)
     replaced = store.ticks.superseded(min_age=timedelta(0))

@@ -2,7 +2,8 @@
 
 Rows are added by plain inserts. To change stored rows, their partitions are written to a new folder and the catalog
 is pointed at it with ``ALTER TABLE ... SET LOCATION``. A failed rewrite thus loses nothing, readers are not disturbed,
-and no file is ever deleted. A table has one writer at a time.
+and no file is ever deleted. A table has one writer at a time, and processes that run side by side must share a
+metastore.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ MAX_ROWS_PER_FILE = 20_000_000
 
 _REWRITES = "_rewrites"
 _ADOPTED = "_ADOPTED"
+_LAST_REWRITE = "last_rewrite"
+
+
+class StaleCatalogError(RuntimeError):
+    """A process with another catalog has moved partitions, so rows written through this one would be lost."""
 
 
 def quoted(text: str) -> str:
@@ -104,6 +110,8 @@ class Table:
             f"LOCATION {quoted(self.path)}"
         )
         self._locate({partition: folders[-1] for partition, folders in self._folders().items()})
+        if rewrites := self._rewrites():
+            self.set_property(_LAST_REWRITE, rewrites[-1])
         if spec.latest_by:
             folds = {name: f"max_by({name}, {spec.latest_by})" for name in self.schema.names}
             folds |= {**spec.aggregates, **{name: name for name in (*spec.key, *spec.layout())}}
@@ -147,6 +155,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Insert the table's columns of ``rows`` without looking at the stored keys."""
+        self._check_catalog()
         try:
             self._laid_out(rows).write.insertInto(self._stored)
         finally:
@@ -162,10 +171,12 @@ class Table:
 
     def adopt(self, staged: str, emptied: Iterable[str] = ()) -> None:
         """Replace the partitions in the ``staged`` folder, one by one. Other ``emptied`` ones lose their rows."""
+        self._check_catalog()
         folder = Folder(self.spark, staged)
         for partition in emptied:
             folder.create(f"{self.spec.partition_name}={partition}")
         self._locate({entry.partition("=")[2]: f"{staged}/{entry}" for entry in folder.names()})
+        self.set_property(_LAST_REWRITE, staged.rpartition("/")[2])
         folder.touch(_ADOPTED)
 
     def replace(self, rows: DataFrame) -> None:
@@ -194,11 +205,19 @@ class Table:
         for value in sorted(folders.keys() & known):
             self.spark.sql(f"ALTER TABLE {self._stored} {clauses[value]} SET LOCATION {quoted(folders[value])}")
 
+    def _rewrites(self, after: str = "") -> list[str]:
+        """The names of the adopted folders, oldest first."""
+        names = (name for name in self._folder.names(_REWRITES) if name > after)
+        return [name for name in names if self._folder.exists(f"{_REWRITES}/{name}/{_ADOPTED}")]
+
+    def _check_catalog(self) -> None:
+        if self._folder.exists(_REWRITES) and self._rewrites(after=self.get_property(_LAST_REWRITE) or ""):
+            raise StaleCatalogError(f"{self.name} was rewritten through another catalog; restart or share a metastore")
+
     def _folders(self, before: str = "~") -> dict[str, list[str]]:
         """The folders that each partition has had, oldest first, up to the time stamp ``before``."""
-        rewrites = [f"{_REWRITES}/{name}/" for name in self._folder.names(_REWRITES) if name < before]
         found = {}
-        for parent in ["", *(rewrite for rewrite in rewrites if self._folder.exists(rewrite + _ADOPTED))]:
+        for parent in ["", *(f"{_REWRITES}/{name}/" for name in self._rewrites() if name < before)]:
             for entry in self._folder.names(parent):
                 found.setdefault(entry.partition("=")[2], []).append(f"{self.path}/{parent}{entry}")
         return found

@@ -47,6 +47,7 @@ class MarketService:
         self._clock = clock
         self._next_run = first_run
         self._shown: tuple[datetime, datetime] | None = None
+        self._running = False
         self._refitting, self._refreshing = Lock(), Lock()
         self.queries: list[StreamingQuery] = []
 
@@ -58,6 +59,7 @@ class MarketService:
             start_ingest, self._frames, self._symbols, store.ticks, store.rejects, store.checkpoint("ingest")
         )
         ingest(None).awaitTermination()
+        self._running = True
         try:
             self.queries.append(ingest(self._interval))
             self.queries.append(start_timer(store.spark, self._refit, store.checkpoint("refit"), self._interval))
@@ -71,7 +73,9 @@ class MarketService:
         self.stop()
 
     def stop(self) -> None:
-        """Stop all queries. Entering the service again resumes them."""
+        """Let a refit or refresh that is under way finish, then stop all queries. Entering again resumes them."""
+        with self._refitting, self._refreshing:
+            self._running = False
         while self.queries:
             self.queries.pop().stop()
 
@@ -90,13 +94,13 @@ class MarketService:
     def _refit(self) -> None:
         with self._refitting:
             slot = floor_time(self._clock(), schedule.PRIORITY_EVERY)
-            if slot >= self._next_run:
+            if self._running and slot >= self._next_run:
                 schedule.catch_up_store(self._store, self._symbols, self._next_run, slot, self._settings)
                 self._next_run = slot + schedule.PRIORITY_EVERY
 
     def _refresh(self) -> None:
         with self._refreshing:
             slot, next_run = floor_time(self._clock(), dashboard.REFRESH_EVERY), self._next_run
-            if self._shown != (slot, next_run):
+            if self._running and self._shown != (slot, next_run):
                 dashboard.refresh_from_store(self._store, self._store.charts, slot)
                 self._shown = slot, next_run
