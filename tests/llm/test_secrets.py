@@ -59,6 +59,8 @@ def test_candidates_are_assigned_values_and_long_runs_and_never_overlap(spark):
     assert [text[row.start : row.end] for row in found] == ["hunter2!x", f"{'A1' * 12}.tail", f"{'b' * 20}=="]
 
 
-def test_findings_of_one_kind_cannot_train_a_forest(spark):
-    with pytest.raises(ValueError, match="both"):
-        secrets.fit(secrets.candidates(documents([finding(0)])).selectExpr("*", "true AS is_secret"), [])
+@pytest.mark.parametrize("label, kept", [("true", 1), ("false", 0), ("boolean(NULL)", 1)])
+def test_findings_without_both_labels_give_every_candidate_the_same_answer(spark, label, kept):
+    docs = documents([finding(0)])
+    untrained = secrets.fit(secrets.candidates(docs).selectExpr("*", f"{label} AS is_secret"), [])
+    assert secrets.scan(docs, untrained).count() == kept

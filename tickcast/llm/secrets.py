@@ -163,34 +163,38 @@ def _features(words: list[str]) -> Column:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The forest and the dictionary that its features were made with."""
+    """The dictionary behind the features, and the forest, or the one probability there is if none could be grown."""
 
     dictionary: list[str]
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | float
 
 
 def fit(findings: DataFrame, dictionary: list[str], max_rows: int = MAX_TRAINING_ROWS, seed: int = 7) -> SecretModel:
     """Learn from reviewed ``findings``: ``value, path, before, after`` as in :func:`candidates`, and ``is_secret``.
 
     At most ``max_rows`` distinct findings are used, chosen by hash. Unlabelled rows are left out and other nulls are
-    empty. Findings that do not include both a secret and a false positive are an error.
+    empty. If all findings have one label, every candidate gets it; without any, every candidate counts as a secret.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
     labelled = findings.select(*columns).dropna(subset="is_secret").distinct()
     sample = materialize(labelled.orderBy(F.xxhash64(*columns), *columns).limit(max_rows), "findings")
     label = F.col("is_secret").cast("double").alias("label")
+    labels = [row.label for row in sample.select(label).distinct().collect()]
+    if len(labels) < 2:
+        return SecretModel(dictionary, min(labels, default=1.0))
     training = materialize(sample.select(_features(dictionary).alias("features"), label), "features")
-    if training.select("label").distinct().count() < 2:
-        raise ValueError("The findings must include both secrets and false positives")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=seed)
     return SecretModel(dictionary, forest.fit(training))
 
 
 def judge(found: DataFrame, model: SecretModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """``doc_id, start, end, probability, is_secret`` for each row of :func:`candidates`. The value is left behind."""
-    described = found.select("doc_id", "start", "end", _features(model.dictionary).alias("features"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.forest.transform(described).select(
+    if isinstance(model.forest, float):
+        probability = F.lit(model.forest)
+    else:
+        described = found.select("doc_id", "start", "end", _features(model.dictionary).alias("features"))
+        found, probability = model.forest.transform(described), vector_to_array(F.col("probability"))[1]
+    return found.select(
         "doc_id", "start", "end", probability.alias("probability"), (probability >= min_probability).alias("is_secret")
     )
 
