@@ -53,9 +53,8 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them_on_unseen_tex
 
 
 def test_scores_follow_the_model_whichever_words_the_tasks_carry(spark):
-    texts, settings = sentences(400), class_lm.Settings(
-        classes=3, order=2, core_words=40, carried_words=5, prior_weight=2
-    )
+    texts = [*sentences(400), "qq ww ee rr tt yy", "verb1 noun1 det1 verb1 noun1 det1"]
+    settings = class_lm.Settings(classes=3, order=2, core_words=40, carried_words=5, prior_weight=2)
     training = [tokens(text) for text in texts[:300]]
     model = class_lm.fit(documents(numbered(texts[:300])), settings)
     classes = {row["word"]: row["class"] for row in rows_of(model.lexicon)}
@@ -67,19 +66,22 @@ def test_scores_follow_the_model_whichever_words_the_tasks_carry(spark):
 
     totals = Counter(classes[token] for token in counts.elements())
     pairs = Counter((classes[text[i - 1]], classes[token]) for text in training for i, token in enumerate(text))
-    unseen = (sum(count == 1 for count in counts.values()) + 1) / (counts.total() + 2)
+    once, twice = (list(counts.values()).count(times) for times in (1, 2))
+    unseen, unseen_words = (once + 1) / (counts.total() + 2), once**2 / (2 * twice + 2)
 
     def probability(previous: str, token: str) -> float:
         if token not in counts:
-            return unseen
+            return unseen / unseen_words
         history, own = classes.get(previous), classes[token]
         transition = (pairs[history, own] + 2 * totals[own] / totals.total()) / (totals[history] + 2)
         return (1 - unseen) * transition * counts[token] / totals[own]
 
-    assert sum(probability("det1", token) for token in [*counts, "?"]) == pytest.approx(1)
+    assert sum(probability("det1", token) for token in counts) == pytest.approx(1 - unseen)
     expected = [sum(math.log10(probability(text[i - 1], t)) for i, t in enumerate(text)) for text in map(tokens, texts)]
-    scored = class_lm.score(documents(numbered(texts)), model).orderBy("doc_id")
-    assert [row["score"] for row in rows_of(scored)] == pytest.approx(expected)
+    scored = rows_of(class_lm.score(documents(numbered(texts)), model).orderBy("doc_id"))
+    assert [row["score"] for row in scored] == pytest.approx(expected)
+    fluent = max(row["perplexity"] for row in scored[:-2])
+    assert all(row["perplexity"] > fluent for row in scored[-2:])
 
 
 def test_no_single_move_improves_on_the_exchange():

@@ -250,12 +250,13 @@ def _transitions(counts: np.ndarray, settings: Settings) -> np.ndarray:
 def fit(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
     """Learn from every whole ``text`` of ``docs``. Null is empty, and a repeated row counts each time.
 
-    Unknown words together get the share of the words seen once (Good-Turing), so probabilities add up to one.
-    Without any training text every token is unknown and has probability one.
+    Unknown words together get the share of the words seen once (Good-Turing). It is split among an estimate of their
+    number (Chao, 1984), so gibberish scores badly. Without any training text every token has probability one.
     """
     texts = docs.selectExpr("string(text) AS text")
     counts = materialize(_word_counts(texts), "word-counts")
-    tokens, words, singletons = counts.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(n = 1)").first()
+    sizes = counts.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(n = 1)", "count_if(n = 2)")
+    tokens, words, once, twice = sizes.first()
     core = _most_frequent(counts, settings.core_words)["word"].combine_chunks()
     lexicon = materialize(counts.join(_cluster_pool(texts, core, settings), "word"), "lexicon")
     cells = settings.size**settings.order
@@ -267,10 +268,10 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
 
     encoded = _encode(texts.selectExpr("NULL AS doc_id", "text"), lexicon, settings).select("classes", "rare")
     grams = dense_counts(encoded, count, cells).reshape((settings.size,) * settings.order)
-    unseen = (singletons + 1) / (tokens + 2) if tokens else 1.0
+    unseen = (once + 1) / (tokens + 2) if tokens else 1.0
     class_tokens = grams.reshape(-1, settings.size).sum(axis=0)
     factors = (1 - unseen) * _transitions(grams, settings) / np.maximum(class_tokens, 1)
-    factors[..., settings.unknown] = unseen
+    factors[..., settings.unknown] = unseen / max(once + 1, once**2 / (2 * twice + 2))
     with np.errstate(divide="ignore"):
         return ClassModel(settings, lexicon, tokens, words, np.log10(factors).ravel())
 
