@@ -96,20 +96,25 @@ def _count_grams(batches: Batches) -> Batches:
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
-def fit(docs: DataFrame, slots: int = SLOTS, min_relative_rate: float = MIN_RELATIVE_RATE) -> LanguageFilters:
+def fit(
+    docs: DataFrame,
+    slots: int = SLOTS,
+    min_relative_rate: float = MIN_RELATIVE_RATE,
+    max_languages: int = MAX_LANGUAGES,
+) -> LanguageFilters:
     """Build the filters from the ``text`` and ``lang`` of all ``docs``; rows without a label or a letter add nothing.
 
     An n-gram enters a language's filter if its rate there is at least ``min_relative_rate`` of its highest rate in
     any language. Without this, quotations and wrong labels would put every n-gram in every filter as data grows.
-    The model takes ``slots`` bits per language, and more than ``MAX_LANGUAGES`` labels are an error.
+    The model takes ``slots`` bits per language, and more than ``max_languages`` labels are an error.
     """
     labelled = docs.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     counted = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = materialize(counted.groupBy("gram", "lang").agg(F.sum("n").alias("n")), "gram-counts")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    totals = sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} distinct values of lang")
+    totals = sizes.orderBy(F.desc("total"), "lang").limit(max_languages + 1).collect()
+    if len(totals) > max_languages:
+        raise ValueError(f"More than {max_languages} distinct values of lang")
     languages = [row.lang for row in totals]
     masks = np.zeros((slots, -(-len(languages) // 8)), np.uint8)
     if not languages:
