@@ -53,7 +53,8 @@ def test_an_item_of_any_length_is_found_at_any_offset_and_clean_documents_are_le
     assert flagged == {n: 1.0 for n in range(len(dirty)) if n % len(items) >= 3}
 
 
-def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_agree(spark):
+@pytest.mark.parametrize("part_rows", [400, decontamination.INDEX_ROWS_PER_PART])
+def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_agree(spark, part_rows):
     instruction = "choose the best answer to the question below"
     items = [f"{instruction} {prose(n, 12 + 9 * n)}".split() for n in range(10)]
     frequencies = Counter(shingle for item in items for shingle in shingles(item))
@@ -69,7 +70,8 @@ def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_
     assert len(texts) / 2 < len(expected) < len(texts)
 
     benchmark = table(SCHEMAS["benchmark"], items_of([" ".join(item) for item in items]))
-    found = decontamination.find_items(documents(numbered(map(" ".join, texts))), benchmark, index_rows_per_part=8000)
+    docs = documents(numbered(map(" ".join, texts)))
+    found = decontamination.find_items(docs, benchmark, index_rows_per_part=part_rows)
     assert {(row.document.doc_id, row.item_id): row.similarity for row in found.collect()} == pytest.approx(expected)
 
 

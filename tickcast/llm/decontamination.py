@@ -2,9 +2,10 @@
 
 1. Documents are cut into overlapping windows as long as the items, and each gets the SimHash of its words. Items
    of similar length share one window size, a little shorter than they are. Document windows advance by a stride and
-   item windows by one word, so every copy of an item holds a document window equal to one of its own.
+   item windows by one word, so every copy of an item holds a document window equal to one of its own. An item far
+   longer than the widest window is indexed by all of its stretches.
 2. Fingerprints are cut into four blocks. Two within the radius differ in at most a quarter of it in some block, and
-   the index holds every such variant of the items' blocks, so no close pair is missed (Norouzi et al., 2012).
+   every such variant of a block is tried, so no close pair is missed (Norouzi et al., 2012).
 3. The hit says where the item would begin. That span, exactly as long as the item, is compared with it by shingles,
    weighted by their rarity among the items so that shared instructions count for little.
 """
@@ -24,8 +25,9 @@ RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# The index is broadcast. A benchmark with more entries than this is searched in as many parts as it takes.
-INDEX_ROWS_PER_PART = 2_000_000
+# The index is broadcast, about this many rows at a time. If the variants of its blocks do not fit, the documents'
+# blocks are varied instead, and if even the blocks do not, it is searched in parts. The result is the same.
+INDEX_ROWS_PER_PART = 1_000_000
 
 # Window widths and strides in words. Widths are odd, so no bit is ever tied.
 WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 1), (9, 2), (13, 2), (17, 3), (21, 4), (27, 5), (35, 6), (47, 8), (63, 10))
@@ -62,11 +64,15 @@ def _hashed(words: str) -> str:
     return f"inline(transform(array({words}), words -> struct(words, transform(words, w -> xxhash64(w)) AS hashes)))"
 
 
-def _blocks(windows: DataFrame) -> DataFrame:
-    """One row per block of each fingerprint, its ``bucket`` made of the width, the block's number and its bits."""
+def _buckets(windows: DataFrame, flips: Sequence[int]) -> DataFrame:
+    """A row per block of each fingerprint and per flip, its ``bucket`` made of the width, the block and its bits."""
     bits = f"(fingerprint >>> (block * {_BLOCK_BITS})) & {(1 << _BLOCK_BITS) - 1}"
-    numbered = windows.selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
-    return numbered.selectExpr("*", f"shiftleft(width * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits}) AS bucket")
+    flip = f"explode(array({', '.join(map(str, flips))}))" if len(flips) > 1 else flips[0]
+    return (
+        windows.selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
+        .selectExpr("*", f"{flip} AS flip")
+        .selectExpr("*", f"shiftleft(width * {_BLOCKS} + block, {_BLOCK_BITS}) | (({bits}) ^ flip) AS bucket")
+    )
 
 
 def _shingles(words: str, width: str) -> str:
@@ -97,19 +103,22 @@ def _sizes(windows: Sequence[tuple[int, int]]) -> str:
 
 
 def _index(items: DataFrame, widest: int, flips: Sequence[int]) -> DataFrame:
-    """Every window of every item, under each bucket that a close enough block of a document can fall in."""
+    """Every window of every item, under each of its buckets."""
     own = _fingerprints(items.selectExpr("item", "width", "1 AS stride", _hashed("words")), widest)
-    variants = _blocks(own).selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
-    return variants.selectExpr(
-        "bucket ^ flip AS bucket", "fingerprint AS wanted", "item", "start AS lead", "size(words) AS item_words"
+    return _buckets(own, flips).selectExpr(
+        "bucket", "fingerprint AS wanted", "item", "start AS lead", "size(words) AS item_words"
     )
 
 
-def _candidates(docs: DataFrame, index: DataFrame, sizes: Sequence[tuple[int, int]], radius: int) -> DataFrame:
-    """The spans of ``docs``, each as long as its item, in which a window is within ``radius`` of the item's."""
+def _probes(docs: DataFrame, sizes: Sequence[tuple[int, int]], flips: Sequence[int]) -> DataFrame:
+    """Every window of every document, under each of its buckets."""
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text").selectExpr("document", _hashed(terms("text")))
-    windows = _fingerprints(texts.selectExpr("*", f"inline({_sizes(sizes)})"), widest=sizes[-1][0])
-    close = _blocks(windows).join(F.broadcast(index), "bucket").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
+    return _buckets(_fingerprints(texts.selectExpr("*", f"inline({_sizes(sizes)})"), widest=sizes[-1][0]), flips)
+
+
+def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """The spans of documents, each as long as its item, in which a window is within ``radius`` of the item's."""
+    close = probes.join(F.broadcast(index), "bucket").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
     placed = close.selectExpr("*", "greatest(start - lead, 0) AS first_word")
     span = "slice(words, first_word + 1, start - lead + item_words - first_word) AS span"
     return placed.selectExpr("document", "item", "first_word", span).distinct()
@@ -148,13 +157,15 @@ def find_items(
     spark, items = docs.sparkSession, _items(benchmark, shingle_words)
     flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
     windows = items.selectExpr("coalesce(sum(size(words) - width + 1), 0)").first()[0]
-    parts = windows * _BLOCKS * len(flips) // index_rows_per_part + 1
+    parts = windows * _BLOCKS // index_rows_per_part + 1
+    stored, tried = (flips, [0]) if windows * _BLOCKS * len(flips) <= index_rows_per_part else ([0], flips)
     sizes = sorted(map(tuple, items.select("width", "stride").distinct().collect())) or WINDOWS[:1]
-    index = materialize(_index(items, sizes[-1][0], flips), "benchmark-index")
+    index = materialize(_index(items, sizes[-1][0], stored), "benchmark-index")
     folders = [scratch_folder(spark, "benchmark-spans") for _ in range(parts)]
     for part, folder in enumerate(folders):
         some = index.where(f"pmod(xxhash64(item, lead), {parts}) = {part}")
-        _verified(_candidates(docs, some, sizes, radius), items, min_similarity).write.parquet(folder)
+        candidates = _candidates(_probes(docs, sizes, tried), some, radius)
+        _verified(candidates, items, min_similarity).write.parquet(folder)
     best = "max_by(struct(first_word, n_words, similarity), struct(similarity, -first_word, n_words)) AS best"
     spans = spark.read.parquet(*folders).groupBy("document", "item_id").agg(F.expr(best))
     return spans.select("document", "item_id", "best.*")
