@@ -23,7 +23,7 @@ def test_losing_every_cached_partition_changes_nothing(spark, odd_dir, name):
         assert_same_rows(rows_of(QUERIES[name](spark, odd_dir)), expected)
 
 
-@pytest.mark.parametrize("name", ["forecast_ensemble", "macd_indicator"])
+@pytest.mark.parametrize("name", ["forecast_ensemble", "macd_indicator", "ticker_flatten"])
 def test_python_steps_load_where_this_package_is_not_installed(spark, odd_dir, name):
     original = UserDefinedFunction.__call__
     with patch.object(UserDefinedFunction, "__call__", autospec=True, side_effect=original) as calls:

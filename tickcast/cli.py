@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickcast import schemas
 from tickcast.functions.times import HOUR, MINUTE, UNITS, as_utc, day_text, wall_clock
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tickcast.operators.requests import history_start, resolve_requests
 from tickcast.plans import compaction, dashboard, forecasting, ingest, on_demand, saving, schedule, setup, sql
 from tickcast.queries.catalog import QUERIES
 from tickcast.rules import HOURLY_LOOKBACK
@@ -144,8 +145,9 @@ def _forecast_priority(spark: SparkSession, args: Namespace) -> DataFrame:
 def _respond(requests: DataFrame, args: Namespace) -> DataFrame:
     spark = requests.sparkSession
     store, symbols = _store(spark, args), _symbols(spark, args)
+    ticks = store.ticks.read_since(history_start(resolve_requests(requests, symbols), args.now))
     return on_demand.answer_requests(
-        requests, store.ticks.read(), symbols, store.forecasts, store.path("responses"), args.now, _settings(args)
+        requests, ticks, symbols, store.forecasts, store.path("responses"), args.now, _settings(args)
     )
 
 

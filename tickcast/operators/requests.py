@@ -45,14 +45,29 @@ def resolve_requests(requests: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def _within(ticks: DataFrame, now: datetime, unit: timedelta, count: int | None) -> DataFrame:
-    """The ticks from ``count`` units before ``now``; none without a count."""
-    if count is None:
-        return ticks.limit(0)
+def _longest_lookbacks(resolved: DataFrame, *key: str) -> DataFrame:
+    days = F.expr("max(IF(period_unit = 'hour', days, NULL)) AS days")
+    hours = F.expr("max(IF(period_unit = 'minute', hours, NULL)) AS hours")
+    return resolved.where("supported").groupBy(*key).agg(days, hours)
+
+
+def _start(now: datetime, unit: timedelta, count: int) -> datetime:
+    """``count`` units before ``now``, or the end of the calendar that lies that way."""
     try:
-        return ticks.where(in_range("event_time", now - count * unit))
+        return now - count * unit
     except OverflowError:
-        return ticks
+        return datetime.min if count > 0 else datetime.max
+
+
+def history_start(resolved: DataFrame, now: datetime) -> datetime:
+    """A time before which no supported request needs any tick."""
+    days, hours = _longest_lookbacks(resolved).first()
+    return min(_start(now, DAY, days or 0), _start(now, HOUR, hours or 0))
+
+
+def _within(ticks: DataFrame, now: datetime, unit: timedelta, count: int | None) -> DataFrame:
+    """The ticks from ``count`` units before ``now``; none without a count."""
+    return ticks.limit(0) if count is None else ticks.where(in_range("event_time", _start(now, unit, count)))
 
 
 def aged_totals(ticks: DataFrame, resolved: DataFrame, now: datetime) -> DataFrame:
@@ -60,9 +75,7 @@ def aged_totals(ticks: DataFrame, resolved: DataFrame, now: datetime) -> DataFra
 
     Hourly look-backs and ages are in days, minute ones in hours.
     """
-    longest = [F.expr("max(IF(period_unit = 'hour', days, NULL)) AS days")]
-    longest.append(F.expr("max(IF(period_unit = 'minute', hours, NULL)) AS hours"))
-    lookbacks = materialize(resolved.where("supported").groupBy("symbol").agg(*longest), "look-backs")
+    lookbacks = materialize(_longest_lookbacks(resolved, "symbol"), "look-backs")
     overall = lookbacks.selectExpr("max(days) AS days", "max(hours) AS hours").first()
     ticks = narrow_to_symbols(ticks, lookbacks)
 

@@ -50,6 +50,7 @@ class SilenceWatch:
         self._start = start
         self._limit = limit
         self._checking = Lock()
+        self._checked_until = start
         self._early = store.table("early_hearings", EARLY_HEARINGS)
         self.last_heard = store.table("last_heard", LAST_HEARD)
         self.silences = store.table("silences", SILENCES)
@@ -85,7 +86,7 @@ class SilenceWatch:
         known = known.select("symbol", F.coalesce("heard_at", instant(self._start)).alias("known_at"), "alerted")
         # No silence fits inside a cell as wide as the limit, so only a cell's first and last hearing matter.
         cells = (
-            hearings.unionByName(self._early.read())
+            hearings.unionByName(self._early.read_since(self._checked_until))
             .join(known, "symbol")
             .where((F.col("heard_at") > F.col("known_at")) & in_range("heard_at", end=now + MICROSECOND))
             .groupBy("symbol", bucket_start("heard_at", self._limit).alias("cell"))
@@ -104,3 +105,4 @@ class SilenceWatch:
             record_changes(self.silences, stretches.where("IF(alerted, recovered_at IS NOT NULL, overdue)"), batch_id=0)
             newest = stretches.where("recovered_at IS NULL")
             self.last_heard.replace(newest.selectExpr("symbol", "silent_since AS heard_at", "overdue AS alerted"))
+        self._checked_until = now
