@@ -9,7 +9,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -93,7 +93,10 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """A dictionary: the ``size`` words of four or more letters a-z that are most frequent in all of ``docs``."""
+    """A dictionary of at most ``size``: the words of 4 to 24 letters a-z that are most frequent in all of ``docs``.
+
+    Words with the same count are taken or left together, so the cut needs no sort of the vocabulary.
+    """
 
     def per_task(batches: Batches) -> Batches:
         for batch in batches:
@@ -103,8 +106,11 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
                 yield pa.record_batch({"word": plain.field(0), "n": plain.field(1)})
 
     counts = docs.selectExpr("string(text) AS text").mapInArrow(per_task, "word string, n long")
-    ranked = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    return ranked.limit(size).toArrow()["word"].to_pylist()
+    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size).collect()
+    taken = accumulate(words for _, words in levels)
+    too_rare = next((level.n for level, words in zip(levels, taken) if words > size), 0)
+    return sorted(counts.where(F.col("n") > too_rare).toArrow()["word"].to_pylist())
 
 
 def _shape(value: str) -> list[float]:
@@ -176,8 +182,11 @@ def fit(findings: DataFrame, dictionary: list[str], max_rows: int = MAX_TRAINING
     empty. If all findings have one label, every candidate gets it; without any, every candidate counts as a secret.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
-    labelled = findings.select(*columns).dropna(subset="is_secret").distinct()
-    sample = materialize(labelled.orderBy(F.xxhash64(*columns), *columns).limit(max_rows), "findings")
+    labelled = materialize(findings.select(*columns).dropna(subset="is_secret").distinct(), "findings")
+    # Thinning by hash first leaves about twice the sample to be sorted, however many findings there are.
+    lot = F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
+    drawn = labelled.where(lot * labelled.count() < 2 * max_rows)
+    sample = materialize(drawn.orderBy(lot, *columns).limit(max_rows), "training-findings")
     label = F.col("is_secret").cast("double").alias("label")
     labels = [row.label for row in sample.select(label).distinct().collect()]
     if len(labels) < 2:
