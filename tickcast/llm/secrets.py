@@ -7,7 +7,7 @@ import re
 import string
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -56,8 +56,10 @@ _WORD = re.compile(r"[a-z0-9]+")
 _CUE_PATTERNS = [re.compile("|".join(words)) for words in CUES]
 _ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 _CLASSES = bytes(next((n for n, letters in enumerate(_ALPHABETS) if chr(byte) in letters), 3) for byte in range(256))
+_EVIDENCE = ("value", "path", "before", "after")
+_FEATURES = "features array<double>"
 _HASHED_WORDS = 16
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def _spans(text: str) -> list[tuple[int, int]]:
@@ -70,26 +72,28 @@ def _spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """A row of :data:`CANDIDATES` for each assigned value of 8 or more characters and each token-like run of 20.
-
-    Offsets are code points, end exclusive, and candidates do not overlap. ``path`` names the column that says where a
-    document came from. Null and empty texts have no candidates, and a repeated row repeats its own.
-    """
-
-    def described(part: pa.RecordBatch) -> Iterator[dict]:
+def _propose(batches: Batches) -> Batches:
+    for part in (batch[run] for batch in batches for run in chunks(batch["text"], _CHUNK_BYTES)):
+        rows = []
         for doc_id, origin, text in zip(part["doc_id"].to_pylist(), strings(part["path"]), strings(part["text"])):
             for start, end in _spans(text):
                 around = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
-                yield dict(zip(CANDIDATES.names, (doc_id, origin, start, end, text[start:end], *around)))
+                rows.append(dict(zip(CANDIDATES.names, (doc_id, origin, start, end, text[start:end], *around))))
+        yield pa.RecordBatch.from_pylist(rows, CANDIDATES)
 
-    def per_task(batches: Batches) -> Batches:
-        for batch in batches:
-            for run in chunks(batch["text"], _CHUNK_BYTES):
-                yield pa.RecordBatch.from_pylist(list(described(batch[run])), CANDIDATES)
 
+def _texts(docs: DataFrame, path: str) -> DataFrame:
     typed = docs.select(F.col("doc_id").cast("long"), F.col(path).cast("string"), F.col("text").cast("string"))
-    return typed.toDF("doc_id", "path", "text").mapInArrow(per_task, from_arrow_schema(CANDIDATES))
+    return typed.toDF("doc_id", "path", "text")
+
+
+def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
+    """A row of :data:`CANDIDATES` for each assigned value of 8 or more characters and each token-like run of 20.
+
+    Offsets are code points, end exclusive, and candidates do not overlap. ``path`` names the column that says where a
+    document came from. Null and empty texts have no candidates, and a repeated row repeats its own.
+    """
+    return _texts(docs, path).mapInArrow(_propose, from_arrow_schema(CANDIDATES))
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -149,22 +153,24 @@ def _surroundings(path: str, before: str, after: str) -> list[float]:
     return [*_cues(path), *_bag(folders), *syntax, *neighbours]
 
 
-def _features(words: list[str]) -> Column:
-    @F.arrow_udf("array<double>")
-    def describe(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        dictionary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for word in words:
-            dictionary.add_word(word)
-        dictionary.make_automaton()
-        for columns in batches:
-            rows = [
-                [*_shape(value), *_coverage(value.lower(), dictionary), *_cues(value.lower())]
-                + _surroundings(path.lower(), before.lower(), after.lower())
-                for value, path, before, after in zip(*map(strings, columns))
-            ]
-            yield lists(np.array(rows, np.float64).ravel(), np.array([len(row) for row in rows]))
+def _describe(batches: Batches, words: list[str], kept: list[str]) -> Batches:
+    """The ``kept`` columns of each candidate, and its ``features``."""
+    dictionary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for word in words:
+        dictionary.add_word(word)
+    dictionary.make_automaton()
+    for batch in batches:
+        rows = [
+            [*_shape(value), *_coverage(value.lower(), dictionary), *_cues(value.lower())]
+            + _surroundings(path.lower(), before.lower(), after.lower())
+            for value, path, before, after in zip(*(strings(batch[name]) for name in _EVIDENCE))
+        ]
+        features = lists(np.array(rows, np.float64).ravel(), np.array([len(row) for row in rows]))
+        yield batch.select(kept).append_column("features", features)
 
-    return array_to_vector(describe("value", "path", "before", "after"))
+
+def _with_vectors(described: DataFrame) -> DataFrame:
+    return described.withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -181,33 +187,40 @@ def fit(findings: DataFrame, dictionary: list[str], max_rows: int = MAX_TRAINING
     At most ``max_rows`` distinct findings are used, chosen by hash. Unlabelled rows are left out and other nulls are
     empty. If all findings have one label, every candidate gets it; without any, every candidate counts as a secret.
     """
-    columns = ["value", "path", "before", "after", "is_secret"]
+    columns = [*_EVIDENCE, "is_secret"]
     labelled = materialize(findings.select(*columns).dropna(subset="is_secret").distinct(), "findings")
     # Thinning by hash first leaves about twice the sample to be sorted, however many findings there are.
     lot = F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
     drawn = labelled.where(lot * labelled.count() < 2 * max_rows)
     sample = materialize(drawn.orderBy(lot, *columns).limit(max_rows), "training-findings")
-    label = F.col("is_secret").cast("double").alias("label")
-    labels = [row.label for row in sample.select(label).distinct().collect()]
+    sample = sample.withColumn("label", F.col("is_secret").cast("double"))
+    labels = [row.label for row in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         return SecretModel(dictionary, min(labels, default=1.0))
-    training = materialize(sample.select(_features(dictionary).alias("features"), label), "features")
+    described = sample.mapInArrow(
+        lambda batches: _describe(batches, dictionary, ["label"]), f"label double, {_FEATURES}"
+    )
+    training = _with_vectors(materialize(described, "features"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=seed)
     return SecretModel(dictionary, forest.fit(training))
 
 
-def judge(found: DataFrame, model: SecretModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """``doc_id, start, end, probability, is_secret`` for each row of :func:`candidates`. The value is left behind."""
-    if isinstance(model.forest, float):
-        probability = F.lit(model.forest)
-    else:
-        described = found.select("doc_id", "start", "end", _features(model.dictionary).alias("features"))
-        found, probability = model.forest.transform(described), vector_to_array(F.col("probability"))[1]
-    return found.select(
-        "doc_id", "start", "end", probability.alias("probability"), (probability >= min_probability).alias("is_secret")
-    )
+def scan(
+    docs: DataFrame, model: SecretModel, path: str = "source", min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """``doc_id, start, end, probability`` for each of the :func:`candidates` that is likely enough to be a secret.
 
+    Nothing is shuffled, and the values themselves never leave the tasks.
+    """
+    dictionary, kept = model.dictionary, ["doc_id", "start", "end"]
 
-def scan(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
-    """``doc_id, start, end, probability`` for each secret in the whole texts of ``docs``. Nothing is shuffled."""
-    return judge(candidates(docs, path), model).where("is_secret").drop("is_secret")
+    def per_task(batches: Batches) -> Batches:
+        return _describe(_propose(batches), dictionary, kept)
+
+    described = _texts(docs, path).mapInArrow(per_task, f"doc_id long, start long, end long, {_FEATURES}")
+    if isinstance(model.forest, float):
+        judged = described.withColumn("probability", F.lit(model.forest))
+    else:
+        votes = model.forest.transform(_with_vectors(described))
+        judged = votes.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    return judged.where(F.col("probability") >= min_probability).select(*kept, "probability")
