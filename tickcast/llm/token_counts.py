@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterator
-from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +21,35 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this family of vocabularies cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token spans the place where a space follows something else, so the stretches between can be counted apart.
-_STRETCH = re.compile(r"\s*+[^ ]*+(?:(?<=\s)\s++[^ ]*+)*+")
-_REMEMBERED_STRETCHES = 1 << 18
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 16 << 20
+_WORDS_AT_ONCE = 20_000
+
+
+def _word_tokens(words: list[str], encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
+    """The number of tokens in each of ``words`` when it follows a space, encoding many of them as one text."""
+    counts = [np.zeros(0, np.int64)]
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        tokens = encoding.encode_ordinary(" " + " ".join(words[first : first + _WORDS_AT_ONCE]))
+        counts.append(np.diff(np.flatnonzero(opens_word[tokens]), append=len(tokens)))
+    return np.concatenate(counts)
+
+
+def _text_tokens(texts: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
+    """No token spans a lone space, so each distinct word between such spaces is encoded only once.
+
+    A text in which a space touches other white space is encoded whole.
+    """
+    pieces = pc.split_pattern(texts.fill_null(""), " ")
+    encoded, firsts = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()[:-1]
+    words, places = strings(encoded.dictionary), encoded.indices.to_numpy()
+    plain = np.array([word != "" and word == word.strip() for word in words])
+    sizes = np.zeros(len(words), np.int32)
+    sizes[plain] = _word_tokens(list(compress(words, plain)), encoding, opens_word)
+
+    divisible = np.logical_and.reduceat(plain[places], firsts)
+    later = np.add.reduceat(sizes[places], firsts, dtype=np.int32) - sizes[places[firsts]]
+    starts = (words[places[first]] if divisible[i] else strings(texts[i : i + 1])[0] for i, first in enumerate(firsts))
+    return later * divisible + np.array([len(encoding.encode_ordinary(start)) for start in starts], np.int64)
 
 
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -36,14 +61,12 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     table = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
     @F.arrow_udf("long")
-    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count_tokens(batch: pa.Array) -> pa.Array:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())}
         encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        count = lru_cache(_REMEMBERED_STRETCHES)(lambda stretch: len(encoding.encode_ordinary(stretch)))
-        for batch in batches:
-            texts = (text for run in chunks(batch, _CHUNK_BYTES) for text in strings(batch[run]))
-            yield pa.array([sum(map(count, _STRETCH.findall(text))) for text in texts], pa.int64())
-            # Stretches can be long, so only a batch's worth is remembered.
-            count.cache_clear()
+        opens_word = np.zeros(encoding.n_vocab, bool)
+        opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        counts = [_text_tokens(batch[run], encoding, opens_word) for run in chunks(batch, _CHUNK_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count_tokens(text)
