@@ -19,7 +19,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_are_counted_once_across_rounds_blocks_and_copies(spark):
+def test_links_are_counted_once_across_draws_blocks_and_copies(spark):
     dice = np.random.default_rng(1)
     centres = dice.standard_normal((150, 32))[np.r_[np.zeros(200, int), dice.integers(150, size=400)]]
     vectors = centres + 0.12 * dice.standard_normal(centres.shape)

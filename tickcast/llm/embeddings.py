@@ -5,7 +5,7 @@ on itself, and a pair that collides often enough has its cosine computed. The co
 the threshold still reaches with the wanted probability.
 
 Every window holds a fixed share of all vectors, so counting over a whole corpus would be quadratic. Random sign cells
-therefore bring vectors of similar direction together first, in as many independent rounds as the same recall needs.
+therefore bring vectors of similar direction together first, in as many independent draws as the same recall needs.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class Settings:
         at_most = np.cumsum([math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)])
         return int(np.searchsorted(at_most, (1 - self.recall) / 2, side="right"))
 
-    def rounds(self, signs: int) -> int:
+    def draws(self, signs: int) -> int:
         """How often cells of ``signs`` bits must be drawn to lose at most the other half."""
         together = (1 - math.acos(self.min_cosine) / math.pi) ** signs
         return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if signs else 1
@@ -77,7 +77,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 class _Block:
-    """Some vectors of one cell, with their projections and the cells that they had in earlier rounds."""
+    """Some vectors of one cell, with their projections and the cells that they had in earlier draws."""
 
     def __init__(self, rows: pa.Table, settings: Settings) -> None:
         self.slots, self.ids, self.copies = (rows[name].to_numpy() for name in ("slot", "id", "copies"))
@@ -136,17 +136,17 @@ def _search_tile(rows: pa.Table, settings: Settings) -> pa.Table:
 
 def _search(distinct: DataFrame, settings: Settings) -> DataFrame:
     signs = math.ceil(math.log2(max(distinct.count() / settings.cell_size, 1)))
-    rounds = settings.rounds(signs)
+    draws = settings.draws(signs)
 
     @F.arrow_udf("array<long>")
     def sign_cells(vectors: pa.Array) -> pa.Array:
-        sizes, cells = pc.list_value_length(vectors).to_numpy(), np.zeros((len(vectors), rounds), np.int64)
+        sizes, cells = pc.list_value_length(vectors).to_numpy(), np.zeros((len(vectors), draws), np.int64)
         for size in np.unique(sizes):
             matrix = _matrix(vectors.filter(sizes == size))
-            for turn in range(rounds):
+            for turn in range(draws):
                 above = matrix @ settings.lines(1 + turn, size, signs) > 0
                 cells[sizes == size, turn] = above @ (1 << np.arange(signs))
-        return lists(cells.ravel(), np.full(len(vectors), rounds))
+        return lists(cells.ravel(), np.full(len(vectors), draws))
 
     routed = materialize(distinct.drop("content").withColumn("cells", sign_cells("embedding")), "vector-cells")
     placed = routed.selectExpr("*", "posexplode(cells) AS (turn, code)").selectExpr(
