@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from itertools import compress
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,35 +22,43 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this family of vocabularies cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts of this size together share their distinct words. They are cut up, and the words encoded, in smaller portions.
 _CHUNK_BYTES = 16 << 20
-_WORDS_AT_ONCE = 20_000
+_SPLIT_BYTES = 1 << 20
+_WORDS_AT_ONCE = 10_000
 
 
-def _word_tokens(words: list[str], encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
-    """The number of tokens in each of ``words`` when it follows a space, encoding many of them as one text."""
-    counts = [np.zeros(0, np.int64)]
+def _word_tokens(words: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
+    """The tokens in each word when it follows a space; 0 if it is empty or begins or ends with white space."""
+    sizes = np.zeros(len(words), np.int32)
     for first in range(0, len(words), _WORDS_AT_ONCE):
-        tokens = encoding.encode_ordinary(" " + " ".join(words[first : first + _WORDS_AT_ONCE]))
-        counts.append(np.diff(np.flatnonzero(opens_word[tokens]), append=len(tokens)))
-    return np.concatenate(counts)
+        some = enumerate(strings(words[first : first + _WORDS_AT_ONCE]), first)
+        if plain := {place: word for place, word in some if word and word == word.strip()}:
+            tokens = encoding.encode_ordinary(" " + " ".join(plain.values()))
+            sizes[list(plain)] = np.diff(np.flatnonzero(opens_word[tokens]), append=len(tokens))
+    return sizes
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    pieces = pc.split_pattern(texts.fill_null(""), " ")
+    return pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()[:-1]
 
 
-def _text_tokens(texts: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
+def _text_tokens(texts: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> Iterator[int]:
     """No token spans a lone space, so each distinct word between such spaces is encoded only once.
 
     A text in which a space touches other white space is encoded whole.
     """
-    pieces = pc.split_pattern(texts.fill_null(""), " ")
-    encoded, firsts = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()[:-1]
-    words, places = strings(encoded.dictionary), encoded.indices.to_numpy()
-    plain = np.array([word != "" and word == word.strip() for word in words])
-    sizes = np.zeros(len(words), np.int32)
-    sizes[plain] = _word_tokens(list(compress(words, plain)), encoding, opens_word)
-
-    divisible = np.logical_and.reduceat(plain[places], firsts)
-    later = np.add.reduceat(sizes[places], firsts, dtype=np.int32) - sizes[places[firsts]]
-    starts = (words[places[first]] if divisible[i] else strings(texts[i : i + 1])[0] for i, first in enumerate(firsts))
-    return later * divisible + np.array([len(encoding.encode_ordinary(start)) for start in starts], np.int64)
+    runs = chunks(texts, _SPLIT_BYTES)
+    portions, starts = zip(*(_split(texts[run]) for run in runs))
+    portions = pa.chunked_array(portions).unify_dictionaries().chunks
+    sizes = _word_tokens(portions[0].dictionary, encoding, opens_word)
+    for run, words, firsts in zip(runs, portions, starts):
+        counts = sizes[words.indices.to_numpy()]
+        divisible, later = np.minimum.reduceat(counts, firsts) > 0, np.add.reduceat(counts, firsts) - counts[firsts]
+        for text, by_word, rest in zip(strings(texts[run]), divisible, later.tolist()):
+            head, rest = (text.partition(" ")[0], rest) if by_word else (text, 0)
+            yield len(encoding.encode_ordinary(head)) + rest
 
 
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -66,7 +75,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
         encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         opens_word = np.zeros(encoding.n_vocab, bool)
         opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-        counts = [_text_tokens(batch[run], encoding, opens_word) for run in chunks(batch, _CHUNK_BYTES)]
-        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+        counts = (_text_tokens(batch[run], encoding, opens_word) for run in chunks(batch, _CHUNK_BYTES))
+        return pa.array(chain.from_iterable(counts), pa.int64())
 
     return count_tokens(text)
