@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.batches import Batches
+from tickcast.operators.keys import salted_join
 from tickcast.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -51,8 +52,12 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 
 def _star_moves(edges: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours, then its smaller ones, on the smallest node that it sees."""
-    seen = edges.join(_lowest(edges).withColumnRenamed("high", "low"), "low", "left")
+    """Hang each node's larger neighbours, then its smaller ones, on the smallest node that it sees.
+
+    Most of a large component soon hangs on one node, so that end is salted. The other end cannot be hot: contraction
+    leaves a node one link per portion.
+    """
+    seen = salted_join(edges, _lowest(edges).withColumnRenamed("high", "low"), ["low"], spread_by="high", how="left")
     jumped = seen.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
     hung = jumped.join(_lowest(jumped), "high")
     return hung.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
