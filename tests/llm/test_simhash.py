@@ -45,6 +45,12 @@ def test_groups_equal_those_of_comparing_every_pair(spark, tmp_path):
     assert_same_rows(rows_of(queries.simhash_groups(spark, export(tmp_path, documents=rows))), expected)
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_tied_rows(spark):
+    rows = [{"doc_id": 1, "text": prose(1, 20), "source": source} for source in "bac"]
+    for arrival in (rows, rows[::-1]):
+        assert [row.source for row in simhash.drop_near_duplicates(documents(arrival)).collect()] == ["a"]
+
+
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
     own, built_in = documents(numbered(["é b c"])).select(simhash.fingerprint("text"), F.xxhash64("text")).first()
     assert own == built_in

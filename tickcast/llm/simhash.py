@@ -79,9 +79,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each group of :func:`near_duplicates`, with all its columns.
 
-    Rows without an id go. Of rows that share an id, the one whose text sorts first stays.
+    Rows without an id go. Of rows that share an id, the first by text and then by the other columns stays.
     """
     first = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
     kept = docs.selectExpr("doc_id", "struct(*) AS row").join(first, "doc_id", "left_semi")
-    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
+    others = F.to_json(F.col("row").dropFields("text"))
+    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", others)))
     return numbered.where("copy = 1").select("row.*")
