@@ -49,3 +49,8 @@ def test_false_positives_do_not_favour_the_language_with_the_fuller_filter(spark
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(numbered(["some words"]))
     assert language.identify(docs, language.fit(docs)).collect() == [(0, "und", 0.0)]
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    docs = documents(numbered(["some words", "слова", "12 34 !!", "", None]))
+    assert sorted(row.doc_id for row in language.keep_identified(docs, language.fit(docs)).collect()) == [0, 1]

@@ -164,6 +164,11 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in a learned language with a score of at least ``min_score``."""
+    """The rows of ``docs``, unchanged, that are in a learned language with a score of at least ``min_score``.
+
+    If nothing was learned, no text can be called foreign, so only those that are null or have no letter go.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(prediction("text", filters))))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
