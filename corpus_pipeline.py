@@ -22,7 +22,7 @@ from tickcast.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents and drop those in none of them, or without a letter.
 
-    A document needs no label of its own to stay. If none has a label, none stays.
+    A document needs no label of its own to stay. If none has a label, all that have a letter stay.
     """
     return language.keep_identified(docs, language.fit(docs))
 
