@@ -10,24 +10,36 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, export, numbered, odd_rows, prose
 from tickcast.llm import licenses, queries
-from tickcast.llm.license_templates import PHRASES, TEMPLATES
+from tickcast.llm.license_templates import PHRASES, TEMPLATES, VARIANTS
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
 
 
+def stride_of(template: str) -> int:
+    return next(2**power for power in range(20) if 2**power >= len(words_of(template)))
+
+
 def matches(text: str | None, templates, threshold: float) -> list[tuple[int, int, float]]:
     words, found = words_of(text), []
     for number, (_, template) in enumerate(templates):
-        wanted = set(words_of(template))
-        stride = next(2**power for power in range(20) if 2**power >= len(words_of(template)))
+        wanted, stride = set(words_of(template)), stride_of(template)
         for first in range(0, max(len(words) - stride, 1), stride):
             if (share := len(wanted.intersection(words[first : first + 2 * stride])) / len(wanted)) >= threshold:
                 found.append((first, number, share))
     return found
 
 
+def most_specific(found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    blocks = [(TEMPLATES[n][0], set(range(first, first + 2 * stride_of(TEMPLATES[n][1])))) for first, n, _ in found]
+    return [
+        match
+        for match, (label, places) in zip(found, blocks)
+        if not any((rival, label) in VARIANTS and places & others for rival, others in blocks)
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block_and_repeat_none(spark, threshold):
     templates = [(f"t{n}", prose(n, 1 + n % 13, "a b c")) for n in range(30)]
@@ -53,7 +65,7 @@ def test_labels_come_from_names_and_from_notices_however_they_are_wrapped(spark,
     ]
     rows, expected = numbered(notices + names) + odd_rows(), []
     for row in rows:
-        words, found = words_of(row["text"]), matches(row["text"], TEMPLATES, licenses.MIN_CONTAINMENT)
+        words, found = words_of(row["text"]), most_specific(matches(row["text"], TEMPLATES, licenses.MIN_CONTAINMENT))
         phrases = [(label, text.split()) for label, text in PHRASES]
         places = [(i, label) for i in range(len(words)) for label, name in phrases if words[i : i + len(name)] == name]
         named = {label for _, label in places}
@@ -74,6 +86,20 @@ def test_labels_come_from_names_and_from_notices_however_they_are_wrapped(spark,
     assert_same_rows(rows_of(queries.license_labels(spark, export(tmp_path, documents=rows))), expected)
 
 
+def test_a_variant_is_not_taken_for_the_licence_whose_words_it_holds(spark):
+    notice = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License"
+    expected = {
+        notice.format(""): ["gpl"],
+        notice.format("Lesser"): ["lgpl"],
+        f"{prose(1, 45)} {notice.format('Affero')} {prose(2, 70)}": ["agpl"],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 License": ["cc-by-nc"],
+        f"SPDX-License-Identifier: GPL-2.0 {prose(3, 200)} {notice.format('Lesser')}": ["gpl", "lgpl"],
+    }
+    docs = documents(numbered(expected))
+    assert [row.labels for row in licenses.scan(docs).orderBy("doc_id").collect()] == list(expected.values())
+    assert licenses.scan(docs, variants=()).where("doc_id = 1").first().labels == ["gpl", "lgpl"]
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="needs a word"):
         licenses.matching_blocks(documents([]), [("empty", "...")])

@@ -49,3 +49,11 @@ TEMPLATES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# Licences whose notices hold all the words of another's, each with that other licence.
+VARIANTS = (
+    ("agpl", "gpl"),
+    ("cc-by-nc", "cc-by"),
+    ("cc-by-sa", "cc-by"),
+    ("lgpl", "gpl"),
+)

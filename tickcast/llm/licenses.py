@@ -13,11 +13,11 @@ import string
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.llm.expressions import DOCUMENT_KEY, let, literal
-from tickcast.llm.license_templates import PHRASES, TEMPLATES
+from tickcast.llm.license_templates import PHRASES, TEMPLATES, VARIANTS
 
 Labelled = Sequence[tuple[str, str]]
 
@@ -40,6 +40,10 @@ def _listed(words: Sequence[str]) -> str:
     return ", ".join(map(literal, words))
 
 
+def _stride(words: Sequence[str]) -> int:
+    return 1 << (len(words) - 1).bit_length()
+
+
 def _rarest_first(docs: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     """The templates' words by their count in all of ``docs``. Other words cannot add to any overlap."""
     used = docs.selectExpr(f"explode({_WORDS}) AS word").where(f"word IN ({_listed(vocabulary)})")
@@ -53,7 +57,7 @@ def _template_sets(templates: Sequence[tuple[str, list[str]]], order: list[str],
         {
             "template": number,
             "label": label,
-            "stride": 1 << (len(words) - 1).bit_length(),
+            "stride": _stride(words),
             "wanted": sorted({rank[word] for word in words}),
             "needed": max(1, math.ceil(min_containment * len(set(words)) - 1e-9)),
         }
@@ -122,6 +126,17 @@ def matching_blocks(
     )
 
 
+def _most_specific(matches: DataFrame, variants: Labelled, widest_block: int) -> DataFrame:
+    """The distinct ``matches`` whose block overlaps none that matches a variant of their licence."""
+    nearby = Window.partitionBy("document").orderBy("first_word").rangeBetween(-widest_block, widest_block)
+    rivals = F.collect_set(F.struct("label", "first_word", "block_words")).over(nearby)
+    pairs = ", ".join(f"array({_listed(pair)})" for pair in variants)
+    is_variant = f"array_contains(CAST(array({pairs}) AS ARRAY<ARRAY<STRING>>), array(rival.label, label))"
+    overlaps = "rival.first_word < first_word + block_words AND first_word < rival.first_word + rival.block_words"
+    overruled = f"exists(rivals, rival -> {is_variant} AND {overlaps})"
+    return matches.distinct().withColumn("rivals", rivals).where(f"NOT {overruled}").drop("rivals")
+
+
 def _phrase_places(label: str, phrase: str) -> str:
     words = _words(phrase)
     here = f"w = {literal(words[0])} AND slice(words, i + 1, {len(words)}) = array({_listed(words)})"
@@ -134,18 +149,21 @@ def scan(
     templates: Labelled = TEMPLATES,
     phrases: Labelled = PHRASES,
     min_containment: float = MIN_CONTAINMENT,
+    variants: Labelled = VARIANTS,
 ) -> DataFrame:
     """``doc_id, n_words, phrases, labels, score`` for each row of ``docs``, null and repeated ids included.
 
     ``phrases`` lists the ``word`` (from 0) and ``label`` of every place where a licence is named. ``labels`` adds
-    those of the matching templates, distinct and sorted. ``score`` is the best containment among them, or 0. A null
-    text is empty.
+    those of the matching templates, distinct and sorted. Where a licence and one of its ``variants`` match in the
+    same place, only the variant counts: an LGPL notice is no GPL notice. ``score`` is the best containment among the
+    matches that count, or 0. A null text is empty.
     """
     places = ", ".join(_phrase_places(label, phrase) for label, phrase in phrases)
     summary = let(f"array(struct(bigint(size(words)) AS n_words, concat({places}) AS phrases))", words=_WORDS)
     named = docs.selectExpr(f"{DOCUMENT_KEY} AS document", f"inline({summary})")
+    matches = matching_blocks(docs, templates, min_containment)
     matched = (
-        matching_blocks(docs, templates, min_containment)
+        _most_specific(matches, variants, widest_block=2 * max(_stride(_words(text)) for _, text in templates))
         .groupBy("document")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best"))
     )
