@@ -13,7 +13,7 @@ from tests.builders import at, dec, export, hourly_ticks, line_and_wave, listed,
 from tests.comparison import assert_same_rows, duck_rows, rows_of
 from tickcast import schemas
 from tickcast.functions.times import HOUR, MICROSECOND, MINUTE, in_range
-from tickcast.model import autoregression, diagnostics, ensemble, prediction, tasks, validation
+from tickcast.model import autoregression, calibration, diagnostics, ensemble, prediction, tasks, validation
 from tickcast.model.settings import ModelSettings, Seasonality
 from tickcast.queries import models
 from tickcast.queries.catalog import QUERIES
@@ -215,6 +215,28 @@ def test_the_scorecard_counts_the_backtest_by_hour_ahead(spark, data_dir):
     assert_same_rows(rows_of(models.backtest_scorecard(spark, data_dir)), expected)
 
 
+def test_the_stretch_is_the_least_that_covers_the_wanted_share_of_each_lead(spark):
+    errors = [(1, 2.0, error) for error in (1, -2, 3, -8, 50)] + [(1, 0.0, 9), (2, 10.0, 5), (3, 0.0, 1)]
+    rows = [
+        {"lead_hours": lead, "yhat": 100.0, "yhat_upper": 100 + margin, "actual": 100.0 + error}
+        for lead, margin, error in errors
+    ]
+    trials = table("lead_hours bigint, yhat double, yhat_upper double, actual double", rows)
+    assert dict(calibration.stretches(trials, 0.8).collect()) == {1: 4.0, 2: 0.5, 3: None}
+
+
+def test_calibrated_bounds_keep_their_promise_better_on_a_day_they_have_not_seen(spark, sample_dir):
+    data, cutoff = Snapshot(spark, sample_dir), at(days=-1)
+    known = data.ticks.where(in_range("event_time", end=cutoff))
+    forecast = calibration.calibrated_forecast(known, data.symbols, cutoff)
+    truth = validation.backtest(data.ticks, data.symbols, [cutoff]).withColumnRenamed("ds", "forecast_time")
+    rows = pandas_of(forecast.join(truth, ["symbol", "forecast_time", "lead_hours"]))
+    assert list(rows.predicted_price) == pytest.approx(list(rows.yhat))
+    calibrated = rows.actual.between(rows.lower_bound, rows.upper_bound).mean()
+    own = rows.actual.between(rows.yhat_lower, rows.yhat_upper).mean()
+    assert abs(calibrated - 0.8) < min(abs(own - 0.8), 0.1)
+
+
 def test_future_bounds_widen_as_worked_out_by_hand(spark):
     model = spark.range(1).selectExpr(
         "0L AS origin",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickcast.functions.times import DAY, HOUR
-from tickcast.model import diagnostics, ensemble, validation, volume
+from tickcast.model import calibration, diagnostics, ensemble, validation, volume
 from tickcast.queries.defaults import NOW
 from tickcast.sources.snapshot import Snapshot
 
@@ -42,6 +42,12 @@ def backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.scorecard(validation.backtest(data.ticks, data.symbols, _CUTOFFS))
 
 
+def calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead forecasts with bounds as wide as they had to be to hold 80% of the time over the last three days."""
+    data = Snapshot(spark, data_dir)
+    return calibration.calibrated_forecast(data.ticks, data.symbols, NOW)
+
+
 def minute_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-ahead minute forecasts from each hour of the last day, with and without cycles, beside what happened."""
     data = Snapshot(spark, data_dir)
