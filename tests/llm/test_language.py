@@ -54,3 +54,17 @@ def test_without_labels_nothing_is_determined(spark):
 def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
     docs = documents(numbered(["some words", "слова", "12 34 !!", "", None]))
     assert sorted(row.doc_id for row in language.keep_identified(docs, language.fit(docs)).collect()) == [0, 1]
+
+
+def test_a_corpus_with_far_more_n_grams_than_slots_does_not_saturate_the_filters(spark):
+    clean = [{"doc_id": n, "text": prose(n, 200, syllables(n % 2)), "lang": f"l{n % 2}"} for n in range(100)]
+    letters = " ".join(map(chr, range(0x4E00, 0x5000)))
+    noise = [{"text": prose(n, 50_000, letters), "lang": f"l{n}"} for n in range(2)]
+    overfull = language.fit(documents(clean + noise), slots=9000, capacity=10**9)
+    assert language.keep_identified(documents(clean), overfull).count() == 0
+
+    filters = language.fit(documents(clean + noise), slots=9000, capacity=3000)
+    assert filters.false_positives.max() < 0.3
+    predicted = language.identify(documents(clean), filters).collect()
+    assert {row.doc_id: row.lang_pred for row in predicted} == {row["doc_id"]: row["lang"] for row in clean}
+    assert language.keep_identified(documents(clean), filters).count() == len(clean)

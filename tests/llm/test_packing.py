@@ -39,9 +39,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces):
 
 
 def test_every_token_is_placed_once_without_conflicts_whatever_the_partitioning(spark):
-    dice, schema = random.Random(
-        4
-    ), "doc_id bigint, n_tokens bigint, source string, cluster bigint, length int, shard int"
+    dice = random.Random(4)
+    schema = "doc_id bigint, n_tokens bigint, source string, cluster bigint, length int, shard int"
     sources = [None, *["hot"] * 5, *"abcdefghi"]
     rows = [
         {

@@ -26,6 +26,9 @@ MAX_LANGUAGES = 256
 MIN_RELATIVE_RATE = 0.25
 MIN_SCORE = 0.25
 
+# This many n-grams set just under half of the slots, which keeps false positives below a quarter.
+FILTER_CAPACITY = SLOTS // 3
+
 _CHUNK_BYTES = 1 << 20
 _SPACE = ord(" ")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -96,17 +99,33 @@ def _count_grams(batches: Batches) -> Batches:
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
+def _commonest(members: DataFrame, capacity: int) -> DataFrame:
+    """The most frequent n-grams of each language in ``members`` (``bit, gram, n``), as many as fit ``capacity``.
+
+    N-grams of nearly equal count are taken or left together, so nothing is sorted. A 64-bit count has at most 253
+    such levels, which bounds the broadcast.
+    """
+    levelled = members.withColumn("level", F.floor(4 * F.log2("n")))
+    held = F.sum("count").over(Window.partitionBy("bit").orderBy(F.desc("level")))
+    fitting = levelled.groupBy("bit", "level").count().withColumn("held", held).where(F.col("held") <= capacity)
+    return levelled.join(F.broadcast(materialize(fitting, "gram-levels")), ["bit", "level"], "left_semi")
+
+
 def fit(
     docs: DataFrame,
     slots: int = SLOTS,
     min_relative_rate: float = MIN_RELATIVE_RATE,
     max_languages: int = MAX_LANGUAGES,
+    capacity: int = FILTER_CAPACITY,
 ) -> LanguageFilters:
     """Build the filters from the ``text`` and ``lang`` of all ``docs``; rows without a label or a letter add nothing.
 
     An n-gram enters a language's filter if its rate there is at least ``min_relative_rate`` of its highest rate in
     any language. Without this, quotations and wrong labels would put every n-gram in every filter as data grows.
-    The model takes ``slots`` bits per language, and more than ``max_languages`` labels are an error.
+
+    The model takes ``slots`` bits per language, and more than ``max_languages`` labels are an error. A full filter
+    would hold everything and tell nothing, so each takes at most ``capacity`` n-grams, the most frequent in all of
+    ``docs``. Keep that near a third of ``slots``.
     """
     labelled = docs.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     counted = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
@@ -122,11 +141,12 @@ def fit(
 
     numbered = counts.withColumn("bit", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
     rated = numbered.withColumn("rate", F.col("n") / F.get(F.lit([row.total for row in totals]), "bit"))
-    members = rated.withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
+    compared = rated.withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
+    members = compared.where(F.col("rate") >= min_relative_rate * F.col("top"))
     low, high = f"(gram & {0xFFFFFFFF})", "shiftrightunsigned(gram, 32)"
     hashed = ", ".join(f"({low} + {step} * {high}) % {slots}" for step in range(HASHES))
     filled = (
-        members.where(F.col("rate") >= min_relative_rate * F.col("top"))
+        _commonest(members, capacity)
         .selectExpr(f"explode(array({hashed})) AS slot", "bit")
         .groupBy(F.expr(f"int(slot * {masks.shape[1]} + bit DIV 8) AS cell"))
         .agg(F.expr("smallint(bit_or(shiftleft(1, bit % 8))) AS mask"))
