@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import tiktoken
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, export, numbered, odd_rows, prose
 from tickcast.llm import packing, queries
-from tickcast.llm.token_counts import SPLIT_PATTERN, token_count
+from tickcast.llm.token_counts import SPLIT_PATTERN, ended_tokens, token_count
 
 LABEL = st.none() | st.integers(0, 5)
 
@@ -65,6 +66,28 @@ def test_every_token_is_placed_once_without_conflicts_whatever_the_partitioning(
     assert_same_rows(rows_of(packing.pack(table(schema, rows[::-1]).repartition(5), 100, 400)), pieces)
 
 
+def test_filled_sequences_hold_every_piece_once_at_its_place(spark):
+    dice = random.Random(5)
+    ids = [*range(200), None, None, 7]
+    rows = [{"doc_id": n, "tokens": dice.choices(range(1000), k=dice.randint(0, 50)), "piece": "extra"} for n in ids]
+    rows += [rows[0], {"doc_id": -1, "tokens": None}, {"doc_id": -2, "tokens": list(range(32_000))}]
+    docs = table("doc_id bigint, tokens array<int>, source string, cluster bigint, piece string", rows)
+    packed = packing.pack(docs.selectExpr("*", "size(tokens) AS n_tokens"), 16)
+    pieces, places = Counter(), Counter()
+    for sequence_id, tokens, doc_ids, lengths in packing.fill(packed, docs, 16).collect():
+        assert len(tokens) == sum(lengths) <= 16
+        for doc_id, length, end in zip(doc_ids, lengths, accumulate(lengths)):
+            pieces[doc_id, tuple(tokens[end - length : end])] += 1
+            places[sequence_id, end - length, doc_id] += 1
+    assert places == Counter(packed.select("sequence_id", "offset", "doc_id").collect())
+    assert pieces == Counter(
+        (row["doc_id"], tuple(row["tokens"][start : start + 16]))
+        for row in rows
+        for start in range(0, len(row["tokens"] or []), 16)
+    )
+    assert packing.fill(packed.limit(0), docs.limit(0)).collect() == []
+
+
 def test_token_counts_equal_those_of_encoding_the_whole_text(spark, tmp_path):
     merges = [b"  ", b"\n ", b" \n", b" a", b"ab", b" ab", b"'s", b"\xc2\xa0", b"\xc2\xa0\xc2\xa0", b"\n\n", b"ka"]
     ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + merges)}
@@ -75,6 +98,8 @@ def test_token_counts_equal_those_of_encoding_the_whole_text(spark, tmp_path):
     rows = numbered("".join(dice.choices(" \n\xa0\x1fab's1 ", k=12)) for _ in range(2000)) + odd_rows()
     for text, count in documents(rows).select("text", token_count("text", str(vocabulary))).collect():
         assert count == len(encoding.encode_ordinary(text or ""))
+    for text, tokens in documents(rows).select("text", ended_tokens("text", str(vocabulary))).collect():
+        assert tokens == [*encoding.encode_ordinary(text or ""), len(ranks)]
 
 
 def test_near_duplicates_from_different_sources_get_different_sequences(spark, tmp_path):

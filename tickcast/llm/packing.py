@@ -11,7 +11,7 @@ from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,3 +98,30 @@ def sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.expr("sort_array(collect_list(struct(offset, doc_id, start, length))) AS pieces"),
         (capacity - F.sum("length")).alias("padding"),
     )
+
+
+def fill(packed: DataFrame, docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``sequence_id, tokens, doc_ids, lengths``: the sequences of :func:`pack`, unpadded and ready for training.
+
+    ``docs`` (``doc_id, tokens``) are the rows that were packed. ``lengths`` gives the boundaries for an attention
+    mask. Null and empty token lists have no piece. Pieces that agree in id, start and length, as those of repeated
+    rows do, take their places in the order of their tokens, so each is used once. No group outgrows a sequence.
+    """
+    slices = f"transform(sequence(0, size(tokens) DIV {capacity}), n -> slice(tokens, n * {capacity} + 1, {capacity}))"
+    contents = (
+        docs.selectExpr("doc_id", f"posexplode({slices}) AS (turn, tokens)")
+        .where("size(tokens) > 0")
+        .selectExpr(f"struct(doc_id, turn * {capacity}L AS start, size(tokens) AS length) AS piece", "tokens")
+    )
+    places = packed.selectExpr("struct(doc_id, start, length) AS piece", "struct(sequence_id, offset) AS place")
+    # Numbering and pairing both sides within one partitioning spares the tokens the extra shuffle of a join.
+    both = contents.unionByName(places, allowMissingColumns=True).repartition("piece")
+    copy = F.row_number().over(Window.partitionBy("piece", F.isnull("place")).orderBy("place", "tokens"))
+    return (
+        both.withColumn("copy", copy)
+        .groupBy("piece", "copy")
+        .agg(F.max("place").alias("place"), F.max("tokens").alias("tokens"))
+        .groupBy("place.sequence_id")
+        .agg(F.expr("sort_array(collect_list(struct(place.offset, piece.doc_id, piece.length, tokens))) AS held"))
+        .selectExpr("sequence_id", "flatten(held.tokens) AS tokens", "held.doc_id AS doc_ids", "held.length AS lengths")
+    )

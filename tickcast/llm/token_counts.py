@@ -1,4 +1,4 @@
-"""Count the tokens that a byte-level BPE vocabulary gives a text."""
+"""The tokens that a byte-level BPE vocabulary gives a text, and a quick way to count them."""
 
 from __future__ import annotations
 
@@ -28,6 +28,18 @@ _SPLIT_BYTES = 1 << 20
 _WORDS_AT_ONCE = 10_000
 
 
+def _read_table(vocabulary: str | None) -> bytes:
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
+def _ranks(table: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())}
+
+
+def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _word_tokens(words: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> np.ndarray:
     """The tokens in each word when it follows a space; 0 if it is empty or begins or ends with white space."""
     sizes = np.zeros(len(words), np.int32)
@@ -67,15 +79,29 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ``vocabulary`` is a local file of base64 tokens and their ranks, by default one in the folder that the
     environment variable ``TOKENIZER_DIR`` names. Its content travels with the tasks.
     """
-    table = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    table = _read_table(vocabulary)
 
     @F.arrow_udf("long")
     def count_tokens(batch: pa.Array) -> pa.Array:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())}
-        encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks = _ranks(table)
+        encoding = _encoding(ranks)
         opens_word = np.zeros(encoding.n_vocab, bool)
         opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         counts = (_text_tokens(batch[run], encoding, opens_word) for run in chunks(batch, _CHUNK_BYTES))
         return pa.array(chain.from_iterable(counts), pa.int64())
 
     return count_tokens(text)
+
+
+def ended_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens that :func:`token_count` counts, then an end token: the first number past the vocabulary."""
+    table = _read_table(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def encode(batch: pa.Array) -> pa.Array:
+        encoding = _encoding(_ranks(table))
+        texts = chain.from_iterable(strings(batch[run]) for run in chunks(batch, _SPLIT_BYTES))
+        tokens = [np.array([*encoding.encode_ordinary(text), encoding.n_vocab], np.int32) for text in texts]
+        return pa.array(tokens, pa.list_(pa.int32()))
+
+    return encode(text)
