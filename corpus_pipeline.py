@@ -2,22 +2,25 @@
 
 Each stage takes what the one before kept. All but the last return the columns that they were given. To run it::
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--tokens]
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.llm import decontamination, language, packing, pii, simhash
 from tickcast.llm.queries import read_table
-from tickcast.llm.token_counts import token_count
+from tickcast.llm.token_counts import ended_tokens, token_count
 from tickcast.session import build_session
 from tickcast.sources.scratch import materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents and drop those in none of them, or without a letter.
@@ -61,17 +64,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, writing each result to shared storage as the next one's input."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def _apply(stages: Sequence[Stage], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the ``documents`` table, writing each result to shared storage as the next one's input."""
+    return _apply(STAGES, spark, read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """:func:`run`, with the tokens of the cleaned texts put in their places: one row per sequence."""
+    clean = _apply(STAGES[:-1], spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    packed = _apply(STAGES[-1:], spark, clean, sf_dir)
+    return packing.fill(packed, clean.select("doc_id", ended_tokens("text").alias("tokens")))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new Parquet folder for the placed pieces")
+    parser.add_argument("--tokens", action="store_true", help="write the sequences' tokens instead of their pieces")
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    job = training_sequences if args.tokens else run
+    job(build_session(), args.tables).write.parquet(args.output)
