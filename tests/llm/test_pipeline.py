@@ -8,8 +8,9 @@ import pytest
 
 import corpus_pipeline
 from tests.comparison import rows_of
-from tests.llm.corpus import export, numbered, odd_rows, prose
+from tests.llm.corpus import documents, export, numbered, odd_rows, prose
 from tickcast.llm import queries
+from tickcast.llm.token_counts import ended_tokens
 from tickcast.sources.scratch import materialize
 
 
@@ -48,14 +49,29 @@ def test_the_later_stages_take_odd_rows_that_no_earlier_stage_has_removed(spark,
     assert corpus_pipeline.pack_sequences(spark, docs, folder).where("start = 0").count() == docs.count()
 
 
+def test_training_sequences_hold_the_tokens_of_the_sanitised_texts(spark, tmp_path):
+    clean = [prose(n, 80) for n in range(5)]
+    folder = export(tmp_path, documents=numbered([*clean, clean[0], "j@mail.example"]))
+    (sequence,) = corpus_pipeline.training_sequences(spark, folder).collect()
+    expected = numbered(clean) + numbered(["[EMAIL]"], first=6)
+    tokens = dict(documents(expected).select("doc_id", ended_tokens("text")).collect())
+    assert sorted(sequence.doc_ids) == sorted(tokens)
+    assert sequence.tokens == [token for doc_id in sequence.doc_ids for token in tokens[doc_id]]
+
+
 @pytest.mark.parametrize(
     "query",
     [
         corpus_pipeline.run,
         queries.class_model_scores,
+        queries.simhash_groups,
+        queries.personal_data_spans,
         queries.license_labels,
         queries.archive_round_trip,
+        queries.packed_sequences,
+        queries.benchmark_contamination,
         queries.embedding_groups,
+        queries.predicted_languages,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
