@@ -1,14 +1,11 @@
-"""Benchmark items planted in documents, against comparing every window with every item."""
+"""Benchmark items planted in documents, against comparing every span with every item."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 
-import numpy as np
 import pytest
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.builders import table
 from tests.comparison import rows_of
@@ -20,20 +17,12 @@ def items_of(texts: list[str | None]) -> list[dict]:
     return [{"item_id": number, "text": text} for number, text in enumerate(texts)]
 
 
-def window_bits(words: list[str], width: int) -> np.ndarray:
-    digests = np.frombuffer(b"".join(xxhash.xxh64_digest(word.encode(), 42) for word in words), np.uint8)
-    return 2 * sliding_window_view(np.unpackbits(digests).reshape(-1, 64), width, axis=0).sum(axis=2) > width
-
-
 def shingles(words: list[str]) -> set[tuple]:
     return {tuple(words[first : first + 5]) for first in range(len(words) - 4)}
 
 
 def best_similarity(words: list[str], item: list[str], weights: dict) -> float:
-    width, stride = [size for size in decontamination.WINDOWS if sum(size) - 1 <= len(item)][-1]
-    distances = (window_bits(words, width)[::stride, None] != window_bits(item, width)).sum(axis=2)
-    starts = {step * stride - lead for step, lead in np.argwhere(distances <= decontamination.RADIUS)}
-    shared = (shingles(item) & shingles(words[max(start, 0) : start + len(item)]) for start in starts)
+    shared = (shingles(item) & shingles(words[start : start + len(item)]) for start in range(len(words)))
     return max((sum(map(weights.get, found)) for found in shared), default=0) / sum(map(weights.get, shingles(item)))
 
 
@@ -53,8 +42,8 @@ def test_an_item_of_any_length_is_found_at_any_offset_and_clean_documents_are_le
     assert flagged == {n: 1.0 for n in range(len(dirty)) if n % len(items) >= 3}
 
 
-@pytest.mark.parametrize("part_rows", [400, decontamination.INDEX_ROWS_PER_PART])
-def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_agree(spark, part_rows):
+@pytest.mark.parametrize("part_rows", [40, 400, decontamination.INDEX_ROWS_PER_PART])
+def test_edited_items_are_found_exactly_when_the_shingles_agree(spark, part_rows):
     instruction = "choose the best answer to the question below"
     items = [f"{instruction} {prose(n, 12 + 9 * n)}".split() for n in range(10)]
     frequencies = Counter(shingle for item in items for shingle in shingles(item))
@@ -75,6 +64,33 @@ def test_edited_items_are_found_exactly_when_a_window_is_close_and_the_shingles_
     assert {(row.document.doc_id, row.item_id): row.similarity for row in found.collect()} == pytest.approx(expected)
 
 
+def test_no_edited_or_clipped_item_near_the_threshold_is_missed(spark):
+    # The items and their deliberately corrupted copies are made up for the test.
+    items = [[f"i{n}w{place}" for place in range(length)] for n, length in enumerate([24, 29, 31, 56] * 5)]
+    items.append([f"loop{place % 17}" for place in range(40)])
+    texts, expected = [], {}
+    for number, item in enumerate(items):
+        copies = [item[:-3], item[3:], item[:-5], item[:15] * 2, [*item[:15], *["gap"] * 60, *item[11:]]]
+        for cut in range(0, len(item), 4):
+            changed = [*item[:cut], "edit", *item[cut + 1 :]]
+            copies += [changed, [*changed[:-9], "edit", *changed[-8:]]]
+            copies += [item[:cut] + item[cut + 1 :], [*item[:cut], "edit", *item[cut:]]]
+        for copy in copies:
+            words = ["before"] * (len(texts) % 61) + copy + ["after"] * (len(texts) % 3)
+            spans = [words[start : start + len(item)] for start in range(len(words))]
+            shares = [len(shingles(item) & shingles(span)) / len(shingles(item)) for span in spans]
+            if max(shares) >= decontamination.MIN_SIMILARITY:
+                first = shares.index(max(shares))
+                expected[len(texts), number] = (first, len(spans[first]), max(shares))
+            texts.append(" ".join(words))
+    assert len(texts) / 3 < len(expected) < len(texts)
+
+    benchmark = table(SCHEMAS["benchmark"], items_of([" ".join(item) for item in items]))
+    rows = decontamination.find_items(documents(numbered(texts)), benchmark).collect()
+    assert len(rows) == len(expected)
+    assert {(row.document.doc_id, row.item_id): row[2:] for row in rows} == expected
+
+
 def test_an_item_shorter_than_a_shingle_must_appear_whole(spark):
     docs = documents(numbered(["so Red fox", "fox red", "red", "owl", "a b c d e", "a b c x d"], document="kept"))
     found = decontamination.find_items(docs, table(SCHEMAS["benchmark"], items_of(["red fox", "owl", "a b c d"])))

@@ -1,148 +1,98 @@
 """Find benchmark items inside documents, with DataFrame operations only.
 
-1. Documents are cut into overlapping windows as long as the items, and each gets the SimHash of its words. Items
-   of similar length share one window size, a little shorter than they are. Document windows advance by a stride and
-   item windows by one word, so every copy of an item holds a document window equal to one of its own. An item far
-   longer than the widest window is indexed by all of its stretches.
-2. Fingerprints are cut into four blocks. Two within the radius differ in at most a quarter of it in some block, and
-   every such variant of a block is tried, so no close pair is missed (Norouzi et al., 2012).
-3. The hit says where the item would begin. That span, exactly as long as the item, is compared with it by shingles,
-   weighted by their rarity among the items so that shared instructions count for little.
+1. A span as long as an item matches it if it holds enough of the item's shingles, weighted by their rarity among the
+   items so that shared instructions count for little.
+2. An item's rarest shingles are its anchors, as many as leave the others too light to reach the threshold. Every match
+   thus holds an anchor, wherever it was edited or clipped (prefix filtering, Chaudhuri et al., 2006). The shingle at
+   every word of every document is looked up among the anchors.
+3. All spans around a hit are weighed, so the result is that of comparing every span with every item.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.llm.expressions import DOCUMENT_KEY, let, terms
+from tickcast.llm.expressions import DOCUMENT_KEY, terms
 from tickcast.sources.scratch import materialize, scratch_folder
 
-RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# The index is broadcast, about this many rows at a time. If the variants of its blocks do not fit, the documents'
-# blocks are varied instead, and if even the blocks do not, it is searched in parts. The result is the same.
+# The anchors are broadcast, about this many at a time. More are searched in parts, with the same result.
 INDEX_ROWS_PER_PART = 1_000_000
 
-# Window widths and strides in words. Widths are odd, so no bit is ever tied.
-WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 1), (9, 2), (13, 2), (17, 3), (21, 4), (27, 5), (35, 6), (47, 8), (63, 10))
+# Weights are scaled to whole numbers, so that their sums are exact in any order.
+_WEIGHT_SCALE = 1 << 32
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
 
-
-def _fingerprints(rows: DataFrame, widest: int) -> DataFrame:
-    """Add to ``rows`` (``words, width, stride``) the ``start`` and ``fingerprint`` of each window.
-
-    All 64 bit counts are taken at once by a tree of carry-save adders. Filled up to 2^k - 1 inputs with as many
-    all-zero as all-one words, its last carry is the majority. Unlike a lambda, such a tree is compiled.
-    """
-    carried = [*rows.columns, "start"]
-    starts = "explode(sequence(0, size(words) - width, stride)) AS start"
-    rows = rows.where("size(words) >= width").selectExpr("*", starts)
-    inputs = range((1 << widest.bit_length()) - 1)
-    wires = {0: [f"IF(width > {i}, coalesce(get(hashes, start + {i}), 0L), {-(i % 2)}L)" for i in inputs]}
-    while any(len(level) > 1 for level in wires.values()):
-        outputs = defaultdict(list)
-        for weight, level in wires.items():
-            for a, b, c in zip(level[::3], level[1::3], level[2::3]):
-                outputs[weight].append(f"({a} ^ {b}) ^ {c}")
-                outputs[weight + 1].append(f"({a} & {b}) | (({a} ^ {b}) & {c})")
-            outputs[weight] += level[len(level) // 3 * 3 :]
-        wires = {weight: [f"wire_{weight}_{i}" for i in range(len(level))] for weight, level in outputs.items()}
-        named = [f"{sql} AS {name}" for weight in wires for sql, name in zip(outputs[weight], wires[weight])]
-        rows = rows.selectExpr(*carried, *named)
-    return rows.selectExpr(*carried, f"{wires[max(wires)][0]} AS fingerprint")
-
-
-def _hashed(words: str) -> str:
-    return f"inline(transform(array({words}), words -> struct(words, transform(words, w -> xxhash64(w)) AS hashes)))"
-
-
-def _buckets(windows: DataFrame, flips: Sequence[int]) -> DataFrame:
-    """A row per block of each fingerprint and per flip, its ``bucket`` made of the width, the block and its bits."""
-    bits = f"(fingerprint >>> (block * {_BLOCK_BITS})) & {(1 << _BLOCK_BITS) - 1}"
-    flip = f"explode(array({', '.join(map(str, flips))}))" if len(flips) > 1 else flips[0]
+def _shingles(rows: DataFrame, widest: int) -> DataFrame:
+    """Add to ``rows`` (``words, width``) each ``shingle`` with its ``start`` and ``fingerprint``."""
+    words = ", ".join(f"IF(width > {i}, get(words, start + {i}), NULL)" for i in range(widest))
     return (
-        windows.selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
-        .selectExpr("*", f"{flip} AS flip")
-        .selectExpr("*", f"shiftleft(width * {_BLOCKS} + block, {_BLOCK_BITS}) | (({bits}) ^ flip) AS bucket")
+        rows.where("size(words) >= width")
+        .selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
+        .selectExpr("*", f"concat_ws(' ', {words}) AS shingle", f"xxhash64({words}) AS fingerprint")
     )
 
 
-def _shingles(words: str, width: str) -> str:
-    starts = f"sequence(1, greatest(size({words}) - {width} + 1, 1))"
-    return f"array_distinct(transform({starts}, i -> array_join(slice({words}, i, {width}), ' ')))"
-
-
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items with their words, window size, and shingles grouped by weight."""
+    """A row per distinct shingle of each distinct item, with its ``weight`` and the item's ``total``.
+
+    ``rest`` is the weight that a span can still hold if it lacks all of the item's rarer shingles.
+    """
     worded = benchmark.selectExpr("item_id", f"{terms('text')} AS words").where("size(words) > 0").distinct()
     items = materialize(worded.withColumn("item", F.monotonically_increasing_id()), "benchmark")
-    items = items.withColumn("shingle_words", F.least(F.size("words"), F.lit(shingle_words)))
-    shingles = items.selectExpr("item", f"explode({_shingles('words', 'shingle_words')}) AS shingle")
-    rarity = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    weighted = (
-        shingles.join(rarity, "shingle")
-        .groupBy("item", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(struct(weight, shingles))) AS weighted"))
-    )
-    sizes = f"filter({_sizes(WINDOWS)}, s -> s.width + s.stride - 1 <= size(words))"
-    return materialize(items.join(weighted, "item").selectExpr("*", f"inline(slice({sizes}, -1, 1))"), "items")
-
+    sized = items.selectExpr("*", "size(words) AS item_words", f"least(size(words), {shingle_words}) AS width")
+    shingles = _shingles(sized, shingle_words).drop("words", "start").distinct()
+    weight = (F.log1p(items.count() / F.count("*")) * _WEIGHT_SCALE).cast("long")
+    weighted = shingles.join(shingles.groupBy("shingle").agg(weight.alias("weight")), "shingle")
+    item = Window.partitionBy("item")
+    sums = {"total": F.sum("weight").over(item), "rest": F.sum("weight").over(item.orderBy("weight", "fingerprint"))}
+    return materialize(weighted.withColumns(sums), "items")
 
-def _sizes(windows: Sequence[tuple[int, int]]) -> str:
-    return "array(" + ", ".join(f"struct({width} AS width, {stride} AS stride)" for width, stride in windows) + ")"
 
+def _candidates(docs: DataFrame, anchors: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """``document, document_words, item, place, shingle``: once each, the shingles in reach of an anchor of the item.
 
-def _index(items: DataFrame, widest: int, flips: Sequence[int]) -> DataFrame:
-    """Every window of every item, under each of its buckets."""
-    own = _fingerprints(items.selectExpr("item", "width", "1 AS stride", _hashed("words")), widest)
-    return _buckets(own, flips).selectExpr(
-        "bucket", "fingerprint AS wanted", "item", "start AS lead", "size(words) AS item_words"
-    )
-
-
-def _probes(docs: DataFrame, sizes: Sequence[tuple[int, int]], flips: Sequence[int]) -> DataFrame:
-    """Every window of every document, under each of its buckets."""
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text").selectExpr("document", _hashed(terms("text")))
-    return _buckets(_fingerprints(texts.selectExpr("*", f"inline({_sizes(sizes)})"), widest=sizes[-1][0]), flips)
-
-
-def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The spans of documents, each as long as its item, in which a window is within ``radius`` of the item's."""
-    close = probes.join(F.broadcast(index), "bucket").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-    placed = close.selectExpr("*", "greatest(start - lead, 0) AS first_word")
-    span = "slice(words, first_word + 1, start - lead + item_words - first_word) AS span"
-    return placed.selectExpr("document", "item", "first_word", span).distinct()
+    A document is cut into cells as long as the item, so a span with an anchor ends at most one cell away from it.
+    """
+    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    worded = texts.selectExpr("document", f"explode(array({terms('text')})) AS words")
+    probes = _shingles(worded.withColumn("width", F.explode(F.lit(list(widths)))), max(widths))
+    hits = probes.join(F.broadcast(anchors.select("fingerprint", "item", "item_words")), "fingerprint")
+    own = "start - start % item_words"
+    around = f"explode(sequence(greatest({own} - item_words, 0), {own} + item_words, item_words)) AS cell"
+    words = "slice(words, cell + 1, item_words + width - 1) AS words"
+    cells = hits.selectExpr("*", around, "size(words) AS document_words")
+    cells = cells.selectExpr("document", "document_words", "item", "width", "cell", words).distinct()
+    found = _shingles(cells, max(widths))
+    return found.selectExpr("document", "document_words", "item", "cell + start AS place", "shingle")
 
 
 def _verified(candidates: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    def weight(shingles: str) -> str:
-        return f"aggregate(weighted, 0D, (total, tier) -> total + tier.weight * size({shingles}))"
-
-    shared = let(weight("array_intersect(tier.shingles, found)"), found=_shingles("span", "shingle_words"))
-    paired = candidates.join(items.select("item", "item_id", "shingle_words", "weighted"), "item")
-    return paired.selectExpr(
-        "document",
-        "item_id",
-        "first_word",
-        "size(span) AS n_words",
-        f"{shared} / {weight('tier.shingles')} AS similarity",
-    ).where(F.col("similarity") >= min_similarity)
+    """The spans that reach ``min_similarity``, by a running sum of the weight that enters and leaves a sliding span."""
+    shared = candidates.join(items, ["item", "shingle"]).repartition("document", "item")
+    # A repeated shingle counts only once the span has moved past its previous occurrence.
+    previous = F.lag("place", default=-1).over(Window.partitionBy("document", "item", "shingle").orderBy("place"))
+    enters = "struct(greatest(place + width - item_words, previous + 1) AS first_word, weight AS change)"
+    leaves = "struct(place + 1 AS first_word, -weight AS change)"
+    held = F.sum("change").over(Window.partitionBy("document", "item").orderBy("first_word"))
+    return (
+        shared.withColumn("previous", previous)
+        .selectExpr("*", f"inline(array({enters}, {leaves}))")
+        .withColumn("similarity", held / F.col("total"))
+        .where(F.col("similarity") >= min_similarity)
+        .withColumn("n_words", F.expr("least(item_words, document_words - first_word)"))
+        .select("document", "item_id", "first_word", "n_words", "similarity")
+    )
 
 
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = RADIUS,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     index_rows_per_part: int = INDEX_ROWS_PER_PART,
@@ -155,17 +105,13 @@ def find_items(
     Null and empty texts, on either side, match nothing. Only candidate spans are shuffled, never documents.
     """
     spark, items = docs.sparkSession, _items(benchmark, shingle_words)
-    flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
-    windows = items.selectExpr("coalesce(sum(size(words) - width + 1), 0)").first()[0]
-    parts = windows * _BLOCKS // index_rows_per_part + 1
-    stored, tried = (flips, [0]) if windows * _BLOCKS * len(flips) <= index_rows_per_part else ([0], flips)
-    sizes = sorted(map(tuple, items.select("width", "stride").distinct().collect())) or WINDOWS[:1]
-    index = materialize(_index(items, sizes[-1][0], stored), "benchmark-index")
+    anchors = items.where(F.col("rest") / F.col("total") >= min_similarity)
+    counts = dict(anchors.groupBy("width").count().collect())
+    parts, widths = sum(counts.values()) // index_rows_per_part + 1, sorted(counts) or [1]
     folders = [scratch_folder(spark, "benchmark-spans") for _ in range(parts)]
     for part, folder in enumerate(folders):
-        some = index.where(f"pmod(xxhash64(item, lead), {parts}) = {part}")
-        candidates = _candidates(_probes(docs, sizes, tried), some, radius)
-        _verified(candidates, items, min_similarity).write.parquet(folder)
+        some = anchors.where(f"pmod(xxhash64(item), {parts}) = {part}")
+        _verified(_candidates(docs, some, widths), items, min_similarity).write.parquet(folder)
     best = "max_by(struct(first_word, n_words, similarity), struct(similarity, -first_word, n_words)) AS best"
     spans = spark.read.parquet(*folders).groupBy("document", "item_id").agg(F.expr(best))
     return spans.select("document", "item_id", "best.*")
