@@ -76,3 +76,21 @@ def test_disclosing_terms_are_generalised_or_removed_and_common_ones_stay(spark)
     assert result.dtypes == docs.dtypes
     rows = sorted(rows_of(result), key=lambda row: row["doc_id"])
     assert [row["text"] for row in rows] == [*clean, *private.values()] and {row["spans"] for row in rows} == {"kept"}
+
+
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    # The names and addresses are made up for the test.
+    body = "write to the office about the budget and marketing " * 3
+    letters = [f"Marlowitz {body} a@mail.example"] * 3
+    letters += [f"{body} Zyxxa b@mail.example"] * 2 + [f"Zyxxa {body} b@mail.example"] * 8
+    letters += [f"Quillon {body} c@mail.example d@mail.example", f"{'Wexford ' * 5}{body} e@mail.example"]
+    clean = [body] * 100 + [f"Wexford {body}"] * 4
+    docs = documents(numbered(letters + clean))
+
+    def sanitised(policy: pii.Policy) -> list[str]:
+        return [row["text"] for row in rows_of(pii.sanitise(docs, policy).orderBy("doc_id"))]
+
+    blanked = [re.sub(r"\w@mail\.example", "[EMAIL]", text) for text in letters + clean]
+    repeated = [text.replace("Marlowitz", "mar*").replace("Zyxxa", "[REMOVED]") for text in blanked]
+    assert sanitised(pii.Policy()) == [text.replace("Quillon", "[REMOVED]") for text in repeated]
+    assert sanitised(pii.Policy(min_documents=2)) == repeated

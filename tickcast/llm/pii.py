@@ -1,6 +1,6 @@
 """Remove personal data and the words that would give it away, with DataFrame operations only.
 
-Patterns find the protected entities. Blanking them is not enough if a nearby word, such as a rare surname, leads back
+Patterns find the protected entities. Blanking them is not enough if another word, such as a rare surname, leads back
 to them. Following Sanchez and Batet (*C-sanitized*, 2016), a term t discloses the share ``PMI(c; t) / IC(c)`` of
 the information in an entity c, with probabilities estimated from document counts over the whole corpus. A term that
 discloses too much is generalised to its first letters if those are safe, and removed otherwise.
@@ -72,14 +72,13 @@ REMOVED = "removed"
 class Policy:
     """What is protected and how strictly.
 
-    A term occurs with an entity if it is among the ``context_words`` on either side of a mention, up to the next match
-    of the same pattern. That must hold in ``min_documents`` before it counts. A term is unsafe from a disclosure of
+    A term occurs with an entity if one document holds both, however far apart. That must hold in ``min_documents``
+    before it counts; raise it to spare rare words that meet an entity by chance. A term is unsafe from a disclosure of
     ``max_disclosure``, where 1 means that it never occurs without the entity. Its generalisation keeps
     ``stem_characters``.
     """
 
     kinds: Sequence[Kind] = KINDS
-    context_words: int = 8
     min_documents: int = 1
     max_disclosure: float = 0.9
     stem_characters: int = 3
@@ -93,11 +92,10 @@ def _hits(kind: Kind) -> str:
     return f"IF(text IS NOT NULL AND {kind.hint}, regexp_extract_all(text, {literal(kind.pattern)}, 0), array())"
 
 
-def _mentions(kind: Kind, rank: int, reach: int) -> str:
-    """The accepted matches with their span, entity and context. Offsets add up the lengths of gaps and matches."""
+def _mentions(kind: Kind, rank: int) -> str:
+    """The accepted matches with their span and entity. Offsets add up the lengths of gaps and matches."""
     span = _span("ends[i] - length(hit)", rank, "ends[i]", literal(kind.name), literal(f"[{kind.name.upper()}]"))
-    context = f"array_union(slice(reverse({terms('gaps[i]')}), 1, {reach}), slice({terms('gaps[i + 1]')}, 1, {reach}))"
-    mention = f"struct({span} AS span, concat('{rank}:', {kind.entity}) AS entity, {context} AS context)"
+    mention = f"struct({span} AS span, concat('{rank}:', {kind.entity}) AS entity)"
     located = let(
         f"array_compact(transform(hits, (hit, i) -> IF({kind.valid}, {mention}, NULL)))",
         gaps=f"split(text, {literal(kind.pattern)})",
@@ -106,33 +104,49 @@ def _mentions(kind: Kind, rank: int, reach: int) -> str:
     return let(f"IF(size(hits) = 0, array(), {located})", hits=_hits(kind))
 
 
-def _disclosures(contexts: DataFrame, frequencies: DataFrame, documents: int, min_documents: int) -> DataFrame:
-    """``term, disclosure``: the most that a term of ``contexts`` (``id, entity, context``) tells about one entity."""
-    # A row without a term counts the documents of the entity itself.
-    mentions = contexts.selectExpr("id", "entity", "explode(array_append(context, NULL)) AS term")
-    counts = materialize(mentions.groupBy("entity", "term").agg(F.count_distinct("id").alias("with_both")), "contexts")
-    entities = counts.where("term IS NULL").selectExpr("entity", "with_both AS with_entity")
-    pairs = counts.where(f"term IS NOT NULL AND with_both >= {min_documents}")
-    # Pairs with equal counts disclose equally much, so even the commonest term is left with few rows.
-    cases = salted_join(pairs, entities, ["entity"], spread_by="term").drop("entity").distinct()
-    # PMI(c; t) = IC(c) + log p(c | t). An entity that is in every document has no information to lose.
-    share = f"1 + try_divide(log(least(with_both / with_term, 1)), log({documents} / with_entity))"
-    return cases.join(frequencies, "term").groupBy("term").agg(F.expr(f"coalesce(max({share}), 0) AS disclosure"))
+def _entities(marked: DataFrame) -> DataFrame:
+    """``id, entity, with_entity``: the entities in each document, and how many documents mention them.
 
+    Entities that are in the very same documents are disclosed by the same terms, so one stands for them all. A list
+    of thousands of addresses is thus paired with its words only once.
+    """
+    mentions = marked.selectExpr("id", "explode(array_distinct(mentions.entity)) AS entity")
+    where = [F.count("*").alias("with_entity"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("digest")]
+    alike = mentions.groupBy("entity").agg(*where).groupBy("with_entity", "first", "digest")
+    chosen = alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity")
+    return materialize(salted_join(mentions, chosen, ["entity"], spread_by="id"), "entities")
+
+
+def _disclosing(held: DataFrame, entities: DataFrame, documents: int, support: int, threshold: float) -> DataFrame:
+    """Each ``term`` of ``held`` (distinct ``id, term, with_term``) that discloses ``threshold`` of some entity."""
+
+    def discloses(with_both: str) -> Column:
+        # PMI(c; t) = IC(c) + log p(c | t). An entity that is in every document has no information to lose.
+        share = f"1 + try_divide(log(least({with_both} / with_term, 1)), log({documents} / with_entity))"
+        return (F.expr(with_both) >= support) & (F.expr(f"coalesce({share}, 0)") >= threshold)
 
-def _unsafe_terms(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """``term, kind, replacement`` for every term that discloses too much."""
+    # A pair that would be safe even if the term were in all of the entity's documents need not be counted.
+    pairs = held.join(entities, "id").where(discloses("with_entity"))
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    return counts.where(discloses("with_both")).select("term").distinct()
+
+
+def _unsafe_terms(texts: DataFrame, held: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """``term, kind, replacement`` for every term of ``held`` (``id, term``) that discloses too much."""
     present = texts.selectExpr(f"explode(array_distinct({terms('text')})) AS term")
     frequencies = materialize(present.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
     documents, stem = texts.count(), F.left("term", F.lit(policy.stem_characters))
+    found = _disclosing(
+        held.join(frequencies, "term"), entities, documents, policy.min_documents, policy.max_disclosure
+    )
+    unsafe = materialize(found.withColumn("stem", stem), "disclosing-terms")
     # A stem is in at least as many documents as its commonest term, so this errs towards removing.
-    stem_frequencies = frequencies.groupBy(stem.alias("term")).agg(F.max("with_term").alias("with_term"))
-    shortened = contexts.withColumn("context", F.expr(f"transform(context, t -> left(t, {policy.stem_characters}))"))
-    stems = _disclosures(shortened, stem_frequencies, documents, 1)
-    safe = stems.select(F.col("term").alias("stem"), (F.col("disclosure") < policy.max_disclosure).alias("safe"))
-    judged = _disclosures(contexts, frequencies, documents, policy.min_documents)
-    unsafe = judged.where(F.col("disclosure") >= policy.max_disclosure).withColumn("stem", stem)
-    return unsafe.join(safe, "stem").selectExpr(
+    stem_frequencies = frequencies.groupBy(stem.alias("stem")).agg(F.max("with_term").alias("with_term"))
+    needed = materialize(stem_frequencies.join(unsafe, "stem", "left_semi"), "stem-counts")
+    stems = held.select("id", stem.alias("stem")).join(needed, "stem").withColumnRenamed("stem", "term").distinct()
+    telling = _disclosing(stems, entities, documents, 1, policy.max_disclosure)
+    judged = unsafe.join(telling.selectExpr("term AS stem", "false AS safe"), "stem", "left").fillna(True, "safe")
+    return judged.selectExpr(
         "term",
         f"IF(safe, '{GENERALISED}', '{REMOVED}') AS kind",
         f"IF(safe, concat(stem, '*'), '[{REMOVED.upper()}]') AS replacement",
@@ -160,14 +174,14 @@ def _locate(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     """``row, text, spans`` for each document. Only the documents that mention an entity are stored and shuffled."""
     rows = docs.select(carried.alias("row"), F.col("text").cast("string"))
     private = " OR ".join(f"exists({_hits(kind)}, hit -> {kind.valid})" for kind in policy.kinds)
-    mentions = ", ".join(_mentions(kind, rank, policy.context_words) for rank, kind in enumerate(policy.kinds))
+    mentions = ", ".join(_mentions(kind, rank) for rank, kind in enumerate(policy.kinds))
     marked = rows.where(private).selectExpr("*", f"concat({mentions}) AS mentions")
     marked = materialize(marked.withColumn("id", F.monotonically_increasing_id()), "mentions")
 
-    contexts = marked.selectExpr("id", "inline(mentions)")
-    unsafe = materialize(_unsafe_terms(rows.select("text"), contexts, policy), "unsafe-terms")
-    held = marked.selectExpr("id", f"explode(array_distinct({terms('text')})) AS term").join(unsafe, "term")
-    per_document = held.groupBy("id").agg(F.expr("collect_list(struct(term, kind, replacement)) AS unsafe"))
+    held = materialize(marked.selectExpr("id", f"explode(array_distinct({terms('text')})) AS term"), "held-terms")
+    unsafe = materialize(_unsafe_terms(rows.select("text"), held, _entities(marked), policy), "unsafe-terms")
+    entries = F.expr("collect_list(struct(term, kind, replacement)) AS unsafe")
+    per_document = held.join(unsafe, "term").groupBy("id").agg(entries)
     located = (
         marked.selectExpr("id", "row", "text", "sort_array(mentions.span) AS spans")
         .join(per_document, "id", "left")
