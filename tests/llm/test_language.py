@@ -60,11 +60,30 @@ def test_a_corpus_with_far_more_n_grams_than_slots_does_not_saturate_the_filters
     clean = [{"doc_id": n, "text": prose(n, 200, syllables(n % 2)), "lang": f"l{n % 2}"} for n in range(100)]
     letters = " ".join(map(chr, range(0x4E00, 0x5000)))
     noise = [{"text": prose(n, 50_000, letters), "lang": f"l{n}"} for n in range(2)]
-    overfull = language.fit(documents(clean + noise), slots=9000, capacity=10**9)
+    overfull = language.fit(documents(clean + noise), slots=9000)
     assert language.keep_identified(documents(clean), overfull).count() == 0
 
-    filters = language.fit(documents(clean + noise), slots=9000, capacity=3000)
+    filters = language.fit(documents(clean + noise))
     assert filters.false_positives.max() < 0.3
     predicted = language.identify(documents(clean), filters).collect()
     assert {row.doc_id: row.lang_pred for row in predicted} == {row["doc_id"]: row["lang"] for row in clean}
     assert language.keep_identified(documents(clean), filters).count() == len(clean)
+
+
+def test_a_language_with_millions_of_n_grams_keeps_those_seen_once(spark):
+    # Random ideographs, made up for the test, so that nearly every n-gram is seen once.
+    letters = [chr(code) for code in range(0x4E00, 0x5000)]
+    texts = ["".join(random.Random(n).choices(letters, k=20_000)) for n in range(100)]
+    docs = documents(numbered(texts, lang="wide") + numbered([prose(1, 200)], first=100, lang="narrow"))
+    filters = language.fit(docs)
+    assert language.keep_identified(docs, filters).count() == 101
+    assert filters.shares(texts)[:, 0].min() == 1 and filters.false_positives.max() < 0.25
+
+
+def test_filters_that_stay_a_table_give_the_results_of_those_that_tasks_carry(spark):
+    rows = [{"doc_id": n, "text": prose(n, 40, syllables(n % 10)), "lang": f"l{n % 10}"} for n in range(200)]
+    training, docs, slots = documents(rows[:100]), documents(rows + odd_rows()), language.MIN_SLOTS + 3
+    carried, stored = language.fit(training, slots), language.fit(training, slots, carried_bytes=0)
+    assert isinstance(carried, language.LanguageFilters) and isinstance(stored, language.StoredFilters)
+    for apply in (language.identify, language.keep_identified):
+        assert Counter(apply(docs, stored).collect()) == Counter(apply(docs, carried).collect())

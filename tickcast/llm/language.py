@@ -1,7 +1,8 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Every language has a Bloom filter, and all share their hash functions. They are stored slot by slot, one bit per
-language, so ANDing an n-gram's slots gives the mask of all languages that contain it.
+language, so ANDing an n-gram's slots gives the mask of all languages that contain it. The filters grow with the
+number of distinct n-grams. Tasks carry them while they are small; larger ones stay a table and are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,19 +22,24 @@ from tickcast.sources.scratch import materialize
 UNDETERMINED = "und"
 GRAM_CHARACTERS = 4
 HASHES = 2
-SLOTS = 1 << 22
+MIN_SLOTS = 1 << 22
 MAX_LANGUAGES = 256
 MIN_RELATIVE_RATE = 0.25
 MIN_SCORE = 0.25
 
-# This many n-grams set just under half of the slots, which keeps false positives below a quarter.
-FILTER_CAPACITY = SLOTS // 3
+# Just under half of the slots are then set, which keeps false positives below a quarter.
+SLOTS_PER_GRAM = 3
+
+CARRIED_BYTES = 1 << 25
 
 _CHUNK_BYTES = 1 << 20
 _SPACE = ord(" ")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
+# Wide enough to reach every slot of any filter, and narrow enough for the hashes not to overflow.
+_LOW_BITS = (1 << 62) - 1
+
 
 def _fold(code: int) -> int:
     character = chr(code)
@@ -67,6 +73,15 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[lettered].view(np.int64), owners[lettered]
 
 
+def _slots(slots: int) -> list[str]:
+    """SQL for each slot of a ``gram``."""
+    return [f"((gram & {_LOW_BITS}) + {step} * shiftrightunsigned(gram, 32)) % {slots}" for step in range(HASHES)]
+
+
+def _less_chance(raw: np.ndarray, false_positives: np.ndarray) -> np.ndarray:
+    return np.clip((raw - false_positives) / np.maximum(1 - false_positives, 1e-9), 0, 1)
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
     """The languages, most text first; their filters as slots x mask bytes; and each filter's false-positive rate."""
@@ -78,7 +93,7 @@ class LanguageFilters:
     def shares(self, texts: list[str]) -> np.ndarray:
         """Per text and language, the share of its n-grams that the language holds, less the hits due to chance."""
         hashes, owners = _grams(texts)
-        low, high = hashes & 0xFFFFFFFF, (hashes >> 32) & 0xFFFFFFFF
+        low, high = hashes & _LOW_BITS, (hashes >> 32) & 0xFFFFFFFF
         slots = [(low + step * high) % len(self.masks) for step in range(HASHES)]
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
         hits = []
@@ -87,7 +102,20 @@ class LanguageFilters:
             hits.append(np.bincount(owners * 256 + found, minlength=len(texts) * 256).reshape(-1, 256) @ bits)
         totals = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
         raw = np.hstack(hits)[:, : len(self.languages)] / totals[:, None]
-        return np.clip((raw - self.false_positives) / np.maximum(1 - self.false_positives, 1e-9), 0, 1)
+        return _less_chance(raw, self.false_positives)
+
+
+@dataclass(frozen=True)
+class StoredFilters:
+    """Filters too large for tasks to carry. ``masks`` has a ``slot`` and its ``mask`` bytes for each slot in use."""
+
+    languages: list[str]
+    slots: int
+    masks: DataFrame
+    false_positives: np.ndarray
+
+
+Filters = LanguageFilters | StoredFilters
 
 
 def _count_grams(batches: Batches) -> Batches:
@@ -99,56 +127,58 @@ def _count_grams(batches: Batches) -> Batches:
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
-def _commonest(members: DataFrame, capacity: int) -> DataFrame:
-    """The most frequent n-grams of each language in ``members`` (``bit, gram, n``), as many as fit ``capacity``.
+def _stored(entries: DataFrame, languages: list[str], slots: int, width: int) -> StoredFilters:
+    """The filters with the ``slot, bit`` of all ``entries`` set, in masks of ``width`` bytes."""
+    planes = ", ".join(f"bit_or(IF(bit DIV 8 = {plane}, shiftleft(1, bit % 8), 0))" for plane in range(width))
+    masks = materialize(entries.groupBy("slot").agg(F.expr(f"array({planes}) AS mask")), "language-filters")
+    used = masks.selectExpr(*(f"count_if({_holds('mask', bit)})" for bit in range(len(languages)))).first()
+    return StoredFilters(languages, slots, masks, (np.array(tuple(used)) / slots) ** HASHES)
 
-    N-grams of nearly equal count are taken or left together, so nothing is sorted. A 64-bit count has at most 253
-    such levels, which bounds the broadcast.
-    """
-    levelled = members.withColumn("level", F.floor(4 * F.log2("n")))
-    held = F.sum("count").over(Window.partitionBy("bit").orderBy(F.desc("level")))
-    fitting = levelled.groupBy("bit", "level").count().withColumn("held", held).where(F.col("held") <= capacity)
-    return levelled.join(F.broadcast(materialize(fitting, "gram-levels")), ["bit", "level"], "left_semi")
+
+def _holds(mask: str, bit: int) -> str:
+    return f"getbit({mask}[{bit // 8}], {bit % 8}) = 1"
 
 
 def fit(
     docs: DataFrame,
-    slots: int = SLOTS,
+    slots: int | None = None,
     min_relative_rate: float = MIN_RELATIVE_RATE,
     max_languages: int = MAX_LANGUAGES,
-    capacity: int = FILTER_CAPACITY,
-) -> LanguageFilters:
+    carried_bytes: int = CARRIED_BYTES,
+) -> Filters:
     """Build the filters from the ``text`` and ``lang`` of all ``docs``; rows without a label or a letter add nothing.
 
     An n-gram enters a language's filter if its rate there is at least ``min_relative_rate`` of its highest rate in
     any language. Without this, quotations and wrong labels would put every n-gram in every filter as data grows.
 
-    The model takes ``slots`` bits per language, and more than ``max_languages`` labels are an error. A full filter
-    would hold everything and tell nothing, so each takes at most ``capacity`` n-grams, the most frequent in all of
-    ``docs``. Keep that near a third of ``slots``.
+    The model takes ``slots`` bits per language, by default enough for all n-grams of the language that has most. More
+    than ``max_languages`` labels are an error. Filters that outgrow both ``MIN_SLOTS`` and ``carried_bytes`` stay a
+    table, which changes no result.
     """
     labelled = docs.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     counted = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = materialize(counted.groupBy("gram", "lang").agg(F.sum("n").alias("n")), "gram-counts")
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("grams"))
     totals = sizes.orderBy(F.desc("total"), "lang").limit(max_languages + 1).collect()
     if len(totals) > max_languages:
         raise ValueError(f"More than {max_languages} distinct values of lang")
     languages = [row.lang for row in totals]
-    masks = np.zeros((slots, -(-len(languages) // 8)), np.uint8)
     if not languages:
-        return LanguageFilters([], masks, np.zeros(0))
+        return LanguageFilters([], np.zeros((slots or MIN_SLOTS, 0), np.uint8), np.zeros(0))
+    slots = slots or max(MIN_SLOTS, SLOTS_PER_GRAM * max(row.grams for row in totals))
+    width = -(-len(languages) // 8)
 
     numbered = counts.withColumn("bit", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
     rated = numbered.withColumn("rate", F.col("n") / F.get(F.lit([row.total for row in totals]), "bit"))
     compared = rated.withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
     members = compared.where(F.col("rate") >= min_relative_rate * F.col("top"))
-    low, high = f"(gram & {0xFFFFFFFF})", "shiftrightunsigned(gram, 32)"
-    hashed = ", ".join(f"({low} + {step} * {high}) % {slots}" for step in range(HASHES))
+    entries = members.selectExpr(f"explode(array({', '.join(_slots(slots))})) AS slot", "bit")
+    if slots > max(MIN_SLOTS, carried_bytes // width):
+        return _stored(entries, languages, slots, width)
+
+    masks = np.zeros((slots, width), np.uint8)
     filled = (
-        _commonest(members, capacity)
-        .selectExpr(f"explode(array({hashed})) AS slot", "bit")
-        .groupBy(F.expr(f"int(slot * {masks.shape[1]} + bit DIV 8) AS cell"))
+        entries.groupBy(F.expr(f"int(slot * {width} + bit DIV 8) AS cell"))
         .agg(F.expr("smallint(bit_or(shiftleft(1, bit % 8))) AS mask"))
         .toArrow()
     )
@@ -157,6 +187,13 @@ def fit(
     return LanguageFilters(languages, masks, load**HASHES)
 
 
+def _best(languages: list[str], texts: list[str], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language and score."""
+    lettered = [any(map(str.isalpha, text)) for text in texts]
+    names = np.array(languages, object)[shares.argmax(axis=1)]
+    return np.where(lettered, names, UNDETERMINED), np.where(lettered, shares.max(axis=1), 0)
+
+
 def prediction(text: Column | str, filters: LanguageFilters) -> Column:
     """A struct of ``lang_pred``, the language that holds most of the text's n-grams, and that share as ``score``.
 
@@ -169,26 +206,63 @@ def prediction(text: Column | str, filters: LanguageFilters) -> Column:
         names, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
         for run in chunks(column, _CHUNK_BYTES) if filters.languages else []:
             texts = strings(column[run])
-            shares = filters.shares(texts)
-            lettered = [any(map(str.isalpha, text)) for text in texts]
-            names[run] = np.where(lettered, np.array(filters.languages, object)[shares.argmax(axis=1)], UNDETERMINED)
-            scores[run] = np.where(lettered, shares.max(axis=1), 0)
+            names[run], scores[run] = _best(filters.languages, texts, filters.shares(texts))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     return predict(text)
 
 
-def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+def _document_grams(batches: Batches) -> Batches:
+    for batch in batches:
+        for run in chunks(batch["text"], _CHUNK_BYTES):
+            grams, owners = _grams(strings(batch["text"][run]))
+            found = pa.table({"id": batch["id"][run].take(owners), "gram": grams})
+            counts = found.group_by(["id", "gram"], use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select(["id", "gram", "count_all"]).rename_columns(["id", "gram", "n"]).to_batches()
+
+
+def _looked_up(rows: DataFrame, filters: StoredFilters) -> DataFrame:
+    """Each ``row`` with the :func:`prediction` for its text as ``found``, from joining all n-grams with the filters."""
+    languages, false_positives = filters.languages, filters.false_positives
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(column: pa.Array, raw: pa.Array) -> pa.Array:
+        shares = _less_chance(raw.flatten().to_numpy().reshape(-1, len(languages)), false_positives)
+        names, scores = _best(languages, strings(column), shares)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    rows = materialize(rows.withColumn("id", F.monotonically_increasing_id()), "language-texts")
+    texts = rows.selectExpr("id", "string(row.text) AS text")
+    grams = texts.mapInArrow(_document_grams, "id long, gram long, n long")
+    for step, slot in enumerate(_slots(filters.slots)):
+        masks = filters.masks.withColumnRenamed("mask", f"mask_{step}")
+        grams = grams.withColumn("slot", F.expr(slot)).join(masks, "slot", "left")
+    members = [" AND ".join(_holds(f"mask_{step}", bit) for step in range(HASHES)) for bit in range(len(languages))]
+    shares = F.array(*(F.expr(f"sum(IF({member}, n, 0)) / sum(n)") for member in members))
+    raw = F.coalesce("raw", F.array_repeat(F.lit(0.0), len(languages)))
+    counted = rows.join(grams.groupBy("id").agg(shares.alias("raw")), "id", "left")
+    return counted.select("row", predict("row.text", raw).alias("found"))
+
+
+def _judged(docs: DataFrame, filters: Filters) -> DataFrame:
+    """Each ``row`` of ``docs`` with its prediction as ``found``."""
+    row = F.struct("*").alias("row")
+    if isinstance(filters, StoredFilters):
+        return _looked_up(docs.select(row), filters)
+    return docs.select(row, prediction("text", filters).alias("found"))
+
+
+def identify(docs: DataFrame, filters: Filters) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row of ``docs``, whatever its id, from its whole text alone."""
-    return docs.select("doc_id", prediction("text", filters).alias("found")).select("doc_id", "found.*")
+    return _judged(docs.select("doc_id", "text"), filters).select("row.doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(docs: DataFrame, filters: Filters, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, unchanged, that are in a learned language with a score of at least ``min_score``.
 
     If nothing was learned, no text can be called foreign, so only those that are null or have no letter go.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(prediction("text", filters))))
+    judged = _judged(docs, filters).select("row", F.inline(F.array("found")))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
