@@ -192,6 +192,16 @@ def test_sql_text_starts_the_batch_forecast_once(store, ticks):
     assert files_of(store.forecasts) == files
 
 
+def test_sql_text_can_read_the_report_as_a_row_per_symbol(store, ticks):
+    batch = sql.BatchForecast(ticks, listed("A", "B"), store.forecasts, store.path("reports"), NOW)
+    lines = batch.run_statement("SELECT * FROM {batch_report_lines}")
+    assert set(lines.select("section", "processed_symbols", "symbol", "forecast_points", "error").collect()) == {
+        ("summary", 1, None, None, None),
+        ("results", None, "A", 24, None),
+        ("errors", None, "B", None, SHORT_B),
+    }
+
+
 def test_a_large_report_has_the_same_layout_and_the_true_total(spark, store):
     outcomes = spark.range(100_002).selectExpr(
         "string(id) AS symbol", "array(1) AS forecast", "IF(id = 0, 'x', NULL) AS error"

@@ -15,7 +15,7 @@ from tickcast.analytics.listings import timeline
 from tickcast.functions.times import instant
 from tickcast.model import tasks
 from tickcast.model.settings import DEFAULT_SETTINGS, ModelSettings
-from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document, report_fields, statuses
+from tickcast.operators.documents import FORECAST_DOCUMENT, points_as_document, report_fields, report_lines, statuses
 from tickcast.operators.model_output import as_forecast_rows
 from tickcast.plans.forecasting import forecast_all
 from tickcast.rules import DEFAULT_DAYS, NOT_SUPPORTED
@@ -35,7 +35,7 @@ REPORT_VIEWS = {
     "accuracy_tracker": accuracy.tracker,
 }
 
-BATCH_PLACEHOLDER = re.compile(r"\{(batch_report|batch_forecasts)\}")
+BATCH_PLACEHOLDER = re.compile(r"\{(batch_report|batch_report_lines|batch_forecasts)\}")
 
 FORECAST_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION symbol_forecast(wanted STRING) RETURNS STRING
@@ -128,9 +128,11 @@ def save_answers(answers: DataFrame, forecasts: Table, now: datetime, column: st
 def register_batch_forecast(outcomes: DataFrame, now: datetime) -> None:
     """Expose an all-symbol run as the views ``batch_forecasts`` and ``batch_report`` and as ``batch_forecast()``.
 
-    The function returns the report as one JSON text, about 60 bytes per symbol. Reading any of them saves nothing.
+    The function returns the report as one JSON text, about 60 bytes per symbol. The view ``batch_report_lines`` has
+    the same report as a row per symbol, which no single task has to hold. Reading any of them saves nothing.
     """
     tasks.forecast_rows(outcomes, now).drop("periods", "error").createOrReplaceTempView("batch_forecasts")
+    report_lines(statuses(outcomes)).createOrReplaceTempView("batch_report_lines")
     totals = [F.expr("count(error) AS failed_symbols"), F.expr("coalesce(sum(forecast_points), 0) AS forecast_points")]
     report = statuses(outcomes).agg(*report_fields(), *totals)
     report.selectExpr(
@@ -144,7 +146,7 @@ def register_batch_forecast(outcomes: DataFrame, now: datetime) -> None:
 
 @dataclass
 class BatchForecast:
-    """An all-symbol run that SQL text starts by naming ``{batch_report}`` or ``{batch_forecasts}``, in braces.
+    """An all-symbol run that SQL text starts by naming a view of :func:`register_batch_forecast` in braces.
 
     The first such statement fits and saves the forecasts before it is planned. Saving thus happens once, and never
     inside a task that Spark might repeat.
