@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.costs import moved_rows
 from tests.llm.corpus import documents, export, numbered, odd_rows
 from tickcast.llm import class_lm, exchange, queries
 
@@ -100,3 +101,15 @@ def test_no_single_move_improves_on_the_exchange():
 def test_without_training_text_every_token_is_unknown(spark):
     scored = class_lm.score(documents(numbered(["a b"])), class_lm.fit(documents([])))
     assert scored.first() == pytest.approx((0, 3, 0, 0, 0, 1))
+
+
+def test_words_that_tasks_do_not_carry_are_not_shuffled_token_by_token(spark, monkeypatch):
+    texts = [" ".join(f"w{(n + i * i) % 211}" for i in range(1000)) for n in range(60)]
+    docs, settings = documents(numbered(texts)), {"classes": 3, "order": 2, "core_words": 10}
+    expected = rows_of(class_lm.score(docs, class_lm.fit(docs, class_lm.Settings(**settings))))
+    monkeypatch.setattr(class_lm, "_CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(class_lm, "_WORDS_PER_MOVE", 7)
+    with moved_rows(spark) as moved:
+        scored = rows_of(class_lm.score(docs, class_lm.fit(docs, class_lm.Settings(**settings, carried_words=5))))
+    assert_same_rows(scored, expected)
+    assert 0 < moved["shuffled"] < 6000

@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Every count covers all
 training text and every training word gets a class. The lexicon grows with the corpus and stays a table: tasks
-carry only its most frequent words, and the rest are looked up by a join.
+carry only its most frequent words, and the rest are looked up shard by shard. Words are shuffled in parcels, so no
+step has a row per token.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickcast.llm.batches import Batches, chunks, dense_counts, lists
+from tickcast.llm.batches import Batches, chunks, dense_counts
 from tickcast.llm.exchange import class_bigrams, exchange, move_gains
+from tickcast.llm.parcels import deal, pack, shard_of, unpack, unpack_words
+from tickcast.session import shuffle_partitions
 from tickcast.sources.scratch import materialize
 
 # No word is empty, so this cannot be mistaken for one.
@@ -27,6 +31,27 @@ UNIGRAM_PSEUDOCOUNT = 0.1
 
 _CHUNK_BYTES = 6 << 20
 
+# There is a shard for so much text and for so many known words, which keeps a shard small at any corpus size.
+_SHARD_BYTES = 24 << 20
+_SHARD_WORDS = 1 << 19
+
+_WORDS_PER_MOVE = 1 << 14
+
+# A block of text gives a row per document, and a row with a shard per parcel of the words that tasks do not carry.
+_BLOCK_ROWS = pa.schema(
+    {
+        "block": pa.int64(),
+        "doc_id": pa.int64(),
+        "classes": pa.binary(),
+        "n_known": pa.int64(),
+        "log_count": pa.float64(),
+        "log_smoothed": pa.float64(),
+        "missing": pa.binary(),
+        "shard": pa.int64(),
+        "words": pa.string(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -77,15 +102,20 @@ class ClassModel:
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts, as places in their distinct ``words``, and the text that each is from."""
+    """The tokens of some texts, as places in their distinct ``words``, and how many each text has."""
 
     words: pa.Array
     places: np.ndarray
-    owners: np.ndarray
+    lengths: np.ndarray
 
     def ranks(self, known: pa.Array) -> np.ndarray:
-        """Each token's place in ``known``, or one past its last."""
-        return pc.index_in(self.words, known).fill_null(len(known)).to_numpy()[self.places]
+        """Each distinct word's place in ``known``, or one past its last."""
+        return pc.index_in(self.words, known).fill_null(len(known)).to_numpy()
+
+
+def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``values``. No run may be empty."""
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths)
 
 
 def _tokenize(texts: pa.Array) -> _Tokens:
@@ -95,21 +125,33 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     keep = pc.binary_length(pieces.flatten()).to_numpy() > 0
     keep[pieces.offsets.to_numpy()[1:] - 1] = True
     encoded = pieces.flatten().dictionary_encode()
-    owners = pc.list_parent_indices(pieces).to_numpy()
-    return _Tokens(encoded.dictionary, encoded.indices.to_numpy()[keep], owners[keep])
+    lengths = _run_sums(keep, pieces.value_lengths().to_numpy())
+    return _Tokens(encoded.dictionary, encoded.indices.to_numpy()[keep], lengths)
 
 
 def _tokenized(batch: pa.RecordBatch) -> Iterator[_Tokens]:
     return (_tokenize(batch["text"][run]) for run in chunks(batch["text"], _CHUNK_BYTES))
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
+def _shard_count(texts: DataFrame) -> int:
+    size = texts.selectExpr("coalesce(sum(octet_length(string(text))), 0)").first()[0]
+    return max(size // _SHARD_BYTES, shuffle_partitions(texts.sparkSession))
+
+
+def _word_counts(texts: DataFrame, shards: int) -> DataFrame:
     def per_task(batches: Batches) -> Batches:
-        for batch in batches:
-            for tokens in _tokenized(batch):
-                yield pa.record_batch({"word": tokens.words, "n": np.bincount(tokens.places)})
+        for tokens in (tokens for batch in batches for tokens in _tokenized(batch)):
+            parcels = deal(tokens.words, np.arange(len(tokens.words)), shards)
+            counts = np.bincount(tokens.places).astype(np.int32)
+            yield parcels.rows(counts=pack(counts[parcels.places], parcels.sizes))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        encoded = unpack_words(shard["words"]).dictionary_encode()
+        counts = np.bincount(encoded.indices.to_numpy(), unpack(shard["counts"], np.int32))
+        return pa.table({"word": encoded.dictionary, "n": counts.astype(np.int64)})
 
-    return texts.mapInArrow(per_task, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    by_shard = texts.mapInArrow(per_task, "shard long, words string, counts binary").groupBy("shard")
+    return by_shard.applyInArrow(add_up, "word string, n long")
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -125,7 +167,7 @@ def _cluster_core(texts: DataFrame, core: pa.Array, settings: Settings) -> tuple
 
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for tokens in _tokenized(batch):
-            ranks = tokens.ranks(core).astype(np.int64)
+            ranks = tokens.ranks(core).astype(np.int64)[tokens.places]
             yield np.bincount(np.roll(ranks, 1) * side + ranks, minlength=side * side)
 
     bigrams = dense_counts(texts, count, side * side).reshape(side, side).astype(np.float64)
@@ -135,108 +177,124 @@ def _cluster_core(texts: DataFrame, core: pa.Array, settings: Settings) -> tuple
     return classes, class_bigrams(bigrams, classes, settings.size)
 
 
-def _cluster_pool(texts: DataFrame, core: pa.Array, settings: Settings) -> DataFrame:
-    """``word, class`` for all words: each pool word moves to the class that best fits its neighbours, or stays."""
+def _cluster_pool(texts: DataFrame, frequent: pa.Table, settings: Settings, shards: int) -> DataFrame:
+    """``word, n, class`` for all words: each pool word moves to the class that best fits its neighbours, or stays."""
+    core = frequent["word"].combine_chunks()
     classes, pairs = _cluster_core(texts, core, settings)
     gains, slots = move_gains(pairs)[:, : settings.pool + 1], 2 * settings.size
 
     def neighbours(batches: Batches) -> Batches:
         for tokens in (tokens for batch in batches for tokens in _tokenized(batch)):
-            sequence = classes.astype(np.int16)[tokens.ranks(core)]
+            own = classes.astype(np.uint8)[tokens.ranks(core)]
+            parcels = deal(tokens.words, np.flatnonzero(own == settings.pool), shards)
+            sequence = own[tokens.places]
             pooled = np.flatnonzero(sequence == settings.pool)
-            first = tokens.places[pooled].astype(np.int64) * slots
+            first = parcels.turns(tokens.places[pooled]).astype(np.int64) * slots
             seen = np.concatenate([first + sequence[pooled + 1], first + settings.size + sequence[pooled - 1]])
             cells, counts = np.unique(seen, return_counts=True)
-            places, lengths = np.unique(cells // slots, return_counts=True)
-            packed = lists(counts * slots + cells % slots, lengths)
-            yield pa.record_batch({"word": tokens.words.take(places), "neighbours": packed})
-
-    def best(words: pa.Array, contexts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"word": words, "class": (contexts @ gains).round(6).argmax(axis=1)})
-
-    def move(batches: Batches) -> Batches:
-        # A word's rows are adjacent but may span batches, so the last word of each is held back.
-        held_word, held = None, None
-        for batch in batches:
-            encoded = batch["word"].dictionary_encode()
-            words, owners = encoded.dictionary, encoded.indices.take(pc.list_parent_indices(batch["neighbours"]))
-            counts, cells = np.divmod(batch["neighbours"].flatten().to_numpy(), slots)
-            contexts = np.bincount(owners.to_numpy() * slots + cells, counts, len(words) * slots).reshape(-1, slots)
-            if held is not None and held_word.equals(words[:1]):
-                contexts[:1] += held
-            elif held is not None:
-                yield best(held_word, held)
-            yield best(words[:-1], contexts[:-1])
-            held_word, held = words[-1:], contexts[-1:]
-        if held is not None:
-            yield best(held_word, held)
-
-    by_word = texts.mapInArrow(neighbours, "word string, neighbours array<long>").repartition("word")
-    moved = by_word.sortWithinPartitions("word").mapInArrow(move, "word string, class long")
-    settled = pa.table({"word": core, "class": classes[:-1]})
+            lengths = np.bincount(cells // slots)
+            per_parcel = _run_sums(lengths, parcels.sizes)
+            yield parcels.rows(
+                lengths=pack(lengths.astype(np.uint16), parcels.sizes),
+                slots=pack((cells % slots).astype(np.min_scalar_type(slots)), per_parcel),
+                counts=pack(counts.astype(np.int32), per_parcel),
+            )
+
+    def move(shard: pa.Table) -> pa.Table:
+        encoded = unpack_words(shard["words"]).dictionary_encode()
+        owners = np.repeat(encoded.indices.to_numpy(), unpack(shard["lengths"], np.uint16))
+        seen, counts = unpack(shard["slots"], np.min_scalar_type(slots)), unpack(shard["counts"], np.int32)
+        moved = []
+        for first in range(0, len(encoded.dictionary), _WORDS_PER_MOVE):
+            words = encoded.dictionary[first : first + _WORDS_PER_MOVE]
+            here = np.flatnonzero((owners >= first) & (owners < first + len(words)))
+            cells = (owners[here] - first) * slots + seen[here]
+            contexts = np.bincount(cells, counts[here], len(words) * slots).reshape(-1, slots)
+            n = contexts[:, : settings.size].sum(axis=1).astype(np.int64)
+            moved.append(pa.table({"word": words, "n": n, "class": (contexts @ gains).round(6).argmax(axis=1)}))
+        return pa.concat_tables(moved).combine_chunks()
+
+    schema = "shard long, words string, lengths binary, slots binary, counts binary"
+    moved = texts.mapInArrow(neighbours, schema).groupBy("shard").applyInArrow(move, "word string, n long, class long")
+    settled = pa.table({"word": core, "n": frequent["n"], "class": classes[:-1]})
     return moved.unionByName(texts.sparkSession.createDataFrame(settled, moved.schema))
 
 
-def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings) -> DataFrame:
-    """Per document: a class byte per token, the classes of its ``rare`` words, and sums over its known tokens."""
-    carried = _most_frequent(lexicon, settings.carried_words)
-    words = carried["word"].combine_chunks()
-    counts = np.append(carried["n"].to_numpy(), 0)
-    classes = np.append(carried["class"].to_numpy(), settings.unknown).astype(np.uint8)
+def _count_terms(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """What a token adds to each sum over a document's known tokens, by the count of its word."""
+    return {
+        "n_known": counts > 0,
+        "log_count": np.log10(np.maximum(counts, 1)),
+        "log_smoothed": np.where(counts > 0, np.log10(counts + UNIGRAM_PSEUDOCOUNT), 0),
+    }
 
-    def per_task(batches: Batches) -> Batches:
-        log_count = np.log10(np.maximum(counts, 1))
-        log_smoothed = np.where(counts > 0, np.log10(counts + UNIGRAM_PSEUDOCOUNT), 0)
-        for batch in batches:
-            for run in chunks(batch["text"], _CHUNK_BYTES):
-                tokens = _tokenize(batch["text"][run])
-                ranks, lengths = tokens.ranks(words), np.bincount(tokens.owners)
-                missing = ranks == len(words)
-                n_missing = np.bincount(tokens.owners[missing], minlength=len(lengths))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][run],
-                        "classes": [part.tobytes() for part in np.split(classes[ranks], np.cumsum(lengths)[:-1])],
-                        "n_known": lengths - n_missing,
-                        "log_count": np.bincount(tokens.owners, log_count[ranks]),
-                        "log_smoothed": np.bincount(tokens.owners, log_smoothed[ranks]),
-                        "missing": lists(tokens.words.take(tokens.places[missing]), n_missing),
-                    }
-                )
-
-    schema = "doc_id long, classes binary, n_known long, log_count double, log_smoothed double, missing array<string>"
-    encoded = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(per_task, schema)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "class-sequences")
-    looked_up = (
-        encoded.selectExpr("row", "posexplode(missing) AS (turn, word)")
-        .join(lexicon, "word")
-        .groupBy("row")
-        .agg(
-            F.expr("collect_list(turn * 256L + class) AS rare"),
-            F.expr("count(*) AS more_known"),
-            F.expr("sum(log10(n)) AS more_count"),
-            F.expr(f"sum(log10(n + {UNIGRAM_PSEUDOCOUNT}D)) AS more_smoothed"),
-        )
-    )
-    return encoded.join(looked_up, "row", "left").selectExpr(
-        "doc_id",
-        "classes",
-        "rare",
-        "n_known + coalesce(more_known, 0) AS n_known",
-        "log_count + coalesce(more_count, 0) AS log_count",
-        "log_smoothed + coalesce(more_smoothed, 0) AS log_smoothed",
-    )
 
+def _look_up(words: pa.Array, lexicon: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The count and the class of each of ``words``. One that the ``lexicon`` lacks is unknown and counts zero."""
+    found = lexicon.select(["n", "class"]).take(pc.index_in(words, lexicon["word"].combine_chunks()))
+    return found["n"].fill_null(0).to_numpy(), found["class"].fill_null(settings.unknown).to_numpy().astype(np.uint8)
 
-def _class_grams(classes: pa.Array, rare: pa.Array, settings: Settings) -> Iterator[np.ndarray]:
+
+def _encode_carried(docs: DataFrame, carried: pa.Table, settings: Settings, shards: int) -> DataFrame:
+    """The rows of every block. ``missing`` has the turn, in its block's parcels, of each token that is not carried."""
+
+    def padded(rows: pa.RecordBatch, block: int) -> pa.RecordBatch:
+        given = dict(zip(rows.column_names, rows.columns), block=np.full(len(rows), block))
+        return pa.record_batch({f.name: given.get(f.name, pa.nulls(len(rows), f.type)) for f in _BLOCK_ROWS})
+
+    def per_task(batches: Batches) -> Batches:
+        blocks = (batch[run] for batch in batches for run in chunks(batch["text"], _CHUNK_BYTES))
+        for block, rows in enumerate(blocks):
+            tokens = _tokenize(rows["text"])
+            counts, classes = _look_up(tokens.words, carried, settings)
+            parcels, sequence = deal(tokens.words, np.flatnonzero(counts == 0), shards), classes[tokens.places]
+            sums = {name: _run_sums(term[tokens.places], tokens.lengths) for name, term in _count_terms(counts).items()}
+            missing = pack(parcels.turns(tokens.places[sequence == settings.unknown]), tokens.lengths - sums["n_known"])
+            coded = {"doc_id": rows["doc_id"], "classes": pack(sequence, tokens.lengths), "missing": missing}
+            yield padded(pa.record_batch(coded | sums), block)
+            yield padded(parcels.rows(), block)
+
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    encoded = texts.mapInArrow(per_task, from_arrow_schema(_BLOCK_ROWS))
+    return encoded.withColumn("block", F.expr("shiftleft(bigint(spark_partition_id()), 32) + block"))
+
+
+def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings, shards: int) -> DataFrame:
+    """Per document: a class byte per token, and sums over its known tokens."""
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        counts, classes = _look_up(unpack_words(asked["words"]), known, settings)
+        sizes = pc.count_substring(asked["words"], " ").to_numpy() + 1
+        found = {"counts": pack(counts, sizes), "found": pack(classes, sizes)}
+        return pa.table({"block": asked["block"], "shard": asked["shard"], **found})
+
+    def complete(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, turns = answers.sort_by("shard"), unpack(rows["missing"], np.int32)
+        sequence, lengths = unpack(rows["classes"], np.uint8).copy(), pc.binary_length(rows["classes"]).to_numpy()
+        sequence[sequence == settings.unknown] = unpack(answers["found"], np.uint8)[turns]
+        owners = np.repeat(np.arange(len(rows)), lengths - rows["n_known"].to_numpy())
+        completed = {"doc_id": rows["doc_id"], "classes": pack(sequence, lengths)}
+        for name, term in _count_terms(unpack(answers["counts"], np.int64)).items():
+            before = rows[name].to_numpy()
+            completed[name] = before + np.bincount(owners, term[turns], len(rows)).astype(before.dtype)
+        return pa.table(completed)
+
+    carried = _most_frequent(lexicon, settings.carried_words).combine_chunks()
+    encoded = materialize(_encode_carried(docs, carried, settings, shards), "class-sequences")
+    asked = encoded.where("shard IS NOT NULL").select("block", "shard", "words").groupBy("shard")
+    known = lexicon.withColumn("shard", shard_of("word", shards)).groupBy("shard")
+    answers = asked.cogroup(known).applyInArrow(answer, "block long, shard long, counts binary, found binary")
+    rows = encoded.where("shard IS NULL").drop("shard", "words").groupBy("block")
+    schema = "doc_id long, classes binary, n_known long, log_count double, log_smoothed double"
+    return rows.cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
+
+
+def _class_grams(classes: pa.Array, settings: Settings) -> Iterator[np.ndarray]:
     """Per document, the number of the class n-gram that ends at each token. Histories begin with ends."""
     lead = bytes([settings.end]) * (settings.order - 1)
-    for coded, patches in zip(classes, rare):
-        sequence = np.frombuffer(lead + coded.as_py(), np.uint8).astype(np.int32)
-        if patches.is_valid:
-            turns, found = np.divmod(patches.values.to_numpy(), 256)
-            sequence[np.flatnonzero(sequence == settings.unknown)[turns]] = found
-        yield np.convolve(sequence, settings.size ** np.arange(settings.order, dtype=np.int32), "valid")
+    weights = settings.size ** np.arange(settings.order, dtype=np.int32)
+    for coded in classes:
+        yield np.convolve(np.frombuffer(lead + coded.as_py(), np.uint8).astype(np.int32), weights, "valid")
 
 
 def _transitions(counts: np.ndarray, settings: Settings) -> np.ndarray:
@@ -254,19 +312,20 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
     number (Chao, 1984), so gibberish scores badly. Without any training text every token has probability one.
     """
     texts = docs.selectExpr("string(text) AS text")
-    counts = materialize(_word_counts(texts), "word-counts")
+    shards = _shard_count(texts)
+    counts = materialize(_word_counts(texts, shards), "word-counts")
     sizes = counts.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(n = 1)", "count_if(n = 2)")
     tokens, words, once, twice = sizes.first()
-    core = _most_frequent(counts, settings.core_words)["word"].combine_chunks()
-    lexicon = materialize(counts.join(_cluster_pool(texts, core, settings), "word"), "lexicon")
+    core = _most_frequent(counts, settings.core_words)
+    lexicon = materialize(_cluster_pool(texts, core, settings, shards), "lexicon")
     cells = settings.size**settings.order
 
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for run in chunks(batch["classes"], _CHUNK_BYTES // 4):
-            grams = _class_grams(batch["classes"][run], batch["rare"][run], settings)
+            grams = _class_grams(batch["classes"][run], settings)
             yield np.bincount(np.concatenate(list(grams)), minlength=cells)
 
-    encoded = _encode(texts.selectExpr("NULL AS doc_id", "text"), lexicon, settings).select("classes", "rare")
+    encoded = _encode(texts.selectExpr("NULL AS doc_id", "text"), lexicon, settings, shards).select("classes")
     grams = dense_counts(encoded, count, cells).reshape((settings.size,) * settings.order)
     unseen = (once + 1) / (tokens + 2) if tokens else 1.0
     class_tokens = grams.reshape(-1, settings.size).sum(axis=0)
@@ -285,17 +344,18 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     settings, log_factors = model.settings, model.log_factors
 
     @F.arrow_udf("double")
-    def class_score(classes: pa.Array, rare: pa.Array) -> pa.Array:
-        return pa.array([log_factors[grams].sum() for grams in _class_grams(classes, rare, settings)], pa.float64())
+    def class_score(classes: pa.Array) -> pa.Array:
+        return pa.array([log_factors[grams].sum() for grams in _class_grams(classes, settings)], pa.float64())
 
     n_tokens = F.length("classes").cast("long")
     mass = model.tokens + UNIGRAM_PSEUDOCOUNT * (model.words + 1)
     unknown = (n_tokens - F.col("n_known")) * F.log10(F.lit(UNIGRAM_PSEUDOCOUNT))
-    scored = _encode(docs, model.lexicon, settings).select(
+    shards = max(_shard_count(docs), model.words // _SHARD_WORDS)
+    scored = _encode(docs, model.lexicon, settings, shards).select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         "n_known",
         (F.col("log_smoothed") + unknown - n_tokens * F.log10(F.lit(mass))).alias("base_score"),
-        (F.col("log_count") + class_score("classes", "rare")).alias("score"),
+        (F.col("log_count") + class_score("classes")).alias("score"),
     )
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
