@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import at, dec, forecast, listed, table, tick, write
 from tests.comparison import assert_same_rows, duck_rows, files_of, rows_of
+from tests.costs import moved_rows
 from tests.faults import CRASH, crashing
 from tickcast import schemas
 from tickcast.analytics import listings
@@ -219,6 +220,18 @@ def test_a_load_quarantines_each_offender_and_neither_a_crash_nor_a_rerun_change
         assert refused == {"repeated_key": 3, "missing_value": 2, "symbol_too_long": 1}
 
 
+def test_a_load_shuffles_and_writes_sound_rows_once_beside_their_keys(spark, store):
+    sound = [tick("A", at(seconds=n), "1") for n in range(2000)]
+    rows = table(schemas.TICKS, [*sound, tick("A", at(), "2"), tick("B", at(), None)])
+    with moved_rows(spark) as moved:
+        load_ticks(rows, store.ticks, store.quarantine)
+    assert store.ticks.read("price = 1").count() == store.ticks.read().count() == len(sound)
+    refused = store.quarantine.read().select("symbol", "price", "violation")
+    assert sorted(refused.collect()) == [("A", 2, "repeated_key"), ("B", None, "missing_value")]
+    assert len(sound) < moved["written"] < 1.1 * len(sound)
+    assert moved["shuffled"] < 2.1 * len(sound)
+
+
 def test_the_database_extract_is_exact_in_any_jvm_time_zone(spark, tmp_path):
     now = datetime(2024, 3, 10, 8)
     times = [now - hours * HOUR + nudge * MICROSECOND for hours in range(-1, 9) for nudge in (-1, 0, 1)]

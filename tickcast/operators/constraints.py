@@ -18,6 +18,10 @@ def _missing(time: str, required: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in ("symbol", time, *required))
 
 
+def _sound(time: str, required: Sequence[str]) -> str:
+    return f"NOT ({_missing(time, required)} OR {_TOO_LONG})"
+
+
 def key_violations(rows: DataFrame, time: str, required: Sequence[str]) -> DataFrame:
     """The keys that are repeated, have too long a symbol or lack a required value."""
     return (
@@ -33,6 +37,21 @@ def admissible(rows: DataFrame, time: str, required: Sequence[str]) -> DataFrame
     return first_per_key(rows.where(f"NOT ({_missing(time, required)} OR {_TOO_LONG})"), ["symbol", time], order=[])
 
 
+def suspect_keys(rows: DataFrame, stored: DataFrame, time: str, required: Sequence[str]) -> DataFrame:
+    """The keys that more than one row claims, among the ``stored`` rows and the otherwise sound ``rows``."""
+    claims = rows.where(_sound(time, required)).select("symbol", time).unionByName(stored.select("symbol", time))
+    # Most keys come once, so counting before the shuffle would only fill memory and spill.
+    counted = claims.repartition("symbol", time).groupBy("symbol", time).count()
+    return counted.where("`count` > 1").drop("count")
+
+
+def set_aside(rows: DataFrame, suspects: DataFrame, time: str, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are sure to break no constraint, and the rest: flawed, or with a key among the ``suspects``."""
+    sound, key = rows.where(_sound(time, required)), ["symbol", time]
+    doubtful = rows.where(f"NOT {_sound(time, required)}").unionByName(sound.join(suspects, key, "left_semi"))
+    return sound.join(suspects, key, "left_anti"), doubtful
+
+
 def with_violation(
     rows: DataFrame, stored: DataFrame, time: str, required: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.analytics.listings import daily_contents
-from tickcast.operators.constraints import admissible, key_violations, with_violation
+from tickcast.operators.constraints import admissible, key_violations, set_aside, suspect_keys, with_violation
 from tickcast.operators.spans import time_spans
 from tickcast.plans.sql import expose_store
 from tickcast.sources.keyed import load
@@ -52,15 +52,21 @@ def load_ticks(rows: DataFrame, ticks: Table, quarantine: Table, order: Sequence
     Of the rows with one key, a stored one comes first and then the first by the ``order`` columns. Refusals are
     recorded, under a name for the load's content, before any row is stored. Offering the same rows again therefore
     only completes an interrupted load.
+
+    Repeats are found from the keys alone. Only those rows and the flawed ones are ranked, and the rest are shuffled
+    just once, on their way into the table.
     """
     with cached(rows):
         name = _load_name(rows)
         stored = ticks.read(ticks.near(time_spans(rows, "event_time")))
-        judged = materialize(with_violation(rows, stored, "event_time", TICK_VALUES, order), "offered-ticks")
-    if name not in quarantine.partitions():
-        refused = judged.where("violation IS NOT NULL").withColumn("load_name", F.lit(name))
-        quarantine.adopt(quarantine.stage(refused), emptied=[name])
-    ticks.append(judged.where("violation IS NULL"))
+        suspects = materialize(suspect_keys(rows, stored, "event_time", TICK_VALUES), "suspect-keys")
+        clear, doubtful = set_aside(rows, suspects, "event_time", TICK_VALUES)
+        taken = stored.join(suspects, suspects.columns, "left_semi")
+        judged = materialize(with_violation(doubtful, taken, "event_time", TICK_VALUES, order), "doubtful-ticks")
+        if name not in quarantine.partitions():
+            refused = judged.where("violation IS NOT NULL").withColumn("load_name", F.lit(name))
+            quarantine.adopt(quarantine.stage(refused), emptied=[name])
+        ticks.append(clear.unionByName(judged.where("violation IS NULL").drop("violation")))
 
 
 def inventory(store: Store) -> DataFrame:
