@@ -103,3 +103,14 @@ def test_a_variant_is_not_taken_for_the_licence_whose_words_it_holds(spark):
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="needs a word"):
         licenses.matching_blocks(documents([]), [("empty", "...")])
+
+
+def test_only_a_to_z_change_case_and_plain_templates_need_no_letter_by_letter_translation(spark):
+    texts = ["KIT", "\N{KELVIN SIGN}IT", "KİT", "É KIT—x KIT", "CAFé", "CAFÉ"]
+    docs = documents(numbered(texts))
+    for word, holders in {"kit": [0, 3], "café": [4], "cafÉ": [5]}.items():
+        found = licenses.scan(docs, templates=[("notice", word)], phrases=[("name", word)])
+        assert [(row.n_words, row.labels) for row in found.orderBy("doc_id").collect()] == [
+            (len(words_of(text)), ["name", "notice"] if n in holders else []) for n, text in enumerate(texts)
+        ]
+        assert ("translate(" in found._jdf.queryExecution().analyzed().toString()) != word.isascii()

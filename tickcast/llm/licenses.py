@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,16 +26,29 @@ MIN_CONTAINMENT = 0.9
 # The templates are broadcast, so their size is checked.
 MAX_TEMPLATE_WORDS = 200_000
 
-# Digits, a-z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_LOWERED}, {literal(_WORD)}, 0)"
+# Digits, a-z and everything beyond ASCII. The JVM tries the ranges in turn, so the commonest comes first.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
+def _words_sql(sought: Iterable[str]) -> str:
+    """SQL for the words of ``text``. One equals a ``sought`` word exactly if it does with only A-Z lower-cased.
+
+    ``lower`` is many times faster than ``translate``, but also changes letters beyond ASCII. Those all stay beyond
+    it, except the Kelvin sign, so they make no difference to sought words within ASCII.
+    """
+    if all(word.isascii() for word in sought):
+        guarded = "replace(coalesce(text, ''), '\N{KELVIN SIGN}', '\N{REPLACEMENT CHARACTER}')"
+        # The collation keeps the JVM's locale out of it.
+        lowered = f"collate(lower(collate({guarded}, 'UNICODE')), 'UTF8_BINARY')"
+    else:
+        lowered = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"regexp_extract_all({lowered}, {literal(_WORD)}, 0)"
+
+
 def _listed(words: Sequence[str]) -> str:
     return ", ".join(map(literal, words))
 
@@ -46,7 +59,7 @@ def _stride(words: Sequence[str]) -> int:
 
 def _rarest_first(docs: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     """The templates' words by their count in all of ``docs``. Other words cannot add to any overlap."""
-    used = docs.selectExpr(f"explode({_WORDS}) AS word").where(f"word IN ({_listed(vocabulary)})")
+    used = docs.selectExpr(f"explode({_words_sql(vocabulary)}) AS word").where(f"word IN ({_listed(vocabulary)})")
     counts = dict(used.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
@@ -76,7 +89,8 @@ def _blocks(docs: DataFrame, sets: list[dict], order: list[str]) -> DataFrame:
     least = {t["stride"]: t["needed"] for t in sorted(sets, key=lambda template: -template["needed"])}
     sizes = ", ".join(f"struct({stride} AS stride, {needed} AS least)" for stride, needed in least.items())
     ranks = f"transform(words, w -> IF(w IN ({_listed(order)}), array_position(array({_listed(order)}), w), NULL))"
-    ranked = let(f"IF(exists(words, w -> w IN ({_listed(telling)})), array({ranks}), NULL)", words=_WORDS)
+    words = _words_sql(order)
+    ranked = let(f"IF(exists(words, w -> w IN ({_listed(telling)})), array({ranks}), NULL)", words=words)
     held = "sort_array(array_except(slice(ranks, first_word + 1, 2 * stride), array(NULL)))"
     return (
         docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
@@ -159,7 +173,8 @@ def scan(
     matches that count, or 0. A null text is empty.
     """
     places = ", ".join(_phrase_places(label, phrase) for label, phrase in phrases)
-    summary = let(f"array(struct(bigint(size(words)) AS n_words, concat({places}) AS phrases))", words=_WORDS)
+    words = _words_sql(word for _, phrase in phrases for word in _words(phrase))
+    summary = let(f"array(struct(bigint(size(words)) AS n_words, concat({places}) AS phrases))", words=words)
     named = docs.selectExpr(f"{DOCUMENT_KEY} AS document", f"inline({summary})")
     matches = matching_blocks(docs, templates, min_containment)
     matched = (
