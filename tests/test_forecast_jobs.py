@@ -11,6 +11,7 @@ import pytest
 from tests.brute_force import Market, continuation
 from tests.builders import at, forecast, frame, hourly_ticks, listed, request, symbol, table, ticker, ticks_every
 from tests.comparison import assert_same_rows, duck_rows, files_of, rows_of
+from tests.costs import moved_rows
 from tests.faults import CRASH, crashing
 from tickcast import schemas
 from tickcast.functions.times import FIRST_MILLIS, LAST_MILLIS, MINUTE, UNITS
@@ -308,6 +309,16 @@ def test_a_catch_up_resumes_with_the_first_unfinished_run(store, ticks):
     ]
 
 
+def test_a_catch_up_shuffles_the_history_of_each_run_once(spark, store):
+    hours, runs = 600, 8
+    history = table(schemas.TICKS, hourly_ticks("A", hours, lambda _: 1.5))
+    symbols = table(schemas.SYMBOLS, [symbol("A")])
+    with moved_rows(spark) as moved:
+        schedule.catch_up(history, symbols, store.forecasts, store.run_log, at(), at(hours=runs - 1))
+    assert store.run_log.read("forecast_points = 24").count() == runs
+    assert hours * runs <= moved["shuffled"] < 1.6 * hours * runs
+
+
 def test_an_earlier_span_is_made_up_for_without_overwriting_newer_forecasts(store, ticks):
     for run in (at(), at(hours=-2)):
         assert schedule.catch_up(ticks, listed("A"), store.forecasts, store.run_log, run, run) == [run]

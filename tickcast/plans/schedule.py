@@ -21,6 +21,7 @@ from tickcast.operators.keys import latest_per_key
 from tickcast.operators.resample import hourly_totals, minute_totals, regroup_short_series, to_series
 from tickcast.operators.symbols import pick_symbols, priority_symbols
 from tickcast.rules import FALLBACK_LOOKBACK, HOURLY_LOOKBACK
+from tickcast.session import shuffle_partitions
 from tickcast.sources.keyed import upsert, upsert_with_ids
 from tickcast.sources.scratch import materialize
 from tickcast.sources.store import Store
@@ -57,7 +58,8 @@ def _per_run(
 ) -> DataFrame:
     """The bucket ``totals`` that each run sees, from its look-back to its own time, both included.
 
-    Ticks are summed once, split by the first and last slot that sees them. Only those sums are copied per run.
+    Ticks are summed once, split by the first and last slot that sees them. Only those sums are copied per run, and
+    only after those of a symbol have met, so that merging the copies takes no shuffle.
     """
     origin, step = literal_sql(runs[0]), literal_sql(PRIORITY_EVERY)
     first = F.greatest(units_between(origin, "event_time", PRIORITY_EVERY), F.lit(0))
@@ -66,6 +68,7 @@ def _per_run(
     known = ticks.where(in_range("event_time", runs[0] - lookback, runs[-1] + MICROSECOND))
     sees = f"run >= {origin} + first_slot * {step} AND run <= {origin} + last_slot * {step}"
     summed = totals(known, first.alias("first_slot"), last.alias("last_slot"))
+    summed = summed.repartition(shuffle_partitions(ticks.sparkSession), "symbol")
     return summed.selectExpr("*", f"explode(filter({_times_sql(runs)}, run -> {sees})) AS run_time")
 
 
