@@ -1,13 +1,15 @@
-"""What a piece of work makes Spark move, by its task metrics."""
+"""What a piece of work makes Spark move, by its task metrics, and the Python workers it takes, by its plan."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -25,3 +27,17 @@ def moved_rows(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = spark._jsc.sc().statusStore().lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
+def workers_per_task(rows: DataFrame) -> int:
+    """The most Python steps in one stage of the plan of ``rows``. A task needs a worker process for each."""
+
+    def stages(node: JavaObject) -> list[int]:
+        """The Python steps in the stage of ``node``, then in each stage before it."""
+        below = [stages(node.children().apply(place)) for place in range(node.children().size())]
+        own = bool(re.search("Python|Arrow|Pandas", node.nodeName())) + sum(steps[0] for steps in below)
+        found = [own, *(count for steps in below for count in steps[1:])]
+        return [0, *found] if "Exchange" in node.nodeName() else found
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return max(stages(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))

@@ -6,12 +6,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.costs import moved_rows
+from tests.costs import moved_rows, workers_per_task
 from tests.llm.corpus import documents, export, numbered, odd_rows
 from tickcast.llm import class_lm, exchange, queries
 
@@ -113,3 +114,16 @@ def test_words_that_tasks_do_not_carry_are_not_shuffled_token_by_token(spark, mo
         scored = rows_of(class_lm.score(docs, class_lm.fit(docs, class_lm.Settings(**settings, carried_words=5))))
     assert_same_rows(scored, expected)
     assert 0 < moved["shuffled"] < 6000
+
+
+def test_fitting_takes_one_python_worker_per_task(spark):
+    docs = documents(numbered(sentences(20)))
+    with patch.object(type(docs), "toArrow", autospec=True, side_effect=type(docs).toArrow) as collected:
+        with patch.object(class_lm, "materialize", wraps=class_lm.materialize) as written:
+            class_lm.fit(docs)
+    assert max(workers_per_task(call.args[0]) for call in collected.call_args_list + written.call_args_list) == 1
+
+
+def test_scoring_takes_one_python_worker_per_task(spark):
+    docs = documents(numbered(sentences(20)))
+    assert workers_per_task(class_lm.score(docs, class_lm.fit(docs))) == 1

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
+CELLS = "cell long, n long"
+
 
 def chunks(texts: pa.Array, max_bytes: int) -> list[slice]:
     """Runs of whole texts of about ``max_bytes``, which bound a task's working arrays whatever the batch size."""
@@ -26,6 +28,20 @@ def strings(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def filled_cells(counters: np.ndarray) -> dict[str, np.ndarray]:
+    """``cell, n`` for the ``counters`` that are not zero."""
+    cells = np.flatnonzero(counters)
+    return {"cell": cells, "n": counters[cells]}
+
+
+def cell_totals(cells: DataFrame, size: int) -> np.ndarray:
+    """Rows of ``cell, n``, added up by Spark into ``size`` counters."""
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return totals
+
+
 def dense_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
     """The sum, over all of ``rows``, of the ``size`` counters that ``count`` yields for a batch.
 
@@ -37,13 +53,9 @@ def dense_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.
         for batch in batches:
             for counters in count(batch):
                 total += counters
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "n": total[cells]})
+        yield pa.record_batch(filled_cells(total))
 
-    found = rows.mapInArrow(per_task, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(size, np.int64)
-    totals[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return totals
+    return cell_totals(rows.mapInArrow(per_task, CELLS), size)
 
 
 def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

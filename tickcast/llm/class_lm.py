@@ -8,7 +8,7 @@ step has a row per token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickcast.llm.batches import Batches, chunks, dense_counts
+from tickcast.llm.batches import CELLS, Batches, cell_totals, chunks, dense_counts, filled_cells
 from tickcast.llm.exchange import class_bigrams, exchange, move_gains
 from tickcast.llm.parcels import deal, pack, shard_of, unpack, unpack_words
 from tickcast.session import shuffle_partitions
@@ -259,8 +259,19 @@ def _encode_carried(docs: DataFrame, carried: pa.Table, settings: Settings, shar
     return encoded.withColumn("block", F.expr("shiftleft(bigint(spark_partition_id()), 32) + block"))
 
 
-def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings, shards: int) -> DataFrame:
-    """Per document: a class byte per token, and sums over its known tokens."""
+def _map_encoded(
+    docs: DataFrame,
+    lexicon: DataFrame,
+    settings: Settings,
+    shards: int,
+    use: Callable[[pa.RecordBatch], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``use`` makes of each block, given per document a class byte per token and sums over known tokens.
+
+    ``use`` runs in the step that completes the block. A Python step of its own would take a second worker process
+    per task, and executors keep their idle workers with the memory that these have used.
+    """
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         counts, classes = _look_up(unpack_words(asked["words"]), known, settings)
@@ -273,11 +284,11 @@ def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings, shards: int
         sequence, lengths = unpack(rows["classes"], np.uint8).copy(), pc.binary_length(rows["classes"]).to_numpy()
         sequence[sequence == settings.unknown] = unpack(answers["found"], np.uint8)[turns]
         owners = np.repeat(np.arange(len(rows)), lengths - rows["n_known"].to_numpy())
-        completed = {"doc_id": rows["doc_id"], "classes": pack(sequence, lengths)}
+        completed = {"doc_id": rows["doc_id"].combine_chunks(), "classes": pack(sequence, lengths)}
         for name, term in _count_terms(unpack(answers["counts"], np.int64)).items():
             before = rows[name].to_numpy()
             completed[name] = before + np.bincount(owners, term[turns], len(rows)).astype(before.dtype)
-        return pa.table(completed)
+        return use(pa.record_batch(completed))
 
     carried = _most_frequent(lexicon, settings.carried_words).combine_chunks()
     encoded = materialize(_encode_carried(docs, carried, settings, shards), "class-sequences")
@@ -285,7 +296,6 @@ def _encode(docs: DataFrame, lexicon: DataFrame, settings: Settings, shards: int
     known = lexicon.withColumn("shard", shard_of("word", shards)).groupBy("shard")
     answers = asked.cogroup(known).applyInArrow(answer, "block long, shard long, counts binary, found binary")
     rows = encoded.where("shard IS NULL").drop("shard", "words").groupBy("block")
-    schema = "doc_id long, classes binary, n_known long, log_count double, log_smoothed double"
     return rows.cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
 
 
@@ -320,13 +330,12 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
     lexicon = materialize(_cluster_pool(texts, core, settings, shards), "lexicon")
     cells = settings.size**settings.order
 
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for run in chunks(batch["classes"], _CHUNK_BYTES // 4):
-            grams = _class_grams(batch["classes"][run], settings)
-            yield np.bincount(np.concatenate(list(grams)), minlength=cells)
+    def count(block: pa.RecordBatch) -> pa.Table:
+        grams = np.concatenate(list(_class_grams(block["classes"], settings)))
+        return pa.table(filled_cells(np.bincount(grams)))
 
-    encoded = _encode(texts.selectExpr("NULL AS doc_id", "text"), lexicon, settings, shards).select("classes")
-    grams = dense_counts(encoded, count, cells).reshape((settings.size,) * settings.order)
+    counted = _map_encoded(texts.selectExpr("NULL AS doc_id", "text"), lexicon, settings, shards, count, CELLS)
+    grams = cell_totals(counted, cells).reshape((settings.size,) * settings.order)
     unseen = (once + 1) / (tokens + 2) if tokens else 1.0
     class_tokens = grams.reshape(-1, settings.size).sum(axis=0)
     factors = (1 - unseen) * _transitions(grams, settings) / np.maximum(class_tokens, 1)
@@ -343,19 +352,22 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     settings, log_factors = model.settings, model.log_factors
 
-    @F.arrow_udf("double")
-    def class_score(classes: pa.Array) -> pa.Array:
-        return pa.array([log_factors[grams].sum() for grams in _class_grams(classes, settings)], pa.float64())
+    def add_up(block: pa.RecordBatch) -> pa.Table:
+        by_class = [log_factors[grams].sum() for grams in _class_grams(block["classes"], settings)]
+        lengths = pc.binary_length(block["classes"]).cast(pa.int64())
+        kept = {name: block[name] for name in ("doc_id", "n_known", "log_smoothed")}
+        return pa.table(kept | {"n_tokens": lengths, "score": block["log_count"].to_numpy() + by_class})
 
-    n_tokens = F.length("classes").cast("long")
+    n_tokens = F.col("n_tokens")
     mass = model.tokens + UNIGRAM_PSEUDOCOUNT * (model.words + 1)
     unknown = (n_tokens - F.col("n_known")) * F.log10(F.lit(UNIGRAM_PSEUDOCOUNT))
     shards = max(_shard_count(docs), model.words // _SHARD_WORDS)
-    scored = _encode(docs, model.lexicon, settings, shards).select(
+    schema = "doc_id long, n_known long, log_smoothed double, n_tokens long, score double"
+    scored = _map_encoded(docs, model.lexicon, settings, shards, add_up, schema).select(
         "doc_id",
-        n_tokens.alias("n_tokens"),
+        "n_tokens",
         "n_known",
         (F.col("log_smoothed") + unknown - n_tokens * F.log10(F.lit(mass))).alias("base_score"),
-        (F.col("log_count") + class_score("classes")).alias("score"),
+        "score",
     )
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
